@@ -1,0 +1,100 @@
+"""A table's log: one small JSON file per version, naming the folders that make up the table."""
+
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tiermart.storage import files
+
+HISTORY_SCHEMA = (
+    "version bigint, operation string, load_date date, table_rows bigint, "
+    "committed_at timestamp_ntz"
+)
+
+
+class Batch(NamedTuple):
+    """Names a write so that repeating it has no effect. A writer's numbers must rise."""
+
+    writer: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class Slice:
+    """One folder of Parquet files, written once and never changed."""
+
+    folder: str
+    rows: int
+    load_date: date | None = None
+    layout: str | None = None
+
+
+@dataclass(frozen=True)
+class Version:
+    """The state of a table after one operation."""
+
+    version: int
+    operation: str
+    committed_at: datetime
+    load_date: date | None
+    columns: Mapping[str, str]
+    slices: tuple[Slice, ...]
+    batches: Mapping[str, int]
+
+    @property
+    def table_rows(self) -> int:
+        """Rows in the whole table."""
+        return sum(part.rows for part in self.slices)
+
+
+def _with_dates(fields: dict) -> dict:
+    return {**fields, "load_date": fields["load_date"] and date.fromisoformat(fields["load_date"])}
+
+
+class TableLog:
+    """The versions of one table, numbered from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._latest: Version | None = None
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def get(self, number: int) -> Version:
+        """One version by its number."""
+        fields = _with_dates(json.loads(files.read_text(self._spark, self._path(number))))
+        del fields["table_rows"]
+        fields["committed_at"] = datetime.fromisoformat(fields["committed_at"])
+        fields["slices"] = tuple(Slice(**_with_dates(part)) for part in fields["slices"])
+        return Version(**fields)
+
+    def latest(self) -> Version | None:
+        """The newest version, found in a few probes however long the log is."""
+        latest = self._latest
+        known = newest = latest.version if latest else -1
+        step = 1
+        while step:
+            if files.exists(self._spark, self._path(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest > known:
+            self._latest = latest = self.get(newest)
+        return latest
+
+    def add(self, version: Version) -> None:
+        """Commit a version. Fails if another writer took its number first."""
+        fields = {**asdict(version), "table_rows": version.table_rows}
+        text = json.dumps(fields, default=lambda moment: moment.isoformat())
+        files.publish_text(self._spark, self._path(version.version), text)
+        self._latest = version
+
+    def history(self) -> DataFrame:
+        """One row per operation."""
+        return self._spark.read.schema(HISTORY_SCHEMA).json(self._folder)
