@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.operators.skew import PIECE, find_hot_keys, is_small
+from tiermart.schemas import quoted
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def lookup_all(rows: DataFrame, *dimensions: tuple[DataFrame, Sequence[str]]) ->
             joined = joined.drop(PIECE)
         else:
             joined = joined.join(dimension, list(on), "left")
-    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def as_of(

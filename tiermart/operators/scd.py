@@ -201,23 +201,24 @@ def replay_versions(stored: DataFrame, daily: DataFrame, dimension: Dimension) -
 
     later_days = F.slice("days", 2, F.size("days"))
     opened = F.aggregate(later_days, F.slice("days", 1, 1), open_if_changed)
-    earlier, successor = F.col("versions")[0], F.get("versions", F.col("index") + 1)
+    first, successor = F.col("versions")[0], F.get("versions", F.col("index") + 1)
     versions = (
         timelines.select(key, opened.alias("versions"))
         .select("*", F.posexplode_outer("versions").alias("index", "version"))
         .select(
-            F.col("version")[surrogate].alias(surrogate),
+            F.col("version")[surrogate].alias("_stored_key"),
             key,
-            (F.coalesce(earlier["version_no"], F.lit(1)) + F.col("index")).alias("version_no"),
+            (F.coalesce(first["version_no"], F.lit(1)) + F.col("index")).alias("version_no"),
             *(F.col("version")[name].alias(name) for name in (*dimension.attributes, "start_date")),
             successor["start_date"].alias("end_date"),
             successor.isNull().alias("is_current"),
         )
     )
-    is_new = F.col(surrogate).isNull()
-    fresh = versions.where(is_new).drop(surrogate)
-    return versions.where(~is_new & ~F.col("is_current")).unionByName(
-        assign_keys(fresh, [key, "version_no"], surrogate, stored)
+    changed = versions.where(F.isnull("_stored_key") | ~F.col("is_current"))
+    # Null sorts first, so the new versions take the next keys and the closed ones leave no gaps.
+    numbered = assign_keys(changed, ["_stored_key", key, "version_no"], surrogate, stored)
+    return numbered.select(
+        F.coalesce("_stored_key", surrogate).alias(surrogate), *versions.columns[1:]
     )
 
 

@@ -39,6 +39,10 @@ AUDIT_LOG_SCHEMA = (
 )
 
 
+class IngestionFailed(RuntimeError):
+    """Some source could not be loaded."""
+
+
 class AuditEntry(NamedTuple):
     """A row of the audit log: how one run of one source ended."""
 
@@ -170,3 +174,10 @@ def ingest_sources(
     sources = active_sources(lake, run.started_at if only_due else None)
     jobs = (partial(Ingestion(lake, each, run, overlap).attempt, open_dataset) for each in sources)
     return side_by_side(lake.spark, *jobs)
+
+
+def require_success(entries: Sequence[AuditEntry]) -> None:
+    """Raise `IngestionFailed`, naming the sources and their errors, unless all runs succeeded."""
+    failures = [f"{each.source_system}: {each.error}" for each in entries if each.status != SUCCESS]
+    if failures:
+        raise IngestionFailed("; ".join(failures))

@@ -71,6 +71,12 @@ def register_sources(lake: Lake, sources: Sequence[Source], at: datetime) -> lis
     return numbered
 
 
+def seed_if_new(lake: Lake, at: datetime) -> None:
+    """Give a lake that has no control table yet one with the standard sources."""
+    if not lake.control().exists():
+        register_sources(lake, STANDARD_SOURCES, at)
+
+
 def schedule(control: DataFrame, now: datetime) -> DataFrame:
     """The active sources with their `run_position`, `load_mode`, `next_run_at` and `is_due`.
 

@@ -10,8 +10,10 @@ from tiermart.operators.scd import Dimension
 from tiermart.plans.dimensions import CUSTOMER, PRODUCT, WAREHOUSE
 
 
-def with_surrogate_keys(facts: DataFrame, *dimensions: tuple[Dimension, DataFrame]) -> DataFrame:
-    """Add each dimension's key. An id that a dimension lacks becomes null, like its key.
+def with_surrogate_keys(
+    facts: DataFrame, *dimensions: tuple[Dimension, DataFrame], unknown_key: int | None = None
+) -> DataFrame:
+    """Add each dimension's key. An id that a dimension lacks becomes null and gets `unknown_key`.
 
     Should a dimension hold an id twice, its newest key is used, so facts are never multiplied.
     """
@@ -22,9 +24,11 @@ def with_surrogate_keys(facts: DataFrame, *dimensions: tuple[Dimension, DataFram
             for each, members in dimensions
         ),
     )
-    return keyed.withColumns(
-        {each.key: F.when(F.isnotnull(each.surrogate), F.col(each.key)) for each, _ in dimensions}
-    )
+    resolved = {}
+    for each, _ in dimensions:
+        resolved[each.key] = F.when(F.isnotnull(each.surrogate), F.col(each.key))
+        resolved[each.surrogate] = F.coalesce(each.surrogate, F.lit(unknown_key))
+    return keyed.withColumns(resolved)
 
 
 def with_sales_measures(orders: DataFrame) -> DataFrame:

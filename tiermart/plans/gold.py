@@ -1,6 +1,7 @@
 """Publishing the star schema of one load date from Silver."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -98,11 +99,11 @@ def load_gold(lake: Lake, run: Run) -> None:
     side_by_side(lake.spark, partial(load_kpis, lake, run), partial(optimise_layout, lake))
 
 
-def gold_tables(lake: Lake, run: Run) -> dict[str, DataFrame]:
-    """The nine Gold tables by name, the facts as of the run's load date."""
+def gold_tables(lake: Lake, load_date: date) -> dict[str, DataFrame]:
+    """The nine Gold tables by name, the facts as of one load date."""
     return {
         **{name: lake.gold(name).read() for name in (*DIMENSION_TABLES, *KPI_TABLES)},
-        **{name: lake.gold(name).read_load_date(run.load_date) for name in FACT_TABLES},
+        **{name: lake.gold(name).read_load_date(load_date) for name in FACT_TABLES},
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiermart.plans.control import INVENTORY, ORDERS
 from tiermart.plans.run import Run
+from tiermart.schemas import ORDER_FIELDS, STOCK_FIELDS
 from tiermart.session import side_by_side
 from tiermart.sources.api_pages import ORDER_PAGES
 from tiermart.sources.flat_files import STOCK_FILES
@@ -48,3 +49,19 @@ def take_in_stock_files(lake: Lake, drop_files: DataFrame, run: Run) -> Landed:
         stock_files=STOCK_FILES.refused_files(drop_files),
         stock_lines=STOCK_FILES.rejected_lines(drop_files),
     )
+
+
+def as_order_events(page_records: DataFrame) -> DataFrame:
+    """Typed API records in the shape of the orders dataset, ready for ingestion."""
+    return page_records.select(*ORDER_FIELDS, F.col("fetched_at").alias("landed_at"))
+
+
+def as_stock_records(file_records: DataFrame) -> DataFrame:
+    """Typed flat-file lines in the shape of the inventory dataset, ready for ingestion.
+
+    Record ids rise with the line number, so a recount further down a file wins.
+    """
+    record_id = F.shiftleft(F.hash("file_id").cast("bigint"), 32) + F.col("line_number")
+    return file_records.select(
+        record_id.alias("record_id"), *STOCK_FIELDS, F.col("dropped_at").alias("landed_at")
+    )

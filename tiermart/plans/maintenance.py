@@ -54,4 +54,5 @@ def with_file_name(scan: DataFrame) -> DataFrame:
 
 def recent_operations(table: Table, count: int) -> DataFrame:
     """The table's last `count` operations, newest first."""
-    return table.log.history().orderBy(F.desc("version")).limit(count)
+    recent = F.col("version") > table.current().version - count
+    return table.log.history().where(recent).orderBy(F.desc("version"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.functions.dates import utc_now
 from tiermart.plans import control
-from tiermart.plans.bronze import SUCCESS, ingest_sources
+from tiermart.plans.bronze import ingest_sources, require_success
 from tiermart.plans.gold import control_totals, gold_tables, load_gold
 from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_silver
@@ -22,17 +22,9 @@ logger = logging.getLogger(__name__)
 SITES_DATASET = "warehouse_sites"
 
 
-class IngestionFailed(RuntimeError):
-    """Some source could not be loaded, so Silver and Gold were left as they were."""
-
-
 def _bronze_stage(lake: Lake, open_dataset: OpenDataset, run: Run, overlap: timedelta) -> None:
-    if not lake.control().exists():
-        control.register_sources(lake, control.STANDARD_SOURCES, run.started_at)
-    entries = ingest_sources(lake, open_dataset, run, overlap=overlap)
-    failures = [f"{each.source_system}: {each.error}" for each in entries if each.status != SUCCESS]
-    if failures:
-        raise IngestionFailed("; ".join(failures))
+    control.seed_if_new(lake, run.started_at)
+    require_success(ingest_sources(lake, open_dataset, run, overlap=overlap))
 
 
 def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
@@ -46,16 +38,16 @@ def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
     load_silver(lake, raw, run)
 
 
-def load_summary(lake: Lake, run: Run) -> DataFrame:
+def load_summary(lake: Lake, load_date: date) -> DataFrame:
     """Row counts and control totals of everything the nightly load writes, read from storage."""
     systems = (source.source_system for source in control.STANDARD_SOURCES)
     return control_totals(
         {
             **{f"bronze_{system}": lake.bronze(system).read() for system in systems},
-            "quarantine_orders": lake.quarantine("orders").read_load_date(run.load_date),
-            "silver_orders": lake.silver("orders").read_load_date(run.load_date),
-            "silver_inventory": lake.silver("inventory").read_load_date(run.load_date),
-            **gold_tables(lake, run),
+            "quarantine_orders": lake.quarantine("orders").read_load_date(load_date),
+            "silver_orders": lake.silver("orders").read_load_date(load_date),
+            "silver_inventory": lake.silver("inventory").read_load_date(load_date),
+            **gold_tables(lake, load_date),
         }
     )
 
@@ -70,9 +62,9 @@ def run_nightly_load(
 ) -> DataFrame:
     """Bring the lake at `root` up to date and return its `load_summary`.
 
-    Empty storage gets a control table with the standard sources. Calling again with the same load
-    date and run id resumes the run: finished stages are skipped, and the one that stopped is safe
-    to repeat. Use a new run id to load a date afresh.
+    Empty storage gets a control table with the standard sources. Silver starts only if every source
+    was ingested. Calling again with the same load date and run id resumes the run: finished stages
+    are skipped, and the one that stopped is safe to repeat. A new run id loads the date afresh.
     """
     lake, run = Lake(spark, root), Run.on(load_date, run_id)
     stages = {
@@ -87,4 +79,4 @@ def run_nightly_load(
             continue
         stage()
         files.publish_text(spark, finished, utc_now().isoformat())
-    return load_summary(lake, run)
+    return load_summary(lake, load_date)

@@ -1,5 +1,6 @@
 """Handing Gold to the serving warehouse, whose columns have fixed types and constraints."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tiermart.operators.conform import REJECT_REASON, Field, conform
 from tiermart.plans.gold import gold_tables
-from tiermart.plans.run import Run
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
 from tiermart.storage.table import Table
@@ -132,9 +132,9 @@ def publish_table(lake: Lake, name: str, rows: DataFrame) -> None:
     )
 
 
-def publish_gold(lake: Lake, run: Run) -> None:
-    """Publish all nine Gold tables, the facts as of the run's load date."""
-    tables = gold_tables(lake, run)
+def publish_gold(lake: Lake, load_date: date) -> None:
+    """Publish all nine Gold tables, the facts as of one load date."""
+    tables = gold_tables(lake, load_date)
     side_by_side(lake.spark, *(partial(publish_table, lake, name, tables[name]) for name in tables))
 
 

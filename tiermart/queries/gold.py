@@ -1,5 +1,6 @@
 """Queries that build the star schema and hand it to the serving warehouse."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tiermart.functions.money import as_doubles
 from tiermart.operators.conform import REJECT_REASON, length_violations
 from tiermart.operators.totals import sum_by
-from tiermart.plans import dimensions, facts, gold, kpis, serving
+from tiermart.plans import dimensions, facts, gold, intake, kpis, serving
 from tiermart.plans.nightly import run_nightly_load
 from tiermart.plans.silver import RawTables, load_silver
 from tiermart.queries.inputs import LAST_MONTH, LOAD_DATE, RUN, Inputs, fresh_lake
@@ -70,9 +71,29 @@ def nightly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly_load(spark, fresh_lake(spark).root, LOAD_DATE, RUN.run_id, open_dataset)
 
 
+def nightly_load_with_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a first nightly load with one of January's API pages and flat files; summarise it."""
+    lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
+    run_nightly_load(spark, lake.root, LOAD_DATE, RUN.run_id, inputs.raw)
+
+    run = Run.on(date(2024, 1, 15), "run-2")
+    pages = intake.take_in_order_pages(lake, inputs.raw("order_api_pages"), run)
+    lines = intake.take_in_stock_files(lake, inputs.raw("inventory_drop_files"), run)
+    delivered = {
+        "order_events": intake.as_order_events(pages.read(spark)),
+        "inventory_snapshots": intake.as_stock_records(lines.read(spark)),
+    }
+
+    def open_dataset(name: str) -> DataFrame:
+        return delivered[name] if name in delivered else inputs.raw(name)
+
+    return run_nightly_load(spark, lake.root, run.load_date, run.run_id, open_dataset)
+
+
 def gold_star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and publish the nine Gold tables; return their counts and control totals."""
-    return gold.control_totals(gold.gold_tables(_lake_with_gold(Inputs(spark, data_dir)), RUN))
+    lake = _lake_with_gold(Inputs(spark, data_dir))
+    return gold.control_totals(gold.gold_tables(lake, LOAD_DATE))
 
 
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +153,7 @@ def fact_sales_typed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_typed_publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all nine Gold tables to the serving warehouse and count their rows by reject reason."""
     lake = _lake_with_gold(Inputs(spark, data_dir))
-    serving.publish_gold(lake, RUN)
+    serving.publish_gold(lake, LOAD_DATE)
     return serving.publication_summary(lake)
 
 

@@ -22,6 +22,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_lake(spark).bronze("orders").path
     events = Inputs(spark, data_dir).raw("order_events").withColumn("night", day_of("landed_at"))
     Table(spark, path, partition_by="night").append(events.hint("rebalance", "night"))
+    # Without its partitioning by night, so that files of different nights may be merged.
     table = Table(spark, path)
     maintenance.compact(table, rows_per_file=500_000)
     return maintenance.with_file_name(table.read()).drop("night")

@@ -84,4 +84,47 @@ file_lines AS (
         ['product_id', 'warehouse_id', 'snapshot_date', 'stock_on_hand', 'reorder_threshold',
          'units_received', 'units_dispatched'] AS expected
     FROM inventory_drop_files
+),
+page_records AS (
+    WITH pages AS (
+        SELECT response_id,
+            json_extract(CASE WHEN json_valid(body) THEN body END, '$.orders[*]') AS elements
+        FROM order_api_pages WHERE http_status = 200
+    ),
+    records AS (
+        SELECT response_id, unnest(elements) AS e FROM pages
+        WHERE list_bool_and(list_transform(elements, lambda x: json_type(x) = 'OBJECT'))
+    )
+    SELECT response_id,
+        TRY_CAST(regexp_extract(e ->> 'event_id', '^[+-]?\d+$') AS BIGINT) AS event_id,
+        e ->> 'order_id' AS order_id, e ->> 'customer_id' AS customer_id,
+        e ->> 'product_id' AS product_id, e ->> 'warehouse_id' AS warehouse_id,
+        e ->> 'order_date' AS order_date, e ->> 'delivery_date' AS delivery_date,
+        TRY_CAST(regexp_extract(e ->> 'quantity', '^[+-]?\d+$') AS INTEGER) AS quantity,
+        TRY_CAST(regexp_extract(e ->> 'unit_price', '^[+-]?\d+(\.\d+)?$') AS DECIMAL(10, 2))
+            AS unit_price,
+        e ->> 'currency' AS currency,
+        TRY_CAST(regexp_extract(e ->> 'discount', '^[+-]?\d+(\.\d+)?$') AS DECIMAL(5, 2))
+            AS discount,
+        e ->> 'order_status' AS order_status, e ->> 'order_note' AS order_note,
+        make_timestamp(epoch_us(TRY_CAST(
+            regexp_extract(e ->> 'order_updated_at', '^.{10}T.*(Z|[+-]\d\d:\d\d)$')
+            AS TIMESTAMPTZ))) AS order_updated_at
+    FROM records
+),
+file_records AS (
+    WITH data_lines AS (
+        SELECT file_id,
+            list_transform(string_split(line, ','), lambda x: nullif(trim(x, ' '), '')) AS f
+        FROM (SELECT file_id, unnest(lines[2:]) AS line FROM file_lines WHERE header = expected)
+    )
+    SELECT file_id, f[1] AS product_id, f[2] AS warehouse_id,
+        TRY_CAST(f[3] AS DATE) AS snapshot_date,
+        TRY_CAST(f[4] AS INTEGER) AS stock_on_hand, TRY_CAST(f[5] AS INTEGER) AS reorder_threshold,
+        TRY_CAST(f[6] AS INTEGER) AS units_received, TRY_CAST(f[7] AS INTEGER) AS units_dispatched
+    FROM data_lines
+    WHERE len(f) = 7
+        AND (f[3] IS NULL OR CAST(TRY_CAST(f[3] AS DATE) AS VARCHAR) = f[3] AND length(f[3]) = 10)
+        AND list_bool_and(list_transform(f[4:], lambda x:
+            x IS NULL OR regexp_full_match(x, '[+-]?\d+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))
 )

@@ -1,13 +1 @@
-WITH data_lines AS (
-    SELECT file_id,
-        list_transform(string_split(line, ','), lambda x: nullif(trim(x, ' '), '')) AS f
-    FROM (SELECT file_id, unnest(lines[2:]) AS line FROM file_lines WHERE header = expected)
-)
-SELECT file_id, f[1] AS product_id, f[2] AS warehouse_id, TRY_CAST(f[3] AS DATE) AS snapshot_date,
-    TRY_CAST(f[4] AS INTEGER) AS stock_on_hand, TRY_CAST(f[5] AS INTEGER) AS reorder_threshold,
-    TRY_CAST(f[6] AS INTEGER) AS units_received, TRY_CAST(f[7] AS INTEGER) AS units_dispatched
-FROM data_lines
-WHERE len(f) = 7
-    AND (f[3] IS NULL OR CAST(TRY_CAST(f[3] AS DATE) AS VARCHAR) = f[3] AND length(f[3]) = 10)
-    AND list_bool_and(list_transform(f[4:], lambda x:
-        x IS NULL OR regexp_full_match(x, '[+-]?\d+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))
+SELECT * FROM file_records

@@ -1,24 +1 @@
-WITH pages AS (
-    SELECT response_id,
-        json_extract(CASE WHEN json_valid(body) THEN body END, '$.orders[*]') AS elements
-    FROM order_api_pages WHERE http_status = 200
-),
-records AS (
-    SELECT response_id, unnest(elements) AS e FROM pages
-    WHERE list_bool_and(list_transform(elements, lambda x: json_type(x) = 'OBJECT'))
-)
-SELECT response_id,
-    TRY_CAST(regexp_extract(e ->> 'event_id', '^[+-]?\d+$') AS BIGINT) AS event_id,
-    e ->> 'order_id' AS order_id, e ->> 'customer_id' AS customer_id,
-    e ->> 'product_id' AS product_id, e ->> 'warehouse_id' AS warehouse_id,
-    e ->> 'order_date' AS order_date, e ->> 'delivery_date' AS delivery_date,
-    TRY_CAST(regexp_extract(e ->> 'quantity', '^[+-]?\d+$') AS INTEGER) AS quantity,
-    TRY_CAST(regexp_extract(e ->> 'unit_price', '^[+-]?\d+(\.\d+)?$') AS DECIMAL(10, 2))
-        AS unit_price,
-    e ->> 'currency' AS currency,
-    TRY_CAST(regexp_extract(e ->> 'discount', '^[+-]?\d+(\.\d+)?$') AS DECIMAL(5, 2)) AS discount,
-    e ->> 'order_status' AS order_status, e ->> 'order_note' AS order_note,
-    make_timestamp(epoch_us(TRY_CAST(
-        regexp_extract(e ->> 'order_updated_at', '^.{10}T.*(Z|[+-]\d\d:\d\d)$') AS TIMESTAMPTZ)))
-        AS order_updated_at
-FROM records
+SELECT * FROM page_records

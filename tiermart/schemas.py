@@ -104,6 +104,11 @@ DATASETS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even with spaces or dots in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema text that Spark's readers take."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

@@ -1,6 +1,9 @@
 """Working space that every executor can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from tiermart.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_pins_of_block: ContextVar[list[OwnFolder] | None] = ContextVar("pins_of_block", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -36,9 +41,25 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space and read them from there.
 
     Unlike a cache this survives lost executors, cuts the lineage and tells Spark the true size.
-    The files last until the application ends.
+    The files last until the application or the enclosing `short_lived_pins` block ends.
     """
     folder = scratch_folder(rows.sparkSession, "pinned")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (of_block := _pins_of_block.get()) is None:
+        folder.remove_at_exit()
+    else:
+        of_block.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_pins() -> Iterator[None]:
+    """Delete what this thread pins within the block when it ends, as a long-running job must."""
+    folders: list[OwnFolder] = []
+    outer = _pins_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _pins_of_block.reset(outer)
+        for folder in folders:
+            folder.remove()

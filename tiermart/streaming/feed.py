@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tiermart.storage import files
 from tiermart.storage.log import Batch
+from tiermart.storage.scratch import short_lived_pins
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ class Feed:
 
         def store_batch(batch_rows: DataFrame, number: int) -> None:
             stream_id = json.loads(files.read_text(self.spark, f"{checkpoint}/metadata"))["id"]
-            store(batch_rows, Batch(f"stream-{stream_id}", number))
+            with short_lived_pins():
+                store(batch_rows, Batch(f"stream-{stream_id}", number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
