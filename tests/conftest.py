@@ -2,11 +2,13 @@ import os
 
 import pytest
 
-from tests.support import settings
-from tiermart.operators import skew
+from tests.support import AS_IF_LARGE, settings
 from tiermart.session import build_session
 from tiermart.storage.lake import Lake
 
+# Thousands of short jobs gain nothing from the optimising compiler.
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results must not depend on the zone, so use one with daylight saving time.
@@ -47,14 +50,12 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make a few rows take the routes of large ones: no broadcasts, many blocks, hot keys."""
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 5)
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def either_route(spark, request):
+    with settings(spark, request.param):
         yield

@@ -7,10 +7,18 @@ from decimal import Decimal
 
 import duckdb
 
+from tiermart.operators.skew import ROWS_PER_PIECE_SETTING
 from tiermart.queries import sql
 from tiermart.schemas import DATASETS, ddl
 from tiermart.session import literal_rows
 
+# Makes a few rows take the routes of large ones: no broadcasts, many blocks, hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_PIECE_SETTING: "5",
+}
+
 NIGHT = datetime(2023, 6, 1, 17, 30)
 
 # An unremarkable row of each dataset; all values are made up for the tests.
@@ -110,11 +118,14 @@ def plan_of(frame):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

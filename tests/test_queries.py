@@ -1,40 +1,49 @@
-"""Every ready-made query against its SQL statement, on ordinary, awkward and empty data."""
+"""Every ready-made query against its SQL statement, on ordinary, awkward and empty data.
+
+The awkward data takes the routes for large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_data import awkward_rows, write_datasets
-from tests.support import assert_matches_statement
+from tests.support import AS_IF_LARGE, assert_matches_statement, settings
 from tiermart.queries.registry import all_queries
 from tiermart.queries.sql import stated_queries
 
 QUERIES = all_queries()
-every_query = pytest.mark.parametrize("name", stated_queries())
 
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_datasets(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def data(request, spark, small_data, tmp_path_factory):
+    if request.param == "ordinary":
+        yield small_data
+    elif request.param == "empty":
+        yield write_datasets(tmp_path_factory.mktemp("empty"), {})
+    else:
+        with settings(spark, AS_IF_LARGE):
+            yield write_datasets(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+def comparisons(request, spark, data):
+    """The selected comparisons, run a few at a time, since each mostly waits for its plans."""
 
+    def compare(name):
+        assert_matches_statement(QUERIES[name](spark, data), name, data)
 
-def test_only_the_anomaly_report_has_no_statement():
-    assert set(QUERIES) ^ set(stated_queries()) == {"nightly_load_anomalies"}
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = sorted({item.callspec.params["name"] for item in tests})
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_ordinary_data(spark, small_data, name):
-    assert_matches_statement(QUERIES[name](spark, small_data), name, small_data)
-
-
-@every_query
-def test_on_awkward_data_by_the_routes_for_large_tables(spark, awkward_data, as_if_large, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_data), name, awkward_data)
+def test_only_the_anomaly_report_has_no_statement():
+    assert set(QUERIES) ^ set(stated_queries()) == {"nightly_load_anomalies"}
 
 
-@every_query
-def test_on_empty_data(spark, empty_data, name):
-    assert_matches_statement(QUERIES[name](spark, empty_data), name, empty_data)
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

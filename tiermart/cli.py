@@ -1,4 +1,4 @@
-"""Run the loads, the table upkeep and the ready-made queries from a shell or a schedule."""
+"""Run the loads, the streams, the table upkeep and the queries from a shell or a schedule."""
 
 import argparse
 import inspect
@@ -6,20 +6,24 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.functions.dates import utc_now
-from tiermart.plans import maintenance, serving
+from tiermart.plans import control, gold, maintenance, serving
+from tiermart.plans.backfill import backfill_bronze
 from tiermart.plans.bronze import IngestionFailed, ingest_sources, require_success
-from tiermart.plans.control import FREQUENCIES, Source, register_sources, seed_if_new
+from tiermart.plans.connections import Connections
 from tiermart.plans.nightly import run_nightly_load
 from tiermart.plans.run import Run
 from tiermart.queries.registry import all_queries
+from tiermart.schemas import DATASETS, ddl
 from tiermart.session import build_session
-from tiermart.sources.datasets import DatasetFolder
+from tiermart.sources.datasets import DatasetFolder, OpenDataset
 from tiermart.sources.watermarks import parse_watermark
 from tiermart.storage.lake import Lake
 from tiermart.storage.table import MIN_RETENTION, Table
+from tiermart.streaming.feed import Feed
+from tiermart.streaming.jobs import STREAMS
 
 
 def _hours(text: str) -> timedelta:
@@ -31,6 +35,19 @@ def _table(spark: SparkSession, lake: str, table: str) -> Table:
     return Lake(spark, lake).table(layer, name)
 
 
+def _opener(lake: Lake, run: Run, sources: str) -> OpenDataset:
+    if sources.endswith(".toml"):
+        return Connections.from_file(lake, run, sources).open
+    return DatasetFolder(lake.spark, sources).read_as_delivered
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def nightly(
     spark: SparkSession,
     lake: str,
@@ -40,7 +57,7 @@ def nightly(
     overlap: timedelta = timedelta(0),
 ) -> None:
     """Load Bronze, Silver and Gold, or resume a load that stopped."""
-    open_dataset = DatasetFolder(spark, sources).read_as_delivered
+    open_dataset = _opener(Lake(spark, lake), Run.on(load_date, run_id), sources)
     run_nightly_load(spark, lake, load_date, run_id, open_dataset, overlap).show(truncate=False)
 
 
@@ -53,35 +70,75 @@ def ingest_due(
     overlap: timedelta = timedelta(0),
 ) -> None:
     """Ingest into Bronze the sources that their frequency makes due."""
-    open_dataset = DatasetFolder(spark, sources).read_as_delivered
-    entries = ingest_sources(Lake(spark, lake), open_dataset, Run(run_id, at), True, overlap)
+    storage, run = Lake(spark, lake), Run(run_id, at)
+    open_dataset = _opener(storage, run, sources)
+    entries = ingest_sources(storage, open_dataset, run, only_due=True, overlap=overlap)
     for entry in entries:
         print(entry.source_system, entry.status, entry.records_written)
     require_success(entries)
 
 
+def backfill(spark: SparkSession, lake: str, system: str) -> None:
+    """Load into Bronze the days in a source's dated landing folders that it doesn't have."""
+    storage = Lake(spark, lake)
+    landed = spark.read.parquet(storage.landing(system), recursiveFileLookup=True)
+    backfill_bronze(storage, system, landed.schema)
+
+
+def stream(
+    spark: SparkSession, lake: str, job: str, inbox: str, interval: str | None = None
+) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    dataset, start = STREAMS[job]
+    feed = Feed(spark, inbox, ddl(DATASETS[dataset]), interval)
+    start(Lake(spark, lake), feed).awaitTermination()
+
+
 def add_source(
     spark: SparkSession,
     lake: str,
     system: str,
     dataset: str,
+    source_type: str = "parquet",
     watermark_column: str | None = None,
     frequency: str = "daily",
 ) -> None:
     """Add a source to the control table."""
     storage, now = Lake(spark, lake), utc_now()
-    seed_if_new(storage, now)
-    source = Source(system, "parquet", dataset, watermark_column, load_frequency=frequency)
-    print(*register_sources(storage, [source], now))
+    control.seed_if_new(storage, now)
+    source = control.Source(system, source_type, dataset, watermark_column, None, frequency)
+    print(*control.register_sources(storage, [source], now))
+
 
+def watermarks(spark: SparkSession, lake: str) -> None:
+    """Show the active sources in run order, how far each has been read and whether it is due."""
+    sources = control.schedule(Lake(spark, lake).control().read(), utc_now())
+    shown = ["source_system", "load_frequency", "last_watermark_value", "updated_at", "is_due"]
+    sources.sort("run_position").select(shown).show(sources.count(), truncate=False)
 
-def publish(spark: SparkSession, lake: str, load_date: date) -> None:
+
+def publish(spark: SparkSession, lake: str, load_date: date, export: str | None = None) -> None:
     """Fit Gold to the serving warehouse's types and count what was published and rejected."""
     storage = Lake(spark, lake)
     serving.publish_gold(storage, load_date)
+    if export:
+        connections = Connections.from_file(storage, Run.on(load_date, "publish"), export)
+        serving.export_published(storage, connections.database("serving"))
     serving.publication_summary(storage).sort("table_name").show(100, truncate=False)
 
 
+def sql(
+    spark: SparkSession,
+    lake: str,
+    statement: str,
+    load_date: date | None = None,
+    output: str | None = None,
+) -> None:
+    """Run a SQL statement over the Gold tables, the facts as of one load date or the latest."""
+    gold.register_views(Lake(spark, lake), load_date)
+    _deliver(spark.sql(statement), output)
+
+
 def history(spark: SparkSession, lake: str, table: str, last: int = 5) -> None:
     """Show a table's last operations."""
     maintenance.recent_operations(_table(spark, lake, table), last).show(last, truncate=False)
@@ -92,6 +149,11 @@ def compact(spark: SparkSession, lake: str, table: str) -> None:
     maintenance.compact(_table(spark, lake, table))
 
 
+def recluster(spark: SparkSession, lake: str, table: str, columns: Sequence[str]) -> None:
+    """Rewrite a table so that a filter on any one of the columns reads few files."""
+    maintenance.recluster(_table(spark, lake, table), columns)
+
+
 def expire(
     spark: SparkSession, lake: str, table: str, retention: timedelta = MIN_RETENTION
 ) -> None:
@@ -100,40 +162,58 @@ def expire(
         print(folder)
 
 
-def query(spark: SparkSession, name: str, sources: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query and show its first rows or write all of them."""
-    result = all_queries()[name](spark, sources)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
-
-
-COMMANDS = (nightly, ingest_due, add_source, publish, history, compact, expire, query)
+    _deliver(all_queries()[name](spark, data), output)
+
+
+COMMANDS = (
+    nightly,
+    ingest_due,
+    backfill,
+    stream,
+    add_source,
+    watermarks,
+    publish,
+    sql,
+    history,
+    compact,
+    recluster,
+    expire,
+    query,
+)
 
 # How each parameter of a command appears as an option.
 _OPTIONS = {
     "lake": {"help": "storage root of the tables"},
-    "sources": {"help": "folder with one <dataset>.parquet per source dataset"},
+    "sources": {"help": "a .toml file of connections, or a folder of <dataset>.parquet exports"},
     "load_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "at": {"type": parse_watermark, "metavar": "TIME", "help": "the run's time, in ISO 8601"},
     "run_id": {"help": "give the same id and date again to resume a run"},
     "overlap": {"type": _hours, "metavar": "HOURS", "help": "read this far behind the watermarks"},
     "system": {"help": "name of the source and of its Bronze table"},
+    "job": {"choices": list(STREAMS)},
+    "inbox": {"help": "folder in which the files arrive"},
+    "interval": {"help": "such as '5 minutes'; without it, take what has arrived and end"},
     "dataset": {"help": "name of the dataset to read"},
+    "source_type": {"help": "kind of system, for the record"},
     "watermark_column": {"help": "timestamp column for incremental loads; without it, full loads"},
-    "frequency": {"choices": list(FREQUENCIES)},
+    "frequency": {"choices": list(control.FREQUENCIES)},
+    "export": {"metavar": "FILE", "help": "also load the [serving] database of these connections"},
+    "statement": {"metavar": "SQL"},
     "table": {"metavar": "LAYER/NAME", "help": "for instance gold/fact_sales"},
     "last": {"type": int},
+    "columns": {"nargs": "+"},
     "retention": {"type": _hours, "metavar": "HOURS"},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "data": {"help": "folder of <dataset>.parquet exports"},
     "output": {"help": "new folder for the result, as Parquet"},
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiermart", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)

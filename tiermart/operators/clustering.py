@@ -8,6 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.arrays import literal_array
 from tiermart.operators.ordering import running_totals
 
 # Each column is cut into up to 2**MAX_BITS buckets of about equal size. The cuts come from a
@@ -33,8 +34,7 @@ def _quantile_cuts(
 
 def _with_bucket(rows: DataFrame, column: str, cuts: list, name: str) -> DataFrame:
     """Add the index of the last cut at or below each value, by binary search; 0 for null."""
-    as_text = F.lit([None if cut is None else str(cut) for cut in cuts])
-    bounds = as_text.cast(f"array<{dict(rows.dtypes)[column]}>")
+    bounds = literal_array(cuts, dict(rows.dtypes)[column])
     found, step = F.col(name), len(cuts) // 2
     rows = rows.withColumn(name, F.lit(0))
     while step:

@@ -1,11 +1,16 @@
-"""Joins that keep every row of a large table exactly once, whatever its keys' skew."""
+"""Joins that keep every row of a large table exactly once, whatever its keys' skew.
+
+Large computed inputs may be pinned on the way, so pass only the columns that are needed.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermart.operators.skew import PIECE, find_hot_keys, is_small
+from tiermart.operators.latest import per_key
+from tiermart.operators.sizing import is_small, settled
+from tiermart.operators.skew import PIECE, find_hot_keys
 from tiermart.schemas import quoted
 
 
@@ -20,16 +25,23 @@ def lookup_all(rows: DataFrame, *dimensions: tuple[DataFrame, Sequence[str]]) ->
     A dimension is broadcast only if it is small. Otherwise both sides are shuffled, with the rows
     of hot keys scattered over many tasks and only those keys' dimension rows copied to them.
     """
-    joined = rows
+    small, large = [], []
     for dimension, on in dimensions:
-        if is_small(dimension):
-            joined = joined.join(F.broadcast(dimension), list(on), "left")
-        elif hot := find_hot_keys(rows, on):
-            joined = hot.scatter(joined).join(hot.replicate(dimension), [*on, PIECE], "left")
+        members = settled(dimension)
+        (small if is_small(members) else large).append((members, list(on)))
+
+    joined = searched = settled(rows) if large else rows
+    for members, on in large:
+        if hot := find_hot_keys(searched, on):
+            joined = hot.scatter(joined).join(hot.replicate(members), [*on, PIECE], "left")
             joined = joined.drop(PIECE)
         else:
-            joined = joined.join(dimension, list(on), "left")
-    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+            joined = joined.join(members, on, "left")
+    for members, on in small:
+        joined = joined.join(F.broadcast(members), on, "left")
+
+    added = (name for dimension, _ in dimensions for name in dimension.columns)
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *added])))
 
 
 def as_of(
@@ -44,15 +56,17 @@ def as_of(
 ) -> DataFrame:
     """Add to each row the latest history row of its key from on or before its `day`.
 
-    With `same_day` false, only earlier days count. Rows without a match, a key or a day get nulls.
-    `history` has at most one row per key and `valid_from` date.
+    With `same_day` false, only earlier days count. Null counts as the day before all others. Rows
+    without a match or a key get nulls. `history` has at most one row per key and `valid_from`.
 
     Both sides are sorted together and the last state is carried forward, so no row is ever paired
     with its key's whole history. Hot keys are split, each piece getting a copy of the history. The
     search for them is skipped if `rows` are declared to have `one_row_per_day` and key, too.
     """
+    if not one_row_per_day:
+        rows = settled(rows)
     carried = [column for column in history.columns if column not in on]
-    states = history.dropna(subset=[*on, valid_from]).select(
+    states = history.dropna(subset=list(on)).select(
         *on,
         F.col(valid_from).alias("_day"),
         F.lit(False).alias("_asks"),
@@ -64,7 +78,7 @@ def as_of(
         asking, states, groups = hot.scatter(asking), hot.replicate(states), [*on, PIECE]
 
     so_far = (
-        Window.partitionBy(*groups)
+        per_key(groups)
         .orderBy(F.asc_nulls_first("_day"), F.asc("_asks") if same_day else F.desc("_asks"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

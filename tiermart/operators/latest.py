@@ -2,10 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window over each key's rows that is quick to sort.
+
+    Spark sorts on an eight-byte prefix and compares whole rows only on ties. Ids such as
+    'SO000001234' nearly always tie there, so the key's hash goes first.
+    """
+    return Window.partitionBy(F.hash(*keys), *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -14,7 +23,7 @@ def top_per_key(
     Spark applies the limit in every map task before it shuffles (a partial WindowGroupLimit), so
     a key sends at most `count` rows per input partition, however hot it is.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(per_key(keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 

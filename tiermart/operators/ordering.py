@@ -5,12 +5,14 @@ shifted by the totals of the blocks before it; only those totals, one row per bl
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import localcontext
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermart.session import literal_rows
+from tiermart.functions.arrays import literal_array
 from tiermart.storage.scratch import pin
 
 BLOCK = "_block"
@@ -18,6 +20,8 @@ POSITION = "_position"
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
+# Spark's decimals have more digits than Python's keep by default.
+_DECIMAL_DIGITS = 38
 
 
 class RunningTotals(NamedTuple):
@@ -40,21 +44,26 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def _with_earlier_totals(blocks: DataFrame, sums: Mapping[str, Column]) -> RunningTotals:
     """Add, under each name in `sums`, the total over all earlier blocks."""
     per_block = blocks.groupBy(BLOCK).agg(*(F.sum(sums[name]).alias(name) for name in sums))
-    totals: dict[str, Any] = dict.fromkeys(sums, 0)
-    offsets = []
-    for block in sorted(per_block.collect()):
-        offsets.append((block[BLOCK], *totals.values()))
-        totals = {name: total + (block[name] or 0) for name, total in totals.items()}
-    earlier = literal_rows(blocks.sparkSession, offsets, per_block.schema)
-    return RunningTotals(blocks.join(F.broadcast(earlier), BLOCK), totals)
+    gathered, types = per_block.collect(), dict(per_block.dtypes)
+    earlier, overall = {}, {}
+    for name in sums:
+        totals = {row[BLOCK]: row[name] for row in gathered}
+        in_order = (totals.get(block) or 0 for block in range(max(totals, default=0) + 1))
+        with localcontext(prec=_DECIMAL_DIGITS):
+            *before, overall[name] = accumulate(in_order, initial=0)
+        earlier[name] = F.get(literal_array(before, types[name]), BLOCK)
+    return RunningTotals(blocks.withColumns(earlier), overall)
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Number the rows in `order` without gaps. `order` should leave no ties."""
-    shifted = _with_earlier_totals(sorted_blocks(rows, order), {name: F.lit(1)}).rows
-    return shifted.withColumn(name, F.col(name) + F.col(POSITION) + start).drop(BLOCK, POSITION)
+    blocks, number = sorted_blocks(rows, order), F.col(POSITION) + start
+    # Every block has files of its own, so with one file there are no earlier blocks to count.
+    if len(blocks.inputFiles()) > 1:
+        blocks, number = _with_earlier_totals(blocks, {name: F.lit(1)}).rows, number + F.col(name)
+    return blocks.withColumn(name, number).drop(BLOCK, POSITION)
 
 
 def running_totals(

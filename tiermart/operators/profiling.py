@@ -1,6 +1,7 @@
 """Describing a table's columns in one pass, with state that doesn't grow with its rows."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,19 @@ from pyspark.sql import functions as F
 _SKETCH_BITS = 14
 
 
+class Pattern(NamedTuple):
+    """A regular expression and what every match has, which spares most values the search."""
+
+    regex: str
+    least_length: int = 0
+    containing: str = ""
+
+    def found_in(self, text: Column) -> Column:
+        """Whether the expression matches anywhere in `text`."""
+        could_match = (F.octet_length(text) >= self.least_length) & text.contains(self.containing)
+        return could_match & text.rlike(self.regex)
+
+
 def distinct_sketch(column: str) -> Column:
     """A mergeable HyperLogLog sketch of a column's non-null values.
 
@@ -42,7 +56,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def pattern_counts(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def pattern_counts(rows: DataFrame, patterns: Mapping[str, Pattern]) -> DataFrame:
     """For every text column and named pattern, the non-null values and those containing it."""
     return _one_row_each(
         rows,
@@ -51,7 +65,7 @@ def pattern_counts(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
                 "column_name": F.lit(name),
                 "pattern": F.lit(label),
                 "values_checked": F.count(name),
-                "values_matched": F.count_if(F.col(name).rlike(pattern)),
+                "values_matched": F.count_if(pattern.found_in(F.col(name))),
             }
             for name, kind in rows.dtypes
             if kind == "string"

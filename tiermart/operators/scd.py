@@ -3,6 +3,9 @@
 Each merge is a function from the stored dimension and a source with one row per natural key to
 the new dimension, with a `merge_action` column saying what happened to each row. A first load is
 a merge into no rows. Merging the same source again changes nothing.
+
+A merge first works out which members change, and then applies just those to the stored rows. On
+most nights they are few enough to broadcast, and the history is rewritten without a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +22,9 @@ from tiermart.operators.ordering import number_rows
 
 MERGE_ACTION = "merge_action"
 _SOURCE = "_source"
+_NEEDS_ROW = "_needs_row"
+
+Comparison = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -56,25 +62,59 @@ def _both_set_and_distinct(old: Column, new: Column) -> Column:
     return F.coalesce(old != new, F.lit(False))
 
 
-def _any_against_source(columns: Sequence[str], test: Callable[[Column, Column], Column]) -> Column:
+def _any_against_source(columns: Sequence[str], test: Comparison) -> Column:
     tests = (test(F.col(name), F.col(_SOURCE)[name]) for name in columns)
-    return F.col(_SOURCE).isNotNull() & reduce(or_, tests, F.lit(False))
+    return F.isnotnull(_SOURCE) & reduce(or_, tests, F.lit(False))
+
+
+def _any_current_against_source(columns: Sequence[str], test: Comparison) -> Column:
+    return _any_against_source(columns, lambda held, new: F.exists(held, lambda x: test(x, new)))
 
 
-def _packed(source: DataFrame, dimension: Dimension) -> DataFrame:
-    return source.select(dimension.key, F.struct(*dimension.attributes).alias(_SOURCE))
+def _packed(rows: DataFrame, dimension: Dimension, name: str = _SOURCE) -> DataFrame:
+    return rows.select(dimension.key, F.struct(*dimension.attributes).alias(name))
 
 
 def _taken_from_source(columns: Sequence[str], when: Column) -> dict[str, Column]:
     return {name: F.when(when, F.col(_SOURCE)[name]).otherwise(F.col(name)) for name in columns}
 
 
+def _current_beside_source(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per member of either side, with its source row and what its current rows hold.
+
+    Damaged history may have any number of current rows. Of each attribute only the least value,
+    the greatest and a null if there is one are kept: some row differs just if one of these does.
+    """
+    held = (
+        F.array(F.min(name), F.max(name), F.when(F.every(F.isnotnull(name)), F.min(name)))
+        for name in dimension.attributes
+    )
+    return (
+        stored.where("is_current")
+        .groupBy(dimension.key)
+        .agg(F.count("*"), *held)
+        .toDF(dimension.key, "current_rows", *dimension.attributes)
+        .join(_packed(source, dimension), dimension.key, "full")
+    )
+
+
 def assign_keys(
-    new_rows: DataFrame, order: Sequence[str], surrogate: str, stored: DataFrame
+    new_rows: DataFrame, order: Sequence[Column | str], surrogate: str, stored: DataFrame
 ) -> DataFrame:
     """Give new rows repeatable, gap-free surrogate keys above all the stored ones."""
-    highest = stored.agg(F.max(surrogate)).first()[0]
-    return number_rows(new_rows, order, surrogate, start=1 if highest is None else highest + 1)
+    highest = stored.select(surrogate).orderBy(F.desc(surrogate)).first()
+    return number_rows(new_rows, order, surrogate, start=highest[surrogate] + 1 if highest else 1)
+
+
+def _with_next_keys(changes: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Number the changes, first those that need a new row, so that their keys leave no gaps."""
+    return assign_keys(changes, [F.desc(_NEEDS_ROW), dimension.key], dimension.surrogate, stored)
+
+
+def _new_rows(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    return changes.where(_NEEDS_ROW).select(
+        dimension.surrogate, dimension.key, f"{_SOURCE}.*", F.lit("inserted").alias(MERGE_ACTION)
+    )
 
 
 def overwrite_in_place(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -82,19 +122,35 @@ def overwrite_in_place(stored: DataFrame, source: DataFrame, dimension: Dimensio
 
     Stored columns other than the attributes are kept as they are, and null on inserted rows.
     """
-    key = dimension.key
-    changed = _any_against_source(dimension.attributes, _distinct)
-    known = stored.join(_packed(source, dimension), key, "left").withColumns(
+    key, updated = dimension.key, F.isnotnull(_SOURCE)
+    differing = (
+        _packed(source, dimension)
+        .join(_packed(stored, dimension, "_held"), key, "left")
+        .where(_distinct(F.col("_held"), F.col(_SOURCE)))
+        .select(key, _SOURCE, F.isnull("_held").alias(_NEEDS_ROW))
+    )
+    changes = _with_next_keys(differing, stored, dimension)
+    known = stored.join(changes.select(key, _SOURCE), key, "left").withColumns(
         {
-            **_taken_from_source(dimension.attributes, F.col(_SOURCE).isNotNull()),
-            MERGE_ACTION: F.when(changed, "updated").otherwise("kept"),
+            **_taken_from_source(dimension.attributes, updated),
+            MERGE_ACTION: F.when(updated, "updated").otherwise("kept"),
         }
     )
-    unseen = source.select(key, *dimension.attributes).join(stored, key, "left_anti")
-    inserted = assign_keys(unseen, [key], dimension.surrogate, stored)
-    return known.unionByName(
-        inserted.withColumn(MERGE_ACTION, F.lit("inserted")), allowMissingColumns=True
-    ).select(*stored.columns, MERGE_ACTION)
+    merged = known.unionByName(_new_rows(changes, dimension), allowMissingColumns=True)
+    return merged.select(*stored.columns, MERGE_ACTION)
+
+
+def _members_to_change(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that a type 2 merge touches, and whether each needs a new version."""
+    outdated = _any_current_against_source(dimension.tracked, dimension.differs)
+    to_correct = _any_current_against_source(dimension.corrected, _distinct)
+    to_close = F.isnull(_SOURCE) & F.lit(dimension.close_absent)
+    return (
+        _current_beside_source(stored, source, dimension)
+        .withColumn(_NEEDS_ROW, F.isnull("current_rows") | outdated)
+        .where(F.col(_NEEDS_ROW) | to_correct | to_close)
+        .select(dimension.key, _SOURCE, _NEEDS_ROW)
+    )
 
 
 def merge_versions(
@@ -105,65 +161,44 @@ def merge_versions(
     A source member gets a new version if it has no current row or one of them is closed. Damaged
     history, such as several current rows, is carried along row by row.
     """
-    key, current, action = dimension.key, F.col("is_current"), F.col(MERGE_ACTION)
+    changes = _with_next_keys(_members_to_change(stored, source, dimension), stored, dimension)
+
+    current, action = F.col("is_current"), F.col(MERGE_ACTION)
+    gone = F.isnotnull(_NEEDS_ROW) & F.isnull(_SOURCE)
     outdated = _any_against_source(dimension.tracked, dimension.differs)
-    if dimension.close_absent:
-        outdated = outdated | F.col(_SOURCE).isNull()
-    judged = lookup(stored, _packed(source, dimension), [key]).withColumn(
+    judged = lookup(stored, changes.drop(dimension.surrogate), [dimension.key]).withColumn(
         MERGE_ACTION,
-        F.when(current & outdated, "closed")
+        F.when(current & (outdated | gone), "closed")
         .when(current & _any_against_source(dimension.corrected, _distinct), "corrected")
         .otherwise("kept"),
     )
-
-    closed = action == "closed"
     revised = judged.withColumns(
         {
             **_taken_from_source(dimension.corrected, action == "corrected"),
-            "end_date": F.when(closed, F.lit(load_date)).otherwise(F.col("end_date")),
-            "is_current": current & ~closed,
+            "end_date": F.when(action == "closed", F.lit(load_date)).otherwise(F.col("end_date")),
+            "is_current": current & (action != "closed"),
         }
-    ).drop(_SOURCE)
-
-    up_to_date = judged.where(current).groupBy(key).agg(F.bool_or(closed).alias("_closed"))
-    opening = source.select(key, *dimension.attributes).join(
-        up_to_date.where(~F.col("_closed")), key, "left_anti"
     )
-    inserted = assign_keys(opening, [key], dimension.surrogate, stored).withColumns(
-        {
-            "start_date": F.lit(load_date),
-            "end_date": F.lit(None).cast("date"),
-            "is_current": F.lit(True),
-            MERGE_ACTION: F.lit("inserted"),
-        }
+    opened = _new_rows(changes, dimension).withColumns(
+        {"start_date": F.lit(load_date), "is_current": F.lit(True)}
     )
-    return revised.unionByName(inserted)
+    merged = revised.unionByName(opened, allowMissingColumns=True)
+    return merged.select(*stored.columns, MERGE_ACTION)
 
 
 def classify_changes(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
     """Say, before a merge, how each member of either side differs from the other side."""
-    untracked = [name for name in dimension.attributes if name not in dimension.tracked]
-    differences = {
-        "changed": _any_against_source(dimension.tracked, _both_set_and_distinct),
-        "null_change": _any_against_source(dimension.tracked, _distinct),
-        "untracked_change": _any_against_source(untracked, _distinct),
-    }
-    compared = (
-        lookup(stored.where("is_current"), _packed(source, dimension), [dimension.key])
-        .groupBy(dimension.key)
-        .agg(
-            F.count("*").alias("current_rows"),
-            *(F.bool_or(differs).alias(name) for name, differs in differences.items()),
-        )
-    )
-    listed = source.select(dimension.key, F.lit(True).alias("listed"))
-    change_type = F.coalesce(
-        F.when(F.col("current_rows").isNull(), "new"),
-        F.when(F.col("listed").isNull(), "absent"),
-        *(F.when(F.col(name), name) for name in differences),
-        F.lit("unchanged"),
+    tracked = dimension.tracked
+    untracked = [name for name in dimension.attributes if name not in tracked]
+    change_type = (
+        F.when(F.isnull("current_rows"), "new")
+        .when(F.isnull(_SOURCE), "absent")
+        .when(_any_current_against_source(tracked, _both_set_and_distinct), "changed")
+        .when(_any_current_against_source(tracked, _distinct), "null_change")
+        .when(_any_current_against_source(untracked, _distinct), "untracked_change")
+        .otherwise("unchanged")
     )
-    return compared.join(listed, dimension.key, "full").select(
+    return _current_beside_source(stored, source, dimension).select(
         dimension.key,
         F.coalesce("current_rows", F.lit(0)).alias("current_rows"),
         change_type.alias("change_type"),

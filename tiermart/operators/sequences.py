@@ -13,7 +13,8 @@ def _run_starts(
     events: DataFrame, groups: Sequence[str], known_start: Column | None = None
 ) -> DataFrame:
     """The first event of each unbroken run of one value, with the run start before it."""
-    in_order = Window.partitionBy(*groups).orderBy("time", "tie")
+    # The hash comes first because it sorts faster than ids that begin alike.
+    in_order = Window.partitionBy("hash", *groups).orderBy("time", "tie")
     starts = ~F.lag("value").over(in_order).eqNullSafe(F.col("value"))
     if known_start is not None:
         starts = starts | known_start
@@ -35,7 +36,7 @@ def _run_starts_in_blocks(events: DataFrame) -> DataFrame:
     From its third run start on, a block of consecutive events needs nothing from other blocks. Its
     first two and its last are settled afterwards, in a pass over three rows per block.
     """
-    in_block = Window.partitionBy("key", BLOCK).orderBy("time", "tie")
+    in_block = Window.partitionBy("hash", "key", BLOCK).orderBy("time", "tie")
     blocks = sorted_blocks(events.distinct(), ["key", "time", "tie"])
     starts = _run_starts(blocks, ["key", BLOCK]).withColumns(
         {"nth": F.row_number().over(in_block), "last": F.lead("tie").over(in_block).isNull()}
@@ -52,7 +53,8 @@ def value_changes(events: DataFrame, key: str, value: str, time: str, tie: str)
     may be null. The result has `key`, `from_value`, `to_value`, and the times at which each of the
     two values was first seen, `from_time` and `to_time`.
     """
-    events = events.select(key, value, time, tie).toDF("key", "value", "time", "tie")
+    events = events.select(F.hash(key), key, value, time, tie)
+    events = events.toDF("hash", "key", "value", "time", "tie")
     if hot := find_hot_keys(events, ["key"]):
         long, short = hot.split(events)
         starts = _run_starts(short, ["key"]).unionByName(

@@ -1,0 +1,25 @@
+"""Choosing between the routes for small and for large inputs."""
+
+from pyspark.sql import DataFrame
+
+from tiermart.storage.scratch import pin
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold.
+
+    The estimate starts from file sizes and assumes that filters and grouping remove nothing.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """`rows` in a form that is cheap to read twice and whose size is no overestimate.
+
+    What may be large and takes a shuffle to compute is pinned. Stored tables are left as they are.
+    """
+    if is_small(rows):
+        return rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return pin(rows) if "Exchange hashpartitioning" in plan else rows

@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.operators.sizing import is_small
 from tiermart.session import literal_rows
 
-# A key is split into pieces of at least about this many rows.
+# A key is split into pieces of at least about this many rows, unless the session says otherwise.
 ROWS_PER_PIECE = 10_000
+ROWS_PER_PIECE_SETTING = "spark.tiermart.rowsPerPiece"
+# The search counts about this many of a piece's rows, which tells its size to within a tenth.
+_COUNTED_PER_PIECE = 100
 # Bounds what is broadcast. A key outside the most frequent thousand holds under 0.1% of the rows
 # and simply takes the ordinary, unsplit route.
 MAX_HOT_KEYS = 1_000
@@ -18,15 +22,6 @@ PIECE = "_piece"
 _PIECES = "_pieces"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold.
-
-    The estimate starts from file sizes and assumes that filters and grouping remove nothing.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """At most `MAX_HOT_KEYS` values of the `keys` columns, each with its number of pieces."""
@@ -61,17 +56,24 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys worth splitting, null included, or None. Costs one pass over the key columns."""
+    """The keys worth splitting, null included, or None. Costs one scan of the key columns.
+
+    Frequencies are estimated. They only decide which tasks get a key's rows, never the result.
+    """
     if is_small(rows):
         return None
     spark = rows.sparkSession
+    piece_size = int(spark.conf.get(ROWS_PER_PIECE_SETTING, None) or ROWS_PER_PIECE)
+    per_piece = min(_COUNTED_PER_PIECE, piece_size)
     # Pieces are hashed to tasks; a few per task even out the collisions.
     most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most_pieces))
+    pieces = F.least(F.ceil(F.col("count") / per_piece), F.lit(most_pieces))
     hottest = (
-        rows.groupBy(*keys)
+        rows.select(*keys)
+        .sample(fraction=per_piece / piece_size, seed=0)
+        .groupBy(*keys)
         .count()
-        .where(F.col("count") > ROWS_PER_PIECE)
+        .where(F.col("count") > per_piece)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
         .select(*keys, pieces.cast("int").alias(_PIECES))

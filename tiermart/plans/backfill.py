@@ -4,6 +4,7 @@ Every day counts as a run of its own, but all days are loaded by the same few Sp
 list of runs, one per calendar day, is gathered.
 """
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tiermart.functions.dates import day_of
 from tiermart.plans.bronze import AuditEntry, with_audit_columns, write_audit_log
 from tiermart.session import literal_rows
-from tiermart.sources.landing import stage_groups
+from tiermart.sources.landing import staged_groups
 from tiermart.storage import files
 from tiermart.storage.lake import Lake, landing_folder
 from tiermart.storage.log import Batch
@@ -28,10 +29,11 @@ def land_history(lake: Lake, source_system: str, records: DataFrame) -> None:
     Rebalancing gathers a day into few files, but splits a day that is too large for one task.
     """
     by_day = records.withColumn("_day", day_of("landed_at")).hint("rebalance", "_day")
-    for day, staged in stage_groups(by_day, "_day", f"{lake.root}/staging").items():
-        folder = lake.landing(source_system, date.fromisoformat(day))
-        if not files.exists(lake.spark, folder):
-            files.publish(lake.spark, staged, folder)
+    with staged_groups(by_day, "_day", f"{lake.root}/staging") as staged:
+        for day, draft in staged.items():
+            folder = lake.landing(source_system, date.fromisoformat(day))
+            with suppress(FileExistsError):
+                files.publish(lake.spark, draft, folder)
 
 
 def backfill_bronze(lake: Lake, source_system: str, schema: StructType | str) -> None:

@@ -81,7 +81,7 @@ def write_audit_log(lake: Lake, entries: Sequence[AuditEntry]) -> None:
     missing = log.missing(*(entry.batch() for entry in entries))
     if missing:
         new = [entry for entry in entries if entry.batch() in missing]
-        log.append(literal_rows(lake.spark, new, AUDIT_LOG_SCHEMA), *missing)
+        log.append(literal_rows(lake.spark, new, AUDIT_LOG_SCHEMA).coalesce(1), *missing)
 
 
 @dataclass(frozen=True)

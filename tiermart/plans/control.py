@@ -67,7 +67,7 @@ def register_sources(lake: Lake, sources: Sequence[Source], at: datetime) -> lis
         numbered = [replace(new, control_id=n) for n, new in enumerate(sources, first_id)]
         values = [{**asdict(new), "created_at": at, "updated_at": at} for new in numbered]
         rows = [[each[name] for name in CONTROL_COLUMNS] for each in values]
-        table.append(literal_rows(lake.spark, rows, ddl(CONTROL_COLUMNS)))
+        table.append(literal_rows(lake.spark, rows, ddl(CONTROL_COLUMNS)).coalesce(1))
     return numbered
 
 

@@ -9,6 +9,8 @@ from tiermart.operators.joins import lookup_all
 from tiermart.operators.scd import Dimension
 from tiermart.plans.dimensions import CUSTOMER, PRODUCT, WAREHOUSE
 
+_SOLD = ("quantity", "unit_price_usd", "discount")
+
 
 def with_surrogate_keys(
     facts: DataFrame, *dimensions: tuple[Dimension, DataFrame], unknown_key: int | None = None
@@ -51,8 +53,9 @@ def fact_sales(
     orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_warehouse: DataFrame
 ) -> DataFrame:
     """One row per order, keyed to the customer's current version."""
+    ids = [each.key for each in (CUSTOMER, PRODUCT, WAREHOUSE)]
     keyed = with_surrogate_keys(
-        orders,
+        orders.select("order_id", *ids, "order_date", *_SOLD, "order_status"),
         (CUSTOMER, dim_customer.where("is_current")),
         (PRODUCT, dim_product),
         (WAREHOUSE, dim_warehouse),
@@ -60,11 +63,9 @@ def fact_sales(
     return with_sales_measures(keyed).select(
         "order_id",
         *(each.surrogate for each in (CUSTOMER, PRODUCT, WAREHOUSE)),
-        *(each.key for each in (CUSTOMER, PRODUCT, WAREHOUSE)),
+        *ids,
         "date_key",
-        "quantity",
-        "unit_price_usd",
-        "discount",
+        *_SOLD,
         "gross_revenue",
         "net_revenue",
         "order_status",

@@ -51,17 +51,19 @@ def take_in_stock_files(lake: Lake, drop_files: DataFrame, run: Run) -> Landed:
     )
 
 
-def as_order_events(page_records: DataFrame) -> DataFrame:
-    """Typed API records in the shape of the orders dataset, ready for ingestion."""
-    return page_records.select(*ORDER_FIELDS, F.col("fetched_at").alias("landed_at"))
+def order_events_of(lake: Lake, pages: DataFrame, run: Run) -> DataFrame:
+    """Take in API responses and return their records in the shape of the orders dataset."""
+    records = take_in_order_pages(lake, pages, run).read(lake.spark)
+    return records.select(*ORDER_FIELDS, F.col("fetched_at").alias("landed_at"))
 
 
-def as_stock_records(file_records: DataFrame) -> DataFrame:
-    """Typed flat-file lines in the shape of the inventory dataset, ready for ingestion.
+def stock_records_of(lake: Lake, drop_files: DataFrame, run: Run) -> DataFrame:
+    """Take in flat files and return their lines in the shape of the inventory dataset.
 
     Record ids rise with the line number, so a recount further down a file wins.
     """
+    lines = take_in_stock_files(lake, drop_files, run).read(lake.spark)
     record_id = F.shiftleft(F.hash("file_id").cast("bigint"), 32) + F.col("line_number")
-    return file_records.select(
+    return lines.select(
         record_id.alias("record_id"), *STOCK_FIELDS, F.col("dropped_at").alias("landed_at")
     )

@@ -38,15 +38,6 @@ def recluster(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PE
     table.rearrange(f"z_order({', '.join(columns)}; {rows_per_file})", cluster)
 
 
-def spread_evenly(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Deal the rows into as many files as `recluster` makes: the layout to measure it against."""
-
-    def deal(rows: DataFrame, count: int) -> DataFrame:
-        return rows.repartition(clustered_file_count(count, rows_per_file))
-
-    table.rearrange(f"even({rows_per_file})", deal)
-
-
 def with_file_name(scan: DataFrame) -> DataFrame:
     """Add the name of the data file that holds each row of a table just read."""
     return scan.withColumn("file_name", F.col("_metadata.file_name"))

@@ -15,6 +15,7 @@ from tiermart.plans.silver import RawTables, load_silver
 from tiermart.sources.datasets import OpenDataset
 from tiermart.storage import files
 from tiermart.storage.lake import Lake
+from tiermart.storage.scratch import short_lived_pins
 
 logger = logging.getLogger(__name__)
 
@@ -77,6 +78,7 @@ def run_nightly_load(
         if files.exists(spark, finished):
             logger.info("Run %s has finished its %s stage already", run_id, name)
             continue
-        stage()
+        with short_lived_pins():
+            stage()
         files.publish_text(spark, finished, utc_now().isoformat())
     return load_summary(lake, load_date)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tiermart.operators.conform import REJECT_REASON, Field, conform
 from tiermart.plans.gold import gold_tables
 from tiermart.session import side_by_side
+from tiermart.sources.database import Database
 from tiermart.storage.lake import Lake
 from tiermart.storage.table import Table
 
@@ -138,6 +139,13 @@ def publish_gold(lake: Lake, load_date: date) -> None:
     side_by_side(lake.spark, *(partial(publish_table, lake, name, tables[name]) for name in tables))
 
 
+def export_published(lake: Lake, warehouse: Database) -> None:
+    """Replace the warehouse's tables with the published rows, creating those it lacks."""
+    for name, fields in SERVING_TABLES.items():
+        texts = (f"{each.name} VARCHAR({each.max_length})" for each in fields if each.max_length)
+        warehouse.replace(name, lake.serving(name).read(), ", ".join(texts) or None)
+
+
 def publication(lake: Lake, name: str) -> DataFrame:
     """A table's published and rejected rows together; only the latter have a `reject_reason`."""
     published, rejected = lake.serving(name).read(), rejects(lake, name).read()

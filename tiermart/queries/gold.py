@@ -11,6 +11,7 @@ from tiermart.operators.conform import REJECT_REASON, length_violations
 from tiermart.operators.totals import sum_by
 from tiermart.plans import dimensions, facts, gold, intake, kpis, serving
 from tiermart.plans.nightly import run_nightly_load
+from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_silver
 from tiermart.queries.inputs import LAST_MONTH, LOAD_DATE, RUN, Inputs, fresh_lake
 from tiermart.session import side_by_side
@@ -77,11 +78,10 @@ def nightly_load_with_new_deliveries(spark: SparkSession, data_dir: str) -> Data
     run_nightly_load(spark, lake.root, LOAD_DATE, RUN.run_id, inputs.raw)
 
     run = Run.on(date(2024, 1, 15), "run-2")
-    pages = intake.take_in_order_pages(lake, inputs.raw("order_api_pages"), run)
-    lines = intake.take_in_stock_files(lake, inputs.raw("inventory_drop_files"), run)
+    pages, drop_files = inputs.raw("order_api_pages"), inputs.raw("inventory_drop_files")
     delivered = {
-        "order_events": intake.as_order_events(pages.read(spark)),
-        "inventory_snapshots": intake.as_stock_records(lines.read(spark)),
+        "order_events": intake.order_events_of(lake, pages, run),
+        "inventory_snapshots": intake.stock_records_of(lake, drop_files, run),
     }
 
     def open_dataset(name: str) -> DataFrame:

@@ -33,9 +33,12 @@ def fact_sales_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
     products, table = lake.gold("dim_product"), lake.gold("fact_sales")
     dimensions.load_product_dimension(products, inputs.products(), LOAD_DATE)
-    keyed = facts.with_surrogate_keys(inputs.orders(), (dimensions.PRODUCT, products.read()))
-    sales = facts.with_sales_measures(keyed).select("order_id", *FACT_CLUSTERING, "net_revenue")
-    write_snapshot(table, as_doubles(sales, "net_revenue"), RUN)
+    sales = as_doubles(facts.with_sales_measures(inputs.orders()), "net_revenue")
+    keyed = facts.with_surrogate_keys(
+        sales.select("order_id", "date_key", "product_id", "net_revenue"),
+        (dimensions.PRODUCT, products.read()),
+    )
+    write_snapshot(table, keyed.select("order_id", *FACT_CLUSTERING, "net_revenue"), RUN)
     maintenance.recluster(table, FACT_CLUSTERING)
     return maintenance.with_file_name(table.read()).drop("load_date")
 
@@ -43,8 +46,9 @@ def fact_sales_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_inventory_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files that each date or product filter reads before and after clustering stock."""
     table, columns = fresh_lake(spark).gold("stock"), ["snapshot_date", "product_id"]
-    table.overwrite(Inputs(spark, data_dir).stock())
-    maintenance.spread_evenly(table)
+    inputs = Inputs(spark, data_dir)
+    file_count = maintenance.clustered_file_count(inputs.raw("inventory_snapshots").count())
+    table.overwrite(inputs.stock().repartition(file_count, "record_id"))
     before = table.read()
     maintenance.recluster(table, columns)
     after = table.read()

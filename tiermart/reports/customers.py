@@ -18,7 +18,7 @@ from tiermart.operators.joins import as_of, lookup
 from tiermart.operators.latest import latest_by_key, top_per_key
 from tiermart.operators.ordering import quantile_scores
 from tiermart.operators.totals import sum_by
-from tiermart.plans.cleansing import EXTRACT_RECENCY, current_customers, daily_states
+from tiermart.plans.cleansing import EXTRACT_RECENCY, daily_states
 from tiermart.reports.sales import dated_orders
 from tiermart.storage.scratch import pin
 
@@ -27,17 +27,32 @@ MIN_PHONE_DIGITS = 7
 
 
 def as_known_at_order(orders: DataFrame, crm: DataFrame) -> DataFrame:
-    """Each order with its customer's city and tier as known on the order date, and today's tier."""
-    tier = F.col("loyalty_tier")
-    history = daily_states(crm, "customer_id", "known_on").select(
-        "customer_id", "known_on", F.col("city").alias("city_at_order"), tier.alias("tier_at_order")
+    """Each order with its customer's city and tier as known on the order date, and today's tier.
+
+    Every state of a customer carries today's tier, and so does an undated state before the first.
+    A single as-of join then answers both questions.
+    """
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("known_on"))
+    is_oldest = F.lead("known_on").over(newest_first).isNull()
+    state = F.struct(
+        "known_on",
+        F.col("city").alias("city_at_order"),
+        F.col("loyalty_tier").alias("tier_at_order"),
+    )
+    states = F.when(is_oldest, F.array(state, F.lit(None))).otherwise(F.array(state))
+    history = (
+        daily_states(crm, "customer_id", "known_on")
+        .select(
+            "customer_id",
+            states.alias("states"),
+            F.first("loyalty_tier").over(newest_first).alias("current_tier"),
+        )
+        .select("customer_id", F.inline("states"), "current_tier")
     )
-    today = current_customers(crm).select("customer_id", tier.alias("current_tier"))
     sales = orders.select(
         "order_id", "customer_id", "order_date", net_revenue().cast("double").alias("net_revenue")
     )
-    then = as_of(sales, history, ["customer_id"], "order_date", "known_on")
-    return lookup(then, today, ["customer_id"]).select(
+    return as_of(sales, history, ["customer_id"], "order_date", "known_on").select(
         *sales.columns,
         F.isnotnull("known_on").alias("known_at_order"),
         "city_at_order",

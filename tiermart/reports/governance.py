@@ -6,15 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.operators.profiling import column_profile, pattern_counts
+from tiermart.operators.profiling import Pattern, column_profile, pattern_counts
 
 # What a value must contain to count as personal data. Each pattern asks only for the shortest
 # text that proves a match, which keeps the search linear in the length of long notes.
 PERSONAL_DATA_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}",
-    "phone": r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
-    "card": r"[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}",
-    "ipv4": r"[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]",
+    "email": Pattern(r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}", containing="@"),
+    "phone": Pattern(r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", least_length=12),
+    "card": Pattern(r"[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}", least_length=16),
+    "ipv4": Pattern(r"[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]", containing="."),
 }
 
 
@@ -28,7 +28,7 @@ def _per_table(
 
 
 def personal_data_scan(
-    tables: Mapping[str, DataFrame], patterns: Mapping[str, str] = PERSONAL_DATA_PATTERNS
+    tables: Mapping[str, DataFrame], patterns: Mapping[str, Pattern] = PERSONAL_DATA_PATTERNS
 ) -> DataFrame:
     """Search every whole value of every text column. Only counts leave the scan, never values."""
     with_text = {

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions.dates import in_calendar, month_start, strict_date
@@ -34,6 +34,10 @@ def _categories(products: DataFrame) -> DataFrame:
     return products.select("product_id", "category")
 
 
+def _with_category(rows: DataFrame, products: DataFrame, *columns: Column | str) -> DataFrame:
+    return lookup(rows.select("product_id", *columns), _categories(products), ["product_id"])
+
+
 def region_category_rollup(
     orders: DataFrame, products: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
@@ -42,13 +46,14 @@ def region_category_rollup(
     `grain` tells a subtotal's null from an unknown region or category. Orders are summed per buyer
     before the cube copies them into its four grains.
     """
+    ids = ["customer_id", "product_id", "warehouse_id"]
     placed = lookup_all(
-        orders,
+        orders.select(*ids, "quantity", net_revenue().alias("net")),
         (_categories(products), ["product_id"]),
         (warehouses.select("warehouse_id", "region"), ["warehouse_id"]),
     )
     per_buyer = placed.groupBy("region", "category", "customer_id").agg(
-        F.sum(net_revenue()).alias("net"), F.sum("quantity").alias("units"), F.count("*").alias("n")
+        F.sum("net").alias("net"), F.sum("quantity").alias("units"), F.count("*").alias("n")
     )
     grains = F.lit(["region_category", "region", "category", "total"])
     figures = {
@@ -94,7 +99,7 @@ def daily_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     The windows run over the daily totals, at most one row per day of the calendar.
     """
     daily = (
-        lookup(dated_orders(orders), _categories(products), ["product_id"])
+        _with_category(dated_orders(orders), products, "order_date", "net_revenue")
         .groupBy("category", "order_date")
         .agg(F.count("*").alias("order_count"), F.sum("net_revenue").alias("net_revenue"))
     )
@@ -174,7 +179,7 @@ def estimated_buyers(events: DataFrame, products: DataFrame) -> DataFrame:
     """
     dated = events.where(is_complete(ORDER_REQUIRED) & strict_date(F.col("order_date")).isNotNull())
     monthly = (
-        lookup(dated, _categories(products), ["product_id"])
+        _with_category(dated, products, "order_date", "order_id", "customer_id")
         .groupBy("category", F.substring("order_date", 1, 7).alias("month"))
         .agg(
             F.count("*").alias("event_rows"),
@@ -197,9 +202,9 @@ def order_value_quantiles(
     orders: DataFrame, products: DataFrame, quantiles: Mapping[str, float] = ORDER_VALUE_QUANTILES
 ) -> DataFrame:
     """Quantiles of net order value per category, their ranks off by at most 0.05% of the orders."""
-    estimates = F.percentile_approx(net_revenue().cast("double"), list(quantiles.values()), 2000)
+    estimates = F.percentile_approx("net", list(quantiles.values()), 2000)
     return (
-        lookup(orders, _categories(products), ["product_id"])
+        _with_category(orders, products, net_revenue().cast("double").alias("net"))
         .groupBy("category")
         .agg(
             F.count("*").alias("order_count"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive plans.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # A nightly load has more stages than Spark keeps compiled code for by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,8 +42,9 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     One job's stragglers then don't leave the cluster idle. The jobs inherit the caller's job
     group, so cancelling it cancels them. All jobs end before the first failure is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [job.result() for job in started]
 
 

@@ -1,43 +1,63 @@
-"""Tables of a SQL database, read over JDBC by many tasks at once."""
+"""Tables of a SQL database, read and written over JDBC by many tasks at once."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULT_OPTIONS = {"fetchsize": 10_000, "batchsize": 10_000, "preferTimestampNTZ": True}
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database whose `read` can serve as the jobs' `open_dataset`.
+    """A database that is sent at most `connections` requests at a time.
 
-    `split_by` names, per table, an indexed integer column to divide the read on. `connections`
-    limits the load on the database. `options` go to Spark's JDBC source and may hold credentials,
-    so they are kept out of the object's text form.
+    `options` go to Spark's JDBC source and may hold credentials, so they are kept out of the
+    object's text form.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
-    split_by: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 16
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 16
+
+    def _settings(self, **options) -> dict:
+        return {"url": self.url, **_DEFAULT_OPTIONS, **self.options, **options}
 
     def _load(self, **options) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": 10_000, **self.options, **options}
-        return self.spark.read.format("jdbc").options(**settings).load()
+        return self.spark.read.load(format="jdbc", **self._settings(**options))
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """All rows of a table, divided among tasks by ranges of an indexed integer column.
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table. Filters on the result, such as a watermark, run in the database."""
-        column = self.split_by.get(table)
-        if column is None:
+        Filters on the result, such as a watermark, run in the database.
+        """
+        if split_by is None:
             return self._load(dbtable=table)
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        bounds = f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}"
         lowest, highest = self._load(query=bounds).first()
-        if lowest is None:
-            return self._load(dbtable=table)
         return self._load(
             dbtable=table,
-            partitionColumn=column,
-            lowerBound=lowest,
-            upperBound=highest,
+            partitionColumn=split_by,
+            lowerBound=lowest or 0,
+            upperBound=highest or 0,
+            numPartitions=self.connections,
+        )
+
+    def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
+        """Make `rows` the content of a table, which is created with `column_types` if it is new.
+
+        Each task commits on its own, so one that is lost after its commit inserts its rows twice.
+        The count is therefore checked; after a failure, call again.
+        """
+        settings = self._settings(
+            dbtable=table,
+            truncate=True,
             numPartitions=self.connections,
+            createTableColumnTypes=column_types,
         )
+        given = {name: value for name, value in settings.items() if value is not None}
+        rows.write.save(format="jdbc", mode="overwrite", **given)
+        (stored,) = self._load(query=f"SELECT COUNT(*) AS stored FROM {table}").first()
+        if stored != (sent := rows.count()):
+            raise OSError(f"{table} has {stored} rows after {sent} were written")

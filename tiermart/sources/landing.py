@@ -1,6 +1,8 @@
 """Landing folders: the raw copy of what a source delivered."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -46,17 +48,21 @@ def land(rows: DataFrame, folder: str, watermark_column: str | None = None) -> L
     return Landed(f"{folder}/{facts['copy']}", facts["schema"], facts["rows"], latest_change)
 
 
-def stage_groups(rows: DataFrame, label: str, parent: str) -> dict[str, str]:
+@contextmanager
+def staged_groups(rows: DataFrame, label: str, parent: str) -> Iterator[dict[str, str]]:
     """Write the rows of each value of the `label` column to a folder of their own, in one job.
 
-    Returns the folders, which lie under `parent`, by label, ready to be published under their
-    final names. The files don't hold the label.
+    Yields the folders, which lie under `parent`, by label, ready to be published under their
+    final names; those that aren't are deleted. The files don't hold the label.
     """
     spark = rows.sparkSession
     staging = files.OwnFolder(spark, parent, "staged-")
-    rows.write.partitionBy(label).parquet(staging.path)
-    return {
-        name.removeprefix(f"{label}="): f"{staging.path}/{name}"
-        for name in files.list_names(spark, staging.path)
-        if name.startswith(f"{label}=")
-    }
+    try:
+        rows.write.partitionBy(label).parquet(staging.path)
+        yield {
+            name.removeprefix(f"{label}="): f"{staging.path}/{name}"
+            for name in files.list_names(spark, staging.path)
+            if name.startswith(f"{label}=")
+        }
+    finally:
+        staging.remove()

@@ -1,15 +1,23 @@
 """Small-file operations through Hadoop, so that paths may name HDFS or an object store."""
 
 import re
+from functools import lru_cache
 from hashlib import sha256
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop_path, settings = _hadoop(spark.sparkContext)
+    location = hadoop_path(path)
+    return location.getFileSystem(settings), location
 
 
 def folder_name(name: str) -> str:
@@ -84,6 +92,7 @@ class OwnFolder:
         store.delete(location, True)
 
     def remove_at_exit(self) -> None:
-        """Delete the folder, which must exist, when the application ends."""
+        """Delete the folder and its content when the application ends."""
         store, location = _locate(self._spark, self.path)
+        store.mkdirs(location)
         store.deleteOnExit(location)

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +11,10 @@ from tiermart.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_spaces: dict[str, OwnFolder] = {}
 _pins_of_block: ContextVar[list[OwnFolder] | None] = ContextVar("pins_of_block", default=None)
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tiermart-")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode can do without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -28,13 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if master == "local" or master.startswith("local["):
-        return _single_machine_folder()
+        return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the shared working space."""
-    return OwnFolder(spark, shared_folder(spark), f"tiermart-{purpose}-")
+    """A new folder in the application's own part of the shared folder, gone when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _working_spaces:
+        space = OwnFolder(spark, shared, "tiermart-")
+        space.remove_at_exit()
+        _working_spaces[shared] = space
+    return OwnFolder(spark, _working_spaces[shared].path, f"{purpose}-")
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -44,17 +44,15 @@ def pin(rows: DataFrame) -> DataFrame:
     The files last until the application or the enclosing `short_lived_pins` block ends.
     """
     folder = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(folder.path)
-    if (of_block := _pins_of_block.get()) is None:
-        folder.remove_at_exit()
-    else:
+    if (of_block := _pins_of_block.get()) is not None:
         of_block.append(folder)
+    rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def short_lived_pins() -> Iterator[None]:
-    """Delete what this thread pins within the block when it ends, as a long-running job must."""
+    """Delete what is pinned within the block when it ends, as a long-running job must."""
     folders: list[OwnFolder] = []
     outer = _pins_of_block.set(folders)
     try:

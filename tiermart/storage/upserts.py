@@ -32,7 +32,11 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply a batch exactly once, however often it is offered."""
-        self.table.append(self.combine(changes), batch)
+        self.upsert_unique(self.combine(changes), batch)
+
+    def upsert_unique(self, changes: DataFrame, batch: Batch) -> None:
+        """Like `upsert`, without a shuffle, for a batch that has at most one row per key."""
+        self.table.append(changes, batch)
         base, *pending = self.table.current().slices
         if sum(part.rows for part in pending) > base.rows or len(pending) > MAX_PENDING_BATCHES:
             self.table.overwrite(self.read(), operation="MERGE")

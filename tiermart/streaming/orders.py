@@ -109,7 +109,7 @@ def start_quarantine_alerts(lake: Lake, feed: Feed, tolerated_rate: float = 0.0)
 
     def store(changed_hours: DataFrame, batch: Batch) -> None:
         # Spark saves the state only when the batch is computed, so a repeated one is computed too.
-        hourly_quarantine(lake).upsert(pin(changed_hours), batch)
+        hourly_quarantine(lake).upsert_unique(pin(changed_hours), batch)
 
     return feed.start(hours, lake.checkpoint("quarantine_alerts"), store, output_mode="update")
 
@@ -126,19 +126,22 @@ def live_monthly_revenue(lake: Lake) -> UpsertTable:
 
 def _contributions(events: DataFrame, products: DataFrame) -> DataFrame:
     """What each order of a batch would add to the monthly revenue, and to which group."""
-    sales = with_sales_measures(current_orders(events))
-    return (
-        lookup(sales, products.select("product_id", "category"), ["product_id"])
+    sales = (
+        with_sales_measures(current_orders(events))
         .withColumns(calendar_year_month(F.col("date_key")))
         .select(
             "order_id",
             *ORDER_RECENCY,
-            *REVENUE_GROUP,
+            "year",
+            "month",
+            "product_id",
             F.col("net_revenue").alias("total_net_revenue"),
             F.col("quantity").cast("bigint").alias("total_units_sold"),
             F.lit(1).alias("order_count"),
         )
     )
+    categories = products.select("product_id", "category")
+    return lookup(sales, categories, ["product_id"]).drop("product_id")
 
 
 def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> StreamingQuery:
@@ -157,6 +160,6 @@ def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> Stream
             changes = _latest_per_order(before.unionByName(incoming)).unionByName(withdrawn)
         # Totals go first: a repeated batch can work out its changes only while they aren't booked.
         live_monthly_revenue(lake).upsert(changes, batch)
-        booked.upsert(incoming, batch)
+        booked.upsert_unique(incoming, batch)
 
     return feed.start(feed.read(), lake.checkpoint("monthly_revenue"), store)

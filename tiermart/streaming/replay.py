@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiermart.functions.dates import day_of
-from tiermart.sources.landing import stage_groups
+from tiermart.sources.landing import staged_groups
 from tiermart.storage import files
 from tiermart.streaming.feed import Feed
 
@@ -30,7 +30,7 @@ def replay_history(
 
     instalment = F.floor((day - first) * deliveries / (last - first + 1))
     labelled = records.withColumn("_instalment", instalment)
-    staged = stage_groups(labelled, "_instalment", f"{feed.folder}-staging")
-    for label in sorted(staged, key=int):
-        files.publish(feed.spark, staged[label], f"{feed.folder}/history-{label}")
-        start(feed).awaitTermination()
+    with staged_groups(labelled, "_instalment", f"{feed.folder}-staging") as staged:
+        for label in sorted(staged, key=int):
+            files.publish(feed.spark, staged[label], f"{feed.folder}/history-{label}")
+            start(feed).awaitTermination()
