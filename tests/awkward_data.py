@@ -215,10 +215,14 @@ def awkward_rows(seed):
     }
 
 
+def write_rows(path, name, rows):
+    """Write rows of the named dataset as one Parquet file."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl(DATASETS[name])))
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_datasets(folder, rows_by_name):
     """Write every dataset into `folder`; those without rows get an empty file."""
-    for name, columns in DATASETS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-        table = pa.Table.from_pylist(rows_by_name.get(name, []), schema)
-        pq.write_table(table, f"{folder}/{name}.parquet")
+    for name in DATASETS:
+        write_rows(f"{folder}/{name}.parquet", name, rows_by_name.get(name, []))
     return str(folder)

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import AS_IF_LARGE, settings
 from tiermart.session import build_session
+from tiermart.sources.database import Database
 from tiermart.storage.lake import Lake
 
 # Thousands of short jobs gain nothing from the optimising compiler.
@@ -49,6 +50,12 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database in the session's own memory, with the Derby that Spark bundles."""
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

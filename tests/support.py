@@ -9,7 +9,7 @@ import duckdb
 
 from tiermart.operators.skew import ROWS_PER_PIECE_SETTING
 from tiermart.queries import sql
-from tiermart.schemas import DATASETS, ddl
+from tiermart.schemas import DATASETS, STOCK_FIELDS, ddl
 from tiermart.session import literal_rows
 
 # Makes a few rows take the routes of large ones: no broadcasts, many blocks, hot keys.
@@ -20,6 +20,7 @@ AS_IF_LARGE = {
 }
 
 NIGHT = datetime(2023, 6, 1, 17, 30)
+STOCK_HEADER = ",".join(STOCK_FIELDS)
 
 # An unremarkable row of each dataset; all values are made up for the tests.
 PLAIN_ROWS = {

@@ -11,7 +11,6 @@ from tiermart.functions.dates import strict_date, zoned_time
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
-_INTEGER_TYPES = ("int", "bigint")
 
 
 def from_text(text: Column, data_type: str) -> Column:
@@ -22,15 +21,14 @@ def from_text(text: Column, data_type: str) -> Column:
         return strict_date(text)
     if data_type == "timestamp_ntz":
         return zoned_time(text)
-    if data_type in _INTEGER_TYPES:
+    if data_type in ("int", "bigint"):
         return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
     if data_type.startswith("decimal"):
         return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
     raise ValueError(f"no conversion from text to {data_type}")
 
 
-def from_json_value(value: Column, data_type: str) -> Column:
-    """A JSON value, held as a variant, as `data_type`. Numbers may come as strings."""
-    kinds = "STRING|BIGINT" if data_type in _INTEGER_TYPES else "STRING|BIGINT|DECIMAL"
-    usable = F.schema_of_variant(value).rlike(rf"\A(?:{kinds})")
-    return F.when(usable, from_text(value.try_cast("string"), data_type))
+def from_variant(value: Column, data_type: str) -> Column:
+    """Like `from_text`, for a JSON string or number. One with an exponent isn't plain."""
+    plain = F.schema_of_variant(value) != "DOUBLE"
+    return F.when(plain, from_text(value.try_cast("string"), data_type))

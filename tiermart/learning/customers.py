@@ -3,10 +3,8 @@
 from datetime import date, timedelta
 from operator import mul
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +21,15 @@ def value_segments(orders: DataFrame, before: date, segments: int = 5) -> DataFr
     Logarithms keep one very large account from claiming a segment for itself.
     """
     buyers = pin(as_doubles(buying_summary(orders, before), "net_revenue"))
-    if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0))
     spend = F.greatest("net_revenue", F.lit(0.0))
-    logs = F.array(F.log1p("recency_days"), F.log("order_count"), F.log1p(spend))
-    described = buyers.withColumn("logs", array_to_vector(logs))
-    steps = [
-        StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", tol=0.01, seed=0),
-    ]
-    model = Pipeline(stages=steps).fit(described)
-    return model.transform(described).select(*buyers.columns, "segment")
+    logs = [F.log1p("recency_days"), F.log("order_count"), F.log1p(spend)]
+    moments = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scaled = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread]
+    if not scaled:
+        return buyers.withColumn("segment", F.lit(0))
+    described = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=segments, predictionCol="segment", tol=0.01, seed=0).fit(described)
+    return model.transform(described).drop("features")
 
 
 def _seen_from(order_days: DataFrame, cut_off: date, horizon: timedelta) -> DataFrame:

@@ -27,6 +27,7 @@ from tiermart.sources.watermarks import changed_since
 from tiermart.storage.files import folder_name
 from tiermart.storage.lake import Lake, landing_folder
 from tiermart.storage.log import Batch
+from tiermart.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -101,8 +102,20 @@ class Ingestion:
     def _name(self) -> str:
         return f"{folder_name(self.run.run_id)}.{self.source.control_id}"
 
+    @property
+    def _bronze(self) -> Table:
+        return self.lake.bronze(self.source.source_system)
+
+    def _stamped(self, records: DataFrame) -> DataFrame:
+        run_id, started_at = F.lit(self.run.run_id), time_literal(self.run.started_at)
+        return with_audit_columns(records, self.source.source_system, run_id, started_at)
+
     def land(self, dataset: DataFrame) -> Landed:
-        """Copy the rows above the watermark, or all rows, into the run's dated folder."""
+        """Copy the rows above the watermark, or all rows, into the run's dated folder.
+
+        Drifted rows are refused first, because a restart would go on using a copy of them.
+        """
+        self._bronze.require_same_columns(self._stamped(dataset))
         column, watermark = self.source.watermark_column, self.source.watermark()
         if column is not None:
             dataset = changed_since(dataset, column, watermark and watermark - self.overlap)
@@ -111,12 +124,9 @@ class Ingestion:
         return land(tagged, f"{folder}/{self._name}", column)
 
     def append(self, landed: Landed) -> None:
-        """Append the landed files to Bronze, which refuses them if their schema has drifted."""
-        system, run = self.source.source_system, self.run
-        stamped = with_audit_columns(
-            landed.read(self.lake.spark), system, F.lit(run.run_id), time_literal(run.started_at)
-        )
-        self.lake.bronze(system).append(stamped, Batch(f"{run.load_date}/{self._name}"))
+        """Append the landed files to Bronze with audit columns."""
+        batch = Batch(f"{self.run.load_date}/{self._name}")
+        self._bronze.append(self._stamped(landed.read(self.lake.spark)), batch)
 
     def log(self, landed: Landed) -> AuditEntry:
         """Enter the run in the audit log."""

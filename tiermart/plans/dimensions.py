@@ -98,16 +98,22 @@ def load_warehouse_dimension(table: Table, warehouses: DataFrame) -> None:
 
 
 def load_customer_dimension(
-    table: Table, customers: DataFrame, load_date: date, dimension: Dimension = CUSTOMER
+    table: Table,
+    customers: DataFrame,
+    load_date: date,
+    dimension: Dimension = CUSTOMER,
+    record_actions: bool = False,
 ) -> dict[str, int]:
     """Create the customer history or merge into it, and report its row counts.
 
     Closing and opening versions is one commit, so no reader sees a customer without a current
-    row. `merge_action` stays in the table and tells what the last load did to each row.
+    row. With `record_actions`, a column `merge_action` tells what this load did to each row.
     """
     _require_in_order(table, load_date)
     stored = table.read_or_empty(ddl(CUSTOMER_VERSION_FIELDS)).drop(MERGE_ACTION)
     merged, counts = scd.merge_versions(stored, customers, dimension, load_date), Observation()
+    if not record_actions:
+        merged = merged.drop(MERGE_ACTION)
     counted = merged.observe(counts, *scd.version_counts())
     table.overwrite(counted, operation="MERGE", load_date=load_date)
     logger.info("Customer dimension on %s: %s", load_date, counts.get)

@@ -141,9 +141,8 @@ def publish_gold(lake: Lake, load_date: date) -> None:
 
 def export_published(lake: Lake, warehouse: Database) -> None:
     """Replace the warehouse's tables with the published rows, creating those it lacks."""
-    for name, fields in SERVING_TABLES.items():
-        texts = (f"{each.name} VARCHAR({each.max_length})" for each in fields if each.max_length)
-        warehouse.replace(name, lake.serving(name).read(), ", ".join(texts) or None)
+    for name in SERVING_TABLES:
+        warehouse.replace(name, lake.serving(name).read())
 
 
 def publication(lake: Lake, name: str) -> DataFrame:

@@ -12,10 +12,10 @@ from tiermart.plans.dimensions import CUSTOMER, STRICT_CUSTOMER
 from tiermart.queries.inputs import LOAD_DATE, MID_YEAR, Inputs, fresh_lake
 
 
-def _merged_into_stored(inputs: Inputs, dimension: scd.Dimension) -> DataFrame:
+def _merged_into_stored(inputs: Inputs, dimension: scd.Dimension, **options: bool) -> DataFrame:
     table = fresh_lake(inputs.spark).gold("dim_customer")
     table.overwrite(inputs.raw("customer_dim_stored"))
-    dimensions.load_customer_dimension(table, inputs.customers(), LOAD_DATE, dimension)
+    dimensions.load_customer_dimension(table, inputs.customers(), LOAD_DATE, dimension, **options)
     return table.read()
 
 
@@ -23,22 +23,23 @@ def dim_customer_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the customer dimension from the latest CRM rows."""
     table = fresh_lake(spark).gold("dim_customer")
     dimensions.load_customer_dimension(table, Inputs(spark, data_dir).customers(), LOAD_DATE)
-    return table.read().drop(scd.MERGE_ACTION)
+    return table.read()
 
 
 def dim_customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CRM into the stored history, opening a version where city or tier changed."""
-    return _merged_into_stored(Inputs(spark, data_dir), CUSTOMER).drop(scd.MERGE_ACTION)
+    return _merged_into_stored(Inputs(spark, data_dir), CUSTOMER)
 
 
 def scd2_merge_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge with changes through null opening versions, and names and e-mails corrected."""
-    return _merged_into_stored(Inputs(spark, data_dir), STRICT_CUSTOMER)
+    return _merged_into_stored(Inputs(spark, data_dir), STRICT_CUSTOMER, record_actions=True)
 
 
 def scd2_merge_closing_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and also close the customers that the CRM no longer has."""
-    return _merged_into_stored(Inputs(spark, data_dir), replace(CUSTOMER, close_absent=True))
+    closing = replace(CUSTOMER, close_absent=True)
+    return _merged_into_stored(Inputs(spark, data_dir), closing, record_actions=True)
 
 
 def scd2_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,14 @@ def stated_queries() -> list[str]:
     return sorted(name[:-4] for name in names if name.endswith(".sql") and name[0] != "_")
 
 
+def with_definitions(select: str) -> str:
+    """A SELECT complete with the definitions that all statements share."""
+    return f"WITH {_text('_definitions')}SELECT * FROM (\n{select})"
+
+
 def statement(name: str) -> str:
-    """A query's statement, complete with the definitions that all statements share."""
-    return f"WITH {_text('_definitions')}SELECT * FROM (\n{_text(name)})"
+    """A query's statement, ready to run."""
+    return with_definitions(_text(name))
 
 
 def unstated_columns(name: str) -> list[str]:

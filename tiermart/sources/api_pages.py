@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.functions.conversion import from_json_value
+from tiermart.functions.conversion import from_text, from_variant
 from tiermart.functions.dates import in_utc
 from tiermart.schemas import ORDER_FIELDS
 
@@ -33,13 +33,20 @@ class PageFormat:
     array: str
     fields: Mapping[str, str]
 
-    def _parsed(self, pages: DataFrame) -> DataFrame:
-        """Add the page's `elements` and its `reject_reason`, null for a usable page.
+    def _raw_type(self, name: str) -> str:
+        """Fields are first read as text, so that a value of the wrong type costs only itself.
 
-        Fields are read as variants, so that a value of the wrong type costs only itself and
-        decimals never pass through floating point.
+        Decimals would pass through floating point on that way, so they are read as variants.
         """
-        element = ", ".join(f"{name}: variant" for name in self.fields)
+        return "variant" if self.fields[name].startswith("decimal") else "string"
+
+    def _typed(self, element: Column, name: str) -> Column:
+        convert = from_variant if self._raw_type(name) == "variant" else from_text
+        return convert(element[name], self.fields[name]).alias(name)
+
+    def _parsed(self, pages: DataFrame) -> DataFrame:
+        """Add the page's `elements` and its `reject_reason`, null for a usable page."""
+        element = ", ".join(f"{name}: {self._raw_type(name)}" for name in self.fields)
         schema = f"{self.array} array<struct<{element}>>, _corrupt_record string"
         options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
         page = F.col("_page")
@@ -54,7 +61,9 @@ class PageFormat:
         reason = (
             F.when(F.col("http_status") != 200, "http_error")
             .when(~one_value, "malformed_json")
-            .when(page["_corrupt_record"].isNotNull() | ~all_objects, "unexpected_shape")
+            .when(page["_corrupt_record"].isNull() & all_objects, None)
+            .when(F.try_parse_json("body").isNull(), "malformed_json")
+            .otherwise("unexpected_shape")
         )
         # Passing through a generator keeps Spark from parsing again for every filter on the page.
         parsed_once = F.explode(F.array(F.from_json("body", schema, options)))
@@ -65,10 +74,7 @@ class PageFormat:
     def records(self, pages: DataFrame) -> DataFrame:
         """One typed row per element of the usable pages. An unusable field becomes null."""
         passed = [name for name in pages.columns if name not in ("http_status", "body")]
-        typed = (
-            from_json_value(F.col("element")[name], data_type).alias(name)
-            for name, data_type in self.fields.items()
-        )
+        typed = (self._typed(F.col("element"), name) for name in self.fields)
         return (
             self._parsed(pages)
             .where(F.col("reject_reason").isNull())

@@ -44,20 +44,14 @@ class Database:
             numPartitions=self.connections,
         )
 
-    def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
-        """Make `rows` the content of a table, which is created with `column_types` if it is new.
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the content of a table. One that exists keeps its definition.
 
         Each task commits on its own, so one that is lost after its commit inserts its rows twice.
         The count is therefore checked; after a failure, call again.
         """
-        settings = self._settings(
-            dbtable=table,
-            truncate=True,
-            numPartitions=self.connections,
-            createTableColumnTypes=column_types,
-        )
-        given = {name: value for name, value in settings.items() if value is not None}
-        rows.write.save(format="jdbc", mode="overwrite", **given)
+        settings = self._settings(dbtable=table, truncate=True, numPartitions=self.connections)
+        rows.write.save(format="jdbc", mode="overwrite", **settings)
         (stored,) = self._load(query=f"SELECT COUNT(*) AS stored FROM {table}").first()
         if stored != (sent := rows.count()):
             raise OSError(f"{table} has {stored} rows after {sent} were written")

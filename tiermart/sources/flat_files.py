@@ -117,30 +117,38 @@ class FileFormat:
         typed = {name: kind for name, kind in self.fields.items() if kind != "string"}
         places = {name: F.array_position("header", name).cast("int") - 1 for name in typed}
         located = drop_files.withColumn("header", _header()).withColumns(
-            {**places, "width": F.size("header")}
+            {**places, "width": F.size("header"), "drop_date": day_of("dropped_at")}
         )
-        attempts = (
+        cells = (
             F.struct(
-                F.lit(name).alias("column_name"),
-                (F.col(name) >= 0).alias("present"),
+                F.when(F.col(name) >= 0, name).alias("column_name"),
                 _value_at(F.col(name)).alias("text"),
-                from_text(_value_at(F.col(name)), kind).isNotNull().alias("converted"),
             )
+            for name in typed
+        )
+        column, text, failure = F.col("column_name"), F.col("text"), F.col("failure")
+        failures = (
+            F.when((column == name) & from_text(text, kind).isNull(), text)
             for name, kind in typed.items()
         )
-        failure = F.when(~F.col("converted"), F.col("text"))
-        return (
+        # Counting alike outcomes first spares the minimum of a text, which sorts, nearly all rows.
+        outcomes = (
             _data_lines(located)
             .where(F.size("fields") == F.col("width"))
-            .select(day_of("dropped_at").alias("drop_date"), F.inline(F.array(*attempts)))
-            .where("present")
-            .groupBy("drop_date", "column_name")
-            .agg(
-                F.count_if(F.isnull("text")).alias("empty_values"),
-                F.count_if("converted").alias("converted_values"),
-                F.count(failure).alias("failed_values"),
-                F.min(failure).alias("smallest_failure"),
-            )
+            .select("drop_date", F.inline(F.array(*cells)))
+            .where(column.isNotNull())
+            .withColumns({"empty": text.isNull(), "failure": F.coalesce(*failures)})
+            .groupBy("drop_date", column, "empty", failure)
+            .count()
+        )
+        counted = {
+            "empty_values": F.col("empty"),
+            "converted_values": ~F.col("empty") & failure.isNull(),
+            "failed_values": failure.isNotNull(),
+        }
+        return outcomes.groupBy("drop_date", column).agg(
+            *(F.sum(F.col("count") * counted[name].cast("int")).alias(name) for name in counted),
+            F.min(failure).alias("smallest_failure"),
         )
 
 

@@ -17,10 +17,15 @@ def start_bronze_ingest(lake: Lake, feed: Feed, source_system: str) -> Streaming
     bronze = lake.bronze(source_system)
 
     def store(records: DataFrame, batch: Batch) -> None:
-        run_id, now = f"{batch.writer}-{batch.number}", utc_now()
-        stamped = with_audit_columns(records, source_system, F.lit(run_id), time_literal(now))
-        written = bronze.append(stamped, batch) if bronze.missing(batch) else records.count()
-        entry = AuditEntry(source_system, run_id, feed.folder, now, written)
+        run_id, at = f"{batch.writer}-{batch.number}", utc_now()
+        if bronze.missing(batch):
+            stamped = with_audit_columns(records, source_system, F.lit(run_id), time_literal(at))
+            written = bronze.append(stamped, batch)
+        else:
+            appended = bronze.read().where(F.col("run_id") == run_id)
+            stamp = F.coalesce(F.max("ingestion_timestamp"), time_literal(at))
+            written, at = appended.agg(F.count("*"), stamp).first()
+        entry = AuditEntry(source_system, run_id, feed.folder, at, written)
         lake.audit_log().append(literal_rows(lake.spark, [entry], AUDIT_LOG_SCHEMA), batch)
 
     return feed.start(feed.read(), lake.checkpoint(f"bronze_{source_system}"), store)
