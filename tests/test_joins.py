@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 from tiermart.operators import skew
 from tiermart.operators.joins import as_of, lookup, lookup_all
-from tiermart.operators.sizing import settled
 from tiermart.session import literal_rows
+from tiermart.storage.sizing import settled
 
 KEYS = ["hot"] * 6 + [None, None, "a", "A", "a ", "", "stranger"]
 DAYS = [None, *(date(2023, 1, 1) + timedelta(n) for n in range(8))]

@@ -139,7 +139,7 @@ def test_expiry_keeps_the_folders_that_later_versions_share(spark, lake):
     assert ids_in(table.read()) == [1, 2]
 
 
-def test_small_upserts_leave_the_base_alone_until_they_outgrow_it(spark, lake):
+def test_upserts_leave_a_large_base_alone_until_they_outgrow_it(spark, lake, as_if_large):
     totals = UpsertTable(lake.gold("totals"), partial(sum_by, keys=["id"], measures=["n"]))
 
     def upsert(number, *values):

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.operators.latest import per_key
-from tiermart.operators.sizing import is_small, settled
 from tiermart.operators.skew import PIECE, find_hot_keys
 from tiermart.schemas import quoted
+from tiermart.storage.sizing import is_small, settled
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:

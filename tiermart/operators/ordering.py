@@ -41,6 +41,11 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pin(ordered.withColumns({BLOCK: F.spark_partition_id(), POSITION: position}))
 
 
+def one_block_per_task(blocks: DataFrame) -> DataFrame:
+    """Prepare `sorted_blocks` for a window per block, which by hashing would pile some up."""
+    return blocks.repartitionById(len(blocks.inputFiles()) + 1, BLOCK)
+
+
 def _with_earlier_totals(blocks: DataFrame, sums: Mapping[str, Column]) -> RunningTotals:
     """Add, under each name in `sums`, the total over all earlier blocks."""
     per_block = blocks.groupBy(BLOCK).agg(*(F.sum(sums[name]).alias(name) for name in sums))
@@ -80,7 +85,8 @@ def running_totals(
         name: F.col(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
         for name, value in sums.items()
     }
-    return RunningTotals(shifted.withColumns(totals).drop(BLOCK, POSITION), overall)
+    totalled = one_block_per_task(shifted).withColumns(totals)
+    return RunningTotals(totalled.drop(BLOCK, POSITION), overall)
 
 
 def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:

@@ -23,13 +23,17 @@ class Pattern(NamedTuple):
         return could_match & text.rlike(self.regex)
 
 
-def distinct_sketch(column: str) -> Column:
-    """A mergeable HyperLogLog sketch of a column's non-null values.
+def fingerprint(column: str) -> Column:
+    """A value of any type in a form that sketches take. They would skip empty text."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
 
-    Hashing first lets it take any type, and count empty text, which the sketch would skip.
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """A mergeable HyperLogLog sketch of a column of fingerprints.
+
+    They are computed beforehand because the sketch's own arguments are not compiled.
     """
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_agg(hashed, _SKETCH_BITS)
+    return F.hll_sketch_agg(fingerprints, _SKETCH_BITS)
 
 
 def _one_row_each(rows: DataFrame, summaries: Sequence[Mapping[str, Column]]) -> DataFrame:
@@ -41,17 +45,21 @@ def _one_row_each(rows: DataFrame, summaries: Sequence[Mapping[str, Column]]) ->
 def column_profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, the longest text and the estimated distinct values of every column."""
     everything, no_length = F.count("*"), F.lit(None).cast("int")
+    measured = {}
+    for name, kind in rows.dtypes:
+        measured[name] = fingerprint(name)
+        measured[f"{name}_length"] = F.length(name) if kind == "string" else no_length
     return _one_row_each(
-        rows,
+        rows.withColumns(measured),
         [
             {
                 "column_name": F.lit(name),
                 "row_count": everything,
                 "null_count": everything - F.count(name),
-                "max_length": F.max(F.length(name)) if kind == "string" else no_length,
+                "max_length": F.max(f"{name}_length"),
                 "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
             }
-            for name, kind in rows.dtypes
+            for name in rows.columns
         ],
     )
 

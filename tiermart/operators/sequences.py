@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermart.operators.ordering import BLOCK, sorted_blocks
+from tiermart.operators.ordering import BLOCK, one_block_per_task, sorted_blocks
 from tiermart.operators.skew import find_hot_keys
 
 
@@ -37,7 +37,7 @@ def _run_starts_in_blocks(events: DataFrame) -> DataFrame:
     first two and its last are settled afterwards, in a pass over three rows per block.
     """
     in_block = Window.partitionBy("hash", "key", BLOCK).orderBy("time", "tie")
-    blocks = sorted_blocks(events.distinct(), ["key", "time", "tie"])
+    blocks = one_block_per_task(sorted_blocks(events.distinct(), ["key", "time", "tie"]))
     starts = _run_starts(blocks, ["key", BLOCK]).withColumns(
         {"nth": F.row_number().over(in_block), "last": F.lead("tie").over(in_block).isNull()}
     )

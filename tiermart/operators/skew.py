@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.operators.sizing import is_small
 from tiermart.session import literal_rows
+from tiermart.storage.sizing import is_small
 
 # A key is split into pieces of at least about this many rows, unless the session says otherwise.
 ROWS_PER_PIECE = 10_000

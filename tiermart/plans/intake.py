@@ -14,17 +14,19 @@ from tiermart.sources.flat_files import STOCK_FILES
 from tiermart.sources.landing import Landed, land
 from tiermart.storage.files import folder_name
 from tiermart.storage.lake import Lake
+from tiermart.storage.sizing import gathered
 
 
 def _land_and_reject(
     lake: Lake, source_system: str, run: Run, records: DataFrame, **rejects: DataFrame
 ) -> Landed:
     folder = f"{lake.landing(source_system, run.load_date)}/{folder_name(run.run_id)}.typed"
-    run_id = F.lit(run.run_id)
-    setting_aside = (
-        partial(lake.quarantine(name).append, rows.withColumn("run_id", run_id), run.batch)
-        for name, rows in rejects.items()
-    )
+
+    def set_aside(name: str) -> None:
+        rows = gathered(rejects[name]).withColumn("run_id", F.lit(run.run_id))
+        lake.quarantine(name).append(rows, run.batch)
+
+    setting_aside = (partial(set_aside, name) for name in rejects)
     return side_by_side(lake.spark, partial(land, records, folder), *setting_aside)[0]
 
 

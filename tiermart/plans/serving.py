@@ -11,6 +11,7 @@ from tiermart.plans.gold import gold_tables
 from tiermart.session import side_by_side
 from tiermart.sources.database import Database
 from tiermart.storage.lake import Lake
+from tiermart.storage.sizing import gathered
 from tiermart.storage.table import Table
 
 
@@ -129,7 +130,7 @@ def publish_table(lake: Lake, name: str, rows: DataFrame) -> None:
     side_by_side(
         lake.spark,
         partial(lake.serving(name).overwrite, judged.where(fits).drop(REJECT_REASON)),
-        partial(rejects(lake, name).overwrite, judged.where(~fits)),
+        partial(rejects(lake, name).overwrite, gathered(judged.where(~fits))),
     )
 
 

@@ -18,6 +18,7 @@ from tiermart.plans.run import Run
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
 from tiermart.storage.log import Batch
+from tiermart.storage.sizing import gathered
 from tiermart.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -58,14 +59,14 @@ def _warn_if_any(quarantined: int, table: Table) -> int:
 
 def quarantine_snapshot(table: Table, records: DataFrame, required: Sequence[str], run: Run) -> int:
     """Store the incomplete records of a full load, and warn if there are any."""
-    rejects = incomplete_rows(records, required, run.started_at)
+    rejects = gathered(incomplete_rows(records, required, run.started_at))
     return _warn_if_any(write_snapshot(table, rejects, run), table)
 
 
 def quarantine_order_batch(lake: Lake, events: DataFrame, run: Run, batch: Batch) -> int:
     """Append the incomplete events of an incremental batch, once, and warn if there are any."""
     table = lake.quarantine("order_batches")
-    rejects = incomplete_rows(events, cleansing.ORDER_REQUIRED, run.started_at)
+    rejects = gathered(incomplete_rows(events, cleansing.ORDER_REQUIRED, run.started_at))
     return _warn_if_any(table.append(rejects, batch), table)
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.dates import zoned_time
 from tiermart.plans import backfill, control, intake
-from tiermart.plans.bronze import SUCCESS, Ingestion, ingest_sources, read_audit_log
+from tiermart.plans.bronze import (
+    SUCCESS,
+    Ingestion,
+    ingest_sources,
+    read_audit_log,
+    require_success,
+)
 from tiermart.plans.control import Source
 from tiermart.plans.run import Run
 from tiermart.queries.inputs import LOAD_DATE, RUN, Inputs, fresh_lake
@@ -27,8 +33,9 @@ def _lake_with_control_table(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _ingestion_of_new_source(lake: Lake, source: Source) -> Ingestion:
-    (registered,) = control.register_sources(lake, [source], RUN.started_at)
-    return Ingestion(lake, registered, RUN)
+    control.register_sources(lake, [source], RUN.started_at)
+    newest = max(control.active_sources(lake), key=lambda stored: stored.control_id)
+    return Ingestion(lake, newest, RUN)
 
 
 def ingest_active_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def control_register_source(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_control_table(spark, data_dir)
     pages = Source("order_pages", "rest", "order_api_pages", "fetched_at", control.FIRST_WATERMARK)
     ingestion = _ingestion_of_new_source(lake, pages)
-    ingestion.load(DatasetFolder(spark, data_dir).read_as_delivered(pages.source_dataset))
+    require_success([ingestion.attempt(DatasetFolder(spark, data_dir).read_as_delivered)])
 
     is_new = F.col("control_id") == ingestion.source.control_id
     ingested = lake.bronze(pages.source_system).read().select(F.count("*")).scalar()

@@ -10,7 +10,7 @@ from tiermart.functions.money import as_doubles, net_revenue
 from tiermart.operators.joins import as_of, lookup, lookup_all
 from tiermart.operators.latest import top_per_key
 from tiermart.operators.ordering import running_totals
-from tiermart.operators.profiling import distinct_sketch
+from tiermart.operators.profiling import distinct_sketch, fingerprint
 from tiermart.operators.snapshots import snapshot_changes
 from tiermart.operators.totals import sum_by
 from tiermart.operators.validation import is_complete
@@ -178,8 +178,9 @@ def estimated_buyers(events: DataFrame, products: DataFrame) -> DataFrame:
     are merged for 'all' instead of reading the events twice.
     """
     dated = events.where(is_complete(ORDER_REQUIRED) & strict_date(F.col("order_date")).isNotNull())
+    ids = (fingerprint(name).alias(name) for name in ("order_id", "customer_id"))
     monthly = (
-        _with_category(dated, products, "order_date", "order_id", "customer_id")
+        _with_category(dated, products, "order_date", *ids)
         .groupBy("category", F.substring("order_date", 1, 7).alias("month"))
         .agg(
             F.count("*").alias("event_rows"),

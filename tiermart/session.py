@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive plans.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # A write fills one partition of a table, so its rows needn't first be sorted by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A nightly load has more stages than Spark keeps compiled code for by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning does.

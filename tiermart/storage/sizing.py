@@ -23,3 +23,8 @@ def settled(rows: DataFrame) -> DataFrame:
         return rows
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return pin(rows) if "Exchange hashpartitioning" in plan else rows
+
+
+def gathered(rare_rows: DataFrame) -> DataFrame:
+    """A few rows out of a large table, arranged so as not to leave a tiny file per input split."""
+    return rare_rows if is_small(rare_rows) else rare_rows.hint("rebalance")

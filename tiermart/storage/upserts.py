@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tiermart.storage.log import Batch
+from tiermart.storage.sizing import is_small
 from tiermart.storage.table import Table
 
 MAX_PENDING_BATCHES = 200
@@ -13,11 +14,12 @@ MAX_PENDING_BATCHES = 200
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, kept as a base plus the batches upserted since.
+    """A table with one row per key.
 
     `combine` reduces any mix of stored and new rows to one per key, for instance by keeping the
-    latest or by summing. Readers combine what is pending. Once the pending rows outnumber the
-    base they are folded into it, so each row is rewritten only a few times in all.
+    latest or by summing. A small table is simply rewritten with each batch. To a large one batches
+    are appended, and readers combine them; once they outnumber its base rows they are folded in,
+    so each row is rewritten only a few times in all.
     """
 
     table: Table
@@ -27,16 +29,17 @@ class UpsertTable:
         """The current row of every key."""
         rows = self.table.read()
         state = self.table.current()
-        settled = state.version == 0 or state.operation == "MERGE"
-        return rows if settled else self.combine(rows)
-
-    def upsert(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch exactly once, however often it is offered."""
-        self.upsert_unique(self.combine(changes), batch)
-
-    def upsert_unique(self, changes: DataFrame, batch: Batch) -> None:
-        """Like `upsert`, without a shuffle, for a batch that has at most one row per key."""
-        self.table.append(changes, batch)
-        base, *pending = self.table.current().slices
+        combined = state.version == 0 or state.operation == "MERGE"
+        return rows if combined else self.combine(rows)
+
+    def upsert(self, changes: DataFrame, batch: Batch, *, one_per_key: bool = False) -> None:
+        """Apply a batch exactly once. If it is known to have `one_per_key`, it isn't shuffled."""
+        table = self.table
+        if table.exists() and is_small(stored := table.read()):
+            merged = self.combine(stored.union(changes.select(stored.columns)))
+            table.overwrite(merged, batch, operation="MERGE")
+            return
+        table.append(changes if one_per_key else self.combine(changes), batch)
+        base, *pending = table.current().slices
         if sum(part.rows for part in pending) > base.rows or len(pending) > MAX_PENDING_BATCHES:
-            self.table.overwrite(self.read(), operation="MERGE")
+            table.overwrite(self.read(), operation="MERGE")

@@ -61,6 +61,6 @@ def start_customer_history(lake: Lake, feed: Feed) -> StreamingQuery:
             return
         nobody = literal_rows(lake.spark, [], dimensions.NUMBERED_VERSION_SCHEMA)
         stored = history.read() if history.table.exists() else nobody
-        history.upsert_unique(dimensions.replayed_customer_versions(stored, crm), batch)
+        history.upsert(dimensions.replayed_customer_versions(stored, crm), batch, one_per_key=True)
 
     return feed.start(feed.read(), lake.checkpoint("customer_history"), store)

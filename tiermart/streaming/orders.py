@@ -109,7 +109,7 @@ def start_quarantine_alerts(lake: Lake, feed: Feed, tolerated_rate: float = 0.0)
 
     def store(changed_hours: DataFrame, batch: Batch) -> None:
         # Spark saves the state only when the batch is computed, so a repeated one is computed too.
-        hourly_quarantine(lake).upsert_unique(pin(changed_hours), batch)
+        hourly_quarantine(lake).upsert(pin(changed_hours), batch, one_per_key=True)
 
     return feed.start(hours, lake.checkpoint("quarantine_alerts"), store, output_mode="update")
 
@@ -160,6 +160,6 @@ def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> Stream
             changes = _latest_per_order(before.unionByName(incoming)).unionByName(withdrawn)
         # Totals go first: a repeated batch can work out its changes only while they aren't booked.
         live_monthly_revenue(lake).upsert(changes, batch)
-        booked.upsert_unique(incoming, batch)
+        booked.upsert(incoming, batch, one_per_key=True)
 
     return feed.start(feed.read(), lake.checkpoint("monthly_revenue"), store)
