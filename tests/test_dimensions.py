@@ -126,9 +126,7 @@ def test_a_placeholder_is_completed_under_the_same_key(spark, lake):
     ]
 
 
-@pytest.mark.parametrize("unknown_key", [None, -1])
-def test_a_member_held_twice_does_not_multiply_facts(spark, unknown_key):
+def test_a_member_held_twice_does_not_multiply_facts(spark):
     orders = dataset(spark, "order_events", {}, {"customer_id": "c1"}, {"customer_id": None})
-    twice = dataset(spark, "customer_dim_stored", {}, {})
-    keyed = with_surrogate_keys(orders, (CUSTOMER, twice), unknown_key=unknown_key)
-    assert rows_of(keyed, "event_id", "customer_sk") == [(1, 2), (2, unknown_key), (3, unknown_key)]
+    keyed = with_surrogate_keys(orders, (CUSTOMER, dataset(spark, "customer_dim_stored", {}, {})))
+    assert rows_of(keyed, "event_id", "customer_sk") == [(1, 2), (2, None), (3, None)]

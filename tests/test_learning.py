@@ -133,7 +133,7 @@ def test_only_the_planted_incidents_are_flagged(spark):
     events = []
     for night in (night for night in range(30) if night not in (23, 24)):
         landed_at = datetime(2023, 6, 1, 17, 30) + timedelta(night)
-        for n in range(4 if night == 12 else 60 + night % 4):
+        for n in range({0: 200, 12: 4}.get(night, 60 + night % 4)):
             events.append(
                 {
                     "landed_at": landed_at,
@@ -146,6 +146,7 @@ def test_only_the_planted_incidents_are_flagged(spark):
     flagged = anomalies.load_anomalies({"orders": loads}).where("is_anomaly")
 
     assert rows_of(flagged, "landed_date", "metric") == [
+        (date(2023, 6, 1), "rows"),
         (date(2023, 6, 13), "rows"),
         (date(2023, 6, 17), "null_rate:quantity"),
         (date(2023, 6, 21), "late_rate"),

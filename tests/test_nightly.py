@@ -1,15 +1,17 @@
 """The nightly load as a whole: stopping, resuming and loading a date again."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tests.support import NIGHT, dataset, rows_of
-from tiermart.plans import gold
+from tiermart.plans import gold, serving
 from tiermart.plans.bronze import IngestionFailed
 from tiermart.plans.nightly import run_nightly_load
+from tiermart.plans.rules import Rules
 
-LOAD_DATE = date(2024, 1, 1)
+LOAD_DATE, NEXT_DAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
 class Outage(Exception):
@@ -61,3 +63,30 @@ def test_a_load_resumes_after_each_failure_without_doubling_rows(spark, lake, mo
     published = gold_rows(lake)
     load("again")
     assert gold_rows(lake) == published
+
+
+def test_stricter_rules_can_be_switched_on_for_a_loaded_lake(spark, lake):
+    edit = {"updated_at": NIGHT}
+    rows = {
+        "order_events": [{"order_date": "03/06/2023", "currency": "EUR", "product_id": "unlisted"}],
+        "crm_customers": [edit],
+        "fx_rates": [{"currency": "EUR", "rate_date": date(2023, 6, 2), "rate_to_usd": 2}],
+    }
+
+    def open_dataset(name):
+        return dataset(spark, name, *rows.get(name, []))
+
+    run_nightly_load(spark, lake.root, LOAD_DATE, "plain", open_dataset)
+    rows["crm_customers"] = [edit, {"updated_at": datetime(2024, 1, 1), "city": None}]
+    strict = Rules(repair_dates=True, daily_rates=True, strict_history=True)
+    run_nightly_load(spark, lake.root, NEXT_DAY, "strict", open_dataset, rules=strict)
+
+    columns = ["load_date", "date_key", "customer_sk", "product_sk", "net_revenue"]
+    assert rows_of(lake.gold("fact_sales").read(), *columns) == [
+        (LOAD_DATE, None, 1, None, Decimal("12.7")),
+        (NEXT_DAY, 20230603, 2, None, 20),
+    ]
+    serving.publish_gold(lake, NEXT_DAY, unknown_members=True)
+    assert rows_of(lake.serving("fact_sales").read(), *columns) == [(NEXT_DAY, 20230603, 2, -1, 20)]
+    assert rows_of(lake.serving("dim_product").read(), "product_sk") == [(-1,)]
+    assert set(rows_of(serving.publication_summary(lake), "reject_reason")) == {(None,)}

@@ -16,6 +16,7 @@ from tiermart.session import literal_rows, side_by_side
 from tiermart.storage import files
 from tiermart.storage.log import Batch
 from tiermart.storage.scratch import pin, shared_folder, short_lived_pins
+from tiermart.storage.sizing import is_small
 from tiermart.storage.table import RefusedWrite, Table
 from tiermart.storage.upserts import UpsertTable
 
@@ -177,6 +178,10 @@ def test_pins_lie_in_the_shared_folder_and_end_with_their_block(spark):
     assert all(path.exists() and path.is_relative_to(shared) for path in lasting)
 
 
+def test_the_broadcast_threshold_also_holds_in_other_threads(spark, as_if_large):
+    assert side_by_side(spark, partial(is_small, ids(spark, 1))) == [False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tiermart.plans.backfill import backfill_bronze
 from tiermart.plans.bronze import IngestionFailed, ingest_sources, require_success
 from tiermart.plans.connections import Connections
 from tiermart.plans.nightly import run_nightly_load
+from tiermart.plans.rules import Rules
 from tiermart.plans.run import Run
 from tiermart.queries.registry import all_queries
 from tiermart.schemas import DATASETS, ddl
@@ -55,10 +57,13 @@ def nightly(
     load_date: date,
     run_id: str,
     overlap: timedelta = timedelta(0),
+    rules: Sequence[str] = (),
 ) -> None:
     """Load Bronze, Silver and Gold, or resume a load that stopped."""
     open_dataset = _opener(Lake(spark, lake), Run.on(load_date, run_id), sources)
-    run_nightly_load(spark, lake, load_date, run_id, open_dataset, overlap).show(truncate=False)
+    chosen = Rules(**dict.fromkeys(rules, True))
+    summary = run_nightly_load(spark, lake, load_date, run_id, open_dataset, overlap, chosen)
+    summary.show(truncate=False)
 
 
 def ingest_due(
@@ -117,10 +122,16 @@ def watermarks(spark: SparkSession, lake: str) -> None:
     sources.sort("run_position").select(shown).show(sources.count(), truncate=False)
 
 
-def publish(spark: SparkSession, lake: str, load_date: date, export: str | None = None) -> None:
+def publish(
+    spark: SparkSession,
+    lake: str,
+    load_date: date,
+    unknown_members: bool = False,
+    export: str | None = None,
+) -> None:
     """Fit Gold to the serving warehouse's types and count what was published and rejected."""
     storage = Lake(spark, lake)
-    serving.publish_gold(storage, load_date)
+    serving.publish_gold(storage, load_date, unknown_members)
     if export:
         connections = Connections.from_file(storage, Run.on(load_date, "publish"), export)
         serving.export_published(storage, connections.database("serving"))
@@ -191,6 +202,7 @@ _OPTIONS = {
     "at": {"type": parse_watermark, "metavar": "TIME", "help": "the run's time, in ISO 8601"},
     "run_id": {"help": "give the same id and date again to resume a run"},
     "overlap": {"type": _hours, "metavar": "HOURS", "help": "read this far behind the watermarks"},
+    "rules": {"nargs": "+", "choices": [rule.name for rule in fields(Rules)]},
     "system": {"help": "name of the source and of its Bronze table"},
     "job": {"choices": list(STREAMS)},
     "inbox": {"help": "folder in which the files arrive"},
@@ -199,6 +211,7 @@ _OPTIONS = {
     "source_type": {"help": "kind of system, for the record"},
     "watermark_column": {"help": "timestamp column for incremental loads; without it, full loads"},
     "frequency": {"choices": list(control.FREQUENCIES)},
+    "unknown_members": {"action": "store_true", "help": "publish missing keys as -1"},
     "export": {"metavar": "FILE", "help": "also load the [serving] database of these connections"},
     "statement": {"metavar": "SQL"},
     "table": {"metavar": "LAYER/NAME", "help": "for instance gold/fact_sales"},

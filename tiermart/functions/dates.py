@@ -48,7 +48,7 @@ def lenient_date(text: Column) -> Column:
         (rf"({_ISO_DAY})T{_CLOCK}:[0-5][0-9]", "$1"),
     ):
         iso = F.regexp_replace(iso, rf"\A{form}\z", as_iso)
-    return strict_date(iso)
+    return F.coalesce(strict_date(text), strict_date(iso))
 
 
 def zoned_time(text: Column) -> Column:

@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiermart.functions.dates import day_of
 
-# A load is compared with this many before it, and not judged until there are a few.
+# A load is compared with this many before it or, if there are too few, with those after it.
 USUAL_LOADS = 28
 MIN_USUAL_LOADS = 7
 # A row is late if it lands this long after the change it reports.
@@ -35,6 +35,11 @@ def load_metrics(records: DataFrame, changed_at: str | None = None) -> DataFrame
     )
 
 
+def _quartiles(loads: WindowSpec) -> Column:
+    enough = F.count("*").over(loads) >= MIN_USUAL_LOADS
+    return F.when(enough, F.percentile("observed", [0.25, 0.5, 0.75]).over(loads))
+
+
 def load_anomalies(loads: Mapping[str, DataFrame], threshold: float = 5.0) -> DataFrame:
     """Set each metric of each load beside its source's usual value, given `load_metrics` by source.
 
@@ -54,15 +59,9 @@ def load_anomalies(loads: Mapping[str, DataFrame], threshold: float = 5.0) -> Da
         .where(F.isnotnull("observed"))
     )
 
-    before = (
-        Window.partitionBy("source_system", "metric")
-        .orderBy("landed_date")
-        .rowsBetween(-USUAL_LOADS, -1)
-    )
-    quartiles = F.when(
-        F.count("*").over(before) >= MIN_USUAL_LOADS,
-        F.percentile("observed", [0.25, 0.5, 0.75]).over(before),
-    )
+    series = Window.partitionBy("source_system", "metric").orderBy("landed_date")
+    before, after = series.rowsBetween(-USUAL_LOADS, -1), series.rowsBetween(1, USUAL_LOADS)
+    quartiles = F.coalesce(_quartiles(before), _quartiles(after))
     low, usual, high = (F.col("quartiles")[index] for index in range(3))
     rows, metric = F.col("rows"), F.col("metric")
     by_chance = (

@@ -1,44 +1,53 @@
 """Guessing a product's category from its name."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.text import ascii_lower
+from tiermart.operators.joins import lookup
+from tiermart.operators.latest import top_per_key
 from tiermart.storage.scratch import pin
 
-# Hashing fixes the model's size at this many weights per category, however many words there are.
-WORD_SLOTS = 2**16
+# Every name is taken to have this word. Its rule, the most frequent category, is the last resort.
+_ANY_NAME = ""
 
 
-def predict_categories(products: DataFrame, held_out: Column) -> DataFrame:
-    """Add a `predicted_category` from naive Bayes on the words of `product_name`.
+def _with_words(products: DataFrame) -> DataFrame:
+    """One row per product and distinct word of two letters or more; model numbers say nothing."""
+    name = ascii_lower(F.coalesce("product_name", F.lit("")))
+    words = F.regexp_extract_all(name, F.lit(r"\p{L}{2,}"), 0)
+    return products.withColumn("word", F.explode(F.array_union(words, F.lit([_ANY_NAME]))))
 
-    The model learns from the products that have a category and are not `held_out`, so the
-    held-out ones measure its accuracy. With nothing to learn from, predictions are null.
-    """
-    # Words of two letters or more; model numbers say nothing about the category.
-    words = F.regexp_extract_all(ascii_lower(F.col("product_name")), F.lit(r"\p{L}{2,}"), 0)
-    named = pin(
-        products.select(
-            "product_id",
-            "category",
-            (F.isnotnull("category") & held_out).alias("held_out"),
-            F.coalesce(words, F.array()).alias("words"),
+
+def _rules(training: DataFrame) -> DataFrame:
+    """Each word's most frequent category and its share, lowered for rarely seen words."""
+    best = F.max(F.struct("count", "category"))
+    share = best["count"] / (F.sum("count") + 1)
+    return (
+        _with_words(training)
+        .groupBy("word", "category")
+        .count()
+        .groupBy("word")
+        .agg(
+            best["category"].alias("predicted_category"),
+            F.when(F.col("word") == _ANY_NAME, 0).otherwise(share).alias("confidence"),
         )
     )
-    described = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True
-    ).transform(named)
-    training = described.where(F.isnotnull("category") & ~F.col("held_out"))
-    if training.isEmpty():
-        predicted = named.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        numbering = StringIndexer(inputCol="category", outputCol="label").fit(training)
-        model = NaiveBayes(smoothing=0.1).fit(numbering.transform(training))
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=numbering.labels
-        )
-        predicted = naming.transform(model.transform(described))
-    return predicted.select("product_id", "category", "held_out", "predicted_category")
+
+
+def predict_categories(products: DataFrame, held_out: Column) -> DataFrame:
+    """Give each product the `predicted_category` of the most telling word in its name.
+
+    This is a decision list (Yarowsky, 1994). Unlike models that add up evidence, it doesn't let
+    brands and adjectives outvote the word that says what the product is. It learns from the
+    products that have a category and are not `held_out`, so the held-out ones measure its
+    accuracy. With nothing to learn from, predictions are null.
+    """
+    labelled = F.isnotnull("category")
+    kept = ["product_id", "category", "held_out"]
+    named = pin(products.withColumn("held_out", labelled & held_out).select(*kept, "product_name"))
+    training = named.where(labelled & ~F.col("held_out"))
+    guesses = lookup(_with_words(named), _rules(training), ["word"])
+    surest_first = [F.desc_nulls_last("confidence"), F.asc("word")]
+    surest = top_per_key(guesses, ["product_id"], surest_first, 1, "nth")
+    return surest.select(*kept, "predicted_category")

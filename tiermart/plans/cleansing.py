@@ -33,11 +33,12 @@ def latest_order_events(events: DataFrame) -> DataFrame:
     return latest_by_key(events.where(is_complete(ORDER_REQUIRED)), ["order_id"], ORDER_RECENCY)
 
 
-def standardise_orders(orders: DataFrame) -> DataFrame:
+def standardise_orders(orders: DataFrame, repair_dates: bool = False) -> DataFrame:
     """Type the dates, fill the defaults and add the price in dollars. A bad date becomes null."""
+    read_date = lenient_date if repair_dates else strict_date
     return orders.withColumns(
         {
-            **{name: strict_date(F.col(name)) for name in ORDER_DATES},
+            **{name: read_date(F.col(name)) for name in ORDER_DATES},
             "discount": F.coalesce("discount", F.lit(0).cast("decimal(5,2)")),
             "order_status": F.coalesce("order_status", F.lit(UNKNOWN_STATUS)),
             "unit_price_usd": F.col("unit_price") * FLAT_USD_RATE,
@@ -45,9 +46,9 @@ def standardise_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(events: DataFrame) -> DataFrame:
+def current_orders(events: DataFrame, repair_dates: bool = False) -> DataFrame:
     """One standardised row per order."""
-    return standardise_orders(latest_order_events(events))
+    return standardise_orders(latest_order_events(events), repair_dates)
 
 
 def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,12 +61,11 @@ def repair_order_dates(events: DataFrame) -> DataFrame:
     repaired = {}
     for name in ORDER_DATES:
         text = F.col(name)
-        standard, recovered = strict_date(text), lenient_date(text)
-        repaired[name] = F.coalesce(standard, recovered)
+        repaired[name] = lenient_date(text)
         repaired[f"{name}_state"] = (
             F.when(text.isNull(), "missing")
-            .when(standard.isNotNull(), "standard")
-            .when(recovered.isNotNull(), "repaired")
+            .when(strict_date(text).isNotNull(), "standard")
+            .when(repaired[name].isNotNull(), "repaired")
             .otherwise("unreadable")
         )
     return events.withColumns(repaired)

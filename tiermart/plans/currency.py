@@ -42,3 +42,10 @@ def convert_to_dollars(orders: DataFrame, rates: DataFrame) -> DataFrame:
         .withColumns({"rate_to_usd": rate, "unit_price_usd": F.col("unit_price") * rate})
         .drop("_day", "_last_quote")
     )
+
+
+def revalued(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Standardised orders at daily rates, in the columns and types they have at the flat rate."""
+    price = F.col("unit_price_usd").cast(orders.schema["unit_price_usd"].dataType)
+    converted = convert_to_dollars(orders, rates)
+    return converted.withColumn("unit_price_usd", price).select(orders.columns)

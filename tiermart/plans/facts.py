@@ -12,10 +12,8 @@ from tiermart.plans.dimensions import CUSTOMER, PRODUCT, WAREHOUSE
 _SOLD = ("quantity", "unit_price_usd", "discount")
 
 
-def with_surrogate_keys(
-    facts: DataFrame, *dimensions: tuple[Dimension, DataFrame], unknown_key: int | None = None
-) -> DataFrame:
-    """Add each dimension's key. An id that a dimension lacks becomes null and gets `unknown_key`.
+def with_surrogate_keys(facts: DataFrame, *dimensions: tuple[Dimension, DataFrame]) -> DataFrame:
+    """Add each dimension's key. Where a dimension lacks an id, both the key and the id are null.
 
     Should a dimension hold an id twice, its newest key is used, so facts are never multiplied.
     """
@@ -26,11 +24,9 @@ def with_surrogate_keys(
             for each, members in dimensions
         ),
     )
-    resolved = {}
-    for each, _ in dimensions:
-        resolved[each.key] = F.when(F.isnotnull(each.surrogate), F.col(each.key))
-        resolved[each.surrogate] = F.coalesce(each.surrogate, F.lit(unknown_key))
-    return keyed.withColumns(resolved)
+    return keyed.withColumns(
+        {each.key: F.when(F.isnotnull(each.surrogate), F.col(each.key)) for each, _ in dimensions}
+    )
 
 
 def with_sales_measures(orders: DataFrame) -> DataFrame:

@@ -37,10 +37,12 @@ def load_dimensions(lake: Lake, run: Run) -> None:
         lake.silver(name).read() for name in ("customers", "products", "warehouses")
     )
     dim_customer, dim_product, dim_warehouse, dim_date = map(lake.gold, DIMENSION_TABLES)
+    history = dimensions.STRICT_CUSTOMER if run.rules.strict_history else dimensions.CUSTOMER
+    today = run.load_date
     side_by_side(
         lake.spark,
-        partial(dimensions.load_customer_dimension, dim_customer, customers, run.load_date),
-        partial(dimensions.load_product_dimension, dim_product, products, run.load_date),
+        partial(dimensions.load_customer_dimension, dim_customer, customers, today, history),
+        partial(dimensions.load_product_dimension, dim_product, products, today),
         partial(dimensions.load_warehouse_dimension, dim_warehouse, warehouses),
         partial(dim_date.overwrite, dimensions.calendar(lake.spark)),
     )

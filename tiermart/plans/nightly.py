@@ -10,6 +10,7 @@ from tiermart.functions.dates import utc_now
 from tiermart.plans import control
 from tiermart.plans.bronze import ingest_sources, require_success
 from tiermart.plans.gold import control_totals, gold_tables, load_gold
+from tiermart.plans.rules import PLAIN_RULES, Rules
 from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_silver
 from tiermart.sources.datasets import OpenDataset
@@ -19,8 +20,9 @@ from tiermart.storage.scratch import short_lived_pins
 
 logger = logging.getLogger(__name__)
 
-# The site list is kept by hand, so it goes to Silver directly instead of through Bronze.
+# These short lists keep their own history, so they go to Silver without passing through Bronze.
 SITES_DATASET = "warehouse_sites"
+RATES_DATASET = "fx_rates"
 
 
 def _bronze_stage(lake: Lake, open_dataset: OpenDataset, run: Run, overlap: timedelta) -> None:
@@ -35,6 +37,7 @@ def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
         crm=lake.bronze(control.CRM.source_system).read(),
         catalogue=lake.bronze(control.CATALOGUE.source_system).read(),
         sites=open_dataset(SITES_DATASET),
+        rates=open_dataset(RATES_DATASET) if run.rules.daily_rates else None,
     )
     load_silver(lake, raw, run)
 
@@ -60,6 +63,7 @@ def run_nightly_load(
     run_id: str,
     open_dataset: OpenDataset,
     overlap: timedelta = timedelta(0),
+    rules: Rules = PLAIN_RULES,
 ) -> DataFrame:
     """Bring the lake at `root` up to date and return its `load_summary`.
 
@@ -67,7 +71,7 @@ def run_nightly_load(
     was ingested. Calling again with the same load date and run id resumes the run: finished stages
     are skipped, and the one that stopped is safe to repeat. A new run id loads the date afresh.
     """
-    lake, run = Lake(spark, root), Run.on(load_date, run_id)
+    lake, run = Lake(spark, root), Run.on(load_date, run_id, rules)
     stages = {
         "bronze": partial(_bronze_stage, lake, open_dataset, run, overlap),
         "silver": partial(_silver_stage, lake, open_dataset, run),

@@ -4,20 +4,22 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 from typing import Self
 
+from tiermart.plans.rules import PLAIN_RULES, Rules
 from tiermart.storage.log import Batch
 
 
 @dataclass(frozen=True)
 class Run:
-    """A run's id and UTC time. Restart a run with the same values and it will not repeat itself."""
+    """A run's id, UTC time and rules. Restarted with the same values, it won't repeat itself."""
 
     run_id: str
     started_at: datetime
+    rules: Rules = PLAIN_RULES
 
     @classmethod
-    def on(cls, load_date: date, run_id: str) -> Self:
+    def on(cls, load_date: date, run_id: str, rules: Rules = PLAIN_RULES) -> Self:
         """The run at the midnight that begins `load_date`."""
-        return cls(run_id, datetime.combine(load_date, time.min))
+        return cls(run_id, datetime.combine(load_date, time.min), rules)
 
     @property
     def load_date(self) -> date:

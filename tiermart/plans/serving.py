@@ -6,9 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.dates import CALENDAR_START
 from tiermart.operators.conform import REJECT_REASON, Field, conform
 from tiermart.plans.gold import gold_tables
-from tiermart.session import side_by_side
+from tiermart.session import literal_rows, side_by_side
 from tiermart.sources.database import Database
 from tiermart.storage.lake import Lake
 from tiermart.storage.sizing import gathered
@@ -118,6 +119,25 @@ SERVING_TABLES = {
     ),
 }
 
+# What can stand in for a missing key or category, and the dimension row that such a key points to.
+UNKNOWN_KEY, UNKNOWN_NAME = -1, "(unknown)"
+_STAND_INS = {
+    **dict.fromkeys(("customer_sk", "product_sk", "warehouse_sk"), UNKNOWN_KEY),
+    "category": UNKNOWN_NAME,
+}
+_UNKNOWN_MEMBER = {
+    **_STAND_INS,
+    **dict.fromkeys(("customer_id", "product_id", "warehouse_id"), UNKNOWN_NAME),
+    "start_date": CALENDAR_START,
+}
+
+
+def _with_unknown_members(name: str, rows: DataFrame) -> DataFrame:
+    if name in ("dim_customer", "dim_product", "dim_warehouse"):
+        member = [_UNKNOWN_MEMBER.get(column) for column in rows.columns]
+        rows = rows.union(literal_rows(rows.sparkSession, [member], rows.schema))
+    return rows.fillna({column: _STAND_INS[column] for column in _STAND_INS.keys() & rows.columns})
+
 
 def rejects(lake: Lake, name: str) -> Table:
     """The rows of a Gold table that its last publication set aside."""
@@ -134,9 +154,15 @@ def publish_table(lake: Lake, name: str, rows: DataFrame) -> None:
     )
 
 
-def publish_gold(lake: Lake, load_date: date) -> None:
-    """Publish all nine Gold tables, the facts as of one load date."""
+def publish_gold(lake: Lake, load_date: date, unknown_members: bool = False) -> None:
+    """Publish all nine Gold tables, the facts as of one load date.
+
+    With `unknown_members`, rows that lack a key or a category get a stand-in instead of being
+    rejected, so that their revenue still counts in the warehouse.
+    """
     tables = gold_tables(lake, load_date)
+    if unknown_members:
+        tables = {name: _with_unknown_members(name, rows) for name, rows in tables.items()}
     side_by_side(lake.spark, *(partial(publish_table, lake, name, tables[name]) for name in tables))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiermart.operators.validation import incomplete_rows
 from tiermart.plans import cleansing
+from tiermart.plans.currency import revalued
 from tiermart.plans.run import Run
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
@@ -36,13 +37,14 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The records that Silver is built from."""
+    """The records that Silver is built from. Only a run at daily rates needs `rates`."""
 
     order_events: DataFrame
     stock_records: DataFrame
     crm: DataFrame
     catalogue: DataFrame
     sites: DataFrame
+    rates: DataFrame | None = None
 
 
 def write_snapshot(table: Table, rows: DataFrame, run: Run) -> int:
@@ -84,10 +86,17 @@ def _load_snapshot(
     return report
 
 
-def load_orders(lake: Lake, events: DataFrame, products: DataFrame, run: Run) -> LoadReport:
-    """Write the order snapshot, enriched from one row per product."""
-    orders = cleansing.enrich_orders(cleansing.current_orders(events), products)
-    return _load_snapshot(lake, "orders", events, cleansing.ORDER_REQUIRED, orders, run)
+def load_orders(
+    lake: Lake, events: DataFrame, products: DataFrame, run: Run, rates: DataFrame | None = None
+) -> LoadReport:
+    """Write the order snapshot by the run's rules, enriched from one row per product."""
+    orders = cleansing.current_orders(events, run.rules.repair_dates)
+    if run.rules.daily_rates:
+        if rates is None:
+            raise ValueError("a load at daily rates needs the rates")
+        orders = revalued(orders, rates)
+    enriched = cleansing.enrich_orders(orders, products)
+    return _load_snapshot(lake, "orders", events, cleansing.ORDER_REQUIRED, enriched, run)
 
 
 def load_inventory(lake: Lake, records: DataFrame, run: Run) -> LoadReport:
@@ -110,7 +119,7 @@ def load_silver(lake: Lake, raw: RawTables, run: Run) -> None:
 
     def products_then_orders() -> None:
         load_products(lake, raw.catalogue)
-        load_orders(lake, raw.order_events, lake.silver("products").read(), run)
+        load_orders(lake, raw.order_events, lake.silver("products").read(), run, raw.rates)
 
     side_by_side(
         lake.spark,

@@ -11,8 +11,9 @@ from tiermart.operators.conform import REJECT_REASON, length_violations
 from tiermart.operators.totals import sum_by
 from tiermart.plans import dimensions, facts, gold, intake, kpis, serving
 from tiermart.plans.nightly import run_nightly_load
+from tiermart.plans.rules import Rules
 from tiermart.plans.run import Run
-from tiermart.plans.silver import RawTables, load_silver
+from tiermart.plans.silver import RawTables, load_orders, load_products, load_silver
 from tiermart.queries.inputs import LAST_MONTH, LOAD_DATE, RUN, Inputs, fresh_lake
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
@@ -60,9 +61,8 @@ def _published(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     return lake.gold(name).read()
 
 
-def _publish_monthly_revenue(lake: Lake, inputs: Inputs) -> DataFrame:
-    sales = facts.with_sales_measures(inputs.orders())
-    revenue = kpis.monthly_revenue_by_category(sales, inputs.products())
+def _publish_monthly_revenue(lake: Lake, orders: DataFrame, products: DataFrame) -> DataFrame:
+    revenue = kpis.monthly_revenue_by_category(facts.with_sales_measures(orders), products)
     return _published(lake, "kpi_monthly_revenue_by_category", revenue)
 
 
@@ -112,17 +112,31 @@ def fact_inventory_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish net revenue, units and orders per month and product category."""
-    revenue = _publish_monthly_revenue(fresh_lake(spark), Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    revenue = _publish_monthly_revenue(fresh_lake(spark), inputs.orders(), inputs.products())
     return as_doubles(revenue, "total_net_revenue")
 
 
 def kpi_monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly revenue as of last month, refresh it and show both sets of figures."""
     lake, loads = fresh_lake(spark), Inputs(spark, data_dir).two_loads(LAST_MONTH)
-    before, after = (_publish_monthly_revenue(lake, inputs) for _, inputs in loads)
+    before, after = (
+        _publish_monthly_revenue(lake, inputs.orders(), inputs.products()) for _, inputs in loads
+    )
     return as_doubles(kpis.restatement(before, after), "revenue_before", "revenue_after")
 
 
+def kpi_monthly_revenue_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly revenue with dates repaired and orders valued in their own currency."""
+    lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
+    run = Run.on(LOAD_DATE, RUN.run_id, Rules(repair_dates=True, daily_rates=True))
+    load_products(lake, inputs.raw("product_catalogue"))
+    products = lake.silver("products").read()
+    load_orders(lake, inputs.raw("order_events"), products, run, inputs.raw("fx_rates"))
+    revenue = _publish_monthly_revenue(lake, lake.silver("orders").read(), products)
+    return as_doubles(revenue, "total_net_revenue")
+
+
 def kpi_customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's lifetime value and its bucket."""
     inputs = Inputs(spark, data_dir)

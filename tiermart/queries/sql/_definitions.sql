@@ -10,6 +10,8 @@ checked_events AS (
         CASE WHEN year(order_day) BETWEEN 2020 AND 2030
             THEN CAST(date_trunc('month', order_day) AS DATE) END AS month_start,
         coalesce(order_status, 'UNKNOWN') AS status,
+        coalesce(translate(trim(currency, ' '), 'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), 'GBP') AS currency_code,
         CAST(quantity AS DECIMAL(19, 0)) * unit_price * 1.27 AS gross,
         gross * (1 - coalesce(discount, 0)) AS net
     FROM order_events
@@ -21,6 +23,21 @@ ranked_events AS (
 ),
 current_orders AS (SELECT * FROM ranked_events WHERE age = 1),
 dated_orders AS (SELECT * FROM current_orders WHERE month_start IS NOT NULL),
+recovered_dates AS (
+    SELECT order_id, kind, trim(sent, ' ') AS x,
+        try_strptime(x, ['%Y-%m-%d', '%d/%m/%Y', '%Y%m%d', '%Y-%m-%dT%H:%M:%S']) AS t,
+        CASE WHEN year(t) > 0 AND x IN (strftime(t, '%Y-%m-%d'), strftime(t, '%d/%m/%Y'),
+            strftime(t, '%Y%m%d'), strftime(t, '%Y-%m-%dT%H:%M:%S'))
+            THEN CAST(t AS DATE) END AS recovered,
+        CASE WHEN sent IS NULL THEN 'missing' WHEN standard IS NOT NULL THEN 'standard'
+             WHEN recovered IS NOT NULL THEN 'repaired' ELSE 'unreadable' END AS state
+    FROM (
+        SELECT order_id, unnest(['order', 'delivery']) AS kind,
+            unnest([order_date, delivery_date]) AS sent,
+            unnest([order_day, delivery_day]) AS standard
+        FROM current_orders
+    )
+),
 ranked_stock AS (
     SELECT * REPLACE (coalesce(units_received, 0) AS units_received,
                       coalesce(units_dispatched, 0) AS units_dispatched),

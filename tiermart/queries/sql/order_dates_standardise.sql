@@ -1,17 +1,4 @@
-WITH texts AS (
-    SELECT order_id, unnest(['order', 'delivery']) AS kind,
-        unnest([order_date, delivery_date]) AS sent, unnest([order_day, delivery_day]) AS standard
-    FROM current_orders
-),
-parsed AS (
-    SELECT *, trim(sent, ' ') AS x,
-        try_strptime(x, ['%Y-%m-%d', '%d/%m/%Y', '%Y%m%d', '%Y-%m-%dT%H:%M:%S']) AS t,
-        CASE WHEN year(t) > 0 AND x IN (strftime(t, '%Y-%m-%d'), strftime(t, '%d/%m/%Y'),
-            strftime(t, '%Y%m%d'), strftime(t, '%Y-%m-%dT%H:%M:%S')) THEN CAST(t AS DATE) END AS d,
-        CASE WHEN sent IS NULL THEN 'missing' WHEN standard IS NOT NULL THEN 'standard'
-             WHEN d IS NOT NULL THEN 'repaired' ELSE 'unreadable' END AS state
-    FROM texts
-)
-SELECT order_id, a.d AS order_date, a.state AS order_date_state,
-    b.d AS delivery_date, b.state AS delivery_date_state
-FROM parsed a JOIN parsed b USING (order_id) WHERE a.kind = 'order' AND b.kind = 'delivery'
+SELECT order_id, a.recovered AS order_date, a.state AS order_date_state,
+    b.recovered AS delivery_date, b.state AS delivery_date_state
+FROM recovered_dates a JOIN recovered_dates b USING (order_id)
+WHERE a.kind = 'order' AND b.kind = 'delivery'

@@ -10,8 +10,8 @@ def is_small(rows: DataFrame) -> bool:
 
     The estimate starts from file sizes and assumes that filters and grouping remove nothing.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def settled(rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ class UpsertTable:
         """Apply a batch exactly once. If it is known to have `one_per_key`, it isn't shuffled."""
         table = self.table
         if table.exists() and is_small(stored := table.read()):
-            merged = self.combine(stored.union(changes.select(stored.columns)))
+            merged = self.combine(stored.unionByName(changes, allowMissingColumns=True))
             table.overwrite(merged, batch, operation="MERGE")
             return
         table.append(changes if one_per_key else self.combine(changes), batch)

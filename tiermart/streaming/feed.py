@@ -36,11 +36,7 @@ class Feed:
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def start(
-        self,
-        rows: DataFrame,
-        checkpoint: str,
-        store: Callable[[DataFrame, Batch], None],
-        output_mode: str = "append",
+        self, rows: DataFrame, checkpoint: str, store: Callable[[DataFrame, Batch], None]
     ) -> StreamingQuery:
         """Pass each batch of `rows` to `store`, resuming from `checkpoint`.
 
@@ -56,7 +52,6 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(store_batch)
-            .outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()

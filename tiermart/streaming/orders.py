@@ -1,7 +1,7 @@
 """Streams over arriving order events.
 
-None of them sets an event-time watermark: an event counts however late it is. What must be
-remembered about each order lives in tables, not in the state store, so that state stays small.
+An event counts however late it is, so there can be no event-time watermark, and without one
+Spark's state store would only ever grow. What must be remembered therefore lives in tables.
 """
 
 from functools import partial, reduce
@@ -82,36 +82,26 @@ def start_order_upserts(lake: Lake, feed: Feed) -> StreamingQuery:
     return feed.start(feed.read(), lake.checkpoint("order_upserts"), store)
 
 
-def hourly_quarantine(lake: Lake) -> UpsertTable:
-    """Events seen and quarantined per hour. Counts only grow, so the highest is the latest."""
-    highest = partial(latest_by_key, keys=["window_start"], recency=["rows_seen"])
-    return UpsertTable(lake.gold("hourly_quarantine"), highest)
+def _with_alerts(counts: DataFrame) -> DataFrame:
+    seen, quarantined = F.col("rows_seen"), F.col("rows_quarantined")
+    totals = sum_by(counts, ["window_start"], ["rows_seen", "rows_quarantined"])
+    return totals.withColumns({"quarantine_rate": quarantined / seen, "alert": quarantined > 0})
 
 
-def start_quarantine_alerts(lake: Lake, feed: Feed, tolerated_rate: float = 0.0) -> StreamingQuery:
-    """Keep `hourly_quarantine` current. The stream's state is two counters per hour."""
-    seen, quarantined = F.col("rows_seen"), F.col("rows_quarantined")
-    hours = (
-        feed.read()
-        .groupBy(F.window(F.coalesce("order_updated_at", "landed_at"), "1 hour"))
-        .agg(
-            F.count("*").alias("rows_seen"),
-            F.count_if(~is_complete(ORDER_REQUIRED)).alias("rows_quarantined"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            seen,
-            quarantined,
-            (quarantined / seen).alias("quarantine_rate"),
-            (quarantined > seen * tolerated_rate).alias("alert"),
-        )
-    )
+def hourly_quarantine(lake: Lake) -> UpsertTable:
+    """Events seen and quarantined per hour, with an alert if any were."""
+    return UpsertTable(lake.gold("hourly_quarantine"), _with_alerts)
 
-    def store(changed_hours: DataFrame, batch: Batch) -> None:
-        # Spark saves the state only when the batch is computed, so a repeated one is computed too.
-        hourly_quarantine(lake).upsert(pin(changed_hours), batch, one_per_key=True)
 
-    return feed.start(hours, lake.checkpoint("quarantine_alerts"), store, output_mode="update")
+def start_quarantine_alerts(lake: Lake, feed: Feed) -> StreamingQuery:
+    """Add each batch's counts to `hourly_quarantine`. An event without a time counts as landed."""
+    hour = F.window(F.coalesce("order_updated_at", "landed_at"), "1 hour")
+    counts = feed.read().select(
+        hour["start"].alias("window_start"),
+        F.lit(1).alias("rows_seen"),
+        (~is_complete(ORDER_REQUIRED)).cast("int").alias("rows_quarantined"),
+    )
+    return feed.start(counts, lake.checkpoint("quarantine_alerts"), hourly_quarantine(lake).upsert)
 
 
 def _net_totals(changes: DataFrame) -> DataFrame:
