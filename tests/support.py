@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from tiermart.operators.skew import ROWS_PER_PIECE_SETTING
 from tiermart.queries import sql
@@ -92,6 +93,13 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def assert_near_rows(actual, expected, exact):
+    """Compare rows that their first `exact` columns identify; the others are estimated counts."""
+    near = {row[:exact]: pytest.approx(row[exact:], rel=0.05, abs=2) for row in expected}
+    assert len(actual) == len(expected)
+    assert {row[:exact]: row[exact:] for row in actual} == near
+
+
 def run_sql(folder, text):
     """The column names and rows of a statement over a folder's datasets."""
     with duckdb.connect() as connection:
@@ -108,7 +116,10 @@ def assert_matches_statement(result, name, folder):
     assert set(unstated) <= set(result.columns)
     stated = result.drop(*unstated)
     assert stated.columns == columns
-    assert_same_rows(stated.collect(), expected)
+    if estimated := sql.estimated_columns(name):
+        assert_near_rows(stated.collect(), expected, columns.index(estimated[0]))
+    else:
+        assert_same_rows(stated.collect(), expected)
 
 
 def plan_of(frame):

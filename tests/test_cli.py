@@ -106,7 +106,8 @@ def test_mistakes_end_in_a_message_and_a_failing_status(folder, caplog):
 def test_files_are_backfilled_and_streamed(spark, tmp_path):
     day = tmp_path / "lake/landing/inventory/2023/06/01"
     write_plain_row(day, "inventory_snapshots")
-    assert run(tmp_path, "backfill", "--system", "inventory") == 0
+    source = ["--system", "inventory", "--dataset", "inventory_snapshots"]
+    assert run(tmp_path, "backfill", *source) == 0
     assert run(tmp_path, "stream", "--job", "bronze_inventory", "--inbox", day) == 0
     assert Lake(spark, str(tmp_path / "lake")).bronze("inventory").read().count() == 2
 

@@ -1,49 +1,44 @@
 """Sketches against the exact figures."""
 
+import random
+from decimal import Decimal
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import run_sql
-from tiermart.queries import quality, reports, sql
+from tests.support import dataset, rows_of
+from tiermart.operators.profiling import column_profile, frequent_values
+from tiermart.plans.cleansing import current_orders
+from tiermart.reports.sales import order_value_quantiles
 
 
-def close_to(exact):
-    return pytest.approx(exact, rel=0.05, abs=2)
+def test_quantiles_of_order_value_are_off_by_few_ranks(spark):
+    rng = random.Random(0)
+    quantities = sorted(rng.choice([-1, 0, 1, rng.randrange(10**6)]) for _ in range(20_000))
+    rows = [
+        {"order_id": str(n), "quantity": quantity, "unit_price": Decimal(100)}
+        for n, quantity in enumerate(quantities)
+    ]
+    orders = current_orders(dataset(spark, "order_events", *rows))
 
+    (row,) = order_value_quantiles(orders, dataset(spark, "product_catalogue")).collect()
 
-def test_distinct_orders_and_buyers(spark, small_data):
-    _, exact = run_sql(
-        small_data,
-        sql.with_definitions(
-            """SELECT category, period, count(DISTINCT order_id), count(DISTINCT customer_id)
-            FROM checked_events LEFT JOIN products USING (product_id),
-                unnest([order_date[:7], 'all']) AS periods(period)
-            WHERE valid AND order_day IS NOT NULL GROUP BY ALL"""
-        ),
-    )
-    estimates = reports.approx_distinct_buyers(spark, small_data).collect()
-    assert {row[:2]: row[3:] for row in estimates} == {row[:2]: close_to(row[2:]) for row in exact}
+    for quantile, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        lowest, highest = floor((quantile - 0.001) * 20_000), ceil((quantile + 0.001) * 20_000)
+        assert quantities[lowest] * 127 <= estimate <= quantities[highest] * 127
+
+
+def test_distinct_counts_hold_far_beyond_the_size_of_the_sketch(spark):
+    rows = spark.range(500_000).withColumn("text", (F.col("id") % 70_000).cast("string"))
+    estimates = dict(column_profile(rows).select("column_name", "distinct_estimate").collect())
+    assert estimates == pytest.approx({"id": 500_000, "text": 70_000}, rel=0.03)
 
 
-def test_order_value_quantiles(spark, small_data):
-    _, exact = run_sql(
-        small_data,
-        sql.with_definitions(
-            """SELECT category, list(CAST(net AS DOUBLE) ORDER BY net)
-            FROM current_orders LEFT JOIN products USING (product_id) GROUP BY ALL"""
-        ),
+def test_a_value_exactly_at_the_share_is_found_among_rare_ones(spark):
+    number = F.col("id")
+    key = F.when(number % 100 == 0, "spread").when(number < 1000, "just short")
+    rows = spark.range(100_000, numPartitions=7).select(
+        key.when(number % 3 > 0, number.cast("string")).alias("key")
     )
-    for row in reports.approx_order_value_quantiles(spark, small_data).collect():
-        values = dict(exact)[row.category]
-        for quantile, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            lowest = max(floor((quantile - 0.005) * len(values)), 1)
-            highest = min(ceil((quantile + 0.005) * len(values)), len(values))
-            assert values[lowest - 1] - 1e-6 <= estimate <= values[highest - 1] + 1e-6
-
-
-def test_distinct_values_of_every_column(spark, small_data):
-    for row in quality.source_column_profile(spark, small_data).collect():
-        counting = f"SELECT count(DISTINCT {row.column_name}) FROM {row.table_name}"
-        _, [(exact,)] = run_sql(small_data, counting)
-        assert row.distinct_estimate == close_to(exact), row
+    assert rows_of(frequent_values(rows, ["key"], share=0.01)) == [("key", "spread", 1000)]

@@ -10,7 +10,7 @@ from tiermart.plans.cleansing import current_orders
 from tiermart.plans.currency import convert_to_dollars
 from tiermart.plans.run import Run
 from tiermart.reports.quality import order_rule_failures
-from tiermart.schemas import DATASETS, ddl
+from tiermart.schemas import declared_schema
 from tiermart.session import literal_rows
 
 RUN = Run.on(date(2024, 1, 1), "night")
@@ -57,7 +57,7 @@ def test_merging_a_batch_again_changes_no_order(spark, lake):
 
 def test_a_rate_holds_from_its_date_until_the_next(spark):
     quotes = [("EUR", date(2023, 6, day), rate) for day, rate in ((2, 2), (5, None), (7, 3))]
-    rates = literal_rows(spark, quotes, ddl(DATASETS["fx_rates"]))
+    rates = literal_rows(spark, quotes, declared_schema("fx_rates"))
     placed = [
         {"order_id": str(day), "order_date": f"2023-06-0{day}", "currency": " eur"}
         for day in (0, 1, 2, 6, 7, 9)

@@ -15,7 +15,7 @@ from tiermart.plans.bronze import read_audit_log
 from tiermart.plans.silver import load_products
 from tiermart.queries import sql
 from tiermart.queries.inputs import Inputs
-from tiermart.schemas import DATASETS, ddl
+from tiermart.schemas import declared_schema
 from tiermart.storage.lake import Lake
 from tiermart.storage.log import TableLog
 from tiermart.streaming import dimensions, inventory, orders
@@ -43,7 +43,7 @@ def data(spark, tmp_path_factory):
 
 
 def feed_of(lake, job, **options):
-    schema = ddl(DATASETS[STREAMS[job].dataset])
+    schema = declared_schema(STREAMS[job].dataset)
     return Feed(lake.spark, f"{lake.root}/inbox", schema, **options)
 
 

@@ -18,7 +18,7 @@ from tiermart.plans.nightly import run_nightly_load
 from tiermart.plans.rules import Rules
 from tiermart.plans.run import Run
 from tiermart.queries.registry import all_queries
-from tiermart.schemas import DATASETS, ddl
+from tiermart.schemas import declared_schema
 from tiermart.session import build_session
 from tiermart.sources.datasets import DatasetFolder, OpenDataset
 from tiermart.sources.watermarks import parse_watermark
@@ -83,11 +83,9 @@ def ingest_due(
     require_success(entries)
 
 
-def backfill(spark: SparkSession, lake: str, system: str) -> None:
+def backfill(spark: SparkSession, lake: str, system: str, dataset: str) -> None:
     """Load into Bronze the days in a source's dated landing folders that it doesn't have."""
-    storage = Lake(spark, lake)
-    landed = spark.read.parquet(storage.landing(system), recursiveFileLookup=True)
-    backfill_bronze(storage, system, landed.schema)
+    backfill_bronze(Lake(spark, lake), system, declared_schema(dataset))
 
 
 def stream(
@@ -95,7 +93,7 @@ def stream(
 ) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     dataset, start = STREAMS[job]
-    feed = Feed(spark, inbox, ddl(DATASETS[dataset]), interval)
+    feed = Feed(spark, inbox, declared_schema(dataset), interval)
     start(Lake(spark, lake), feed).awaitTermination()
 
 
@@ -250,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (IngestionFailed, FileNotFoundError, ValueError) as error:
+    except (IngestionFailed, FileNotFoundError, LookupError, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -1,7 +1,8 @@
 """The queries' results stated in plain SQL, for DuckDB, with the datasets as views.
 
 The statements favour being obviously right over being fast. A line `-- Not stated: a, b` names
-the columns that a statement leaves out, such as file names and predictions.
+the columns that a statement leaves out, such as file names and predictions. `-- Estimated: a, b`
+names the counts that it gives exactly and the query only estimates.
 """
 
 import re
@@ -18,17 +19,21 @@ def stated_queries() -> list[str]:
     return sorted(name[:-4] for name in names if name.endswith(".sql") and name[0] != "_")
 
 
-def with_definitions(select: str) -> str:
-    """A SELECT complete with the definitions that all statements share."""
-    return f"WITH {_text('_definitions')}SELECT * FROM (\n{select})"
+def statement(name: str) -> str:
+    """A query's statement, complete with the definitions that all statements share."""
+    return f"WITH {_text('_definitions')}SELECT * FROM (\n{_text(name)})"
 
 
-def statement(name: str) -> str:
-    """A query's statement, ready to run."""
-    return with_definitions(_text(name))
+def _noted_columns(name: str, label: str) -> list[str]:
+    note = re.search(rf"^-- {label}: (.+)$", _text(name), re.MULTILINE)
+    return note[1].split(", ") if note else []
 
 
 def unstated_columns(name: str) -> list[str]:
     """The columns of a query that its statement leaves out."""
-    note = re.search(r"^-- Not stated: (.+)$", _text(name), re.MULTILINE)
-    return note[1].split(", ") if note else []
+    return _noted_columns(name, "Not stated")
+
+
+def estimated_columns(name: str) -> list[str]:
+    """The columns of a query that need only be near its statement's."""
+    return _noted_columns(name, "Estimated")

@@ -1,4 +1,4 @@
--- Not stated: distinct_estimate
+-- Estimated: distinct_estimate
 WITH cells AS (
     FROM (
         SELECT 'order_events' AS table_name, CAST(COLUMNS(*) AS VARCHAR) FROM order_events
@@ -12,7 +12,8 @@ WITH cells AS (
     ) UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (table_name))))
 )
 SELECT c.table_name, column_name, count(name) AS row_count, count(name) - count(x) AS null_count,
-    CAST(max(length(x)) FILTER (data_type = 'VARCHAR') AS INTEGER) AS max_length
+    CAST(max(length(x)) FILTER (data_type = 'VARCHAR') AS INTEGER) AS max_length,
+    count(DISTINCT x) AS distinct_estimate
 FROM information_schema.columns c
 LEFT JOIN cells ON cells.table_name = c.table_name AND name = column_name
 WHERE c.table_name IN ('order_events', 'inventory_snapshots', 'crm_customers', 'product_catalogue')

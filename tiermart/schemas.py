@@ -112,3 +112,10 @@ def quoted(name: str) -> str:
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema text that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def declared_schema(dataset: str) -> str:
+    """The schema text of one of the `DATASETS`."""
+    if dataset not in DATASETS:
+        raise LookupError(f"no columns are declared for the dataset {dataset!r}")
+    return ddl(DATASETS[dataset])

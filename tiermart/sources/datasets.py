@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.schemas import DATASETS, ddl
+from tiermart.schemas import declared_schema
 from tiermart.storage.files import folder_name
 
 # How the jobs reach the sources: from a dataset's name in the control table to its rows.
@@ -27,7 +27,7 @@ class DatasetFolder:
 
     def read(self, name: str) -> DataFrame:
         """A known dataset with its declared schema."""
-        return self.spark.read.schema(ddl(DATASETS[name])).parquet(self._location(name))
+        return self.spark.read.schema(declared_schema(name)).parquet(self._location(name))
 
     def read_as_delivered(self, name: str) -> DataFrame:
         """Any dataset with the schema of its files, so that ingestion notices when that drifts."""
