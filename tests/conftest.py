@@ -13,12 +13,13 @@ QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    derby = tmp_path_factory.mktemp("derby")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
+            "spark.driver.extraJavaOptions": f"{QUICK_STARTING_JVM} -Dderby.system.home={derby}",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

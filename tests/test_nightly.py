@@ -7,9 +7,15 @@ import pytest
 
 from tests.support import NIGHT, dataset, rows_of
 from tiermart.plans import gold, serving
-from tiermart.plans.bronze import IngestionFailed
+from tiermart.plans.bronze import IngestionFailed, ingest_sources
+from tiermart.plans.cleansing import current_orders
+from tiermart.plans.control import ORDERS
+from tiermart.plans.increments import SilverInput
+from tiermart.plans.maintenance import compact
 from tiermart.plans.nightly import run_nightly_load
-from tiermart.plans.rules import Rules
+from tiermart.plans.rules import PLAIN_RULES, Rules
+from tiermart.plans.run import Run
+from tiermart.storage.table import RefusedWrite
 
 LOAD_DATE, NEXT_DAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -65,6 +71,34 @@ def test_a_load_resumes_after_each_failure_without_doubling_rows(spark, lake, mo
     assert gold_rows(lake) == published
 
 
+def test_a_later_night_reads_only_what_is_new_and_gives_the_full_result(spark, lake):
+    orders = [{}, {"quantity": 2}, {"order_id": "O2", "order_date": "soon"}, {"quantity": None}]
+    rows = {"order_events": orders, "product_catalogue": [{}]}
+
+    def open_dataset(name):
+        return dataset(spark, name, *rows.get(name, []))
+
+    def offered(rules=PLAIN_RULES):
+        return SilverInput(lake, Run.on(NEXT_DAY, "second", rules)).records(ORDERS)
+
+    run_nightly_load(spark, lake.root, LOAD_DATE, "first", open_dataset)
+    orders.append({"order_id": "O3", "order_updated_at": NIGHT})
+    ingest_sources(lake, open_dataset, Run.on(NEXT_DAY, "second"))
+    compact(lake.bronze("orders"))
+
+    everything = lake.bronze("orders").read()
+    assert rows_of(offered(), "event_id") == [(2,), (3,), (4,), (5,)]
+    assert rows_of(current_orders(offered())) == rows_of(current_orders(everything))
+    assert rows_of(offered(Rules(repair_dates=True))) == rows_of(everything)
+    lake.silver("orders").drop_load_dates(before=NEXT_DAY)
+    assert rows_of(offered()) == rows_of(everything)
+
+    logged = lake.audit_log().current()
+    with pytest.raises(RefusedWrite, match="can't go back"):
+        run_nightly_load(spark, lake.root, date(2023, 12, 31), "late", open_dataset)
+    assert lake.audit_log().current() == logged
+
+
 def test_stricter_rules_can_be_switched_on_for_a_loaded_lake(spark, lake):
     edit = {"updated_at": NIGHT}
     rows = {

@@ -92,6 +92,14 @@ def test_a_load_date_is_replaced_whole_and_alone(spark, lake):
     assert {path.parent.name for path in untouched} == {"load_date=2024-01-02"}
 
 
+def test_dropped_load_dates_stay_readable_in_earlier_versions(spark, lake):
+    table = lake.silver("orders")
+    for day in (MONDAY, TUESDAY):
+        table.replace_load_date(ids(spark, day.day, load_date=day), day)
+    table.drop_load_dates(before=TUESDAY)
+    assert (ids_in(table.read()), ids_in(table.read(1))) == ([2], [1, 2])
+
+
 def test_appends_from_several_threads_all_arrive(spark, lake):
     table = lake.silver("things")
     side_by_side(spark, *(partial(table.append, ids(spark, n)) for n in range(11)))

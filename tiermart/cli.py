@@ -163,6 +163,11 @@ def recluster(spark: SparkSession, lake: str, table: str, columns: Sequence[str]
     maintenance.recluster(_table(spark, lake, table), columns)
 
 
+def drop_snapshots(spark: SparkSession, lake: str, table: str, before: date) -> None:
+    """Take the snapshots of earlier load dates out of a table."""
+    _table(spark, lake, table).drop_load_dates(before)
+
+
 def expire(
     spark: SparkSession, lake: str, table: str, retention: timedelta = MIN_RETENTION
 ) -> None:
@@ -188,6 +193,7 @@ COMMANDS = (
     history,
     compact,
     recluster,
+    drop_snapshots,
     expire,
     query,
 )
@@ -215,6 +221,7 @@ _OPTIONS = {
     "table": {"metavar": "LAYER/NAME", "help": "for instance gold/fact_sales"},
     "last": {"type": int},
     "columns": {"nargs": "+"},
+    "before": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "retention": {"type": _hours, "metavar": "HOURS"},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
     "data": {"help": "folder of <dataset>.parquet exports"},

@@ -62,8 +62,8 @@ def calendar(
     )
 
 
-def _require_in_order(table: Table, load_date: date) -> None:
-    """An older load would end versions before they start, or undo corrections."""
+def require_in_order(table: Table, load_date: date) -> None:
+    """Refuse an older load, which would end versions before they start or undo corrections."""
     last = table.current().load_date if table.exists() else None
     if last is not None and load_date < last:
         raise RefusedWrite(f"{table.path} was loaded on {last} and can't go back to {load_date}")
@@ -84,7 +84,7 @@ def active_unless_stated(members: DataFrame) -> DataFrame:
 
 def load_product_dimension(table: Table, products: DataFrame, load_date: date) -> None:
     """Insert new products and overwrite corrected ones, dating both in `last_updated`."""
-    _require_in_order(table, load_date)
+    require_in_order(table, load_date)
     merged = upserted(table, active_unless_stated(products), PRODUCT, last_updated="date")
     dated = F.when(F.col(MERGE_ACTION) == "kept", F.col("last_updated")).otherwise(F.lit(load_date))
     rows = merged.withColumn("last_updated", dated).drop(MERGE_ACTION)
@@ -109,7 +109,7 @@ def load_customer_dimension(
     Closing and opening versions is one commit, so no reader sees a customer without a current
     row. With `record_actions`, a column `merge_action` tells what this load did to each row.
     """
-    _require_in_order(table, load_date)
+    require_in_order(table, load_date)
     stored = table.read_or_empty(ddl(CUSTOMER_VERSION_FIELDS)).drop(MERGE_ACTION)
     merged, counts = scd.merge_versions(stored, customers, dimension, load_date), Observation()
     if not record_actions:
@@ -132,7 +132,7 @@ def load_members(table: Table, customers: DataFrame, buyers: DataFrame, load_dat
     Orders then find a key at once. When the customer arrives, the placeholder is filled in and its
     `member_state` goes from 'inferred' to 'completed'; all other members are 'known'.
     """
-    _require_in_order(table, load_date)
+    require_in_order(table, load_date)
     described = customers.withColumn("in_crm", F.lit(True)).select(MEMBER.key, *MEMBER.attributes)
     strangers = buyers.select(MEMBER.key).distinct().join(described, MEMBER.key, "left_anti")
     if table.exists():

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tiermart.functions.dates import utc_now
 from tiermart.plans import control
 from tiermart.plans.bronze import ingest_sources, require_success
+from tiermart.plans.dimensions import require_in_order
 from tiermart.plans.gold import control_totals, gold_tables, load_gold
+from tiermart.plans.increments import SilverInput
 from tiermart.plans.rules import PLAIN_RULES, Rules
 from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_silver
@@ -31,15 +33,17 @@ def _bronze_stage(lake: Lake, open_dataset: OpenDataset, run: Run, overlap: time
 
 
 def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
+    bronze = SilverInput(lake, run)
     raw = RawTables(
-        order_events=lake.bronze(control.ORDERS.source_system).read(),
-        stock_records=lake.bronze(control.INVENTORY.source_system).read(),
-        crm=lake.bronze(control.CRM.source_system).read(),
-        catalogue=lake.bronze(control.CATALOGUE.source_system).read(),
+        order_events=bronze.records(control.ORDERS),
+        stock_records=bronze.records(control.INVENTORY),
+        crm=bronze.records(control.CRM),
+        catalogue=bronze.records(control.CATALOGUE),
         sites=open_dataset(SITES_DATASET),
         rates=open_dataset(RATES_DATASET) if run.rules.daily_rates else None,
     )
     load_silver(lake, raw, run)
+    bronze.note_loaded()
 
 
 def load_summary(lake: Lake, load_date: date) -> DataFrame:
@@ -69,7 +73,8 @@ def run_nightly_load(
 
     Empty storage gets a control table with the standard sources. Silver starts only if every source
     was ingested. Calling again with the same load date and run id resumes the run: finished stages
-    are skipped, and the one that stopped is safe to repeat. A new run id loads the date afresh.
+    are skipped, and the one that stopped is safe to repeat. A new run id loads the date afresh,
+    unless a later date has been loaded.
     """
     lake, run = Lake(spark, root), Run.on(load_date, run_id, rules)
     stages = {
@@ -82,6 +87,7 @@ def run_nightly_load(
         if files.exists(spark, finished):
             logger.info("Run %s has finished its %s stage already", run_id, name)
             continue
+        require_in_order(lake.gold("dim_customer"), load_date)
         with short_lived_pins():
             stage()
         files.publish_text(spark, finished, utc_now().isoformat())

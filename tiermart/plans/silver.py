@@ -108,7 +108,7 @@ def load_inventory(lake: Lake, records: DataFrame, run: Run) -> LoadReport:
 def load_products(lake: Lake, catalogue: DataFrame) -> int:
     """Overwrite the product table, marking the products that the newest extract still lists."""
     newest_extract = catalogue.select(F.max("landed_at")).scalar()
-    products = cleansing.current_products(catalogue).drop("record_id")
+    products = cleansing.current_products(catalogue)
     return lake.silver("products").overwrite(
         products.withColumn("in_latest_extract", F.col("landed_at") == newest_extract)
     )

@@ -40,7 +40,7 @@ def silver_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the accumulated catalogue extracts to one row per product."""
     lake = fresh_lake(spark)
     silver.load_products(lake, Inputs(spark, data_dir).raw("product_catalogue"))
-    return lake.silver("products").read()
+    return lake.silver("products").read().drop("record_id")
 
 
 def silver_load_date_replace(spark: SparkSession, data_dir: str) -> DataFrame:
