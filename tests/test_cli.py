@@ -100,7 +100,8 @@ def test_upkeep_shows_in_the_history(folder, capsys):
 def test_mistakes_end_in_a_message_and_a_failing_status(folder, caplog):
     assert run(folder, "history", "--table", "gold/nothing") == 1
     assert run(folder, "expire", "--table", "gold/fact_sales", "--retention", 1) == 1
-    assert "there is no table" in caplog.text and "retention" in caplog.text
+    assert run(folder, "publish", "--load-date", "2042-01-01") == 1
+    assert all(text in caplog.text for text in ("there is no table", "retention", "has no load"))
 
 
 def test_files_are_backfilled_and_streamed(spark, tmp_path):

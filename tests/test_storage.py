@@ -88,6 +88,7 @@ def test_a_load_date_is_replaced_whole_and_alone(spark, lake):
     table.replace_load_date(ids(spark, load_date=MONDAY), MONDAY)
 
     assert rows_of(table.read()) == [(3, TUESDAY)]
+    assert rows_of(table.read_load_date(MONDAY)) == []
     assert files_of(table.read()) == untouched
     assert {path.parent.name for path in untouched} == {"load_date=2024-01-02"}
 

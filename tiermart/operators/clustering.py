@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.arrays import literal_array
 from tiermart.operators.ordering import running_totals
+from tiermart.operators.skew import in_even_ranges
 
 # Each column is cut into up to 2**MAX_BITS buckets of about equal size. The cuts come from a
 # fixed number of rows per bucket, so what is gathered doesn't grow with the table.
@@ -57,8 +58,7 @@ def interleave(values: Sequence[Column], bits: int) -> Column:
 def z_order(rows: DataFrame, columns: Sequence[str], row_count: int, parts: int) -> DataFrame:
     """Arrange the rows in `parts` even partitions that each span little of every column.
 
-    Buckets are quantiles, so skewed columns, dates and text cluster alike. A cell too large for
-    one partition is split by where its rows came from and by their hash.
+    Buckets are quantiles, so skewed columns, dates and text cluster alike.
     """
     unknown = [column for column in columns if column not in rows.columns]
     if unknown or not columns:
@@ -68,17 +68,9 @@ def z_order(rows: DataFrame, columns: Sequence[str], row_count: int, parts: int)
     placed = rows
     for column, cuts in _quantile_cuts(rows, columns, row_count, 2**bits).items():
         placed = _with_bucket(placed, column, cuts, buckets[column])
-    order = {
-        "_curve": interleave([F.col(bucket) for bucket in buckets.values()], bits),
-        "_origin": F.spark_partition_id(),
-        "_hash": F.hash(*rows.columns),
-    }
-    return (
-        placed.withColumns(order)
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions("_curve")
-        .select(*rows.columns)
-    )
+    curve = interleave([F.col(bucket) for bucket in buckets.values()], bits)
+    along_curve = in_even_ranges(placed.select(*rows.columns, curve.alias("_z")), "_z", parts)
+    return along_curve.sortWithinPartitions("_z").drop("_z")
 
 
 def _column_values(values: Mapping[str, Column]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiermart.functions.dates import day_of
+from tiermart.operators.skew import in_even_ranges
 from tiermart.plans.bronze import AuditEntry, with_audit_columns, write_audit_log
 from tiermart.session import literal_rows
 from tiermart.sources.landing import staged_groups
@@ -26,9 +27,9 @@ _DAY_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"
 def land_history(lake: Lake, source_system: str, records: DataFrame) -> None:
     """Put records in the landing folders of their `landed_at` dates, skipping days already there.
 
-    Rebalancing gathers a day into few files, but splits a day that is too large for one task.
+    A day is gathered into few files, unless it is too large for one task.
     """
-    by_day = records.withColumn("_day", day_of("landed_at")).hint("rebalance", "_day")
+    by_day = in_even_ranges(records.withColumn("_day", day_of("landed_at")), "_day")
     with staged_groups(by_day, "_day", f"{lake.root}/staging") as staged:
         for day, draft in staged.items():
             folder = lake.landing(source_system, date.fromisoformat(day))
