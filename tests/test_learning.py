@@ -16,6 +16,7 @@ from tiermart.queries import learning
 from tiermart.queries.inputs import Inputs
 from tiermart.queries.learning import LAST_QUARTER, LAST_TWO_WEEKS
 from tiermart.reports.sales import dated_orders
+from tiermart.session import literal_rows
 
 
 def test_segments_explain_most_of_the_variance(spark, small_data):
@@ -152,3 +153,11 @@ def test_only_the_planted_incidents_are_flagged(spark):
         (date(2023, 6, 21), "late_rate"),
         (date(2023, 6, 26), "days_since_last_load"),
     ]
+
+
+def test_a_rate_too_low_to_show_in_small_loads_is_no_incident_in_a_large_one(spark):
+    nights = [(date(2023, 6, day), 50, [("late_rate", 0.0)]) for day in range(1, 10)]
+    nights.append((date(2023, 6, 10), 10_000, [("late_rate", 0.004)]))
+    loads = literal_rows(spark, nights, "landed_date date, rows bigint, rates map<string,double>")
+    flagged = anomalies.load_anomalies({"crm": loads}).where("is_anomaly")
+    assert rows_of(flagged, "metric") == [("rows",)]

@@ -4,6 +4,7 @@ The awkward data takes the routes for large tables.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,11 @@ def test_only_the_anomaly_report_has_no_statement():
     assert set(QUERIES) ^ set(stated_queries()) == {"nightly_load_anomalies"}
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()

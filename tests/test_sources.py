@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import STOCK_HEADER, dataset, plan_of, rows_of
 from tiermart.plans import intake
+from tiermart.plans.connections import Connections
 from tiermart.plans.run import Run
 from tiermart.sources.api_pages import ORDER_PAGES
 from tiermart.sources.database import Database
@@ -127,6 +128,19 @@ def test_a_database_is_read_in_parallel_and_applies_the_watermark_itself(spark,
     assert "*GreaterThan(updated_at" in plan_of(changed)
 
 
+@pytest.mark.parametrize(
+    ("sections", "complaint"),
+    [
+        ({}, "there is no connection"),
+        ({"sites": {"type": "parquet"}}, "lacks a known type or its path"),
+        ({"sites": {"type": "parquet", "path": "${NEVER_SET}"}}, "needs the variable 'NEVER_SET'"),
+    ],
+)
+def test_a_faulty_connection_says_what_is_wrong(lake, sections, complaint):
+    with pytest.raises((LookupError, ValueError), match=complaint):
+        Connections(lake, RUN, sections).open("sites")
+
+
 def test_credentials_stay_out_of_the_text_form_of_a_database(spark):
     # The password is made up for the test.
     database = Database(spark, "jdbc:example:host;password=swordfish", {"password": "swordfish"})

@@ -35,9 +35,11 @@ def load_metrics(records: DataFrame, changed_at: str | None = None) -> DataFrame
     )
 
 
-def _quartiles(loads: WindowSpec) -> Column:
-    enough = F.count("*").over(loads) >= MIN_USUAL_LOADS
-    return F.when(enough, F.percentile("observed", [0.25, 0.5, 0.75]).over(loads))
+def _habit(loads: WindowSpec) -> Column:
+    """A metric's `quartiles` over some loads and their `mean_rows`; null if they are too few."""
+    quartiles = F.percentile("observed", [0.25, 0.5, 0.75]).over(loads)
+    habit = F.struct(quartiles.alias("quartiles"), F.avg("rows").over(loads).alias("mean_rows"))
+    return F.when(F.count("*").over(loads) >= MIN_USUAL_LOADS, habit)
 
 
 def load_anomalies(loads: Mapping[str, DataFrame], threshold: float = 5.0) -> DataFrame:
@@ -45,7 +47,7 @@ def load_anomalies(loads: Mapping[str, DataFrame], threshold: float = 5.0) -> Da
 
     `usual` is the median of the loads just before, so it follows growth and ignores earlier
     incidents. `deviation` is the distance from it in spreads; a spread comes from those loads'
-    quartiles but is never less than chance alone would cause in a load of that size.
+    quartiles but is never less than chance alone would cause in loads of these sizes.
     """
     nights = reduce(
         DataFrame.unionByName,
@@ -61,16 +63,15 @@ def load_anomalies(loads: Mapping[str, DataFrame], threshold: float = 5.0) -> Da
 
     series = Window.partitionBy("source_system", "metric").orderBy("landed_date")
     before, after = series.rowsBetween(-USUAL_LOADS, -1), series.rowsBetween(1, USUAL_LOADS)
-    quartiles = F.coalesce(_quartiles(before), _quartiles(after))
-    low, usual, high = (F.col("quartiles")[index] for index in range(3))
-    rows, metric = F.col("rows"), F.col("metric")
+    low, usual, high = (F.col("habit.quartiles")[index] for index in range(3))
+    rows, metric = F.least("rows", "habit.mean_rows"), F.col("metric")
     by_chance = (
         F.when(metric == "rows", F.sqrt(usual))
         .when(metric == "days_since_last_load", usual / 10)
         .otherwise(F.sqrt(rows * usual * (1 - usual) + 1) / rows)
     )
     deviation = (F.col("observed") - usual) / F.greatest((high - low) / _QUARTILE_RANGE, by_chance)
-    return metrics.withColumn("quartiles", quartiles).select(
+    return metrics.withColumn("habit", F.coalesce(_habit(before), _habit(after))).select(
         "source_system",
         "landed_date",
         metric,

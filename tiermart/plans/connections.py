@@ -58,7 +58,11 @@ class Connections:
     def _section(self, name: str) -> dict[str, Any]:
         if name not in self.sections:
             raise LookupError(f"there is no connection for {name!r}")
-        return _filled_in(self.sections[name], {**os.environ, "LOAD_DATE": str(self.run.load_date)})
+        variables = {**os.environ, "LOAD_DATE": self.run.load_date.isoformat()}
+        try:
+            return _filled_in(self.sections[name], variables)
+        except KeyError as unset:
+            raise LookupError(f"the connection for {name!r} needs the variable {unset}") from None
 
     def database(self, name: str) -> Database:
         """The database that a section's `url` and `options` name."""
