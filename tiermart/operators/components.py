@@ -5,6 +5,9 @@ with the logarithm of a component's size, not with the length of its chains, and
 edges never grows. A node's neighbours are reduced to their minimum, never listed.
 """
 
+from collections.abc import Callable
+from itertools import compress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +32,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
+def _steps_due(edges: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps that would change anything; none once every component is a star."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+    neighbours = ends.groupBy("node").agg(
+        F.sum("is_high").alias("lower"), F.sum(1 - F.col("is_high")).alias("higher")
+    )
+    lower, higher = F.col("lower"), F.col("higher")
+    due = neighbours.agg(F.bool_or((lower > 0) & (higher > 0)), F.bool_or(lower > 1)).first()
+    return list(compress((_large_star, _small_star), due))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -43,6 +50,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    while not _only_stars(edges):
-        edges = pin(_small_star(pin(_large_star(edges))))
+    while steps := _steps_due(edges):
+        for step in steps:
+            edges = pin(step(edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
