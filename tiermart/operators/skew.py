@@ -83,12 +83,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, literal_rows(spark, found, hottest.schema)) if found else None
 
 
-def in_even_ranges(rows: DataFrame, column: str, parts: int | None = None) -> DataFrame:
-    """Give each task a range of the column's values and about as many rows as the others.
+def in_even_ranges(rows: DataFrame, column: str, parts: int) -> DataFrame:
+    """Give each of `parts` tasks a range of the column's values and an equal share of the rows.
 
     A value with too many rows for one task is split by where they came from and by their hash,
     neither of which changes when a task is run again.
     """
     ties = {"_origin": F.spark_partition_id(), "_hash": F.hash(*map(quoted, rows.columns))}
-    order = (parts, column, *ties) if parts else (column, *ties)
-    return rows.withColumns(ties).repartitionByRange(*order).drop(*ties)
+    return rows.withColumns(ties).repartitionByRange(parts, column, *ties).drop(*ties)

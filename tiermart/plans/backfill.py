@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tiermart.functions.dates import day_of
 from tiermart.operators.skew import in_even_ranges
 from tiermart.plans.bronze import AuditEntry, with_audit_columns, write_audit_log
+from tiermart.plans.maintenance import clustered_file_count
 from tiermart.session import literal_rows
 from tiermart.sources.landing import staged_groups
 from tiermart.storage import files
@@ -24,12 +25,15 @@ from tiermart.storage.log import Batch
 _DAY_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"
 
 
-def land_history(lake: Lake, source_system: str, records: DataFrame) -> None:
-    """Put records in the landing folders of their `landed_at` dates, skipping days already there.
+def by_landed_date(records: DataFrame, name: str) -> DataFrame:
+    """Add the date of `landed_at` as `name`, and gather each date into as few tasks as hold it."""
+    dated = records.withColumn(name, day_of("landed_at"))
+    return in_even_ranges(dated, name, clustered_file_count(records.count()))
+
 
-    A day is gathered into few files, unless it is too large for one task.
-    """
-    by_day = in_even_ranges(records.withColumn("_day", day_of("landed_at")), "_day")
+def land_history(lake: Lake, source_system: str, records: DataFrame) -> None:
+    """Put records in the landing folders of their dates, skipping days that are there already."""
+    by_day = by_landed_date(records, "_day")
     with staged_groups(by_day, "_day", f"{lake.root}/staging") as staged:
         for day, draft in staged.items():
             folder = lake.landing(source_system, date.fromisoformat(day))

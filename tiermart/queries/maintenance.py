@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.functions.dates import day_of
 from tiermart.functions.money import as_doubles
 from tiermart.operators.clustering import files_to_read
-from tiermart.operators.skew import in_even_ranges
 from tiermart.plans import dimensions, facts, maintenance
+from tiermart.plans.backfill import by_landed_date
 from tiermart.plans.gold import FACT_CLUSTERING
 from tiermart.plans.run import Run
 from tiermart.plans.silver import write_snapshot
@@ -21,8 +20,8 @@ from tiermart.storage.table import Table
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order events in nightly files, compact them and return each row with its file."""
     path = fresh_lake(spark).bronze("orders").path
-    events = Inputs(spark, data_dir).raw("order_events").withColumn("night", day_of("landed_at"))
-    Table(spark, path, partition_by="night").append(in_even_ranges(events, "night"))
+    events = Inputs(spark, data_dir).raw("order_events")
+    Table(spark, path, partition_by="night").append(by_landed_date(events, "night"))
     # Without its partitioning by night, so that files of different nights may be merged.
     table = Table(spark, path)
     maintenance.compact(table, rows_per_file=500_000)
