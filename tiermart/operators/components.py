@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.operators.joins import lookup
-from tiermart.storage.scratch import pin
+from tiermart.storage.scratch import pin, unpin
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -52,5 +52,6 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     )
     while steps := _steps_due(edges):
         for step in steps:
-            edges = pin(step(edges))
+            edges, earlier = pin(step(edges)), edges
+            unpin(earlier)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

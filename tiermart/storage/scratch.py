@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tiermart.storage.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _working_spaces: dict[str, OwnFolder] = {}
+_pinned_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _pins_of_block: ContextVar[list[OwnFolder] | None] = ContextVar("pins_of_block", default=None)
 
 
@@ -47,7 +49,15 @@ def pin(rows: DataFrame) -> DataFrame:
     if (of_block := _pins_of_block.get()) is not None:
         of_block.append(folder)
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    pinned = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _pinned_folders[pinned] = folder
+    return pinned
+
+
+def unpin(*pinned: DataFrame) -> None:
+    """Delete the files of frames that `pin` returned, once nothing will read them again."""
+    for frame in pinned:
+        _pinned_folders.pop(frame).remove()
 
 
 @contextmanager
