@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -141,3 +142,18 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def work_done(spark):
+    """Count the `jobs` of a block, and the rows that its tasks read from and wrote to files."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(rows_read=0, rows_written=0)
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    work.jobs = len(jobs)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        work.rows_read += store.lastStageAttempt(stage).inputRecords()
+        work.rows_written += store.lastStageAttempt(stage).outputRecords()

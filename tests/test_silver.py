@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support import dataset, rows_of
+from tests.support import dataset, rows_of, work_done
 from tiermart.operators.conform import Field, conform
 from tiermart.plans import silver
 from tiermart.plans.cleansing import current_orders
@@ -50,11 +50,22 @@ def test_merging_a_batch_again_changes_no_order(spark, lake):
         {"event_id": 5, "order_id": None},
     )
     for run_id in ("next", "next", "resent"):
-        table = silver.merge_order_batch(lake, batch, Run(run_id, RUN.started_at))
-        assert rows_of(table.read(), "order_id", "event_id") == [("O1", 3), ("O2", 2)]
+        orders = silver.merge_order_batch(lake, batch, Run(run_id, RUN.started_at))
+        assert rows_of(orders, "order_id", "event_id") == [("O1", 3), ("O2", 2)]
     assert rows_of(lake.quarantine("order_batches").read(), "event_id") == [(5,), (5,)]
 
 
+def test_a_merge_reads_only_the_buckets_of_its_batch(spark, lake):
+    stored = dataset(spark, "order_events", *({"order_id": f"O{n}"} for n in range(1, 801)))
+    silver.merge_order_batch(lake, stored, RUN)
+    update = dataset(spark, "order_events", {"event_id": 900, "order_updated_at": LATER})
+    with work_done(spark) as work:
+        orders = silver.merge_order_batch(lake, update, Run("next", RUN.started_at))
+    assert 0 < work.rows_read < 400
+    assert rows_of(orders.groupBy("merge_action").count()) == [("untouched", 799), ("updated", 1)]
+    assert rows_of(orders.where("event_id != previous_event_id"), "previous_event_id") == [(1,)]
+
+
 def test_a_rate_holds_from_its_date_until_the_next(spark):
     quotes = [("EUR", date(2023, 6, day), rate) for day, rate in ((2, 2), (5, None), (7, 3))]
     rates = literal_rows(spark, quotes, declared_schema("fx_rates"))

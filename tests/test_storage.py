@@ -14,7 +14,7 @@ from tests.support import rows_of
 from tiermart.operators.totals import sum_by
 from tiermart.session import literal_rows, side_by_side
 from tiermart.storage import files
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.storage.scratch import pin, shared_folder, short_lived_pins
 from tiermart.storage.sizing import is_small
 from tiermart.storage.table import RefusedWrite, Table
@@ -149,17 +149,67 @@ def test_expiry_keeps_the_folders_that_later_versions_share(spark, lake):
     assert ids_in(table.read()) == [1, 2]
 
 
-def test_upserts_leave_a_large_base_alone_until_they_outgrow_it(spark, lake, as_if_large):
-    totals = UpsertTable(lake.gold("totals"), partial(sum_by, keys=["id"], measures=["n"]))
+def test_a_late_write_needs_no_more_metadata_than_the_first(spark, lake):
+    table = lake.silver("things")
+    for number in range(10, 40):
+        table.append(ids(spark, number), Batch(f"run-{number}"))
+    for folder in ("pointers", "operations"):
+        sizes = [path.stat().st_size for path in sorted(Path(table.path, folder).glob("0*"))]
+        assert len(sizes) == 30 and max(sizes) <= sizes[0] + 10
+
+
+def test_no_job_depends_on_the_operations_table(spark, lake, monkeypatch):
+    def publish_all_but_operations(spark, path, text, publish=files.publish_text):
+        if "/operations/" not in path:
+            publish(spark, path, text)
+
+    table = lake.silver("things")
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "publish_text", publish_all_but_operations)
+        table.append(ids(spark, 1), Batch("first"))
+    reopened = Table(spark, table.path)
+    for name in ("first", "second"):
+        reopened.append(ids(spark, 2), Batch(name))
+    assert ids_in(reopened.read()) == [1, 2]
+    assert rows_of(reopened.operations(), "version", "table_rows") == [(1, 2)]
+
+
+def test_a_compacted_run_is_not_appended_again(spark, lake):
+    table = lake.silver("things")
+    table.append(ids(spark, 1), Batch("alone"))
+    table.append(ids(spark, 2, 3), Batch("one"), Batch("other"))
+    table.rearrange("merged", lambda rows, _: rows.coalesce(1))
+    offered = map(Batch, ("alone", "one", "other", "new"))
+    assert Table(spark, table.path).missing(*offered) == {Batch("new")}
+    assert (ids_in(table.read()), len(files_of(table.read()))) == ([1, 2, 3], 1)
+
+
+def test_new_runs_can_be_read_alone_until_they_are_merged_with_old_ones(spark, lake):
+    table = lake.silver("things")
+    table.append(ids(spark, 1))
+    table.rearrange("merged", lambda rows, _: rows)
+    table.append(ids(spark, 2))
+    assert ids_in(table.read_runs(after=0, upto=2)) == [2]
+    table.rearrange("merged anew", lambda rows, _: rows)
+    assert table.read_runs(after=0, upto=3) is None
+
+
+def test_a_small_upsert_rewrites_only_its_bucket_and_leaves_one_row_per_key(
+    spark, lake, either_route
+):
+    table = lake.gold("totals")
+    totals = UpsertTable(table, ["id"], partial(sum_by, measures=["n"]))
 
     def upsert(number, *values):
         totals.upsert(ids(spark, *values).withColumn("n", F.lit(1)), Batch("feed", number))
-        return totals.table.current().operation
-
-    assert [upsert(0, 1, 1, 2), upsert(1, 2), upsert(1, 2)] == ["APPEND"] * 3
-    assert rows_of(totals.read()) == [(1, 2), (2, 2)]
-    assert upsert(2, 1, 3) == "MERGE"
-    assert rows_of(totals.read()) == [(1, 3), (2, 2), (3, 1)]
+        return set(files_of(table.read()))
+
+    base, changed = upsert(0, 7, *range(500)), upsert(1, 7)
+    assert upsert(1, 7) == upsert(2) == changed
+    assert (len(base), len(base - changed), len(changed - base)) == (8, 1, 1)
+    assert set(files_of(totals.read_near(ids(spark, 7)))) == changed - base
+    assert dict(table.read().collect()) == dict.fromkeys(range(500), 1) | {7: 3}
+    assert rows_of(table.operations(), "table_rows") == [(500,)] * 3
 
 
 def test_names_cannot_leave_their_folder_or_collide():

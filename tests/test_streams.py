@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import NIGHTS, awkward_rows, write_datasets, write_rows
-from tests.support import PLAIN_ROWS, assert_same_rows, rows_of, run_sql
+from tests.support import PLAIN_ROWS, assert_same_rows, rows_of, run_sql, work_done
 from tiermart.functions.money import as_doubles
 from tiermart.plans.bronze import read_audit_log
 from tiermart.plans.silver import load_products
@@ -17,7 +17,7 @@ from tiermart.queries import sql
 from tiermart.queries.inputs import Inputs
 from tiermart.schemas import declared_schema
 from tiermart.storage.lake import Lake
-from tiermart.storage.log import TableLog
+from tiermart.storage.pointers import Pointers
 from tiermart.streaming import dimensions, inventory, orders
 from tiermart.streaming.feed import Feed
 from tiermart.streaming.jobs import STREAMS
@@ -76,15 +76,15 @@ def test_a_stream_that_dies_after_a_commit_applies_its_batch_once(
     if job == "monthly_revenue":
         load_products(lake, Inputs(spark, data).raw("product_catalogue"))
 
-    def commit_and_die(log, version, commit=TableLog.add):
-        commit(log, version)
+    def commit_and_die(pointers, pointer, commit=Pointers.add):
+        commit(pointers, pointer)
         raise ConnectionError("the process died")
 
     deliver(lake, job, first)
     catch_up(lake, job)
     deliver(lake, job, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
-        patch.setattr(TableLog, "add", commit_and_die)
+        patch.setattr(Pointers, "add", commit_and_die)
         catch_up(lake, job)
     deliver(lake, job, third)
     catch_up(lake, job)
@@ -109,6 +109,32 @@ def test_an_updated_order_leaves_its_old_group(spark, lake, data):
     assert rows_of(orders.live_monthly_revenue(lake).read(), "month", "order_count") == [(7, 1)]
 
 
+def test_the_stored_stock_has_one_row_per_position_after_every_batch(lake, as_if_large):
+    count = {**PLAIN_ROWS["inventory_snapshots"], "record_id": 1}
+    base = [{**count, "product_id": f"P{number}"} for number in range(50)]
+    for rows, units in ((base, 500), ([{**count, "record_id": 2, "stock_on_hand": 3}], 493)):
+        deliver(lake, "stock_positions", rows)
+        catch_up(lake, "stock_positions")
+        stored = [row.stock_on_hand for row in lake.gold("stock_positions").read().collect()]
+        assert (len(stored), sum(stored)) == (50, units)
+
+
+@pytest.mark.parametrize("job", ["event_dedup", "order_upserts", "monthly_revenue"])
+def test_a_small_batch_reads_only_the_partitions_that_it_touches(spark, lake, data, job):
+    load_products(lake, Inputs(spark, data).raw("product_catalogue"))
+    event = PLAIN_ROWS["order_events"]
+    base = [
+        {**event, "event_id": n, "order_id": f"O{n}", "landed_at": datetime(2023, 6, 1 + n % 8)}
+        for n in range(4000)
+    ]
+    deliver(lake, job, base)
+    catch_up(lake, job)
+    deliver(lake, job, base[:1])
+    with work_done(spark) as work:
+        catch_up(lake, job)
+    assert 0 < work.rows_read < len(base) / 2
+
+
 def test_an_extract_older_than_the_history_stops_the_stream(lake):
     customer = {**PLAIN_ROWS["crm_customers"], "record_id": 1}
     deliver(lake, "customer_history", [customer])

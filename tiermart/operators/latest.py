@@ -16,21 +16,31 @@ def per_key(keys: Sequence[str]) -> WindowSpec:
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count: int,
+    rank: str,
+    *,
+    for_join: bool = False,
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
 
     Spark applies the limit in every map task before it shuffles (a partial WindowGroupLimit), so
-    a key sends at most `count` rows per input partition, however hot it is.
+    a key sends at most `count` rows per input partition, however hot it is. `for_join` sorts on the
+    plain keys, which is slower but spares a following join on them its own shuffle and sort.
     """
-    position = F.row_number().over(per_key(keys).orderBy(*order))
+    same_key = Window.partitionBy(*keys) if for_join else per_key(keys)
+    position = F.row_number().over(same_key.orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+def latest_by_key(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], *, for_join: bool = False
+) -> DataFrame:
     """Each key's row with the greatest `recency` columns, null counting as oldest.
 
     `recency` should end in a tie-break, so that the result doesn't depend on the row order.
     """
     newest_first = [F.desc_nulls_last(column) for column in recency]
-    return top_per_key(rows, keys, newest_first, 1, "_recency").drop("_recency")
+    return top_per_key(rows, keys, newest_first, 1, "_recency", for_join=for_join).drop("_recency")

@@ -19,7 +19,7 @@ from tiermart.session import literal_rows
 from tiermart.sources.landing import staged_groups
 from tiermart.storage import files
 from tiermart.storage.lake import Lake, landing_folder
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 
 # Files that lie directly in a day's folder. Nightly runs keep theirs in subfolders.
 _DAY_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"

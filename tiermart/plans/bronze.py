@@ -26,7 +26,7 @@ from tiermart.sources.landing import Landed, land
 from tiermart.sources.watermarks import changed_since
 from tiermart.storage.files import folder_name
 from tiermart.storage.lake import Lake, landing_folder
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.storage.table import Table
 
 logger = logging.getLogger(__name__)

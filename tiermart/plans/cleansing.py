@@ -79,12 +79,12 @@ def current_stock(records: DataFrame) -> DataFrame:
 
 def current_products(catalogue: DataFrame) -> DataFrame:
     """Each product as last listed, also if later extracts no longer have it."""
-    return latest_by_key(catalogue, ["product_id"], EXTRACT_RECENCY)
+    return latest_by_key(catalogue, ["product_id"], EXTRACT_RECENCY, for_join=True)
 
 
 def current_customers(crm: DataFrame) -> DataFrame:
     """Each customer as last extracted."""
-    return latest_by_key(crm, ["customer_id"], EXTRACT_RECENCY)
+    return latest_by_key(crm, ["customer_id"], EXTRACT_RECENCY, for_join=True)
 
 
 def current_warehouses(sites: DataFrame) -> DataFrame:

@@ -111,7 +111,9 @@ def gold_tables(lake: Lake, load_date: date) -> dict[str, DataFrame]:
 
 def register_views(lake: Lake, load_date: date | None = None) -> None:
     """Let SQL address the Gold tables by name, the facts as of a load date or the latest one."""
-    loaded = (part.load_date for part in lake.gold("fact_sales").current().slices)
+    loaded = lake.gold("fact_sales").load_dates()
+    if not loaded:
+        raise LookupError(f"{lake.root} has no Gold tables yet")
     for name, rows in gold_tables(lake, load_date or max(loaded)).items():
         rows.createOrReplaceTempView(name)
 

@@ -4,7 +4,8 @@ Rows that were superseded once can never win again. The last load's Silver rows,
 rows and what Bronze has gained since therefore give the same result as all of Bronze does.
 
 Each load leaves a note of how far it read, filed under the versions at which it left Silver's
-tables. If anything else has touched them since, or the rules have changed, all of Bronze is read.
+tables. If anything else has touched them since, the rules have changed, or a compaction has merged
+read and unread runs, all of Bronze is read.
 """
 
 import json
@@ -49,10 +50,9 @@ class SilverInput:
         """The rows of a standard source that can still matter, in Bronze's columns."""
         system = source.source_system
         bronze, upto = self._lake.bronze(system), self._note["bronze"][system]
-        read_before = self._last_note["bronze"][system] if self._last_note else None
-        if read_before is None or read_before + 1 < bronze.oldest_retained():
+        rows = self._last_note and bronze.read_runs(self._last_note["bronze"][system], upto)
+        if rows is None:
             return bronze.read(upto)
-        rows = bronze.read_appended(read_before, upto)
         for carried in self._carried_over(source):
             rows = rows.union(carried.select(rows.columns))
         return rows

@@ -46,4 +46,4 @@ def with_file_name(scan: DataFrame) -> DataFrame:
 def recent_operations(table: Table, count: int) -> DataFrame:
     """The table's last `count` operations, newest first."""
     recent = F.col("version") > table.current().version - count
-    return table.log.history().where(recent).orderBy(F.desc("version"))
+    return table.operations().where(recent).orderBy(F.desc("version"))

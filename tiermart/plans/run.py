@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from typing import Self
 
 from tiermart.plans.rules import PLAIN_RULES, Rules
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.operators.validation import incomplete_rows
@@ -18,9 +18,11 @@ from tiermart.plans.currency import revalued
 from tiermart.plans.run import Run
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
+from tiermart.storage.scratch import pin, unpin
 from tiermart.storage.sizing import gathered
 from tiermart.storage.table import Table
+from tiermart.storage.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
 
@@ -130,43 +132,38 @@ def load_silver(lake: Lake, raw: RawTables, run: Run) -> None:
     )
 
 
-def merged_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let each incoming order replace the stored one if its event is later.
+def _merged_orders(orders: DataFrame, keys: Sequence[str], merge_id: str) -> DataFrame:
+    """Keep the later of each order's stored and incoming row, and note which one that was."""
+    incoming, same_order = F.col("merge_id") == merge_id, Window.partitionBy(*keys)
+    latest_first = same_order.orderBy(*map(F.desc_nulls_last, cleansing.ORDER_RECENCY), incoming)
+    contested = F.count("*").over(same_order) > 1
+    action = F.when(incoming, F.when(contested, "updated").otherwise("inserted"))
+    outcome = {
+        "_place": F.row_number().over(latest_first),
+        "previous_event_id": F.max(F.when(~incoming, F.col("event_id"))).over(same_order),
+        "merge_action": action.when(contested, "ignored").otherwise("untouched"),
+        "merge_id": F.lit(merge_id),
+    }
+    return orders.withColumns(outcome).where(F.col("_place") == 1).drop("_place")
 
-    `merge_action` is 'inserted', 'updated', 'ignored' (the incoming event lost) or 'untouched',
-    and `previous_event_id` is the event that was stored.
-    """
-    old, new = F.col("old"), F.col("new")
-    packed = F.struct(*incoming.columns)
-    pairs = stored.select("order_id", packed.alias("old")).join(
-        incoming.select("order_id", packed.alias("new")), "order_id", "full"
-    )
-    old_recency, new_recency = (
-        F.struct(*(side[name].alias(name) for name in cleansing.ORDER_RECENCY))
-        for side in (old, new)
-    )
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "untouched")
-        .when(new_recency > old_recency, "updated")
-        .otherwise("ignored")
-    )
-    winner = F.when(F.col("merge_action").isin("inserted", "updated"), new).otherwise(old)
-    return (
-        pairs.withColumn("merge_action", action)
-        .withColumn("winner", winner)
-        .select("winner.*", old["event_id"].alias("previous_event_id"), "merge_action")
-    )
 
+def merge_order_batch(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
+    """Upsert new events into the current orders, rewriting only the buckets that they touch.
 
-def merge_order_batch(lake: Lake, events: DataFrame, run: Run) -> Table:
-    """Upsert new events into the current orders, without reading Bronze's history again."""
-    table = lake.silver("merged_orders")
-    incoming = cleansing.current_orders(events)
-    stored = table.read() if table.exists() else incoming.where(F.lit(False))
-    side_by_side(
-        lake.spark,
-        partial(quarantine_order_batch, lake, events, run, run.batch),
-        partial(table.overwrite, merged_orders(stored, incoming), run.batch, operation="MERGE"),
-    )
-    return table
+    Returns all orders. `merge_action` is 'inserted', 'updated', 'ignored' (the incoming event
+    lost) or 'untouched', and `previous_event_id` is the event that was stored before this run.
+    """
+    merge_id = run.batch.part
+    combine = partial(_merged_orders, merge_id=merge_id)
+    orders = UpsertTable(lake.silver("merged_orders"), ["order_id"], combine)
+
+    def merge() -> None:
+        incoming = pin(cleansing.current_orders(events).withColumn("merge_id", F.lit(merge_id)))
+        orders.merge(incoming, run.batch)
+        unpin(incoming)
+
+    side_by_side(lake.spark, partial(quarantine_order_batch, lake, events, run, run.batch), merge)
+    rewritten = F.col("merge_id") == merge_id
+    otherwise = {"previous_event_id": F.col("event_id"), "merge_action": F.lit("untouched")}
+    outcome = {name: F.when(rewritten, F.col(name)).otherwise(otherwise[name]) for name in otherwise}
+    return orders.read().withColumns(outcome).drop("merge_id")

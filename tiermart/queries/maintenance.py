@@ -85,7 +85,7 @@ def fact_inventory_version_retention(spark: SparkSession, data_dir: str) -> Data
 
     retained = range(oldest, table.current().version + 1)
     totals = reduce(DataFrame.union, (_version_totals(table, version) for version in retained))
-    versions = table.log.history().select(
+    versions = table.operations().select(
         "version", "committed_at", (F.col("version") >= oldest).alias("retained")
     )
     return versions.join(totals, "version", "left")

@@ -64,8 +64,8 @@ def silver_orders_incremental_merge(spark: SparkSession, data_dir: str) -> DataF
     lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
     earlier = inputs.before(LAST_MONTH).raw("order_events")
     silver.merge_order_batch(lake, earlier, Run.on(LAST_MONTH, RUN.run_id))
-    table = silver.merge_order_batch(lake, inputs.since(LAST_MONTH).raw("order_events"), RUN)
-    return table.read().select(
+    merged = silver.merge_order_batch(lake, inputs.since(LAST_MONTH).raw("order_events"), RUN)
+    return merged.select(
         "order_id",
         "event_id",
         "customer_id",

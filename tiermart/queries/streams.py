@@ -34,7 +34,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order event on once, however often and however late it is delivered."""
     lake = _replayed(Inputs(spark, data_dir), "order_events", orders.start_event_dedup)
-    return orders.unique_events(lake).read()
+    return orders.unique_events(lake).read().drop("landed_on")
 
 
 def stream_silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

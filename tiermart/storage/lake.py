@@ -7,17 +7,17 @@ from pyspark.sql import SparkSession
 from tiermart.storage.files import folder_name
 from tiermart.storage.table import Table
 
-# These tables hold one full snapshot per load date. Never sum across their load dates.
-SNAPSHOT_TABLES = frozenset(
-    {
-        "silver/orders",
-        "silver/inventory",
-        "quarantine/orders",
-        "quarantine/inventory",
-        "gold/fact_sales",
-        "gold/fact_inventory",
-    }
-)
+# The tables beyond Bronze that are partitioned. Those by load date hold one full snapshot for
+# each; never sum across their load dates.
+PARTITIONED_BY = {
+    "silver/orders": "load_date",
+    "silver/inventory": "load_date",
+    "quarantine/orders": "load_date",
+    "quarantine/inventory": "load_date",
+    "gold/fact_sales": "load_date",
+    "gold/fact_inventory": "load_date",
+    "silver/order_events": "landed_on",
+}
 
 
 def landing_folder(source_system: str, day: date | None = None) -> str:
@@ -37,11 +37,7 @@ class Lake:
     def table(self, layer: str, name: str) -> Table:
         """The table `name` of any layer."""
         place = f"{folder_name(layer)}/{folder_name(name)}"
-        partition_by = None
-        if layer == "bronze":
-            partition_by = "source_system"
-        elif place in SNAPSHOT_TABLES:
-            partition_by = "load_date"
+        partition_by = "source_system" if layer == "bronze" else PARTITIONED_BY.get(place)
         table = Table(self.spark, f"{self.root}/{place}", partition_by)
         return self._tables.setdefault(place, table)
 

@@ -1,45 +1,65 @@
-"""Upserts whose cost follows the size of the batch, not that of the table."""
+"""Upserts that rewrite only the buckets in which a batch has keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tiermart.storage.log import Batch
-from tiermart.storage.sizing import is_small
-from tiermart.storage.table import Table
-
-MAX_PENDING_BATCHES = 200
+from tiermart.storage.pointers import Batch
+from tiermart.storage.scratch import pin, unpin
+from tiermart.storage.table import BUCKET, Table
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key.
+    """A stored table that has exactly one row per key after every batch, whatever its size.
 
-    `combine` reduces any mix of stored and new rows to one per key, for instance by keeping the
-    latest or by summing. A small table is simply rewritten with each batch. To a large one batches
-    are appended, and readers combine them; once they outnumber its base rows they are folded in,
-    so each row is rewritten only a few times in all.
+    `combine(rows, keys)` reduces any mix of stored and new rows to one per key, for instance by
+    keeping the latest or by summing. Rows are hashed into buckets by their keys, or by `together`,
+    expressions of the keys such as their day. A new table gets one bucket per shuffle partition.
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+    together: Sequence[Column | str] = ()
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self.table.read()
-        state = self.table.current()
-        combined = state.version == 0 or state.operation == "MERGE"
-        return rows if combined else self.combine(rows)
-
-    def upsert(self, changes: DataFrame, batch: Batch, *, one_per_key: bool = False) -> None:
-        """Apply a batch exactly once. If it is known to have `one_per_key`, it isn't shuffled."""
-        table = self.table
-        if table.exists() and is_small(stored := table.read()):
-            merged = self.combine(stored.unionByName(changes, allowMissingColumns=True))
-            table.overwrite(merged, batch, operation="MERGE")
+        """The stored rows."""
+        return self.table.read()
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that the keys of `rows` fall into."""
+        return self.table.read_buckets(self._touched(rows))
+
+    def upsert(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch exactly once."""
+        if self.table.missing(batch):
+            combined = pin(self.combine(changes, self.keys))
+            self.merge(combined, batch)
+            unpin(combined)
+
+    def merge(self, changes: DataFrame, batch: Batch) -> None:
+        """Like `upsert`, for changes that have one row per key and are cheap to read twice."""
+        if not self.table.missing(batch):
             return
-        table.append(changes if one_per_key else self.combine(changes), batch)
-        base, *pending = table.current().slices
-        if sum(part.rows for part in pending) > base.rows or len(pending) > MAX_PENDING_BATCHES:
-            table.overwrite(self.read(), operation="MERGE")
+        touched, buckets = set(), self._buckets()
+        if self.table.exists():
+            touched = self._touched(changes)
+            changes = self.table.read_buckets(touched).unionByName(changes, allowMissingColumns=True)
+        placed = changes.withColumn(BUCKET, self._bucket()).repartitionById(buckets, BUCKET)
+        merged = self.combine(placed, [BUCKET, *self.keys])
+        self.table.replace_buckets(merged, touched, buckets, batch)
+
+    def _buckets(self) -> int:
+        if self.table.exists():
+            return self.table.current().buckets
+        return int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self) -> Column:
+        hashed = F.xxhash64(*(self.together or self.keys))
+        return F.pmod(hashed, F.lit(self._buckets())).cast("int")
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}

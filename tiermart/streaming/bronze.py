@@ -8,7 +8,7 @@ from tiermart.functions.dates import time_literal, utc_now
 from tiermart.plans.bronze import AUDIT_LOG_SCHEMA, AuditEntry, with_audit_columns
 from tiermart.session import literal_rows
 from tiermart.storage.lake import Lake
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.streaming.feed import Feed
 
 

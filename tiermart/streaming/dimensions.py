@@ -10,9 +10,8 @@ from tiermart.operators.latest import latest_by_key
 from tiermart.operators.scd import MERGE_ACTION
 from tiermart.plans import dimensions
 from tiermart.plans.cleansing import EXTRACT_RECENCY, current_products
-from tiermart.session import literal_rows
 from tiermart.storage.lake import Lake
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.storage.table import Table
 from tiermart.storage.upserts import UpsertTable
 from tiermart.streaming.feed import Feed
@@ -43,13 +42,13 @@ def start_product_upserts(lake: Lake, feed: Feed) -> StreamingQuery:
 
 
 def live_customer_history(lake: Lake) -> UpsertTable:
-    """Numbered customer versions. A version is written open, and once more when it is closed."""
-    closed_wins = partial(latest_by_key, keys=["customer_id", "version_no"], recency=["end_date"])
-    return UpsertTable(lake.gold("live_dim_customer"), closed_wins)
+    """Numbered customer versions; one that is closed replaces its open self."""
+    keys, closed_wins = ["customer_id", "version_no"], partial(latest_by_key, recency=["end_date"])
+    return UpsertTable(lake.gold("live_dim_customer"), keys, closed_wins, together=["customer_id"])
 
 
 def start_customer_history(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Close and open versions in `live_customer_history`, writing only those that change.
+    """Close and open versions in `live_customer_history`.
 
     Batches must hold whole `landed_at` dates, oldest first. A date before a customer's open
     version stops the stream instead of corrupting the history.
@@ -59,8 +58,7 @@ def start_customer_history(lake: Lake, feed: Feed) -> StreamingQuery:
     def store(crm: DataFrame, batch: Batch) -> None:
         if not history.table.missing(batch):
             return
-        nobody = literal_rows(lake.spark, [], dimensions.NUMBERED_VERSION_SCHEMA)
-        stored = history.read() if history.table.exists() else nobody
-        history.upsert(dimensions.replayed_customer_versions(stored, crm), batch, one_per_key=True)
+        stored = history.table.read_or_empty(dimensions.NUMBERED_VERSION_SCHEMA)
+        history.merge(dimensions.replayed_customer_versions(stored, crm), batch)
 
     return feed.start(feed.read(), lake.checkpoint("customer_history"), store)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tiermart.storage import files
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.storage.scratch import short_lived_pins
 
 

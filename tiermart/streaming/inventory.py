@@ -16,8 +16,8 @@ from tiermart.streaming.feed import Feed
 def stock_positions(lake: Lake) -> UpsertTable:
     """The latest day's count per product and warehouse; recounting an older day changes nothing."""
     recency = ("snapshot_date", *EXTRACT_RECENCY)
-    latest = partial(latest_by_key, keys=STOCK_POSITION, recency=recency)
-    return UpsertTable(lake.gold("stock_positions"), latest)
+    latest = partial(latest_by_key, recency=recency)
+    return UpsertTable(lake.gold("stock_positions"), STOCK_POSITION, latest)
 
 
 def start_stock_positions(lake: Lake, feed: Feed) -> StreamingQuery:

@@ -4,6 +4,7 @@ An event counts however late it is, so there can be no event-time watermark, and
 Spark's state store would only ever grow. What must be remembered therefore lives in tables.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiermart.functions.dates import calendar_year_month, time_literal, utc_now
+from tiermart.functions.dates import calendar_year_month, day_of, utc_now
 from tiermart.operators.joins import lookup
 from tiermart.operators.latest import latest_by_key
 from tiermart.operators.totals import sum_by
@@ -28,44 +29,44 @@ from tiermart.plans.run import Run
 from tiermart.plans.silver import quarantine_order_batch
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
-from tiermart.storage.log import Batch
+from tiermart.storage.pointers import Batch
 from tiermart.storage.scratch import pin
 from tiermart.storage.table import Table
 from tiermart.storage.upserts import UpsertTable
 from tiermart.streaming.feed import Feed
 
-_latest_per_order = partial(latest_by_key, keys=["order_id"], recency=ORDER_RECENCY)
+_ORDER_KEY = ["order_id"]
+_latest_event = partial(latest_by_key, recency=ORDER_RECENCY)
 
 
 def unique_events(lake: Lake) -> Table:
-    """Every order event once."""
+    """Every order event once, partitioned by `landed_on`, the date of its `landed_at`."""
     return lake.silver("order_events")
 
 
 def start_event_dedup(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append each event to `unique_events` the first time it arrives.
 
-    Copies agree in every column, so a batch is compared only with the stored events that share its
-    range of `landed_at`; Parquet's statistics skip the rest.
+    Copies agree in every column, so a batch is compared only with the partitions of the dates on which
+    its events landed.
     """
     table = unique_events(lake)
 
     def store(events: DataFrame, batch: Batch) -> None:
-        fresh = latest_by_key(events, ["event_id"], ["landed_at"])
+        dated = events.withColumn("landed_on", day_of("landed_at"))
+        fresh = latest_by_key(dated, ["event_id"], ["landed_at"], for_join=True)
         if table.exists():
-            first, last = events.agg(F.min("landed_at"), F.max("landed_at")).first()
-            if first is None:
-                return
-            same_nights = F.col("landed_at").between(time_literal(first), time_literal(last))
-            fresh = fresh.join(table.read().where(same_nights), "event_id", "left_anti")
-        table.append(fresh, batch)
+            days = [day for (day,) in dated.select("landed_on").distinct().collect()]
+            same_days = table.read().where(F.col("landed_on").isin(days))
+            fresh = fresh.join(same_days, "event_id", "left_anti")
+        table.append(fresh.hint("rebalance", "landed_on"), batch)
 
     return feed.start(feed.read(), lake.checkpoint("event_dedup"), store)
 
 
 def live_orders(lake: Lake) -> UpsertTable:
     """Each order as its latest complete event so far has it, standardised."""
-    return UpsertTable(lake.silver("live_orders"), _latest_per_order)
+    return UpsertTable(lake.silver("live_orders"), _ORDER_KEY, _latest_event)
 
 
 def start_order_upserts(lake: Lake, feed: Feed) -> StreamingQuery:
@@ -82,15 +83,16 @@ def start_order_upserts(lake: Lake, feed: Feed) -> StreamingQuery:
     return feed.start(feed.read(), lake.checkpoint("order_upserts"), store)
 
 
-def _with_alerts(counts: DataFrame) -> DataFrame:
+def _with_alerts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     seen, quarantined = F.col("rows_seen"), F.col("rows_quarantined")
-    totals = sum_by(counts, ["window_start"], ["rows_seen", "rows_quarantined"])
+    totals = sum_by(counts, keys, ["rows_seen", "rows_quarantined"])
     return totals.withColumns({"quarantine_rate": quarantined / seen, "alert": quarantined > 0})
 
 
 def hourly_quarantine(lake: Lake) -> UpsertTable:
     """Events seen and quarantined per hour, with an alert if any were."""
-    return UpsertTable(lake.gold("hourly_quarantine"), _with_alerts)
+    same_day = [day_of("window_start")]
+    return UpsertTable(lake.gold("hourly_quarantine"), ["window_start"], _with_alerts, same_day)
 
 
 def start_quarantine_alerts(lake: Lake, feed: Feed) -> StreamingQuery:
@@ -104,14 +106,15 @@ def start_quarantine_alerts(lake: Lake, feed: Feed) -> StreamingQuery:
     return feed.start(counts, lake.checkpoint("quarantine_alerts"), hourly_quarantine(lake).upsert)
 
 
-def _net_totals(changes: DataFrame) -> DataFrame:
+def _net_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     anything_left = reduce(or_, (F.col(name) != 0 for name in REVENUE_MEASURES))
-    return sum_by(changes, REVENUE_GROUP, REVENUE_MEASURES).where(anything_left)
+    return sum_by(changes, keys, REVENUE_MEASURES).where(anything_left)
 
 
 def live_monthly_revenue(lake: Lake) -> UpsertTable:
     """Net revenue, units and orders per month and category. Emptied groups vanish."""
-    return UpsertTable(lake.gold("live_monthly_revenue"), _net_totals)
+    same_month = ["year", "month"]
+    return UpsertTable(lake.gold("live_monthly_revenue"), REVENUE_GROUP, _net_totals, same_month)
 
 
 def _contributions(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def _contributions(events: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     categories = products.select("product_id", "category")
-    return lookup(sales, categories, ["product_id"]).drop("product_id")
+    return lookup(sales, categories, ["product_id"], keys_from=events).drop("product_id")
 
 
 def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> StreamingQuery:
@@ -140,16 +143,16 @@ def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> Stream
     What each order contributes is stored, so that an update withdraws exactly that, even if its
     month, product or the product's category has changed since.
     """
-    booked = UpsertTable(lake.silver("revenue_contributions"), _latest_per_order)
+    booked = UpsertTable(lake.silver("revenue_contributions"), _ORDER_KEY, _latest_event)
 
     def store(events: DataFrame, batch: Batch) -> None:
         changes = incoming = pin(_contributions(events, products))
         if booked.table.exists():
-            before = booked.read().join(incoming.select("order_id"), "order_id", "left_semi")
+            before = booked.read_near(incoming).join(incoming, "order_id", "left_semi")
             withdrawn = before.withColumns({name: -F.col(name) for name in REVENUE_MEASURES})
-            changes = _latest_per_order(before.unionByName(incoming)).unionByName(withdrawn)
+            changes = _latest_event(before.unionByName(incoming), _ORDER_KEY).unionByName(withdrawn)
         # Totals go first: a repeated batch can work out its changes only while they aren't booked.
         live_monthly_revenue(lake).upsert(changes, batch)
-        booked.upsert(incoming, batch, one_per_key=True)
+        booked.merge(incoming, batch)
 
     return feed.start(feed.read(), lake.checkpoint("monthly_revenue"), store)
