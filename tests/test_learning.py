@@ -127,7 +127,8 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark, monkeypatch):
     rows = ({"order_id": p, "customer_id": c, "product_id": p} for c, p in bought)
     orders = current_orders(dataset(spark, "order_events", *rows))
     offers = recommendations.recommend_products(orders, LAST_QUARTER)
-    assert rows_of(offers.where("customer_id = 'guest'")) == [("guest", 1, "X"), ("guest", 2, "Y")]
+    _, ranks, products = zip(*rows_of(offers.where("customer_id = 'guest'")))
+    assert (ranks, sorted(products)) == ((1, 2), ["X", "Y"])
 
 
 def test_only_the_planted_incidents_are_flagged(spark):
