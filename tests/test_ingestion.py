@@ -3,13 +3,14 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dataset, rows_of
 from tiermart.plans import backfill, control
-from tiermart.plans.bronze import Ingestion, ingest_sources, read_audit_log
+from tiermart.plans.bronze import Ingestion, ingest_sources, read_audit_log, undated_records
 from tiermart.plans.run import Run
 from tiermart.storage.lake import Lake
 
@@ -52,6 +53,8 @@ def test_a_restart_finishes_the_run_that_stopped(spark, lake, steps_done):
         ("orders/2023/06/03", 1, "SUCCESS"),
     ]
     assert watermark(lake) == datetime(2023, 6, 1, 10)
+    undated = undated_records(lake, "orders").read()
+    assert rows_of(undated, "event_id", "run_id") == [(3, "first"), (3, "second")]
 
 
 @pytest.mark.parametrize(("overlap", "taken_again"), [(0, []), (2, [1, 3])])
@@ -84,6 +87,20 @@ def test_a_drifted_source_fails_alone_and_loads_once_it_is_mended(spark, lake):
     assert lake.bronze("product_catalogue").read().count() == 2
 
 
+def test_of_two_sources_with_one_bronze_table_the_first_fixes_its_columns(spark, lake):
+    drifted = replace(control.ORDERS, source_dataset="drifted", execution_order=2)
+    control.register_sources(lake, [drifted], FIRST.started_at)
+
+    def open_dataset(name):
+        if name == "drifted":
+            return events(spark, 8).drop("order_note")
+        sleep(1)
+        return events(spark, 8)
+
+    entries = ingest_sources(lake, open_dataset, FIRST)
+    assert [entry.status for entry in entries] == ["SUCCESS", "FAILED"]
+
+
 def test_sources_are_due_by_their_frequency(spark, lake):
     others = [control.CATALOGUE, replace(control.CRM, is_active=False)]
     control.register_sources(lake, others, datetime(2023, 1, 1))

@@ -90,8 +90,8 @@ def test_a_dimension_is_broadcast_only_if_its_measured_size_allows(spark):
     many = spark.range(200_000).select(F.col("id").alias("key"), F.hash("id").alias("value"))
     few = many.groupBy((F.col("key") % 10).alias("key")).agg(F.max("value").alias("value"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert "Broadcast" in plan_of(lookup(many.select("key"), few, ["key"]))
-        assert "Broadcast" not in plan_of(lookup(many.select("key"), many, ["key"]))
+        assert "Broadcast" in plan_of(lookup(many.select("key"), few, ["key"], computed=True))
+        assert "Broadcast" not in plan_of(lookup(many.select("key"), many, ["key"], computed=True))
 
 
 def test_only_large_computed_rows_are_pinned(spark):
@@ -99,5 +99,6 @@ def test_only_large_computed_rows_are_pinned(spark):
     computed = plain.distinct()
     assert settled(computed) is computed
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert settled(plain) is plain
+        assert "FileScan" not in plan_of(lookup(plain, computed, ["key"]))
+        assert "Range" not in plan_of(lookup(computed, computed, ["key"], computed=True))
         assert "Exchange" not in plan_of(settled(computed))

@@ -124,3 +124,38 @@ def test_stricter_rules_can_be_switched_on_for_a_loaded_lake(spark, lake):
     assert rows_of(lake.serving("fact_sales").read(), *columns) == [(NEXT_DAY, 20230603, 2, -1, 20)]
     assert rows_of(lake.serving("dim_product").read(), "product_sk") == [(-1,)]
     assert set(rows_of(serving.publication_summary(lake), "reject_reason")) == {(None,)}
+
+
+def test_a_second_night_skips_what_is_not_due_and_reports_dangling_keys(spark, lake):
+    rows = {
+        "order_events": [{}, {"order_id": "O2", "customer_id": "C2", "order_date": "1999-01-01"}],
+        "crm_customers": [
+            {"updated_at": NIGHT, "city": "x" * 101},
+            {"updated_at": NIGHT, "customer_id": "C2"},
+        ],
+        "product_catalogue": [{}],
+        "warehouse_sites": [{}],
+    }
+
+    def open_dataset(name):
+        return dataset(spark, name, *rows.get(name, []))
+
+    def dangling():
+        summary = serving.publication_summary(lake).where("dangling_rows > 0")
+        return rows_of(summary, "table_name", "dangling_rows")
+
+    run_nightly_load(spark, lake.root, LOAD_DATE, "first", open_dataset, only_due=True)
+    rows["order_events"].append({"order_updated_at": NIGHT, "quantity": 3})
+    second = run_nightly_load(spark, lake.root, NEXT_DAY, "second", open_dataset, only_due=True)
+
+    figures = {name: tuple(figures) for name, *figures in second.collect()}
+    assert figures["bronze_product_catalogue"] == (1, None)
+    assert figures["fact_sales"] == (2, 50.8)
+    assert lake.gold("dim_date").current().version == 0
+
+    serving.publish_gold(lake, NEXT_DAY)
+    assert dangling() == [("fact_sales", 2), ("kpi_customer_clv", 1)]
+    serving.publish_gold(lake, NEXT_DAY, unknown_members=True)
+    assert dangling() == []
+    keys = rows_of(lake.serving("fact_sales").read(), "customer_sk", "date_key")
+    assert keys == [(-1, 20230601), (2, -1)]

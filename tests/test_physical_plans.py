@@ -6,8 +6,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, settings, work_done
+from tiermart.operators import scd
 from tiermart.plans import facts, kpis
+from tiermart.plans.dimensions import CUSTOMER
 from tiermart.queries import quality, reports
 from tiermart.queries.inputs import Inputs
 from tiermart.sources.watermarks import changed_since
@@ -23,11 +25,42 @@ def columns_read(frame):
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def test_a_zoned_watermark_skips_older_row_groups(spark, tmp_path):
+    edits = spark.range(20_000, numPartitions=20).withColumn("changed", F.timestamp_seconds("id"))
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        edits.write.parquet(folder := str(tmp_path / "edits"))
+    changed = changed_since(spark.read.parquet(folder), "changed", datetime(1970, 1, 1, 5))
+    with work_done(spark) as work:
+        assert changed.count() == 1_999
+    assert work.rows_read == 2_000
+
+
 def test_a_watermark_reaches_the_scan(inputs):
     changed = changed_since(inputs.raw("crm_customers"), "updated_at", datetime(2023, 7, 1))
     assert "GreaterThan(updated_at,2023-07-01T00:00)" in plan_of(changed)
 
 
+def test_large_lookups_split_hot_keys_after_one_scan_and_copy_nothing(spark, inputs, as_if_large):
+    events = inputs.raw("order_events")
+    members = (
+        rows.withColumns({f"{name}_sk": F.col("record_id"), "is_current": F.lit(True)})
+        for name, rows in (
+            ("customer", inputs.customers()),
+            ("product", inputs.products()),
+            ("warehouse", inputs.warehouses()),
+        )
+    )
+    with work_done(spark) as work:
+        sales = facts.fact_sales(inputs.orders(), *members, keys_from=events)
+    assert (work.rows_read, work.rows_written) == (events.count(), 0)
+    assert len(re.findall(r"Join .*_piece#.*LeftOuter", plan_of(sales))) == 3
+
+
+def test_a_merge_shuffles_each_side_once(inputs, as_if_large):
+    changes = scd.classify_changes(inputs.raw("customer_dim_stored"), inputs.customers(), CUSTOMER)
+    assert plan_of(changes).count("Exchange hashpartitioning") == 2
+
+
 def test_a_load_date_filter_prunes_partitions(spark, lake):
     table, day = lake.gold("fact_sales"), date(2024, 1, 1)
     table.replace_load_date(spark.range(1).withColumn("load_date", F.lit(day)), day)

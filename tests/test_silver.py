@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from tests.support import dataset, rows_of, work_done
+from tiermart.functions.dates import time_literal
 from tiermart.operators.conform import Field, conform
 from tiermart.plans import silver
 from tiermart.plans.cleansing import current_orders
@@ -30,7 +31,7 @@ def test_an_incomplete_update_is_quarantined_and_replaces_nothing(spark, lake, c
     reports = {silver.load_orders(lake, events, products, RUN) for _ in range(2)}
 
     assert reports == {silver.LoadReport(3, rows_valid=2, rows_quarantined=1, rows_written=1)}
-    assert "1 records lack a mandatory field" in caplog.text
+    assert "1 new records lack a mandatory field" in caplog.text
     columns = ["event_id", "order_date", "order_status", "discount", "unit_price_usd", "category"]
     assert rows_of(lake.silver("orders").read(), *columns) == [
         (2, None, "UNKNOWN", 0, Decimal("0.0127"), "Toys")
@@ -40,6 +41,18 @@ def test_an_incomplete_update_is_quarantined_and_replaces_nothing(spark, lake, c
     ]
 
 
+def test_old_rejects_keep_their_time_and_are_not_warned_of_again(spark, lake, caplog):
+    products = dataset(spark, "product_catalogue")
+    for day, rejects, warning in ((1, 2, "2 new"), (2, 2, ""), (3, 3, "1 new")):
+        caplog.clear()
+        events = dataset(spark, "order_events", *[{"quantity": None}] * rejects)
+        in_bronze = events.withColumn("ingestion_timestamp", time_literal(LATER))
+        silver.load_orders(lake, in_bronze, products, Run.on(date(2024, 1, day), "night"))
+        warned = (entry.message[:5] for entry in caplog.records if entry.levelname == "WARNING")
+        assert "".join(warned) == warning
+    assert set(rows_of(lake.quarantine("orders").read(), "quarantine_ts")) == {(LATER,)}
+
+
 def test_merging_a_batch_again_changes_no_order(spark, lake):
     silver.merge_order_batch(lake, dataset(spark, "order_events", {}, {"order_id": "O2"}), RUN)
     batch = dataset(

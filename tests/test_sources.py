@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import STOCK_HEADER, dataset, plan_of, rows_of
+from tests.support import STOCK_HEADER, dataset, plan_of, rows_of, settings
 from tiermart.plans import intake
+from tiermart.plans.cleansing import current_stock
 from tiermart.plans.connections import Connections
 from tiermart.plans.run import Run
 from tiermart.sources.api_pages import ORDER_PAGES
 from tiermart.sources.database import Database
-from tiermart.sources.flat_files import STOCK_FILES
+from tiermart.sources.flat_files import STOCK_FILES, lines_of, read_drop_folder
 from tiermart.sources.landing import land
 from tiermart.sources.watermarks import changed_since, format_watermark, parse_watermark
 
@@ -36,13 +37,16 @@ def drop_files(spark, *texts):
         ("unit_price", {"1.005": Decimal("1.01"), '"-1.005"': Decimal("-1.01"), "7": Decimal(7)}),
         ("unit_price", {"99999999.995": None, '"£9,50"': None, "0.00000001": Decimal(0)}),
         ("order_note", {r'"a\n\u00e9😀 "': "a\né😀 ", '""': "", '"null"': "null"}),
-        ("order_note", {r'"{\"a\": 1}"': '{"a": 1}', "[1, 2]": "[1,2]", "7": "7", "null": None}),
+        ("order_note", {r'"{\"a\": 1}"': '{"a": 1}', "[1, 2]": None, "7": "7", "null": None}),
+        ("customer_id", {'{"a": 1}': None, "[]": None, '"=C: 1"': "=C: 1", r'"\\"': "\\"}),
+        ("unit_price", {'{"a": 1, "a": 2}': None, f"12.34{'0' * 40}1": Decimal("12.34")}),
+        ("order_note", {'"' + r"a\n" * 50_000 + '"': "a\n" * 50_000}),
         ("order_updated_at", {'"2024-01-01T00:30:00+01:00"': datetime(2023, 12, 31, 23, 30)}),
     ],
 )
 def test_a_bad_field_costs_neither_its_record_nor_its_page(spark, field, expected):
     elements = (f'{{"{field}": {text}, "order_id": "{n}"}}' for n, text in enumerate(expected))
-    records = ORDER_PAGES.records(pages(spark, f'{{"orders": [{", ".join(elements)}]}}'))
+    records = ORDER_PAGES.judged(pages(spark, f'{{"orders": [{", ".join(elements)}]}}'))
     assert [value for _, value in rows_of(records, "order_id", field)] == list(expected.values())
 
 
@@ -54,12 +58,13 @@ def test_json_layout_and_unknown_fields_do_not_matter(spark):
         r'{"orders": [{"Order_Id": "B", "order\u005fid": "A"}], "page": 1, "page": 2}',
         '{"orders": [{"order_id": "A"}], "_corrupt_record": "an unknown field like any other"}',
     )
-    assert rows_of(ORDER_PAGES.records(alike), "order_id") == [("A",)] * 4
+    assert rows_of(ORDER_PAGES.judged(alike), "order_id") == [("A",)] * 4
 
 
 def test_a_broken_page_gives_no_records_and_is_kept_with_its_reason(spark, lake):
     good = '{"orders": [{"order_id": "A"}, {}]}'
     malformed = [good[:-1], f"{good} x", good + good, f"{good}]", good.replace('"', "'"), "", None]
+    malformed += [good + ',{"last":"page"}]}', '{"orders": [{"quantity": 01}]}']
     misshapen = [f"[{good}]", "{}", '{"orders": {}}', '{"orders": [{}, 1]}', '{"orders": [null]}']
     responses = dataset(
         spark,
@@ -71,7 +76,7 @@ def test_a_broken_page_gives_no_records_and_is_kept_with_its_reason(spark, lake)
     for _ in range(2):
         landed = intake.take_in_order_pages(lake, responses, RUN)
 
-    assert rows_of(landed.read(spark), "response_id", "order_id") == [(2, "A"), (2, None)]
+    assert rows_of(landed, "response_id", "order_id") == [(2, "A"), (2, None)]
     rejected = lake.quarantine("order_pages").read().sort("response_id").collect()
     assert [row.reject_reason for row in rejected] == [
         "http_error",
@@ -89,9 +94,9 @@ def test_every_line_is_accepted_rejected_or_in_a_refused_file(spark, lake):
         "",
     )
 
-    landed = intake.take_in_stock_files(lake, delivered, RUN)
+    landed = intake.take_in_stock_files(lake, lines_of(delivered), RUN)
 
-    accepted = rows_of(landed.read(spark), *STOCK_FILES.fields)
+    accepted = rows_of(landed, *STOCK_FILES.fields)
     assert accepted == [("P1", None, date(2024, 1, 1), 5, None, 0, -1)]
     assert rows_of(lake.quarantine("stock_lines").read(), "line", "reject_reason") == [
         (lines[2], "bad_snapshot_date"),
@@ -101,6 +106,31 @@ def test_every_line_is_accepted_rejected_or_in_a_refused_file(spark, lake):
     assert rows_of(lake.quarantine("stock_files").read(), "file_id") == [(2,), (3,)]
 
 
+def test_a_large_file_is_read_by_many_tasks_with_its_own_header(spark, tmp_path):
+    counts = (f"P{n},W,2024-01-01,{n},1,1,1" if n % 7 else "" for n in range(2000))
+    texts = ["\ufeff\r\n" + "\r\n".join([STOCK_HEADER, *counts]), "other,header\n1,2\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    columns = ["header_line", "line_number", "line"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = read_drop_folder(spark, str(tmp_path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 8
+        assert rows_of(lines, *columns) == rows_of(lines_of(drop_files(spark, *texts)), *columns)
+
+
+def test_the_recount_in_the_later_of_two_files_dropped_together_wins(spark, lake):
+    texts = (f"{STOCK_HEADER}\nP{n // 2},W,2024-01-01,{n % 2},1,1,1" for n in range(40))
+    records = intake.stock_records_of(lake, lines_of(drop_files(spark, *texts)), RUN)
+    assert records.select("record_id").distinct().count() == 40
+    assert rows_of(current_stock(records), "stock_on_hand") == [(1,)] * 20
+
+
+def test_a_new_database_table_gets_the_declared_lengths(spark, database):
+    database.replace("names", spark.sql("SELECT 'abc' AS name"), "name VARCHAR(3)")
+    with pytest.raises(Exception, match="truncation"):
+        database.replace("names", spark.sql("SELECT 'abcd' AS name"), "name VARCHAR(3)")
+
+
 def test_a_watermark_survives_being_stored():
     moment = parse_watermark("2024-01-01T00:30:00.000001+01:00")
     assert format_watermark(moment) == "2023-12-31T23:30:00.000001Z"

@@ -58,11 +58,12 @@ def nightly(
     run_id: str,
     overlap: timedelta = timedelta(0),
     rules: Sequence[str] = (),
+    only_due: bool = False,
 ) -> None:
     """Load Bronze, Silver and Gold, or resume a load that stopped."""
     open_dataset = _opener(Lake(spark, lake), Run.on(load_date, run_id), sources)
-    chosen = Rules(**dict.fromkeys(rules, True))
-    summary = run_nightly_load(spark, lake, load_date, run_id, open_dataset, overlap, chosen)
+    options = overlap, Rules(**dict.fromkeys(rules, True)), only_due
+    summary = run_nightly_load(spark, lake, load_date, run_id, open_dataset, *options)
     summary.show(truncate=False)
 
 
@@ -207,6 +208,7 @@ _OPTIONS = {
     "run_id": {"help": "give the same id and date again to resume a run"},
     "overlap": {"type": _hours, "metavar": "HOURS", "help": "read this far behind the watermarks"},
     "rules": {"nargs": "+", "choices": [rule.name for rule in fields(Rules)]},
+    "only_due": {"action": "store_true", "help": "skip sources that aren't due by their frequency"},
     "system": {"help": "name of the source and of its Bronze table"},
     "job": {"choices": list(STREAMS)},
     "inbox": {"help": "folder in which the files arrive"},

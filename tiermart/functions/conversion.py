@@ -26,9 +26,3 @@ def from_text(text: Column, data_type: str) -> Column:
     if data_type.startswith("decimal"):
         return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
     raise ValueError(f"no conversion from text to {data_type}")
-
-
-def from_variant(value: Column, data_type: str) -> Column:
-    """Like `from_text`, for a JSON string or number. One with an exponent isn't plain."""
-    plain = F.schema_of_variant(value) != "DOUBLE"
-    return F.when(plain, from_text(value.try_cast("string"), data_type))

@@ -1,7 +1,4 @@
-"""Joins that keep every row of a large table exactly once, whatever its keys' skew.
-
-Large computed inputs may be pinned on the way, so pass only the columns that are needed.
-"""
+"""Joins that keep every row of a large table exactly once, whatever its keys' skew."""
 
 from collections.abc import Sequence
 
@@ -9,30 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.operators.latest import per_key
-from tiermart.operators.skew import PIECE, find_hot_keys
+from tiermart.operators.skew import PIECE, find_all_hot_keys, find_hot_keys
 from tiermart.schemas import quoted
 from tiermart.storage.sizing import is_small, settled
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a dimension that has at most one row per key."""
-    return lookup_all(rows, (dimension, on))
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    *,
+    keys_from: DataFrame | None = None,
+    computed: bool = False,
+) -> DataFrame:
+    """Left-join a dimension that has at most one row per key; see `lookup_all`."""
+    return lookup_all(rows, (dimension, on), keys_from=keys_from, computed=computed)
 
 
-def lookup_all(rows: DataFrame, *dimensions: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+def lookup_all(
+    rows: DataFrame,
+    *dimensions: tuple[DataFrame, Sequence[str]],
+    keys_from: DataFrame | None = None,
+    computed: bool = False,
+) -> DataFrame:
     """Left-join several dimensions, each on its own key columns of `rows`.
 
     A dimension is broadcast only if it is small. Otherwise both sides are shuffled, with the rows
     of hot keys scattered over many tasks and only those keys' dimension rows copied to them.
+
+    Hot keys are searched for in the key columns of `rows`, or of `keys_from`, the stored table that
+    they derive from. Where there is none, narrow inputs can be declared `computed`, to be pinned
+    instead of computed twice.
     """
     small, large = [], []
     for dimension, on in dimensions:
-        members = settled(dimension)
+        members = settled(dimension) if computed else dimension
         (small if is_small(members) else large).append((members, list(on)))
 
-    joined = searched = settled(rows) if large else rows
-    for members, on in large:
-        if hot := find_hot_keys(searched, on):
+    joined = settled(rows) if computed and large else rows
+    hot_keys = find_all_hot_keys(joined if keys_from is None else keys_from, [on for _, on in large])
+    for (members, on), hot in zip(large, hot_keys):
+        if hot:
             joined = hot.scatter(joined).join(hot.replicate(members), [*on, PIECE], "left")
             joined = joined.drop(PIECE)
         else:
@@ -61,7 +75,7 @@ def as_of(
 
     Both sides are sorted together and the last state is carried forward, so no row is ever paired
     with its key's whole history. Hot keys are split, each piece getting a copy of the history. The
-    search for them is skipped if `rows` are declared to have `one_row_per_day` and key, too.
+    search for them pins large `rows`; it is skipped if they have `one_row_per_day` and key, too.
     """
     if not one_row_per_day:
         rows = settled(rows)

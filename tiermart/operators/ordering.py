@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.arrays import literal_array
 from tiermart.storage.scratch import pin
+from tiermart.storage.sizing import is_small
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -37,7 +38,8 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Spark picks the block boundaries anew on each evaluation, so the result is pinned.
     """
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*order)
+    ordered = blocks.sortWithinPartitions(*order)
     return pin(ordered.withColumns({BLOCK: F.spark_partition_id(), POSITION: position}))
 
 

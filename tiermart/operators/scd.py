@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tiermart.operators.joins import lookup
 from tiermart.operators.ordering import number_rows
+from tiermart.storage.sizing import settled
 
 MERGE_ACTION = "merge_action"
 _SOURCE = "_source"
@@ -269,7 +270,7 @@ def history_violations(stored: DataFrame, dimension: Dimension) -> DataFrame:
     start = F.unix_date("start_date")
     end = F.coalesce(F.unix_date(end_date), F.lit(2**31 - 1))
     by_start = (
-        lookup(stored, reused, [surrogate])
+        lookup(stored, settled(reused), [surrogate])
         .groupBy(key, "start_date")
         .agg(
             F.count("*").alias("total_rows"),

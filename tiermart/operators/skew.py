@@ -21,6 +21,7 @@ MAX_HOT_KEYS = 1_000
 
 PIECE = "_piece"
 _PIECES = "_pieces"
+_SET = "_key_set"
 
 
 @dataclass(frozen=True)
@@ -57,30 +58,47 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys worth splitting, null included, or None. Costs one scan of the key columns.
+    """The keys worth splitting, null included, or None."""
+    return find_all_hot_keys(rows, [keys])[0]
+
+
+def find_all_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys | None]:
+    """The hot keys of each set of columns. All together cost one scan of just these columns.
 
     Frequencies are estimated. They only decide which tasks get a key's rows, never the result.
     """
-    if is_small(rows):
-        return None
+    if not key_sets or is_small(rows):
+        return [None] * len(key_sets)
     spark = rows.sparkSession
     piece_size = int(spark.conf.get(ROWS_PER_PIECE_SETTING, None) or ROWS_PER_PIECE)
     per_piece = min(_COUNTED_PER_PIECE, piece_size)
     # Pieces are hashed to tasks; a few per task even out the collisions.
     most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.least(F.ceil(F.col("count") / per_piece), F.lit(most_pieces))
+    columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    one_set_each = (
+        F.struct(F.lit(n).alias(_SET), *(F.when(F.lit(c in keys), rows[c]).alias(c) for c in columns))
+        for n, keys in enumerate(key_sets)
+    )
     hottest = (
-        rows.select(*keys)
+        rows.select(*columns)
         .sample(fraction=per_piece / piece_size, seed=0)
-        .groupBy(*keys)
+        .select(F.inline(F.array(*one_set_each)))
+        .groupBy(_SET, *columns)
         .count()
         .where(F.col("count") > per_piece)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(*keys, pieces.cast("int").alias(_PIECES))
+        .withColumn(_PIECES, pieces.cast("int"))
     )
     found = hottest.collect()
-    return HotKeys(keys, literal_rows(spark, found, hottest.schema)) if found else None
+
+    def hot_keys(number: int, keys: Sequence[str]) -> HotKeys | None:
+        schema = hottest.select(*keys, _PIECES).schema
+        listed = [[row[name] for name in schema.names] for row in found if row[_SET] == number]
+        return HotKeys(keys, literal_rows(spark, listed, schema)) if listed else None
+
+    return [hot_keys(number, keys) for number, keys in enumerate(key_sets)]
 
 
 def in_even_ranges(rows: DataFrame, column: str, parts: int) -> DataFrame:

@@ -1,15 +1,12 @@
 """Checking records: required fields and named quality rules."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.functions.dates import time_literal
-
 MISSING_FIELD = "missing_mandatory_field"
 
 
@@ -18,14 +15,14 @@ def is_complete(required: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in required))
 
 
-def incomplete_rows(rows: DataFrame, required: Sequence[str], found_at: datetime) -> DataFrame:
+def incomplete_rows(rows: DataFrame, required: Sequence[str], found_at: Column) -> DataFrame:
     """The rows that lack a required field, unchanged, with what they lack and when it was seen."""
     missing = [F.when(F.col(name).isNull(), name) for name in required]
     return rows.where(~is_complete(required)).withColumns(
         {
             "quarantine_reason": F.lit(MISSING_FIELD),
             "missing_fields": F.concat_ws(",", *missing),
-            "quarantine_ts": time_literal(found_at),
+            "quarantine_ts": found_at,
         }
     )
 

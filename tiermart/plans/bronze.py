@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.dates import time_literal
-from tiermart.plans.control import Source, active_sources, record_success
+from tiermart.plans.control import Source, active_sources, record_successes
 from tiermart.plans.run import Run
 from tiermart.session import literal_rows, side_by_side
 from tiermart.sources.datasets import OpenDataset
@@ -85,6 +86,11 @@ def write_audit_log(lake: Lake, entries: Sequence[AuditEntry]) -> None:
         log.append(literal_rows(lake.spark, new, AUDIT_LOG_SCHEMA).coalesce(1), *missing)
 
 
+def undated_records(lake: Lake, source_system: str) -> Table:
+    """The records that a source's runs could not take because their watermark column is null."""
+    return lake.quarantine(f"undated_{source_system}")
+
+
 @dataclass(frozen=True)
 class Ingestion:
     """One run of one source.
@@ -113,64 +119,64 @@ class Ingestion:
     def land(self, dataset: DataFrame) -> Landed:
         """Copy the rows above the watermark, or all rows, into the run's dated folder.
 
-        Drifted rows are refused first, because a restart would go on using a copy of them.
+        Drifted rows are refused first, because a restart would go on using a copy of them. Rows
+        without a time can't be compared with a watermark, and are set aside.
         """
         self._bronze.require_same_columns(self._stamped(dataset))
         column, watermark = self.source.watermark_column, self.source.watermark()
         if column is not None:
-            dataset = changed_since(dataset, column, watermark and watermark - self.overlap)
+            bound = watermark and watermark - self.overlap
+            dataset = changed_since(dataset, column, bound, or_undated=True)
         folder = self.lake.landing(self.source.source_system, self.run.load_date)
         tagged = dataset.withColumn("run_id", F.lit(self.run.run_id))
-        return land(tagged, f"{folder}/{self._name}", column)
+        undated = F.isnull(column) if watermark else False
+        return land(tagged, f"{folder}/{self._name}", column, undated)
 
     def append(self, landed: Landed) -> None:
-        """Append the landed files to Bronze with audit columns."""
-        batch = Batch(f"{self.run.load_date}/{self._name}")
-        self._bronze.append(self._stamped(landed.read(self.lake.spark)), batch)
-
-    def log(self, landed: Landed) -> AuditEntry:
+        """Append the landed files to Bronze with audit columns, and quarantine the undated."""
+        spark, batch = self.lake.spark, Batch(f"{self.run.load_date}/{self._name}")
+        self._bronze.append(self._stamped(landed.read(spark)), batch)
+        if landed.rows_set_aside:
+            table = undated_records(self.lake, self.source.source_system)
+            table.append(self._stamped(landed.read(spark, set_aside=True)), batch)
+            logger.warning("%d records have no time; see %s", landed.rows_set_aside, table.path)
+
+    def log(self, landed: Landed) -> None:
         """Enter the run in the audit log."""
-        return self._log(
-            landing_folder=landing_folder(self.source.source_system, self.run.load_date),
-            records_written=landed.rows,
-            new_watermark=self._watermark_after(landed),
-        )
+        write_audit_log(self.lake, [self._success(landed)])
 
     def advance(self, landed: Landed) -> None:
         """Move the watermark to the latest change that was taken. It never falls."""
-        record_success(self.lake, self.source, self._watermark_after(landed), self.run.started_at)
+        reached = {self.source: self._success(landed).new_watermark}
+        record_successes(self.lake, reached, self.run.started_at)
 
-    def load(self, dataset: DataFrame) -> AuditEntry:
+    def load(self, dataset: DataFrame) -> None:
         """Do whichever of the four steps are still to do."""
         landed = self.land(dataset)
         self.append(landed)
-        entry = self.log(landed)
+        self.log(landed)
         self.advance(landed)
-        return entry
 
     def attempt(self, open_dataset: OpenDataset) -> AuditEntry:
-        """Open and load the source. If that fails, log why and leave its watermark as it is."""
+        """Open, land and append the source. Returns how that went, yet to be logged."""
         try:
-            return self.load(open_dataset(self.source.source_dataset))
+            landed = self.land(open_dataset(self.source.source_dataset))
+            self.append(landed)
+            return self._success(landed)
         except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
             logger.error("Source %s failed: %s", self.source.source_system, error)
-            return self._log(
-                landing_folder=None, records_written=0, status=FAILED, error=str(error)
-            )
-
-    def _watermark_after(self, landed: Landed) -> datetime | None:
-        return max(filter(None, (self.source.watermark(), landed.latest_change)), default=None)
-
-    def _log(self, **outcome) -> AuditEntry:
-        entry = AuditEntry(
-            source_system=self.source.source_system,
-            run_id=self.run.run_id,
-            ingestion_timestamp=self.run.started_at,
-            control_id=self.source.control_id,
-            **outcome,
+            return self._entry(None, 0)._replace(status=FAILED, error=str(error))
+
+    def _success(self, landed: Landed) -> AuditEntry:
+        folder = landing_folder(self.source.source_system, self.run.load_date)
+        reached = max(filter(None, (self.source.watermark(), landed.latest_change)), default=None)
+        return self._entry(folder, landed.rows)._replace(new_watermark=reached)
+
+    def _entry(self, folder: str | None, records: int) -> AuditEntry:
+        system, run = self.source.source_system, self.run
+        return AuditEntry(
+            system, run.run_id, folder, run.started_at, records, control_id=self.source.control_id
         )
-        write_audit_log(self.lake, [entry])
-        return entry
 
 
 def ingest_sources(
@@ -180,10 +186,24 @@ def ingest_sources(
     only_due: bool = False,
     overlap: timedelta = timedelta(0),
 ) -> list[AuditEntry]:
-    """Ingest the control table's active sources, started in order. One failure stops no other."""
+    """Ingest the control table's active sources, started in order. One failure stops no other.
+
+    Sources that share a Bronze table run one after the other. When all have ended, they are logged
+    in one write and their watermarks advanced in another.
+    """
     sources = active_sources(lake, run.started_at if only_due else None)
-    jobs = (partial(Ingestion(lake, each, run, overlap).attempt, open_dataset) for each in sources)
-    return side_by_side(lake.spark, *jobs)
+
+    def ingest_in_order(system: str) -> list[tuple[Source, AuditEntry]]:
+        sharing = (each for each in sources if each.source_system == system)
+        return [(s, Ingestion(lake, s, run, overlap).attempt(open_dataset)) for s in sharing]
+
+    systems = dict.fromkeys(each.source_system for each in sources)
+    jobs = (partial(ingest_in_order, system) for system in systems)
+    entries = dict(chain.from_iterable(side_by_side(lake.spark, *jobs)))
+    write_audit_log(lake, list(entries.values()))
+    reached = {s: entry.new_watermark for s, entry in entries.items() if entry.status == SUCCESS}
+    record_successes(lake, reached, run.started_at)
+    return [entries[source] for source in sources]
 
 
 def require_success(entries: Sequence[AuditEntry]) -> None:

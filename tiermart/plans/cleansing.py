@@ -51,9 +51,10 @@ def current_orders(events: DataFrame, repair_dates: bool = False) -> DataFrame:
     return standardise_orders(latest_order_events(events), repair_dates)
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each order's category and list price, so that dashboards need no join for them."""
-    return lookup(orders, products.select("product_id", *LISTING), ["product_id"])
+def enrich_orders(orders: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the category and list price to the orders of `events`, so dashboards need no join."""
+    listings = products.select("product_id", *LISTING)
+    return lookup(orders, listings, ["product_id"], keys_from=events)
 
 
 def repair_order_dates(events: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 It is configuration, one row per source. Adding a source takes a row and no code.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timedelta
 
@@ -105,13 +105,21 @@ def active_sources(lake: Lake, due_at: datetime | None = None) -> list[Source]:
     return sorted(found, key=lambda source: (source.execution_order, source.control_id))
 
 
-def record_success(lake: Lake, source: Source, watermark: datetime | None, at: datetime) -> None:
-    """Note a source's successful run and the watermark it reached, touching no other row."""
-    updates = {"updated_at": F.greatest("updated_at", time_literal(at))}
-    if watermark != source.watermark():
-        updates["last_watermark_value"] = F.lit(format_watermark(watermark))
-    its_row = F.col("control_id") == source.control_id
-    changed = {name: F.when(its_row, new).otherwise(F.col(name)) for name, new in updates.items()}
+def record_successes(lake: Lake, reached: Mapping[Source, datetime | None], at: datetime) -> None:
+    """Note the sources' successful runs and the watermarks they reached, touching no other row."""
+    if not reached:
+        return
+    row = F.col("control_id")
+    moved = (
+        F.when(row == source.control_id, format_watermark(watermark))
+        for source, watermark in reached.items()
+        if watermark != source.watermark()
+    )
+    ran_at = F.when(row.isin([source.control_id for source in reached]), time_literal(at))
+    changed = {
+        "last_watermark_value": F.coalesce(*moved, "last_watermark_value"),
+        "updated_at": F.greatest("updated_at", ran_at),
+    }
     table = lake.control()
     with table.lock:
         table.overwrite(table.read().withColumns(changed), operation="UPDATE")

@@ -9,6 +9,8 @@ from tiermart.storage.scratch import pin
 
 DOLLAR = "USD"
 DEFAULT_CURRENCY = "GBP"
+# Holds any price times any rate below 100 dollars exactly.
+STORED_PRICE_TYPE = "decimal(18,8)"
 
 
 def _rate_for_every_day(quotes: DataFrame) -> DataFrame:
@@ -45,7 +47,5 @@ def convert_to_dollars(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def revalued(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Standardised orders at daily rates, in the columns and types they have at the flat rate."""
-    price = F.col("unit_price_usd").cast(orders.schema["unit_price_usd"].dataType)
-    converted = convert_to_dollars(orders, rates)
-    return converted.withColumn("unit_price_usd", price).select(orders.columns)
+    """Standardised orders at daily rates, in the columns that they have at the flat rate."""
+    return convert_to_dollars(orders, rates).select(orders.columns)

@@ -12,6 +12,7 @@ from tiermart.operators import scd
 from tiermart.operators.scd import MERGE_ACTION, Dimension
 from tiermart.plans.cleansing import daily_states
 from tiermart.schemas import CUSTOMER_VERSION_FIELDS, ddl
+from tiermart.storage.pointers import Batch
 from tiermart.storage.table import RefusedWrite, Table
 
 logger = logging.getLogger(__name__)
@@ -62,6 +63,13 @@ def calendar(
     )
 
 
+def load_date_dimension(table: Table) -> None:
+    """Write the calendar, unless the table has it already."""
+    days = Batch(f"{CALENDAR_START} to {CALENDAR_END}")
+    if table.missing(days):
+        table.overwrite(calendar(table.spark), days)
+
+
 def require_in_order(table: Table, load_date: date) -> None:
     """Refuse an older load, which would end versions before they start or undo corrections."""
     last = table.current().load_date if table.exists() else None

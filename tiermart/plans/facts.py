@@ -1,4 +1,7 @@
-"""The sales and inventory facts: surrogate keys and measures."""
+"""The sales and inventory facts: surrogate keys and measures.
+
+Where the facts' input isn't a stored table, `keys_from` names the one that it is computed from.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,9 @@ from tiermart.plans.dimensions import CUSTOMER, PRODUCT, WAREHOUSE
 _SOLD = ("quantity", "unit_price_usd", "discount")
 
 
-def with_surrogate_keys(facts: DataFrame, *dimensions: tuple[Dimension, DataFrame]) -> DataFrame:
+def with_surrogate_keys(
+    facts: DataFrame, *dimensions: tuple[Dimension, DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add each dimension's key. Where a dimension lacks an id, both the key and the id are null.
 
     Should a dimension hold an id twice, its newest key is used, so facts are never multiplied.
@@ -23,6 +28,7 @@ def with_surrogate_keys(facts: DataFrame, *dimensions: tuple[Dimension, DataFram
             (members.groupBy(each.key).agg(F.max(each.surrogate).alias(each.surrogate)), [each.key])
             for each, members in dimensions
         ),
+        keys_from=keys_from,
     )
     return keyed.withColumns(
         {each.key: F.when(F.isnotnull(each.surrogate), F.col(each.key)) for each, _ in dimensions}
@@ -46,7 +52,11 @@ def stock_vs_threshold() -> Column:
 
 
 def fact_sales(
-    orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_warehouse: DataFrame
+    orders: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    dim_warehouse: DataFrame,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order, keyed to the customer's current version."""
     ids = [each.key for each in (CUSTOMER, PRODUCT, WAREHOUSE)]
@@ -55,6 +65,7 @@ def fact_sales(
         (CUSTOMER, dim_customer.where("is_current")),
         (PRODUCT, dim_product),
         (WAREHOUSE, dim_warehouse),
+        keys_from=keys_from,
     )
     return with_sales_measures(keyed).select(
         "order_id",
@@ -68,9 +79,15 @@ def fact_sales(
     )
 
 
-def fact_inventory(stock: DataFrame, dim_product: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+def fact_inventory(
+    stock: DataFrame,
+    dim_product: DataFrame,
+    dim_warehouse: DataFrame,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """One row per product, warehouse and day counted."""
-    return with_surrogate_keys(stock, (PRODUCT, dim_product), (WAREHOUSE, dim_warehouse)).select(
+    members = (PRODUCT, dim_product), (WAREHOUSE, dim_warehouse)
+    return with_surrogate_keys(stock, *members, keys_from=keys_from).select(
         *(each.surrogate for each in (PRODUCT, WAREHOUSE)),
         *(each.key for each in (PRODUCT, WAREHOUSE)),
         date_key(F.col("snapshot_date")).alias("date_key"),

@@ -11,7 +11,7 @@ from tiermart.plans import dimensions, facts, kpis
 from tiermart.plans.maintenance import compact, recluster
 from tiermart.plans.run import Run
 from tiermart.plans.silver import write_snapshot
-from tiermart.session import side_by_side
+from tiermart.session import literal_rows, side_by_side
 from tiermart.storage.lake import Lake
 
 DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_warehouse", "dim_date")
@@ -44,20 +44,26 @@ def load_dimensions(lake: Lake, run: Run) -> None:
         partial(dimensions.load_customer_dimension, dim_customer, customers, today, history),
         partial(dimensions.load_product_dimension, dim_product, products, today),
         partial(dimensions.load_warehouse_dimension, dim_warehouse, warehouses),
-        partial(dim_date.overwrite, dimensions.calendar(lake.spark)),
+        partial(dimensions.load_date_dimension, dim_date),
     )
 
 
-def load_fact_sales(lake: Lake, orders: DataFrame, run: Run) -> int:
+def load_fact_sales(
+    lake: Lake, orders: DataFrame, run: Run, keys_from: DataFrame | None = None
+) -> int:
     """Replace the load date's sales, keyed against the stored dimensions."""
     members = (lake.gold(name).read() for name in ("dim_customer", "dim_product", "dim_warehouse"))
-    return write_snapshot(lake.gold("fact_sales"), facts.fact_sales(orders, *members), run)
+    sales = facts.fact_sales(orders, *members, keys_from)
+    return write_snapshot(lake.gold("fact_sales"), sales, run)
 
 
-def load_fact_inventory(lake: Lake, stock: DataFrame, run: Run) -> int:
+def load_fact_inventory(
+    lake: Lake, stock: DataFrame, run: Run, keys_from: DataFrame | None = None
+) -> int:
     """Replace the load date's stock counts, keyed against the stored dimensions."""
     members = (lake.gold(name).read() for name in ("dim_product", "dim_warehouse"))
-    return write_snapshot(lake.gold("fact_inventory"), facts.fact_inventory(stock, *members), run)
+    counts = facts.fact_inventory(stock, *members, keys_from)
+    return write_snapshot(lake.gold("fact_inventory"), counts, run)
 
 
 def load_facts(lake: Lake, run: Run) -> None:
@@ -120,12 +126,14 @@ def register_views(lake: Lake, load_date: date | None = None) -> None:
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's row count and, where it has one, its control total."""
-    summaries = (
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(CONTROL_COLUMNS.get(name, F.lit(None))).cast("double").alias("control_total"),
-        )
+    counted = (
+        rows.select(F.lit(name), F.lit(1), F.expr(CONTROL_COLUMNS.get(name, "null")))
         for name, rows in tables.items()
     )
-    return reduce(DataFrame.unionByName, summaries)
+    spark, columns = next(iter(tables.values())).sparkSession, "table_name string, n int, amount int"
+    even_if_empty = literal_rows(spark, [(name, 0, None) for name in tables], columns)
+    return (
+        reduce(DataFrame.union, counted, even_if_empty)
+        .groupBy("table_name")
+        .agg(F.sum("n").alias("row_count"), F.sum("amount").cast("double").alias("control_total"))
+    )

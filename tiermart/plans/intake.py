@@ -1,71 +1,76 @@
-"""Typing raw deliveries: good records go to a landing folder, the rest to reject tables."""
+"""Typing raw deliveries: good records go to a landing folder, the rest to reject tables.
+
+A delivery is read and judged once. The rejects land in a partition of their own, from which they
+are copied to the reject tables.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.plans.control import INVENTORY, ORDERS
+from tiermart.operators.conform import REJECT_REASON
+from tiermart.operators.joins import lookup
+from tiermart.operators.ordering import number_rows
+from tiermart.plans.control import INVENTORY, ORDERS, Source
 from tiermart.plans.run import Run
 from tiermart.schemas import ORDER_FIELDS, STOCK_FIELDS
 from tiermart.session import side_by_side
 from tiermart.sources.api_pages import ORDER_PAGES
-from tiermart.sources.flat_files import STOCK_FILES
-from tiermart.sources.landing import Landed, land
+from tiermart.sources.flat_files import DRIFTED_HEADER, STOCK_FILES
+from tiermart.sources.landing import land
 from tiermart.storage.files import folder_name
 from tiermart.storage.lake import Lake
-from tiermart.storage.sizing import gathered
 
+# A record id holds the line number in this many low bits.
+_LINE_BITS = 36
 
-def _land_and_reject(
-    lake: Lake, source_system: str, run: Run, records: DataFrame, **rejects: DataFrame
-) -> Landed:
-    folder = f"{lake.landing(source_system, run.load_date)}/{folder_name(run.run_id)}.typed"
 
-    def set_aside(name: str) -> None:
-        rows = gathered(rejects[name]).withColumn("run_id", F.lit(run.run_id))
-        lake.quarantine(name).append(rows, run.batch)
+def _landed(lake: Lake, source: Source, judged: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+    folder = f"{lake.landing(source.source_system, run.load_date)}/{folder_name(run.run_id)}.typed"
+    landed = land(judged, folder, set_aside=F.isnotnull(REJECT_REASON))
+    return landed.read(lake.spark).drop(REJECT_REASON), landed.read(lake.spark, set_aside=True)
 
-    setting_aside = (partial(set_aside, name) for name in rejects)
-    return side_by_side(lake.spark, partial(land, records, folder), *setting_aside)[0]
 
+def _quarantine(lake: Lake, name: str, rejects: DataFrame, run: Run) -> None:
+    lake.quarantine(name).append(rejects.withColumn("run_id", F.lit(run.run_id)), run.batch)
 
-def take_in_order_pages(lake: Lake, pages: DataFrame, run: Run) -> Landed:
-    """Land the order events of API responses and keep failed and broken responses aside."""
-    return _land_and_reject(
-        lake,
-        ORDERS.source_system,
-        run,
-        ORDER_PAGES.records(pages),
-        order_pages=ORDER_PAGES.rejected_pages(pages),
-    )
+
+def take_in_order_pages(lake: Lake, pages: DataFrame, run: Run) -> DataFrame:
+    """Land and return the order events of API responses; keep failed and broken ones aside."""
+    records, rejects = _landed(lake, ORDERS, ORDER_PAGES.judged(pages), run)
+    _quarantine(lake, "order_pages", rejects.drop(*ORDER_FIELDS), run)
+    return records.drop("http_status", "body")
 
 
-def take_in_stock_files(lake: Lake, drop_files: DataFrame, run: Run) -> Landed:
-    """Land the stock counts of flat files and keep drifted files and bad lines aside."""
-    return _land_and_reject(
-        lake,
-        INVENTORY.source_system,
-        run,
-        STOCK_FILES.records(drop_files),
-        stock_files=STOCK_FILES.refused_files(drop_files),
-        stock_lines=STOCK_FILES.rejected_lines(drop_files),
+def take_in_stock_files(lake: Lake, lines: DataFrame, run: Run) -> DataFrame:
+    """Land and return the stock counts of flat files; keep drifted files and bad lines aside."""
+    records, rejects = _landed(lake, INVENTORY, STOCK_FILES.judged(lines), run)
+    rejects, refused = rejects.drop(*STOCK_FIELDS), F.col(REJECT_REASON) == DRIFTED_HEADER
+    side_by_side(
+        lake.spark,
+        partial(_quarantine, lake, "stock_files", rejects.where(refused), run),
+        partial(_quarantine, lake, "stock_lines", rejects.where(~refused), run),
     )
+    return records.drop("line")
 
 
 def order_events_of(lake: Lake, pages: DataFrame, run: Run) -> DataFrame:
     """Take in API responses and return their records in the shape of the orders dataset."""
-    records = take_in_order_pages(lake, pages, run).read(lake.spark)
+    records = take_in_order_pages(lake, pages, run)
     return records.select(*ORDER_FIELDS, F.col("fetched_at").alias("landed_at"))
 
 
-def stock_records_of(lake: Lake, drop_files: DataFrame, run: Run) -> DataFrame:
-    """Take in flat files and return their lines in the shape of the inventory dataset.
+def stock_records_of(lake: Lake, lines: DataFrame, run: Run) -> DataFrame:
+    """Take in the lines of flat files and return them in the shape of the inventory dataset.
 
-    Record ids rise with the line number, so a recount further down a file wins.
+    Record ids rise with the drop time, the file's name and id, and the line, so a recount wins
+    whether it comes in a later file or further down the same one.
     """
-    lines = take_in_stock_files(lake, drop_files, run).read(lake.spark)
-    record_id = F.shiftleft(F.hash("file_id").cast("bigint"), 32) + F.col("line_number")
-    return lines.select(
+    records, file = take_in_stock_files(lake, lines, run), ["dropped_at", "file_name", "file_id"]
+    files = records.groupBy("file_id").agg(*(F.max(name).alias(name) for name in file[:2]))
+    in_order = number_rows(files, file, "nth_file").select("file_id", "nth_file")
+    record_id = F.shiftleft("nth_file", _LINE_BITS) + F.col("line_number")
+    return lookup(records, in_order, ["file_id"]).select(
         record_id.alias("record_id"), *STOCK_FIELDS, F.col("dropped_at").alias("landed_at")
     )

@@ -6,7 +6,7 @@ product instead of every sale of a best-seller.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.dates import calendar_year_month
@@ -21,10 +21,13 @@ def _with_category(per_product: DataFrame, products: DataFrame) -> DataFrame:
     return per_product.join(products.select("product_id", "category"), "product_id", "left")
 
 
-def monthly_revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_revenue_by_category(
+    sales: DataFrame, products: DataFrame, **counted: Column
+) -> DataFrame:
     """Net revenue, units and orders per month and category. Unknown ones form null groups.
 
-    `sales` has one row per order, so counting rows counts distinct orders.
+    `sales` has one row per order, so counting rows counts distinct orders. Each condition in
+    `counted` adds a count of the orders that meet it.
     """
     per_product = (
         sales.withColumns(calendar_year_month(F.col("date_key")))
@@ -33,9 +36,11 @@ def monthly_revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFr
             F.sum("net_revenue").alias("total_net_revenue"),
             F.sum("quantity").alias("total_units_sold"),
             F.count("*").alias("order_count"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
         )
     )
-    return sum_by(_with_category(per_product, products), REVENUE_GROUP, REVENUE_MEASURES)
+    measures = [*REVENUE_MEASURES, *counted]
+    return sum_by(_with_category(per_product, products), REVENUE_GROUP, measures)
 
 
 def restatement(published: DataFrame, refreshed: DataFrame) -> DataFrame:

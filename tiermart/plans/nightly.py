@@ -27,9 +27,12 @@ SITES_DATASET = "warehouse_sites"
 RATES_DATASET = "fx_rates"
 
 
-def _bronze_stage(lake: Lake, open_dataset: OpenDataset, run: Run, overlap: timedelta) -> None:
+def _bronze_stage(
+    lake: Lake, open_dataset: OpenDataset, run: Run, only_due: bool, overlap: timedelta
+) -> None:
     control.seed_if_new(lake, run.started_at)
-    require_success(ingest_sources(lake, open_dataset, run, overlap=overlap))
+    all_loaded = all(lake.bronze(each.source_system).exists() for each in control.STANDARD_SOURCES)
+    require_success(ingest_sources(lake, open_dataset, run, only_due and all_loaded, overlap))
 
 
 def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
@@ -68,17 +71,19 @@ def run_nightly_load(
     open_dataset: OpenDataset,
     overlap: timedelta = timedelta(0),
     rules: Rules = PLAIN_RULES,
+    only_due: bool = False,
 ) -> DataFrame:
     """Bring the lake at `root` up to date and return its `load_summary`.
 
     Empty storage gets a control table with the standard sources. Silver starts only if every source
     was ingested. Calling again with the same load date and run id resumes the run: finished stages
     are skipped, and the one that stopped is safe to repeat. A new run id loads the date afresh,
-    unless a later date has been loaded.
+    unless a later date has been loaded. With `only_due`, nights after the first skip the sources
+    that their frequency doesn't make due, such as the weekly catalogue.
     """
     lake, run = Lake(spark, root), Run.on(load_date, run_id, rules)
     stages = {
-        "bronze": partial(_bronze_stage, lake, open_dataset, run, overlap),
+        "bronze": partial(_bronze_stage, lake, open_dataset, run, only_due, overlap),
         "silver": partial(_silver_stage, lake, open_dataset, run),
         "gold": partial(load_gold, lake, run),
     }

@@ -2,13 +2,16 @@
 
 from datetime import date
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.dates import CALENDAR_START
 from tiermart.operators.conform import REJECT_REASON, Field, conform
-from tiermart.plans.gold import gold_tables
+from tiermart.operators.joins import lookup_all
+from tiermart.plans.gold import DIMENSION_TABLES, gold_tables
+from tiermart.plans.kpis import customer_lifetime_value
 from tiermart.session import literal_rows, side_by_side
 from tiermart.sources.database import Database
 from tiermart.storage.lake import Lake
@@ -119,24 +122,45 @@ SERVING_TABLES = {
     ),
 }
 
-# What can stand in for a missing key or category, and the dimension row that such a key points to.
-UNKNOWN_KEY, UNKNOWN_NAME = -1, "(unknown)"
-_STAND_INS = {
-    **dict.fromkeys(("customer_sk", "product_sk", "warehouse_sk"), UNKNOWN_KEY),
-    "category": UNKNOWN_NAME,
+# The keys by which other tables refer to the dimensions.
+REFERENCES = {
+    "customer_sk": "dim_customer",
+    "product_sk": "dim_product",
+    "warehouse_sk": "dim_warehouse",
+    "date_key": "dim_date",
 }
+
+# What stands in for an unknown key or name, and the dimension row that such a key points to.
+UNKNOWN_KEY, UNKNOWN_NAME = -1, "(unknown)"
 _UNKNOWN_MEMBER = {
-    **_STAND_INS,
+    **dict.fromkeys((*REFERENCES, "year", "quarter", "month", "week"), UNKNOWN_KEY),
     **dict.fromkeys(("customer_id", "product_id", "warehouse_id"), UNKNOWN_NAME),
+    **dict.fromkeys(("month_name", "day_of_week"), UNKNOWN_NAME),
     "start_date": CALENDAR_START,
+    "full_date": date(1900, 1, 1),
+    "is_weekend": False,
 }
 
 
-def _with_unknown_members(name: str, rows: DataFrame) -> DataFrame:
-    if name in ("dim_customer", "dim_product", "dim_warehouse"):
-        member = [_UNKNOWN_MEMBER.get(column) for column in rows.columns]
-        rows = rows.union(literal_rows(rows.sparkSession, [member], rows.schema))
-    return rows.fillna({column: _STAND_INS[column] for column in _STAND_INS.keys() & rows.columns})
+def _with_unknown_member(dimension: DataFrame) -> DataFrame:
+    member = [_UNKNOWN_MEMBER.get(column) for column in dimension.columns]
+    return dimension.union(literal_rows(dimension.sparkSession, [member], dimension.schema))
+
+
+def _with_published_keys(lake: Lake, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Look the rows' keys up in the published dimensions; each is null where it isn't there."""
+    keys = [key for key in REFERENCES if key in rows.columns]
+    members = (
+        (lake.serving(REFERENCES[key]).read().select(key, F.col(key).alias(f"_{key}")), [key])
+        for key in keys
+    )
+    return lookup_all(rows, *members), {key: F.col(f"_{key}") for key in keys}
+
+
+def _with_unknown_keys(lake: Lake, rows: DataFrame) -> DataFrame:
+    joined, found = _with_published_keys(lake, rows)
+    known = {key: F.coalesce(found[key], F.lit(UNKNOWN_KEY)) for key in found}
+    return joined.withColumns(known).select(rows.columns)
 
 
 def rejects(lake: Lake, name: str) -> Table:
@@ -157,19 +181,35 @@ def publish_table(lake: Lake, name: str, rows: DataFrame) -> None:
 def publish_gold(lake: Lake, load_date: date, unknown_members: bool = False) -> None:
     """Publish all nine Gold tables, the facts as of one load date.
 
-    With `unknown_members`, rows that lack a key or a category get a stand-in instead of being
-    rejected, so that their revenue still counts in the warehouse.
+    With `unknown_members`, a missing category gets a stand-in, and so does a key that is missing or
+    whose dimension row was rejected. All revenue then counts, and every key can be joined on.
     """
-    tables = gold_tables(lake, load_date)
+
+    def publish_all(tables: dict[str, DataFrame]) -> None:
+        for name, rows in tables.items():
+            if unknown_members and "category" in rows.columns:
+                tables[name] = rows.fillna({"category": UNKNOWN_NAME})
+        side_by_side(lake.spark, *(partial(publish_table, lake, *table) for table in tables.items()))
+
+    others = gold_tables(lake, load_date)
     if unknown_members:
-        tables = {name: _with_unknown_members(name, rows) for name, rows in tables.items()}
-    side_by_side(lake.spark, *(partial(publish_table, lake, name, tables[name]) for name in tables))
+        publish_all({name: _with_unknown_member(others.pop(name)) for name in DIMENSION_TABLES})
+        others = {name: _with_unknown_keys(lake, rows) for name, rows in others.items()}
+        spend = others["kpi_customer_clv"].withColumnRenamed("lifetime_value", "net_revenue")
+        by_key_alone = spend.withColumn("customer_id", F.col("customer_sk"))
+        others["kpi_customer_clv"] = customer_lifetime_value(by_key_alone)
+    publish_all(others)
 
 
 def export_published(lake: Lake, warehouse: Database) -> None:
     """Replace the warehouse's tables with the published rows, creating those it lacks."""
-    for name in SERVING_TABLES:
-        warehouse.replace(name, lake.serving(name).read())
+    for name, fields in SERVING_TABLES.items():
+        texts = (
+            f"{field.name} VARCHAR({field.max_length})"
+            for field in fields
+            if field.max_length and (field.if_null or warehouse.takes_null_varchars)
+        )
+        warehouse.replace(name, lake.serving(name).read(), ", ".join(texts))
 
 
 def publication(lake: Lake, name: str) -> DataFrame:
@@ -179,10 +219,23 @@ def publication(lake: Lake, name: str) -> DataFrame:
 
 
 def publication_summary(lake: Lake) -> DataFrame:
-    """The rows of each serving table by `reject_reason`, which is null for the published ones."""
-    outcomes = (
-        publication(lake, name).select(F.lit(name).alias("table_name"), REJECT_REASON)
-        for name in SERVING_TABLES
+    """The rows of each serving table by `reject_reason`, which is null for the published ones.
+
+    `dangling_rows` are published, but have a key that the published dimension lacks, so an inner
+    join with it loses them.
+    """
+
+    def outcomes(name: str) -> DataFrame:
+        published, found = lake.serving(name).read(), {}
+        if name not in DIMENSION_TABLES:
+            published, found = _with_published_keys(lake, published)
+        dangles = reduce(or_, (key.isNull() for key in found.values()), F.lit(False))
+        rejected = rejects(lake, name).read().select(REJECT_REASON)
+        both = published.select(dangles.alias("dangles")).unionByName(rejected, True)
+        return both.withColumn("table_name", F.lit(name))
+
+    return (
+        reduce(DataFrame.union, map(outcomes, SERVING_TABLES))
+        .groupBy("table_name", REJECT_REASON)
+        .agg(F.count("*").alias("row_count"), F.count_if("dangles").alias("dangling_rows"))
     )
-    by_outcome = reduce(DataFrame.union, outcomes).groupBy("table_name", REJECT_REASON)
-    return by_outcome.agg(F.count("*").alias("row_count"))

@@ -5,16 +5,17 @@ its snapshot and its quarantined rows, and leaves the other dates alone.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tiermart.operators.validation import incomplete_rows
+from tiermart.functions.dates import time_literal
+from tiermart.operators.validation import incomplete_rows, is_complete
 from tiermart.plans import cleansing
-from tiermart.plans.currency import revalued
+from tiermart.plans.currency import STORED_PRICE_TYPE, revalued
 from tiermart.plans.run import Run
 from tiermart.session import side_by_side
 from tiermart.storage.lake import Lake
@@ -55,35 +56,53 @@ def write_snapshot(table: Table, rows: DataFrame, run: Run) -> int:
     return table.replace_load_date(dated, run.load_date)
 
 
-def _warn_if_any(quarantined: int, table: Table) -> int:
-    if quarantined:
-        logger.warning("%d records lack a mandatory field; see %s", quarantined, table.path)
-    return quarantined
+def _rejects(records: DataFrame, required: Sequence[str], run: Run) -> DataFrame:
+    """Incomplete records. Those of Bronze keep the time at which they first came in."""
+    from_bronze = "ingestion_timestamp" in records.columns
+    found_at = F.col("ingestion_timestamp") if from_bronze else time_literal(run.started_at)
+    return gathered(incomplete_rows(records, required, found_at))
+
+
+def _warn_if_any(new: int, table: Table) -> None:
+    if new > 0:
+        logger.warning("%d new records lack a mandatory field; see %s", new, table.path)
 
 
 def quarantine_snapshot(table: Table, records: DataFrame, required: Sequence[str], run: Run) -> int:
-    """Store the incomplete records of a full load, and warn if there are any."""
-    rejects = gathered(incomplete_rows(records, required, run.started_at))
-    return _warn_if_any(write_snapshot(table, rejects, run), table)
+    """Store and count the incomplete records of a full load; warn of those that are new.
+
+    Bronze only grows, so the new ones are as many as the snapshot gained since the last load date.
+    """
+    earlier = {day: rows for day, rows in table.load_dates().items() if day < run.load_date}
+    quarantined = write_snapshot(table, _rejects(records, required, run), run)
+    _warn_if_any(quarantined - (earlier[max(earlier)] if earlier else 0), table)
+    return quarantined
 
 
-def quarantine_order_batch(lake: Lake, events: DataFrame, run: Run, batch: Batch) -> int:
+def quarantine_order_batch(lake: Lake, events: DataFrame, run: Run, batch: Batch) -> None:
     """Append the incomplete events of an incremental batch, once, and warn if there are any."""
     table = lake.quarantine("order_batches")
-    rejects = gathered(incomplete_rows(events, cleansing.ORDER_REQUIRED, run.started_at))
-    return _warn_if_any(table.append(rejects, batch), table)
+    _warn_if_any(table.append(_rejects(events, cleansing.ORDER_REQUIRED, run), batch), table)
 
 
 def _load_snapshot(
-    lake: Lake, name: str, raw: DataFrame, required: Sequence[str], clean: DataFrame, run: Run
+    lake: Lake,
+    name: str,
+    raw: DataFrame,
+    required: Sequence[str],
+    cleanse: Callable[[DataFrame], DataFrame],
+    run: Run,
 ) -> LoadReport:
-    read, quarantined, written = side_by_side(
+    seen = Observation()
+    clean = cleanse(raw.where(is_complete(required)).observe(seen, F.count("*").alias("rows")))
+    quarantined, written = side_by_side(
         lake.spark,
-        raw.count,
         partial(quarantine_snapshot, lake.quarantine(name), raw, required, run),
         partial(write_snapshot, lake.silver(name), clean, run),
     )
-    report = LoadReport(read, read - quarantined, quarantined, written)
+    # Spark drops a stage without rows from the plan, and its observation with it.
+    valid = seen.get["rows"] if written else 0
+    report = LoadReport(valid + quarantined, valid, quarantined, written)
     logger.info("Silver %s of %s: %s", name, run.load_date, report)
     return report
 
@@ -92,19 +111,23 @@ def load_orders(
     lake: Lake, events: DataFrame, products: DataFrame, run: Run, rates: DataFrame | None = None
 ) -> LoadReport:
     """Write the order snapshot by the run's rules, enriched from one row per product."""
-    orders = cleansing.current_orders(events, run.rules.repair_dates)
-    if run.rules.daily_rates:
-        if rates is None:
-            raise ValueError("a load at daily rates needs the rates")
-        orders = revalued(orders, rates)
-    enriched = cleansing.enrich_orders(orders, products)
-    return _load_snapshot(lake, "orders", events, cleansing.ORDER_REQUIRED, enriched, run)
+    if run.rules.daily_rates and rates is None:
+        raise ValueError("a load at daily rates needs the rates")
+
+    def cleanse(valid_events: DataFrame) -> DataFrame:
+        orders = cleansing.current_orders(valid_events, run.rules.repair_dates)
+        if run.rules.daily_rates:
+            orders = revalued(orders, rates)
+        price = F.col("unit_price_usd").try_cast(STORED_PRICE_TYPE)
+        return cleansing.enrich_orders(orders.withColumn("unit_price_usd", price), products, events)
+
+    return _load_snapshot(lake, "orders", events, cleansing.ORDER_REQUIRED, cleanse, run)
 
 
 def load_inventory(lake: Lake, records: DataFrame, run: Run) -> LoadReport:
     """Write the stock snapshot."""
-    stock = cleansing.current_stock(records)
-    return _load_snapshot(lake, "inventory", records, cleansing.STOCK_REQUIRED, stock, run)
+    required = cleansing.STOCK_REQUIRED
+    return _load_snapshot(lake, "inventory", records, required, cleansing.current_stock, run)
 
 
 def load_products(lake: Lake, catalogue: DataFrame) -> int:

@@ -63,8 +63,8 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored history's total, current and historical rows."""
-    return Inputs(spark, data_dir).raw("customer_dim_stored").agg(*scd.version_counts())
+    """Merge the CRM into the stored history, then count its total, current and historical rows."""
+    return _merged_into_stored(Inputs(spark, data_dir), CUSTOMER).agg(*scd.version_counts())
 
 
 def surrogate_keys_for_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,22 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.functions.money import as_doubles
 from tiermart.operators.conform import REJECT_REASON, length_violations
 from tiermart.operators.totals import sum_by
 from tiermart.plans import dimensions, facts, gold, intake, kpis, serving
+from tiermart.plans.bronze import undated_records
+from tiermart.plans.control import CRM, ORDERS
 from tiermart.plans.nightly import run_nightly_load
 from tiermart.plans.rules import Rules
 from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_orders, load_products, load_silver
 from tiermart.queries.inputs import LAST_MONTH, LOAD_DATE, RUN, Inputs, fresh_lake
 from tiermart.session import side_by_side
+from tiermart.sources.flat_files import lines_of
 from tiermart.storage.lake import Lake
 
 
@@ -38,7 +41,7 @@ def _lake_with_dimensions(inputs: Inputs, *names: str) -> Lake:
 
 def _lake_with_sales(inputs: Inputs) -> Lake:
     lake = _lake_with_dimensions(inputs, "dim_customer", "dim_product", "dim_warehouse")
-    gold.load_fact_sales(lake, inputs.orders(), RUN)
+    gold.load_fact_sales(lake, inputs.orders(), RUN, inputs.raw("order_events"))
     return lake
 
 
@@ -61,8 +64,11 @@ def _published(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     return lake.gold(name).read()
 
 
-def _publish_monthly_revenue(lake: Lake, orders: DataFrame, products: DataFrame) -> DataFrame:
-    revenue = kpis.monthly_revenue_by_category(facts.with_sales_measures(orders), products)
+def _publish_monthly_revenue(
+    lake: Lake, orders: DataFrame, products: DataFrame, **counted: Column
+) -> DataFrame:
+    sales = facts.with_sales_measures(orders)
+    revenue = kpis.monthly_revenue_by_category(sales, products, **counted)
     return _published(lake, "kpi_monthly_revenue_by_category", revenue)
 
 
@@ -73,7 +79,10 @@ def nightly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_load_with_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow a first nightly load with one of January's API pages and flat files; summarise it."""
+    """Follow a first nightly load with one of January's API pages and flat files; summarise it.
+
+    Two more rows count the records that both nights set aside for having no update time.
+    """
     lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
     run_nightly_load(spark, lake.root, LOAD_DATE, RUN.run_id, inputs.raw)
 
@@ -81,13 +90,18 @@ def nightly_load_with_new_deliveries(spark: SparkSession, data_dir: str) -> Data
     pages, drop_files = inputs.raw("order_api_pages"), inputs.raw("inventory_drop_files")
     delivered = {
         "order_events": intake.order_events_of(lake, pages, run),
-        "inventory_snapshots": intake.stock_records_of(lake, drop_files, run),
+        "inventory_snapshots": intake.stock_records_of(lake, lines_of(drop_files), run),
     }
 
     def open_dataset(name: str) -> DataFrame:
         return delivered[name] if name in delivered else inputs.raw(name)
 
-    return run_nightly_load(spark, lake.root, run.load_date, run.run_id, open_dataset)
+    summary = run_nightly_load(spark, lake.root, run.load_date, run.run_id, open_dataset)
+    undated = {
+        f"undated_{system}": undated_records(lake, system).read_or_empty("run_id string")
+        for system in (ORDERS.source_system, CRM.source_system)
+    }
+    return summary.unionByName(gold.control_totals(undated))
 
 
 def gold_star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +120,7 @@ def fact_inventory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the inventory fact: each day's count with its keys and distance to the threshold."""
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_dimensions(inputs, "dim_product", "dim_warehouse")
-    gold.load_fact_inventory(lake, inputs.stock(), RUN)
+    gold.load_fact_inventory(lake, inputs.stock(), RUN, inputs.raw("inventory_snapshots"))
     return lake.gold("fact_inventory").read()
 
 
@@ -127,13 +141,17 @@ def kpi_monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataF
 
 
 def kpi_monthly_revenue_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly revenue with dates repaired and orders valued in their own currency."""
+    """Publish the monthly revenue with dates repaired and orders valued in their own currency.
+
+    `unvalued_orders` had no rate. They count as orders and units, but add no revenue.
+    """
     lake, inputs = fresh_lake(spark), Inputs(spark, data_dir)
     run = Run.on(LOAD_DATE, RUN.run_id, Rules(repair_dates=True, daily_rates=True))
     load_products(lake, inputs.raw("product_catalogue"))
     products = lake.silver("products").read()
     load_orders(lake, inputs.raw("order_events"), products, run, inputs.raw("fx_rates"))
-    revenue = _publish_monthly_revenue(lake, lake.silver("orders").read(), products)
+    orders, unvalued = lake.silver("orders").read(), F.isnull("unit_price_usd")
+    revenue = _publish_monthly_revenue(lake, orders, products, unvalued_orders=unvalued)
     return as_doubles(revenue, "total_net_revenue")
 
 
@@ -143,7 +161,8 @@ def kpi_customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_dimensions(inputs, "dim_customer")
     spend = sum_by(facts.with_sales_measures(inputs.orders()), ["customer_id"], ["net_revenue"])
     current = lake.gold("dim_customer").read().where("is_current")
-    keyed = facts.with_surrogate_keys(spend, (dimensions.CUSTOMER, current))
+    # Neither side has many rows of one customer, and the stored one is the cheaper to search.
+    keyed = facts.with_surrogate_keys(spend, (dimensions.CUSTOMER, current), keys_from=current)
     values = _published(lake, "kpi_customer_clv", kpis.customer_lifetime_value(keyed))
     return as_doubles(values, "lifetime_value")
 
@@ -165,7 +184,7 @@ def fact_sales_typed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_typed_publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all nine Gold tables to the serving warehouse and count their rows by reject reason."""
+    """Fit all nine Gold tables to the serving warehouse; count rejects and dangling keys."""
     lake = _lake_with_gold(Inputs(spark, data_dir))
     serving.publish_gold(lake, LOAD_DATE)
     return serving.publication_summary(lake)

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.dates import zoned_time
 from tiermart.plans import backfill, control, intake
-from tiermart.plans.bronze import (
-    SUCCESS,
-    Ingestion,
-    ingest_sources,
-    read_audit_log,
-    require_success,
-)
+from tiermart.plans.bronze import SUCCESS, Ingestion, ingest_sources, read_audit_log
 from tiermart.plans.control import Source
 from tiermart.plans.run import Run
 from tiermart.queries.inputs import LOAD_DATE, RUN, Inputs, fresh_lake
@@ -22,7 +16,7 @@ from tiermart.reports.sales import catalogue_changes
 from tiermart.schemas import ORDER_FIELDS, STOCK_FIELDS
 from tiermart.session import side_by_side
 from tiermart.sources.datasets import DatasetFolder
-from tiermart.sources.flat_files import STOCK_FILES
+from tiermart.sources.flat_files import STOCK_FILES, lines_of
 from tiermart.storage.lake import Lake
 
 
@@ -134,7 +128,7 @@ def control_register_source(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_control_table(spark, data_dir)
     pages = Source("order_pages", "rest", "order_api_pages", "fetched_at", control.FIRST_WATERMARK)
     ingestion = _ingestion_of_new_source(lake, pages)
-    require_success([ingestion.attempt(DatasetFolder(spark, data_dir).read_as_delivered)])
+    ingestion.load(DatasetFolder(spark, data_dir).read_as_delivered(pages.source_dataset))
 
     is_new = F.col("control_id") == ingestion.source.control_id
     ingested = lake.bronze(pages.source_system).read().select(F.count("*")).scalar()
@@ -168,14 +162,14 @@ def orders_api_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the order API's JSON pages, set broken ones aside and return the landed records."""
     pages = Inputs(spark, data_dir).raw("order_api_pages")
     landed = intake.take_in_order_pages(fresh_lake(spark), pages, RUN)
-    return landed.read(spark).select("response_id", *ORDER_FIELDS)
+    return landed.select("response_id", *ORDER_FIELDS)
 
 
 def inventory_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the inventory flat files, set bad files and lines aside and return the landed rows."""
     drop_files = Inputs(spark, data_dir).raw("inventory_drop_files")
-    landed = intake.take_in_stock_files(fresh_lake(spark), drop_files, RUN)
-    return landed.read(spark).select("file_id", *STOCK_FIELDS)
+    landed = intake.take_in_stock_files(fresh_lake(spark), lines_of(drop_files), RUN)
+    return landed.select("file_id", *STOCK_FIELDS)
 
 
 def copy_type_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def fact_sales_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = facts.with_surrogate_keys(
         sales.select("order_id", "date_key", "product_id", "net_revenue"),
         (dimensions.PRODUCT, products.read()),
+        keys_from=inputs.raw("order_events"),
     )
     write_snapshot(table, keyed.select("order_id", *FACT_CLUSTERING, "net_revenue"), RUN)
     maintenance.recluster(table, FACT_CLUSTERING)

@@ -131,11 +131,14 @@ page_records AS (
 ),
 file_records AS (
     WITH data_lines AS (
-        SELECT file_id,
+        SELECT file_id, line_number,
             list_transform(string_split(line, ','), lambda x: nullif(trim(x, ' '), '')) AS f
-        FROM (SELECT file_id, unnest(lines[2:]) AS line FROM file_lines WHERE header = expected)
+        FROM (
+            SELECT file_id, unnest(lines[2:]) AS line, unnest(range(len(lines) - 1)) AS line_number
+            FROM file_lines WHERE header = expected
+        )
     )
-    SELECT file_id, f[1] AS product_id, f[2] AS warehouse_id,
+    SELECT file_id, line_number, f[1] AS product_id, f[2] AS warehouse_id,
         TRY_CAST(f[3] AS DATE) AS snapshot_date,
         TRY_CAST(f[4] AS INTEGER) AS stock_on_hand, TRY_CAST(f[5] AS INTEGER) AS reorder_threshold,
         TRY_CAST(f[6] AS INTEGER) AS units_received, TRY_CAST(f[7] AS INTEGER) AS units_dispatched

@@ -1 +1 @@
-SELECT * FROM file_records
+SELECT * EXCLUDE (line_number) FROM file_records

@@ -209,6 +209,6 @@ def identity_groups(crm: DataFrame) -> DataFrame:
         .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"))
     )
-    return lookup(members, sizes, ["group_id"]).select(
+    return lookup(members, sizes, ["group_id"], computed=True).select(
         "customer_id", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size")
     )

@@ -83,7 +83,7 @@ def daily_valuation(stock: DataFrame, products: DataFrame) -> DataFrame:
         (on_hand - F.coalesce(previous, F.lit(0))).alias("stock_units"),
     )
     prices = products.select("product_id", "unit_price_standard")
-    priced = lookup(changes, prices, ["product_id"]).withColumn(
+    priced = lookup(changes, prices, ["product_id"], computed=True).withColumn(
         "stock_value", F.col("stock_units") * F.coalesce("unit_price_standard", F.lit(0))
     )
     totals = ["products", "stock_units", "stock_value"]

@@ -35,7 +35,8 @@ def _categories(products: DataFrame) -> DataFrame:
 
 
 def _with_category(rows: DataFrame, products: DataFrame, *columns: Column | str) -> DataFrame:
-    return lookup(rows.select("product_id", *columns), _categories(products), ["product_id"])
+    needed = rows.select("product_id", *columns)
+    return lookup(needed, _categories(products), ["product_id"], computed=True)
 
 
 def region_category_rollup(
@@ -51,6 +52,7 @@ def region_category_rollup(
         orders.select(*ids, "quantity", net_revenue().alias("net")),
         (_categories(products), ["product_id"]),
         (warehouses.select("warehouse_id", "region"), ["warehouse_id"]),
+        computed=True,
     )
     per_buyer = placed.groupBy("region", "category", "customer_id").agg(
         F.sum("net").alias("net"), F.sum("quantity").alias("units"), F.count("*").alias("n")

@@ -6,12 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.functions.conversion import from_text, from_variant
+from tiermart.functions.conversion import from_text
 from tiermart.functions.dates import in_utc
 from tiermart.schemas import ORDER_FIELDS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Read as text, a nested object looks like a string, and a number passes through floating point. So
+# before a page is parsed, the scalar value of every member is made a string that begins with a mark.
+_MARK = "="
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_BARE = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false"
+_SPACE = r"[ \t\r\n]*+"
+_UP_TO_SCALAR = rf'(?:[^":]++|"{_CHARACTERS}"|:(?={_SPACE}[\[{{n]))*+'
+_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR}):{_SPACE}(?:"({_CHARACTERS})"|({_BARE}))'
+
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Response bodies saved one per file, in the shape that `PageFormat` takes."""
@@ -33,58 +42,54 @@ class PageFormat:
     array: str
     fields: Mapping[str, str]
 
-    def _raw_type(self, name: str) -> str:
-        """Fields are first read as text, so that a value of the wrong type costs only itself.
-
-        Decimals would pass through floating point on that way, so they are read as variants.
+    def _parsed(self) -> Column:
+        """The body as the first of two `pages`. The second shows that nothing followed the body."""
+        element = ", ".join(f"{name}: string" for name in self.fields)
+        page = f"struct<{self.array}: array<struct<{element}>>, last: string>"
+        marked = F.regexp_replace("body", _NEXT_SCALAR, f'$1:"{_MARK}$2$3"')
+        wrapped = F.concat(F.lit('{"pages":['), marked, F.lit(',{"last":"page"}]}'))
+        options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"}
+        return F.from_json(wrapped, f"pages array<{page}>, corrupt string", options)
+
+    def _typed(self, name: str) -> Column:
+        value = F.col("_element")[name]
+        scalar = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+        return from_text(scalar, self.fields[name]).alias(name)
+
+    def judged(self, pages: DataFrame) -> DataFrame:
+        """A typed row per element of the usable pages, each parsed once; one per other page.
+
+        The latter keep their `body` and have a `reject_reason`. A field that is absent, nested or
+        not of its type is null, and never costs its record or its page.
         """
-        return "variant" if self.fields[name].startswith("decimal") else "string"
-
-    def _typed(self, element: Column, name: str) -> Column:
-        convert = from_variant if self._raw_type(name) == "variant" else from_text
-        return convert(element[name], self.fields[name]).alias(name)
-
-    def _parsed(self, pages: DataFrame) -> DataFrame:
-        """Add the page's `elements` and its `reject_reason`, null for a usable page."""
-        element = ", ".join(f"{name}: {self._raw_type(name)}" for name in self.fields)
-        schema = f"{self.array} array<struct<{element}>>, _corrupt_record string"
-        options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
-        page = F.col("_page")
-        elements = page[self.array]
-
-        # The parser stops after the first value. Only if nothing follows that value does the body
-        # count as one element both at the end of an array and in front of another element.
+        parsed = F.col("_parsed.pages")
+        elements = F.get(parsed, 0)[self.array]
+        usable = (
+            F.isnull("_parsed.corrupt")
+            & (F.size(parsed) == 2)
+            & (F.get(parsed, 1)["last"] == "page")
+            & F.forall(elements, lambda each: each.isNotNull())
+        )
+        # Only a single value counts as one element both at the end of an array and before another.
         as_last = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
         as_first = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]")))
-        one_value = as_last.eqNullSafe(1) & as_first.eqNullSafe(2)
-        all_objects = F.forall(elements, lambda each: each.isNotNull()).eqNullSafe(True)
+        one_value = (as_last == 1) & (as_first == 2)
         reason = (
-            F.when(F.col("http_status") != 200, "http_error")
-            .when(~one_value, "malformed_json")
-            .when(page["_corrupt_record"].isNull() & all_objects, None)
-            .when(F.try_parse_json("body").isNull(), "malformed_json")
-            .otherwise("unexpected_shape")
+            F.when(~F.col("http_status").eqNullSafe(200), "http_error")
+            .when(usable, None)
+            .when(one_value & F.try_parse_json("body").isNotNull(), "unexpected_shape")
+            .otherwise("malformed_json")
         )
-        # Passing through a generator keeps Spark from parsing again for every filter on the page.
-        parsed_once = F.explode(F.array(F.from_json("body", schema, options)))
-        return pages.withColumn("_page", parsed_once).select(
-            *pages.columns, elements.alias("elements"), reason.alias("reject_reason")
-        )
-
-    def records(self, pages: DataFrame) -> DataFrame:
-        """One typed row per element of the usable pages. An unusable field becomes null."""
-        passed = [name for name in pages.columns if name not in ("http_status", "body")]
-        typed = (self._typed(F.col("element"), name) for name in self.fields)
+        rejected = F.isnotnull("reject_reason")
+        # Passing through a generator keeps Spark from parsing again for every use of the page.
         return (
-            self._parsed(pages)
-            .where(F.col("reject_reason").isNull())
-            .select(*passed, F.explode("elements").alias("element"))
-            .select(*passed, *typed)
+            pages.withColumn("_parsed", F.explode(F.array(self._parsed())))
+            .withColumn("reject_reason", reason)
+            .withColumn("body", F.when(rejected, F.col("body")))
+            .withColumn("_element", F.explode_outer(F.when(~rejected, elements)))
+            .where(rejected | F.isnotnull("_element"))
+            .select(*pages.columns, *map(self._typed, self.fields), "reject_reason")
         )
 
-    def rejected_pages(self, pages: DataFrame) -> DataFrame:
-        """Failed and broken responses, whole, with a `reject_reason`."""
-        return self._parsed(pages).where(F.col("reject_reason").isNotNull()).drop("elements")
-
 
 ORDER_PAGES = PageFormat("orders", ORDER_FIELDS)

@@ -21,6 +21,11 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    @property
+    def takes_null_varchars(self) -> bool:
+        """False for Derby, to which Spark sends a null text as a CLOB that a VARCHAR refuses."""
+        return not self.url.startswith("jdbc:derby")
+
     def _settings(self, **options) -> dict:
         return {"url": self.url, **_DEFAULT_OPTIONS, **self.options, **options}
 
@@ -44,13 +49,17 @@ class Database:
             numPartitions=self.connections,
         )
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
         """Make `rows` the content of a table. One that exists keeps its definition.
 
+        A new one is created with the `column_types` given, such as `name VARCHAR(50)`.
+
         Each task commits on its own, so one that is lost after its commit inserts its rows twice.
         The count is therefore checked; after a failure, call again.
         """
         settings = self._settings(dbtable=table, truncate=True, numPartitions=self.connections)
+        if column_types:
+            settings["createTableColumnTypes"] = column_types
         rows.write.save(format="jdbc", mode="overwrite", **settings)
         (stored,) = self._load(query=f"SELECT COUNT(*) AS stored FROM {table}").first()
         if stored != (sent := rows.count()):

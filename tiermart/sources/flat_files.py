@@ -7,12 +7,15 @@ into the wrong fields. Here every line is judged by the header of its own file.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions.conversion import from_text
 from tiermart.functions.dates import day_of, in_utc
 from tiermart.schemas import STOCK_FIELDS
+from tiermart.storage.scratch import pin
+
+DRIFTED_HEADER = "drifted_header"
 
 # A byte-order mark and empty lines before the header.
 _PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
@@ -20,28 +23,63 @@ _LINE_END = r"\r?\n"
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a drop folder, one per row, in the shape that `FileFormat` takes."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    """The lines of a folder's files, as `lines_of` gives them. Many tasks share a large file.
+
+    A first pass counts the lines of each split and finds each file's header. Both passes read the
+    same splits in the same order, so a line has the same place in either.
+    """
+    line, place = F.col("line"), F.col("_place")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         in_utc(F.col("_metadata.file_modification_time")).alias("dropped_at"),
-        F.col("value").alias("file_text"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    splits = lines.groupBy("file_id", "_split").agg(
+        F.count("*").alias("lines"),
+        F.min(place).alias("start"),
+        F.min(F.when(line != "", F.struct(place, line))).alias("top"),
+    )
+    same_file = Window.partitionBy("file_id")
+    lines_before = F.sum("lines").over(same_file.orderBy("_split")) - F.col("lines")
+    top = F.struct((F.col("top._place") + F.col("_shift")).alias("index"), "top.line")
+    first = F.min(F.when(F.isnotnull("top"), top)).over(same_file)
+    splits = splits.withColumn("_shift", lines_before - F.col("start")).select(
+        "file_id",
+        "_split",
+        (F.col("_shift") - first["index"] + 1).alias("_shift"),
+        first["line"].alias("header_line"),
+    )
+    return (
+        lines.where(line != "")
+        .join(pin(splits), ["file_id", "_split"])
+        .withColumn("line_number", place + F.col("_shift"))
+        .drop("_split", "_place", "_shift")
     )
 
 
+def _header_line() -> Column:
+    return F.regexp_extract("file_text", rf"{_PREAMBLE}([^\n]*?)(?:{_LINE_END}|\z)", 1)
+
+
 def _header() -> Column:
     """The fields of a file's first non-empty line; none if it has no such line."""
-    line = F.regexp_extract("file_text", rf"{_PREAMBLE}([^\n]*?)(?:{_LINE_END}|\z)", 1)
-    return F.when(line != "", F.split(line, ",")).otherwise(F.array())
+    return F.when(_header_line() != "", F.split(_header_line(), ",")).otherwise(F.array())
+
 
+def lines_of(drop_files: DataFrame) -> DataFrame:
+    """Each non-empty `line` of files held in a `file_text`, with its file's `header_line`.
 
-def _data_lines(drop_files: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header, which is line 1."""
-    lines = F.split(F.regexp_replace("file_text", _PREAMBLE, ""), _LINE_END)
+    The header has the `line_number` 1, and is there even if the file is empty.
+    """
+    text = F.regexp_replace(F.coalesce("file_text", F.lit("")), _PREAMBLE, "")
     return (
-        drop_files.select("*", F.posexplode(lines).alias("line_number", "line"))
-        .where((F.col("line_number") > 0) & (F.col("line") != ""))
-        .withColumns({"line_number": F.col("line_number") + 1, "fields": F.split("line", ",")})
+        drop_files.withColumn("header_line", F.coalesce(_header_line(), F.lit("")))
+        .select("*", F.posexplode(F.split(text, _LINE_END)).alias("line_number", "line"))
+        .where((F.col("line_number") == 0) | (F.col("line") != ""))
+        .withColumn("line_number", F.col("line_number").cast("bigint") + 1)
         .drop("file_text")
     )
 
@@ -53,40 +91,32 @@ def _value_at(index: Column | int) -> Column:
 
 @dataclass(frozen=True)
 class FileFormat:
-    """The expected columns, in order. Files are rows with `file_id` and `file_text`."""
+    """The expected columns, in order."""
 
     fields: Mapping[str, str]
 
-    def _header_as_declared(self) -> Column:
-        return _header() == F.lit(list(self.fields))
+    def judged(self, lines: DataFrame) -> DataFrame:
+        """The data lines of files with the declared header, typed, and the header of any other.
 
-    def _judged_lines(self, drop_files: DataFrame) -> DataFrame:
-        """The data lines of files with the declared header, typed, with a `reject_reason`."""
+        Such headers, and lines with the wrong number of fields or an unreadable value, keep their
+        `line` and have a `reject_reason`.
+        """
         texts = {name: _value_at(index) for index, name in enumerate(self.fields)}
         typed = [from_text(texts[name], kind).alias(name) for name, kind in self.fields.items()]
+        is_header = F.col("line_number") == 1
         reason = F.coalesce(
+            F.when(is_header, DRIFTED_HEADER),
             F.when(F.size("fields") != len(self.fields), "wrong_field_count"),
             *(F.when(texts[name].isNotNull() & F.isnull(name), f"bad_{name}") for name in texts),
         )
-        lines = _data_lines(drop_files.where(self._header_as_declared()))
-        # Passing through a generator keeps Spark from converting again for a filter on the reason.
-        converted_once = F.inline(F.array(F.struct(*typed)))
-        return lines.select("*", converted_once).withColumn("reject_reason", reason).drop("fields")
-
-    def records(self, drop_files: DataFrame) -> DataFrame:
-        """One typed row per accepted line, with its file's columns and its `line_number`."""
-        accepted = self._judged_lines(drop_files).where(F.col("reject_reason").isNull())
-        return accepted.drop("line", "reject_reason")
-
-    def rejected_lines(self, drop_files: DataFrame) -> DataFrame:
-        """Lines with the wrong number of fields or an unreadable value, with a `reject_reason`."""
-        rejected = self._judged_lines(drop_files).where(F.col("reject_reason").isNotNull())
-        return rejected.drop(*self.fields)
-
-    def refused_files(self, drop_files: DataFrame) -> DataFrame:
-        """Files whose `header` isn't the declared one. None of their lines is loaded."""
-        refused = drop_files.where(~self._header_as_declared())
-        return refused.withColumn("header", _header()).drop("file_text")
+        return (
+            lines.where(is_header != (F.col("header_line") == ",".join(self.fields)))
+            .withColumn("fields", F.split("line", ","))
+            .select("*", *typed)
+            .withColumn("reject_reason", reason)
+            .withColumn("line", F.when(F.isnotnull("reject_reason"), F.col("line")))
+            .drop("fields", "header_line")
+        )
 
     def drift(self, drop_files: DataFrame) -> DataFrame:
         """Each file's 'missing', 'unexpected' and 'moved' columns, with positions from 1."""
@@ -97,7 +127,8 @@ class FileFormat:
         )
         drift = F.when(actual.isNull(), "missing").when(expected.isNull(), "unexpected")
         return (
-            self.refused_files(drop_files)
+            drop_files.withColumn("header", _header())
+            .where(F.col("header") != declared)
             .withColumn("column_name", F.explode(F.array_union(declared, "header")))
             .where(~expected.eqNullSafe(actual))
             .select(
@@ -133,7 +164,9 @@ class FileFormat:
         )
         # Counting alike outcomes first spares the minimum of a text, which sorts, nearly all rows.
         outcomes = (
-            _data_lines(located)
+            lines_of(located)
+            .withColumn("fields", F.split("line", ","))
+            .where(F.col("line_number") > 1)
             .where(F.size("fields") == F.col("width"))
             .select("drop_date", F.inline(F.array(*cells)))
             .where(column.isNotNull())

@@ -6,13 +6,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.schemas import ddl
 from tiermart.sources.watermarks import change_time
 from tiermart.storage import files
 
+_SET_ASIDE = "set_aside"
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -21,15 +23,22 @@ class Landed:
     folder: str
     schema: str
     rows: int
+    rows_set_aside: int
     latest_change: datetime | None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The landed records."""
-        return spark.read.schema(self.schema).parquet(self.folder)
+    def read(self, spark: SparkSession, set_aside: bool = False) -> DataFrame:
+        """The landed records, or those that were set aside."""
+        both = spark.read.schema(f"{self.schema}, {_SET_ASIDE} boolean").parquet(self.folder)
+        return both.where(F.col(_SET_ASIDE) == set_aside).drop(_SET_ASIDE)
 
 
-def land(rows: DataFrame, folder: str, watermark_column: str | None = None) -> Landed:
-    """Copy `rows` into `folder`, once.
+def land(
+    rows: DataFrame,
+    folder: str,
+    watermark_column: str | None = None,
+    set_aside: Column | bool = False,
+) -> Landed:
+    """Copy `rows` into `folder`, once and in one pass; those to `set_aside` get a partition.
 
     The receipt is written last. A restart that finds it reuses the copy, although the source may
     have moved on since; one that doesn't starts a new copy beside the abandoned one.
@@ -38,14 +47,19 @@ def land(rows: DataFrame, folder: str, watermark_column: str | None = None) -> L
     if not files.exists(spark, receipt):
         copy, seen = files.OwnFolder(spark, folder, "copy-"), Observation()
         changed_at = change_time(rows, watermark_column) if watermark_column else F.lit(None)
-        latest = F.max(changed_at).cast("string").alias("latest")
-        rows.observe(seen, F.count("*").alias("rows"), latest).write.parquet(copy.path)
+        rows.withColumn(_SET_ASIDE, F.lit(set_aside)).observe(
+            seen,
+            F.count_if(~F.col(_SET_ASIDE)).alias("rows"),
+            F.count_if(_SET_ASIDE).alias("rows_set_aside"),
+            F.max(changed_at).cast("string").alias("latest"),
+        ).write.parquet(copy.path, partitionBy=_SET_ASIDE)
         facts = {"copy": copy.name, "schema": ddl(dict(rows.dtypes)), **seen.get}
         files.publish_text(spark, receipt, json.dumps(facts))
 
     facts = json.loads(files.read_text(spark, receipt))
-    latest_change = facts["latest"] and datetime.fromisoformat(facts["latest"])
-    return Landed(f"{folder}/{facts['copy']}", facts["schema"], facts["rows"], latest_change)
+    copy, latest = facts.pop("copy"), facts.pop("latest")
+    latest_change = latest and datetime.fromisoformat(latest)
+    return Landed(f"{folder}/{copy}", **facts, latest_change=latest_change)
 
 
 @contextmanager

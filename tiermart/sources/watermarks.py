@@ -31,12 +31,16 @@ def change_time(rows: DataFrame, column: str) -> Column:
     return in_utc(F.col(column)) if _timestamp_type(rows, column) == "timestamp" else F.col(column)
 
 
-def changed_since(rows: DataFrame, column: str, watermark: datetime | None) -> DataFrame:
+def changed_since(
+    rows: DataFrame, column: str, watermark: datetime | None, *, or_undated: bool = False
+) -> DataFrame:
     """The rows strictly later than the watermark, or all rows if there is none yet.
 
-    The bound has the column's own type, so Parquet and JDBC sources apply it themselves.
+    The bound has the column's own type, so a database applies it itself. Of Parquet files, Spark
+    skips row groups only by a zoned `timestamp`; with `timestamp_ntz` it reads them all.
     """
     data_type = _timestamp_type(rows, column)
     if watermark is None:
         return rows
-    return rows.where(F.col(column) > F.lit(format_watermark(watermark)).cast(data_type))
+    later = F.col(column) > F.lit(format_watermark(watermark)).cast(data_type)
+    return rows.where(later | F.isnull(column) if or_undated else later)

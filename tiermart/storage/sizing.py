@@ -14,15 +14,9 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """`rows` in a form that is cheap to read twice and whose size is no overestimate.
-
-    What may be large and takes a shuffle to compute is pinned. Stored tables are left as they are.
-    """
-    if is_small(rows):
-        return rows
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return pin(rows) if "Exchange hashpartitioning" in plan else rows
+def settled(computed: DataFrame) -> DataFrame:
+    """Rows that took a shuffle to compute, cheap to read twice and with their true size known."""
+    return computed if is_small(computed) else pin(computed)
 
 
 def gathered(rare_rows: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def start_monthly_revenue(lake: Lake, feed: Feed, products: DataFrame) -> Stream
     def store(events: DataFrame, batch: Batch) -> None:
         changes = incoming = pin(_contributions(events, products))
         if booked.table.exists():
-            before = booked.read_near(incoming).join(incoming, "order_id", "left_semi")
+            before = pin(booked.read_near(incoming).join(incoming, "order_id", "left_semi"))
             withdrawn = before.withColumns({name: -F.col(name) for name in REVENUE_MEASURES})
             changes = _latest_event(before.unionByName(incoming), _ORDER_KEY).unionByName(withdrawn)
         # Totals go first: a repeated batch can work out its changes only while they aren't booked.
