@@ -44,7 +44,8 @@ def lookup_all(
         (small if is_small(members) else large).append((members, list(on)))
 
     joined = settled(rows) if computed and large else rows
-    hot_keys = find_all_hot_keys(joined if keys_from is None else keys_from, [on for _, on in large])
+    searched = joined if keys_from is None else keys_from
+    hot_keys = find_all_hot_keys(searched, [on for _, on in large])
     for (members, on), hot in zip(large, hot_keys):
         if hot:
             joined = hot.scatter(joined).join(hot.replicate(members), [*on, PIECE], "left")

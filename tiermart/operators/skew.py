@@ -76,10 +76,8 @@ def find_all_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> lis
     most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.least(F.ceil(F.col("count") / per_piece), F.lit(most_pieces))
     columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
-    one_set_each = (
-        F.struct(F.lit(n).alias(_SET), *(F.when(F.lit(c in keys), rows[c]).alias(c) for c in columns))
-        for n, keys in enumerate(key_sets)
-    )
+    masked = ([F.when(F.lit(c in keys), F.col(c)).alias(c) for c in columns] for keys in key_sets)
+    one_set_each = (F.struct(F.lit(n).alias(_SET), *values) for n, values in enumerate(masked))
     hottest = (
         rows.select(*columns)
         .sample(fraction=per_piece / piece_size, seed=0)

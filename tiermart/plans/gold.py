@@ -130,7 +130,8 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name), F.lit(1), F.expr(CONTROL_COLUMNS.get(name, "null")))
         for name, rows in tables.items()
     )
-    spark, columns = next(iter(tables.values())).sparkSession, "table_name string, n int, amount int"
+    spark = next(iter(tables.values())).sparkSession
+    columns = "table_name string, n int, amount int"
     even_if_empty = literal_rows(spark, [(name, 0, None) for name in tables], columns)
     return (
         reduce(DataFrame.union, counted, even_if_empty)

@@ -185,11 +185,13 @@ def publish_gold(lake: Lake, load_date: date, unknown_members: bool = False) ->
     whose dimension row was rejected. All revenue then counts, and every key can be joined on.
     """
 
+    def publish(name: str, rows: DataFrame) -> None:
+        if unknown_members and "category" in rows.columns:
+            rows = rows.fillna({"category": UNKNOWN_NAME})
+        publish_table(lake, name, rows)
+
     def publish_all(tables: dict[str, DataFrame]) -> None:
-        for name, rows in tables.items():
-            if unknown_members and "category" in rows.columns:
-                tables[name] = rows.fillna({"category": UNKNOWN_NAME})
-        side_by_side(lake.spark, *(partial(publish_table, lake, *table) for table in tables.items()))
+        side_by_side(lake.spark, *(partial(publish, name, tables[name]) for name in tables))
 
     others = gold_tables(lake, load_date)
     if unknown_members:

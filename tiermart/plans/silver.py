@@ -187,6 +187,8 @@ def merge_order_batch(lake: Lake, events: DataFrame, run: Run) -> DataFrame:
 
     side_by_side(lake.spark, partial(quarantine_order_batch, lake, events, run, run.batch), merge)
     rewritten = F.col("merge_id") == merge_id
-    otherwise = {"previous_event_id": F.col("event_id"), "merge_action": F.lit("untouched")}
-    outcome = {name: F.when(rewritten, F.col(name)).otherwise(otherwise[name]) for name in otherwise}
+    outcome = {
+        name: F.when(rewritten, F.col(name)).otherwise(value)
+        for name, value in (("previous_event_id", F.col("event_id")), ("merge_action", "untouched"))
+    }
     return orders.read().withColumns(outcome).drop("merge_id")

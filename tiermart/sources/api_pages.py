@@ -13,7 +13,7 @@ from tiermart.schemas import ORDER_FIELDS
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Read as text, a nested object looks like a string, and a number passes through floating point. So
-# before a page is parsed, the scalar value of every member is made a string that begins with a mark.
+# before a page is parsed, every member's scalar value is made a string that begins with a mark.
 _MARK = "="
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _BARE = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false"

@@ -47,7 +47,8 @@ class UpsertTable:
         touched, buckets = set(), self._buckets()
         if self.table.exists():
             touched = self._touched(changes)
-            changes = self.table.read_buckets(touched).unionByName(changes, allowMissingColumns=True)
+            stored = self.table.read_buckets(touched)
+            changes = stored.unionByName(changes, allowMissingColumns=True)
         placed = changes.withColumn(BUCKET, self._bucket()).repartitionById(buckets, BUCKET)
         merged = self.combine(placed, [BUCKET, *self.keys])
         self.table.replace_buckets(merged, touched, buckets, batch)

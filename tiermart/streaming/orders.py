@@ -47,8 +47,8 @@ def unique_events(lake: Lake) -> Table:
 def start_event_dedup(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append each event to `unique_events` the first time it arrives.
 
-    Copies agree in every column, so a batch is compared only with the partitions of the dates on which
-    its events landed.
+    Copies agree in every column, so a batch is compared only with the partitions of the dates on
+    which its events landed.
     """
     table = unique_events(lake)
 
