@@ -1,9 +1,9 @@
 """Turning conversations into training examples, with DataFrame functions only.
 
 Every assistant turn becomes an example of its own: all earlier turns are its context, and only that
-reply is under the loss mask. A turn is written `<|im_start|>role\\ntext<|im_end|>\\n`. Inside a text,
-a `<` before `|` or a backslash gets a backslash after it, so no text can pass for a marker and the
-original can be restored. Roles are percent-encoded.
+reply is under the loss mask. A turn is written `<|im_start|>role\\ntext<|im_end|>\\n`. Inside a
+text, a `<` before `|` or a backslash gets a backslash after it, so no text can pass for a marker
+and the original can be restored. Roles are percent-encoded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,8 @@ def unescape(text: Column) -> Column:
 def _rendered_turns(conversations: DataFrame, trained_role: str) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     turns = conversations.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))
-    head, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), escape(F.col("text"))
+    head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    body = escape(F.col("text"))
     turns = turns.withColumn("rendered", F.concat(head, body, F.lit(_TURN_TAIL)))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,8 +61,8 @@ def expand_prefixes(
     mask, so that no turn is lost.
 
     A null text or role is empty. Null turn numbers come last and ties are ordered by role and text;
-    repeated rows are repeated turns. Rows with a null id form one conversation. Nothing is cut, so a
-    conversation must fit into one value, as its last example does. No rows give no examples.
+    repeated rows are repeated turns. Rows with a null id form one conversation. Nothing is cut, so
+    a conversation must fit into one value, as its last example does. No rows give no examples.
     """
     marks = F.struct("n_turns", "end", "trainable", "body_chars")
     gathered = _rendered_turns(conversations, trained_role).groupBy("conv_id")
@@ -72,7 +73,8 @@ def expand_prefixes(
     )
 
     def is_target(mark: Column) -> Column:
-        return mark["trainable"] | (F.lit(keep_unanswered) & (mark["n_turns"] == F.col("all_turns")))
+        is_last = mark["n_turns"] == F.col("all_turns")
+        return mark["trainable"] | (is_last & keep_unanswered)
 
     whole, targets = F.array_join("turns", ""), F.filter("marks", is_target)
     planned = gathered.select("conv_id", "all_turns", whole.alias("text"), targets.alias("targets"))

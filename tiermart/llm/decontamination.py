@@ -69,7 +69,7 @@ class Decontaminator:
         return self._passages(docs, benchmark).drop("row_key")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `contaminated`, `n_items`, and the longest passage's words and item."""
+        """Per row: `doc_id`, `contaminated`, `n_items`, and its longest passage's size and item."""
         longest = F.struct((F.col("first_word") - F.col("end_word")).alias("minus"), "item_id")
         found = self._passages(docs, benchmark).groupBy("row_key")
         found = found.agg(
@@ -107,9 +107,10 @@ class Decontaminator:
         """A row for every `mask` at every `place` among the `words`."""
         last = F.size("words") - self.window
         first = F.col("place") + self._lead
+        read = ([i for i, mark in enumerate(mask) if mark == "1"] for mask in self.masks)
         seeds = (
-            F.xxhash64(F.lit(n), *(F.get("words", first + i) for i, m in enumerate(mask) if m == "1"))
-            for n, mask in enumerate(self.masks)
+            F.xxhash64(F.lit(number), *(F.get("words", first + offset) for offset in offsets))
+            for number, offsets in enumerate(read)
         )
         placed = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         return placed.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
@@ -156,7 +157,7 @@ class Decontaminator:
             hits = doc_seeds.join(item_seeds, "seed")
 
         def agrees_from(start: Column) -> Column:
-            ours, theirs = (F.slice(side, start, self.window) for side in ("doc_words", "item_words"))
+            ours, theirs = (F.slice(f"{of}_words", start, self.window) for of in ("doc", "item"))
             equal = F.filter(F.zip_with(ours, theirs, lambda a, b: a == b), lambda same: same)
             return F.size(equal) >= F.col("needed")
 

@@ -42,7 +42,8 @@ class JaccardJoin:
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_shingles` and `component_id`, the least id that links reach."""
         grouped = self._grouped(docs)
-        least = grouped.groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+        members = F.min("doc_id").alias("least"), F.count("*").alias("n")
+        least = grouped.groupBy("group").agg(*members)
         return lookup(grouped, pin(least.where(F.col("n") > 1)), ["group"]).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
@@ -71,8 +72,8 @@ class JaccardJoin:
         """Every link between different sets, and which documents have each set.
 
         The links are (`doc_id`, `other_id`, `similarity`), between the least ids of the sets. The
-        membership is (`doc_id`, `representative_id`). A family of n near copies has n squared links;
-        `groups` is linear there.
+        membership is (`doc_id`, `representative_id`). A family of n near copies has n squared
+        links; `groups` is linear there.
         """
         with self._joining(docs) as (described, join):
             links = join.all_links()
@@ -95,10 +96,10 @@ class JaccardJoin:
     @contextmanager
     def _joining(self, docs: DataFrame) -> Iterator[tuple[DataFrame, SizeAwareJoin]]:
         """Each row's set, and the join of the distinct sets, which are stored meanwhile."""
-        rows = docs.select("doc_id", row_key().alias("row_key"), describe_set(self.width).alias("s"))
-        described = pin(rows.select("doc_id", "row_key", "s.*"))
-        division = self.postings_per_task, self.hot_frequency
-        sets = pin(linkable_sets(docs.select("text"), described, self.width, self.percent, *division))
+        columns = row_key().alias("row_key"), describe_set(self.width).alias("set")
+        described = pin(docs.select("doc_id", *columns).select("doc_id", "row_key", "set.*"))
+        settings = self.width, self.percent, self.postings_per_task, self.hot_frequency
+        sets = pin(linkable_sets(docs.select("text"), described, *settings))
         try:
             yield described, SizeAwareJoin(sets, self.percent, self.boundary)
         finally:

@@ -139,7 +139,7 @@ class SizeAwareJoin:
         return kept
 
     def _links_across_groups(self, entries: DataFrame) -> DataFrame:
-        """Scan each bucket for its members outside its largest group, which is never self-joined."""
+        """Let the members outside a bucket's largest group scan it; that group never does."""
         mixed = pin(
             entries.groupBy("bucket", "group")
             .count()

@@ -29,6 +29,7 @@ _SEEN_PER_HOT_SHINGLE = 50
 _REMEMBERED_SETS = 500_000
 _POSTED_BYTES = 4 << 20
 _POSTINGS = "part int, set_ids array<long>, items array<long>"
+_SETS = "set_id long, size long, typicality double, shared array<long>"
 
 
 class HotShingles(NamedTuple):
@@ -203,5 +204,5 @@ def linkable_sets(
         .mapInArrow(census.rank, _POSTINGS)
         .unionByName(sizes)
         .repartitionById(parts, "part")
-        .mapInArrow(census.assemble, "set_id long, size long, typicality double, shared array<long>")
+        .mapInArrow(census.assemble, _SETS)
     )

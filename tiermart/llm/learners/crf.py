@@ -64,7 +64,8 @@ def log_loss(
     evidence, coupling = design @ parameters[:-1], parameters[-1]
     forward, backward = chains.sweep(evidence, coupling)
     left, right = forward[chains.followed], backward[chains.followed + 1]
-    log_partition = np.logaddexp(left, coupling).sum() + np.logaddexp(forward[chains.lasts], 0).sum()
+    ends = forward[chains.lasts]
+    log_partition = np.logaddexp(left, coupling).sum() + np.logaddexp(ends, 0).sum()
     alike = np.sum(labels[chains.followed] == labels[chains.followed + 1])
     expected_alike = sigmoid(coupling + np.logaddexp(left + right, 0) - np.logaddexp(left, right))
     errors = sigmoid(forward + backward - evidence) - labels

@@ -20,7 +20,7 @@ _CALIBRATION_FOLDS = 4
 
 
 class Finding(NamedTuple):
-    """A span to redact, with the probability that it is personal and whether its format proves it."""
+    """A span to redact, how likely it is to be personal, and whether its format proves it."""
 
     kind: str
     start: int
@@ -58,9 +58,9 @@ def redacted(text: str, findings: Iterable[Finding]) -> str:
 class PiiDetector(NamedTuple):
     """Trees, the slope and offset that make their margins log-odds, and a threshold per kind.
 
-    A null or empty text has no spans. Texts of any length are searched whole, row by row and without
-    a shuffle, so null and repeated ids make no difference. Of equally likely candidates that
-    overlap, the one that starts first wins, then the longer.
+    A null or empty text has no spans. Texts of any length are searched whole, row by row and
+    without a shuffle, so null and repeated ids make no difference. Of equally likely candidates
+    that overlap, the one that starts first wins, then the longer.
     """
 
     trees: BoostedTrees
@@ -94,8 +94,8 @@ class PiiDetector(NamedTuple):
             texts = _decoded(encoded)
             return list(map(redacted, texts, self.find(texts)))
 
-        text = F.col("text")
-        return docs.withColumn("text", F.when(text.isNotNull(), text_function(cleaned, "string")(text)))
+        text = F.when(F.isnotnull("text"), text_function(cleaned, "string")("text"))
+        return docs.withColumn("text", text)
 
 
 def _decoded(texts: list[bytes]) -> list[str]:
@@ -118,7 +118,8 @@ def _calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 
 def threshold_for(scores: np.ndarray, labels: np.ndarray, precision: float, least: float) -> float:
     """The lowest threshold, from `least` on, at which the chosen examples have that precision."""
-    for threshold in (least, *np.nextafter(np.unique(scores[(scores >= least) & (labels == 0)]), 2)):
+    wrong = np.unique(scores[(scores >= least) & (labels == 0)])
+    for threshold in (least, *np.nextafter(wrong, 2)):
         chosen = labels[scores >= threshold]
         if chosen.sum() >= precision * len(chosen):
             break
@@ -135,20 +136,21 @@ def fit_pii_detector(
 ) -> PiiDetector:
     """Fit the detector to rows of `text` and `spans`, an array of (kind, start, end).
 
-    It learns from a repeatable sample of at most `max_texts` short texts. A quarter of them are held
-    back to calibrate the scores, and to raise each kind's threshold from `least_score` until its
-    findings have the wanted `precision`. Texts without any candidate can't be learned from.
+    It learns from a repeatable sample of at most `max_texts` short texts. A quarter of them are
+    held back to calibrate the scores, and to raise each kind's threshold from `least_score` until
+    its findings have the wanted `precision`. Texts without any candidate can't be learned from.
     """
     sample = annotated.select("text", "spans").dropna(subset="text")
     sample = sample.orderBy(F.xxhash64("text"), "spans").limit(max_texts).collect()
     examples = [
-        (describe(text, span), span in map(tuple, spans or ()), span.kind, n % _CALIBRATION_FOLDS == 1)
-        for n, (text, spans) in enumerate(sample)
+        (describe(text, span), span in map(tuple, spans or ()), span.kind, number)
+        for number, (text, spans) in enumerate(sample)
         for span in _candidates(text, suspect_lines(text))
     ]
-    if all(held for *_, held in examples):
+    held = np.array([number % _CALIBRATION_FOLDS == 1 for *_, number in examples])
+    if held.all():
         raise ValueError("the annotated texts hold no candidate spans to learn from")
-    rows, labels, kinds, held = map(np.array, zip(*examples))
+    rows, labels, kinds, _ = map(np.array, zip(*examples))
     labels = labels.astype(float)
     fitted = fit_trees(rows[~held], labels[~held], trees, depth, rate=0.3)
     margins, labels, kinds = fitted.margins(rows[held]), labels[held], kinds[held]

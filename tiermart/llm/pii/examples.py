@@ -42,7 +42,7 @@ _ALWAYS = {
         "+%# %## ### ###",
     ),
     "national_id": ("###-##-####",),
-    "iban": ("DE00##################", "GB00 ^^^^ #### #### #### ##", "ES00 #### #### #### #### ####"),
+    "iban": ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "ES00 #### #### #### #### ####"),
     "secret": tuple(start + rest for start in KEY_PREFIXES for rest in ("^" * 16, "*" * 34)),
 }
 # Formats that are personal only after a cue.
@@ -50,16 +50,18 @@ _AFTER_A_CUE = {
     "phone": ("%#########", "%##-####", "%## ### ###", "0##########"),
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0%-1#", "1#/0%/19##", "%.%.20~#"),
-    "secret": ("&" * 18, "&" * 32, "&" * 40, "*" * 10, "*" * 24, "*" * 44, "??????##", "?????!#***"),
+    "secret": ("&" * 18, "&" * 32, "&" * 40, "*" * 10, "*" * 24, "*" * 44, "??????##", "????!#**"),
 }
 # Look-alikes: versions, amounts, book numbers, times, ranges, tables, codes, links and plain words.
 _HARMLESS = (
-    "#.##.####.#####", "#.#.#.#.##", "% ### ### ###", "%##.###.###.###", "%####.##", "978-#-###-#####-#",
-    "1#:%#:##", "19##-20##", "%##-%###", "20##-0%-1# 1#:##", "## ## ### # ## #### ## ###",
-    "19## 19## 20## 20##", "#.## #.## ##.# #.###", "%#.######, -%#.######", "1############",
-    "(19##) %##-%##", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "AB##^^^^^^^^^^^^", "???::???",
-    "https://??????.???/????/?????-????-##", "????: ????????", "?????=???????", "?????_??????_????????",
-    "????? at ??????.The", "INTERNATIONALISATION", "COUNTERREVOLUTIONS!!", "????????-?????-????????",
+    "#.##.####.#####", "#.#.#.#.##", "% ### ### ###", "%##.###.###.###", "%####.##",
+    "978-#-###-#####-#", "1#:%#:##", "19##-20##", "%##-%###", "20##-0%-1# 1#:##",
+    "## ## ### # ## #### ## ###", "19## 19## 20## 20##", "#.## #.## ##.# #.###",
+    "%#.######, -%#.######", "1############", "(19##) %##-%##",
+    "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "AB##^^^^^^^^^^^^", "???::???",
+    "https://??????.???/????/?????-????-##", "????: ????????", "?????=???????",
+    "?????_??????_????????", "????? at ??????.The", "INTERNATIONALISATION", "COUNTERREVOLUTIONS!!",
+    "????????-?????-????????",
 )
 _LINKS = (" ", " ", ": ", "=", " = ", " is ", " no. ", ' = "', ': "')
 _PROSE = r"(?m)^[\p{L} .,]{20,300}$"
@@ -85,7 +87,8 @@ def _plant(random: Random) -> tuple[str | None, str, str | None]:
         return harmless_cue, _filled(random, _HARMLESS), None
     if kind in _AFTER_A_CUE and (draw < 0.7 or kind not in _ALWAYS):
         value = _filled(random, _AFTER_A_CUE[kind])
-        return random.choice([(random.choice(CUES[kind]), value, kind), (harmless_cue, value, None)])
+        announced = random.choice(CUES[kind]), value, kind
+        return random.choice([announced, (harmless_cue, value, None)])
     value = _filled(random, _ALWAYS[kind])
     if kind in ("card", "iban") and draw < 0.5:
         return harmless_cue, _with_check_digits(kind, value, right=False), None

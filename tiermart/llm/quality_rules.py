@@ -80,7 +80,8 @@ def fit_quality_rules(
     """
     features = _features()
     sample = labelled_sample(docs, labels, label, max_documents)
-    rows = sample.select("label", text_statistics(F.col("text"))).select("label", *features.values())
+    counted = sample.select("label", text_statistics(F.col("text")))
+    rows = counted.select("label", *features.values())
     marks, *columns = np.array(rows.collect(), float).reshape(-1, len(features) + 1).T
     limits = max_rules, max_conditions, min_support
     return QualityRules(learn_rules(dict(zip(features, columns)), marks == 0, *limits))

@@ -133,7 +133,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(words, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     docs = read_table(spark, sf_dir, "documents")
     found = docs.select("doc_id", fit_pii_detector(planted_examples(docs)).spans().alias("found"))

@@ -32,7 +32,8 @@ def _doubled(hashes: Column, width: int) -> Column:
 
 def _covered(starts: Column) -> Column:
     """How many words lie in the windows at the sorted `starts`."""
-    added = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(REPEAT_WINDOW)))
+    whole = F.lit(REPEAT_WINDOW)
+    added = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, whole))
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
 

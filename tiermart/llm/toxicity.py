@@ -51,7 +51,8 @@ class ToxicityModel(NamedTuple):
     def probability(self, text: bytes) -> float:
         """How likely one text is to be toxic."""
         slots, values = hashed_features(text)
-        return float(sigmoid(np.sum(values_of(self.slots, self.weights, slots) * values, dtype=float)))
+        weights = values_of(self.slots, self.weights, slots)
+        return float(sigmoid(np.sum(weights * values, dtype=float)))
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is to be toxic, from 0 to 1."""
@@ -85,7 +86,8 @@ def fit_toxicity(
     try:
         for _ in range(epochs):
             for (slots, values), mark in sample.toLocalIterator(prefetchPartitions=True):
-                learner.update(np.frombuffer(slots, np.int32), np.frombuffer(values, np.float32), mark)
+                features = np.frombuffer(slots, np.int32), np.frombuffer(values, np.float32)
+                learner.update(*features, mark)
     finally:
         sample.unpersist()
     return ToxicityModel(*learner.sparse_weights())
