@@ -5,7 +5,7 @@ it is longer than a window, and then into full windows and one remainder. The re
 longest first, each into the open window that it leaves least room in.
 
 The corpus is dealt at random into pools of thousands of documents, one per task. That mixes the
-sources and wastes less than one more window per pool than would go unfilled anyway.
+sources and leaves each pool enough short pieces to fill its windows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,16 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from tiermart.llm.batches import text_chunks
 from tiermart.llm.corpus import count_shards, in_shards, with_draws
+from tiermart.llm.tokens import ID_TYPE, Encoder
 
-# Token ids are stored as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
 _PIECE = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 _SEQUENCES_PER_POOL = 2**32
-_CACHED_WORDS = 500_000
 _PIECES_PER_BATCH = 1_000
 
 
@@ -79,31 +75,6 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[tuple[int
     return sorted(placed)
 
 
-class _Encoder:
-    """Turns texts into packed ids, optionally through a bounded cache of words."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words: dict[bytes, bytes] = {}
-
-    def _encoded(self, texts: Iterable[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return self._encoded(texts)
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        split = [text.split() for text in texts]
-        unknown = set().union(*split).difference(self._words)
-        self._words.update(zip(unknown, self._encoded(unknown)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-
 class _Piece(NamedTuple):
     doc_id: object
     start: int
@@ -159,11 +130,11 @@ def pack(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
-        encode, end = _Encoder(definition, by_word), np.array(end_id, ID_TYPE).tobytes()
+        encoder, end = Encoder(definition), np.array(end_id, ID_TYPE).tobytes()
+        encode = encoder.by_word if by_word else encoder.by_text
         for batch in batches:
-            encoded = (ids for chunk in text_chunks(batch["text"]) for ids in encode(chunk))
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-                yield from _cut(doc_id, ids + end, window)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                yield from _cut(doc_id, ids.as_py() + end, window)
 
     def pack_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_POOL
