@@ -101,9 +101,11 @@ def test_categories_ignore_letter_case_and_held_out_labels(spark):
     assert (predicted["held"], predicted["nameless"]) == ("Toys", "Kitchen")
 
 
-def test_recommendations_are_new_and_beat_the_best_sellers(spark, small_data):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_root, size):
+    data = f"{data_root}/{size}"
     earlier, later = defaultdict(set), defaultdict(set)
-    for order in dated_orders(Inputs(spark, small_data).orders()).collect():
+    for order in dated_orders(Inputs(spark, data).orders()).collect():
         period = earlier if order.order_date < LAST_QUARTER else later
         period[order.customer_id].add(order.product_id)
     buyers = Counter(product for owned in earlier.values() for product in owned)
@@ -113,7 +115,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, small_data):
         for customer, owned in earlier.items()
     )
 
-    offered = learning.product_recommendations(spark, small_data)
+    offered = learning.product_recommendations(spark, data)
     offers = set(rows_of(offered, "customer_id", "product_id"))
 
     assert len(offers) == 5 * len(earlier)
