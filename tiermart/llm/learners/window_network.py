@@ -24,6 +24,8 @@ _SHAPES = (
     (BRANCHES, _HIDDEN, BRANCHES),
 )
 PARAMETERS = sum(map(prod, _SHAPES))
+# Where each input's embedding lies among the parameters.
+_EMBEDDING_CELLS = np.arange(INPUTS * _EMBEDDING).reshape(INPUTS, _EMBEDDING)
 # Within this range, exponentials neither overflow nor vanish in single precision.
 _LOGIT_LIMIT = 40
 
@@ -65,7 +67,7 @@ class WindowNetwork:
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' summed negative log-probabilities."""
         forward = _Forward(self, windows, targets)
-        slope = WindowNetwork(np.empty_like(self.parameters))
+        slope = WindowNetwork(np.zeros_like(self.parameters))
         branch_errors, leaf_errors = forward.branches, forward.leaves
         branch_errors[forward.true_branch] -= 1
         leaf_errors[forward.true_leaf] -= 1
@@ -80,10 +82,8 @@ class WindowNetwork:
 
         slope.offsets[:] = hidden_errors.sum(axis=0)
         slope.mixing[:] = forward.inputs.T @ hidden_errors
-        cells = (forward.windows[..., None] * _EMBEDDING + np.arange(_EMBEDDING)).ravel()
-        input_errors = (hidden_errors @ self.mixing.T).ravel()
-        summed = np.bincount(cells, input_errors, self.embeddings.size)
-        slope.embeddings[:] = summed.reshape(self.embeddings.shape)
+        cells = _EMBEDDING_CELLS.take(forward.windows, axis=0).ravel()
+        np.add.at(slope.parameters, cells, (hidden_errors @ self.mixing.T).ravel())
         return slope.parameters
 
 

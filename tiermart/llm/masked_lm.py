@@ -82,8 +82,13 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """Count every word of the corpus, and keep the `size` most frequent that occur twice."""
     counted = docs.select("text").mapInArrow(_count_words, "word long, count long")
     counted = pin(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    types, occurrences = counted.agg(F.count("*"), F.sum("count")).first()
-    frequent = counted.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(size)
+    count, types, occurrences, least = F.col("count"), 0, 0, 2
+    classes = counted.groupBy(F.floor(8 * F.log2(count))).agg(F.min(count), F.count("*"), F.sum(count))
+    for _, lowest, members, total in sorted(classes.collect(), reverse=True):
+        if types < size:
+            least = max(2, lowest)
+        types, occurrences = types + members, occurrences + total
+    frequent = counted.where(count >= least).orderBy(F.desc(count), "word").limit(size)
     words, counts = (column.to_numpy() for column in frequent.toArrow())
     unpin(counted)
 
@@ -91,7 +96,7 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     before = (np.cumsum(shared) - shared) / max(1, shared.sum())
     bins = _OWN_OUTPUTS + (before * (OUTPUTS - 1 - _OWN_OUTPUTS)).astype(np.int64)
     outputs = np.concatenate([np.arange(len(counts) - len(shared)), bins, [OUTPUTS - 1]])
-    counts = np.append(counts, (occurrences or 0) - counts.sum() + 1)
+    counts = np.append(counts, occurrences - counts.sum() + 1)
     output_counts = np.bincount(outputs, counts, OUTPUTS)
     log_shares = np.log(counts / output_counts[outputs])
     log_shares[-1] -= np.log(types - len(words) + 1)
