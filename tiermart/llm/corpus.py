@@ -25,6 +25,15 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
+    """The `size` rows, of `total`, whose 64-bit hash `draw` is least.
+
+    Rows whose draw is far too high go first, so that not every task sends `size` of its own.
+    """
+    share = min(1, (2 * size + 50) / max(1, total))
+    return rows.where(draw <= int(share * (2**64 - 1)) - 2**63).orderBy(draw).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The `text` and `label` of at most `max_rows` documents, in a repeatable random order.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tiermart.llm.corpus import bounded_sample
 from tiermart.llm.warc import frames
 from tiermart.llm.warc.records import RECORD_SCHEMA, Capture, format_record, parse_record
 from tiermart.operators.joins import lookup
@@ -33,8 +34,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 
 def _dictionary(pages: DataFrame, date: str, samples: int, size: int) -> bytes:
     beginnings = _captures(pages).withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
-    drawn = beginnings.orderBy(F.xxhash64("page_id", "url"), "payload").limit(samples).collect()
-    records = [format_record(Capture(*row, None, None), date) for row in drawn]
+    drawn = bounded_sample(beginnings, F.xxhash64("page_id", "url"), samples, pages.count())
+    records = [format_record(Capture(*row, None, None), date) for row in drawn.collect()]
     return frames.train_dictionary(records, size)
 
 
