@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.llm.batches import text_function
-from tiermart.llm.corpus import whole_text
+from tiermart.llm.corpus import bounded_sample, whole_text
 from tiermart.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder
 from tiermart.llm.pii.certain import KINDS, Span, is_card
 
@@ -115,14 +115,14 @@ def planted_text(prose: str, seed: str) -> tuple[str, list[Span]]:
 
 
 def planted_examples(docs: DataFrame, count: int = 3_000) -> DataFrame:
-    """`count` rows of `text` and `spans`, made from as many lines of the corpus's plain prose.
+    """`count` rows of `text` and `spans`, made from lines of the corpus's plain prose.
 
-    The lines are a repeatable sample. If there are fewer, they are reused; if none, values stand
-    alone.
+    The lines come from a repeatable sample of `count` documents. If there are fewer, they are
+    reused; if there are none, the values stand alone.
     """
-    lines = docs.select(F.regexp_extract(whole_text(), _PROSE, 0).alias("line"))
-    sample = lines.orderBy(F.col("line") == "", F.xxhash64("line")).limit(count)
-    prose = [row.line for row in sample.collect() if row.line] or [""]
+    lines = docs.select("doc_id", F.regexp_extract(whole_text(), _PROSE, 0).alias("line"))
+    sample = bounded_sample(lines, F.xxhash64("doc_id"), count, docs.count())
+    prose = sorted({row.line for row in sample.collect()} - {""}) or [""]
     planted = text_function(
         lambda seeds: [planted_text(prose[int(n) % len(prose)], n.decode()) for n in seeds],
         "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>",
