@@ -7,7 +7,7 @@ from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, held_out_rows, lab
 from tests.support import rows_of
 from tiermart.llm.learners.ftrl import Ftrl
 from tiermart.llm.queries import toxicity_scores
-from tiermart.llm.toxicity import fit_toxicity, hashed_features
+from tiermart.llm.toxicity import fit_toxicity, hashed_features, words_of
 
 
 def test_without_penalties_the_learner_is_gradient_descent_with_a_rate_per_coordinate():
@@ -31,10 +31,11 @@ def test_a_phrase_is_recognised_across_any_word_in_its_gap(spark):
     model = fit_toxicity(docs, labels(spark, "toxic", [(n, n % 2) for n in range(400)]))
     unseen = range(1000, 1100)
     assert [model.probability(text(n).encode()) >= 0.5 for n in unseen] == [n % 2 for n in unseen]
-    seen = set().union(*(hashed_features(text(n).encode())[0] for n in range(400)))
+    seen = set().union(*(hashed_features(words_of(text(n).encode()))[0] for n in range(400)))
     assert len(model.slots) < len(seen) / 20
     endings = (f"{LONG_TEXT}{ending}".encode() for ending in ("", " you utter turnip" * 50))
-    assert np.diff(list(map(model.probability, endings))) > 0
+    without, with_ending = map(model.probability, endings)
+    assert with_ending > max(without, 0.9)
 
 
 def test_odd_rows_get_a_score_and_no_labels_give_a_half(spark):

@@ -4,11 +4,13 @@ The features are a text's words, their stems, its word pairs, and its pairs with
 between them. They are hashed into a fixed number of slots, of which the L1 penalty leaves few with
 a weight, so the model that goes to the tasks is small and never above `SLOTS` entries.
 
-A null or wordless text gets the score of the bias alone. Texts of any length are scored whole, row
-by row and without a shuffle, so null and repeated ids make no difference.
+A text is as toxic as its worst passage, so a long harmless text can't hide an abusive part. A null
+or wordless text gets the score of the bias alone. Texts of any length are scored whole, row by row
+and without a shuffle, so null and repeated ids make no difference.
 """
 
 import re
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +28,25 @@ SLOTS = 2**22
 DISTANCES = (1, 2, 3)
 # A word's first letters stand for its inflected forms.
 STEM_LETTERS = 5
+PASSAGE_WORDS = 400
 _BIAS_SLOT, _BIAS_VALUE = 0, 0.3
 _WORD = re.compile(r"\w+")
 
 
-def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A text's sorted slots and their values: the bias, then a vector of unit length."""
-    words = _WORD.findall(text.decode(errors="replace").lower())
+def words_of(text: bytes) -> list[str]:
+    """The runs of letters and digits, in lower case."""
+    return _WORD.findall(text.decode(errors="replace").lower())
+
+
+def passages(words: list[str]) -> list[list[str]]:
+    """Equal parts that cover all words, and overlap just enough to keep every pair."""
+    count = len(words) // PASSAGE_WORDS + 1
+    bounds = (len(words) * part // count for part in range(count + 1))
+    return [words[start : end + max(DISTANCES)] for start, end in pairwise(bounds)]
+
+
+def hashed_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted slots of some words and their values: the bias, then a vector of unit length."""
     hashes = hash_words(list(map(str.encode, words)))
     stems = hash_words([word[:STEM_LETTERS].encode() for word in words if len(word) > STEM_LETTERS])
     pairs = (followed_by(followed_by(hashes[:-gap], gap), hashes[gap:]) for gap in DISTANCES)
@@ -50,9 +64,11 @@ class ToxicityModel(NamedTuple):
 
     def probability(self, text: bytes) -> float:
         """How likely one text is to be toxic."""
-        slots, values = hashed_features(text)
-        weights = values_of(self.slots, self.weights, slots)
-        return float(sigmoid(np.sum(weights * values, dtype=float)))
+        return float(sigmoid(max(map(self._log_odds, passages(words_of(text))))))
+
+    def _log_odds(self, words: list[str]) -> float:
+        slots, values = hashed_features(words)
+        return np.sum(values_of(self.slots, self.weights, slots) * values, dtype=float)
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is to be toxic, from 0 to 1."""
@@ -77,7 +93,7 @@ def fit_toxicity(
     Without labels, every text scores a half.
     """
     packed = text_function(
-        lambda texts: [tuple(part.tobytes() for part in hashed_features(t)) for t in texts],
+        lambda texts: [tuple(map(bytes, hashed_features(words_of(text)))) for text in texts],
         "struct<slots: binary, values: binary>",
     )
     sample = labelled_sample(docs, labels, label, max_documents).select(packed("text"), "label")
