@@ -11,7 +11,6 @@ few that get through take their surrounding words into the join.
 
 from dataclasses import dataclass
 from itertools import combinations
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +85,10 @@ class Decontaminator:
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows without any overlap, with all their columns."""
-        key, leaked = f"key_{uuid4().hex}", f"leaked_{uuid4().hex}"
-        found = self._passages(docs, benchmark).select(F.col("row_key").alias(key)).distinct()
-        found = pin(found.withColumn(leaked, F.lit(True)))
-        judged = lookup(docs.withColumn(key, row_key()), found, [key])
-        return judged.where(F.col(leaked).isNull()).drop(key, leaked)
+        found = self._passages(docs, benchmark).select("row_key", F.lit(True).alias("leaked"))
+        rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+        judged = lookup(rows, pin(found.distinct()), ["row_key"])
+        return judged.where(F.isnull("leaked")).select("row.*")
 
     @property
     def _lead(self) -> int:

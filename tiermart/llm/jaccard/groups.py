@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,17 +54,16 @@ class JaccardJoin:
 
         Rows with the same id and text become one even if the text is blank.
         """
-        key, place = f"key_{uuid4().hex}", f"place_{uuid4().hex}"
         alone = F.when(F.col("group").isNull(), F.col("row_key"))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-        staying = self._grouped(docs).groupBy("group", alone).agg(first.alias(key)).select(key)
-        details = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
+        staying = self._grouped(docs).groupBy("group", alone).agg(first.alias("row_key"))
+        repeats = Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text")))
         return (
-            docs.withColumn(key, row_key())
-            .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(details)))
-            .where(F.col(place) == 1)
-            .join(staying, key, "left_semi")
-            .drop(key, place)
+            docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+            .withColumn("place", F.row_number().over(repeats))
+            .where(F.col("place") == 1)
+            .join(staying, "row_key", "left_semi")
+            .select("row.*")
         )
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
