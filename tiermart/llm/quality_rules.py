@@ -32,6 +32,7 @@ RATIOS = {
     "exclamation_share": ("n_exclamations", "word_chars"),
     "mean_word_length": ("word_chars", "n_words"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
