@@ -1,8 +1,8 @@
 """A feed-forward network that predicts a hidden token from the tokens on both sides of it.
 
 The neighbours' embeddings are concatenated and pass one rectified layer. The output is a softmax in
-two levels (Goodman, 2001): first one of `BRANCHES` branches, then one of its `BRANCHES` leaves. That
-gives exact probabilities for all `OUTPUTS` at a small part of a flat softmax's cost.
+two levels (Goodman, 2001): first one of `BRANCHES` branches, then one of its `BRANCHES` leaves.
+That gives exact probabilities for all `OUTPUTS` at a small part of a flat softmax's cost.
 """
 
 from itertools import pairwise

@@ -83,7 +83,8 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     counted = docs.select("text").mapInArrow(_count_words, "word long, count long")
     counted = pin(counted.groupBy("word").agg(F.sum("count").alias("count")))
     count, types, occurrences, least = F.col("count"), 0, 0, 2
-    classes = counted.groupBy(F.floor(8 * F.log2(count))).agg(F.min(count), F.count("*"), F.sum(count))
+    classes = counted.groupBy(F.floor(8 * F.log2(count)))
+    classes = classes.agg(F.min(count), F.count("*"), F.sum(count))
     for _, lowest, members, total in sorted(classes.collect(), reverse=True):
         if types < size:
             least = max(2, lowest)
@@ -112,12 +113,14 @@ class MaskedLanguageModel(NamedTuple):
     def score_texts(self, texts: list[bytes]) -> list[tuple[int, float]]:
         """The number of words of each text, and the sum of their log-probabilities."""
         network, tokens = WindowNetwork(self.parameters), self.vocabulary.tokens(texts)
-        targets, scores = self.vocabulary.outputs[tokens.ranks], self.vocabulary.log_shares[tokens.ranks]
+        targets = self.vocabulary.outputs[tokens.ranks]
+        scores = self.vocabulary.log_shares[tokens.ranks]
         for start in range(0, len(targets), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             scores[batch] += network.log_probabilities(tokens.windows(batch), targets[batch])
         lengths = np.bincount(tokens.documents, minlength=len(texts))
-        return list(zip(lengths.tolist(), np.bincount(tokens.documents, scores, len(texts)).tolist()))
+        totals = np.bincount(tokens.documents, scores, len(texts))
+        return list(zip(lengths.tolist(), totals.tolist()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `pseudo_log_likelihood` (nats) and `pseudo_perplexity`.
@@ -134,7 +137,9 @@ class MaskedLanguageModel(NamedTuple):
         )
 
 
-def _trained(shards: DataFrame, vocabulary: Vocabulary, state: np.ndarray, rate: float) -> np.ndarray:
+def _trained(
+    shards: DataFrame, vocabulary: Vocabulary, state: np.ndarray, rate: float
+) -> np.ndarray:
     """Run Adagrad from `state`, the parameters and their squared gradients, in every shard."""
 
     def train_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,7 +118,8 @@ def write_archives(
             name = f"pages-{TaskContext.get().partitionId():06}-{number:04}{SUFFIX}"
             archive = b"".join([frames.dictionary_frame(dictionary), *held])
             _store(folder, name, archive)
-            yield pa.record_batch({"archive": [name], "records": [len(held)], "bytes": [len(archive)]})
+            file = {"archive": name, "records": len(held), "bytes": len(archive)}
+            yield pa.RecordBatch.from_pylist([file])
 
     written = pin(ordered.mapInArrow(write_partition, "archive string, records long, bytes long"))
     files.publish_text(spark, f"{folder}/{FINISHED_MARK}", "")
