@@ -14,6 +14,12 @@ def _hadoop(context: SparkContext):
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
+@lru_cache(maxsize=1)
+def _listing_helpers(context: SparkContext):
+    jvm = context._jvm
+    return jvm.org.apache.hadoop.fs.FileUtil.stat2Paths, jvm.scala.Predef.genericWrapArray
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path, settings = _hadoop(spark.sparkContext)
     location = hadoop_path(path)
@@ -39,7 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+    # The paths come over as one text, since each call into the JVM is a round trip.
+    paths_of, as_sequence = _listing_helpers(spark.sparkContext)
+    paths = as_sequence(paths_of(store.listStatus(location))).mkString("\0").split("\0")
+    return sorted(path.rpartition("/")[2] for path in paths if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
