@@ -192,6 +192,7 @@ def linkable_sets(
         described.where(F.col("set_id").isNotNull())
         .select("set_id", "size")
         .distinct()
+        .coalesce(parts)
         .select(
             F.pmod("set_id", F.lit(parts)).cast("int").alias("part"),
             F.array("set_id").alias("set_ids"),
