@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, settings, work_done
 from tiermart.operators import scd
-from tiermart.plans import facts, kpis
+from tiermart.plans import facts, kpis, silver
 from tiermart.plans.dimensions import CUSTOMER
 from tiermart.queries import quality, reports
-from tiermart.queries.inputs import Inputs
+from tiermart.queries.inputs import RUN, Inputs
 from tiermart.sources.watermarks import changed_since
 
 
@@ -56,6 +56,13 @@ def test_large_lookups_split_hot_keys_after_one_scan_and_copy_nothing(spark, inp
     assert len(re.findall(r"Join .*_piece#.*LeftOuter", plan_of(sales))) == 3
 
 
+def test_a_large_silver_load_writes_nothing_but_its_tables(spark, lake, inputs, as_if_large):
+    with work_done(spark) as work:
+        report = silver.load_orders(lake, inputs.raw("order_events"), inputs.products(), RUN)
+    assert work.rows_written == report.rows_written + report.rows_quarantined
+    assert report.rows_read == inputs.raw("order_events").count()
+
+
 def test_a_merge_shuffles_each_side_once(inputs, as_if_large):
     changes = scd.classify_changes(inputs.raw("customer_dim_stored"), inputs.customers(), CUSTOMER)
     assert plan_of(changes).count("Exchange hashpartitioning") == 2

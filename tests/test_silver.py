@@ -3,13 +3,15 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support import dataset, rows_of, work_done
+from tests.awkward_data import write_datasets
+from tests.support import PLAIN_ROWS, dataset, rows_of, work_done
 from tiermart.functions.dates import time_literal
 from tiermart.operators.conform import Field, conform
 from tiermart.plans import silver
 from tiermart.plans.cleansing import current_orders
 from tiermart.plans.currency import convert_to_dollars
 from tiermart.plans.run import Run
+from tiermart.queries.gold import kpi_monthly_revenue_at_daily_rates
 from tiermart.reports.quality import order_rule_failures
 from tiermart.schemas import declared_schema
 from tiermart.session import literal_rows
@@ -91,6 +93,16 @@ def test_a_rate_holds_from_its_date_until_the_next(spark):
     assert prices == {"0": None, "1": None, "2": 20, "6": 20, "7": 30, "9": 30}
 
 
+def test_daily_rates_stay_exact_and_orders_without_one_are_counted(spark, tmp_path):
+    order = {**PLAIN_ROWS["order_events"], "unit_price": Decimal("0.01"), "quantity": 1000}
+    rate = {"currency": "GBP", "rate_date": date(2023, 1, 2), "rate_to_usd": Decimal("1.234567")}
+    unrated = {"event_id": 2, "order_id": "O2", "currency": "CAD"}
+    orders = [order | {"event_id": 1}, order | unrated]
+    data = write_datasets(tmp_path, {"order_events": orders, "fx_rates": [rate]})
+    figures = "total_net_revenue", "order_count", "unvalued_orders"
+    assert rows_of(kpi_monthly_revenue_at_daily_rates(spark, data), *figures) == [(12.34567, 2, 1)]
+
+
 def test_an_alert_needs_more_failures_than_are_tolerated(spark):
     rows = [{"quantity": None, "order_date": ""}, {"quantity": None}, {}, {}]
     report = order_rule_failures(dataset(spark, "order_events", *rows), tolerated_rate=0.25)

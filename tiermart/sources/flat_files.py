@@ -25,8 +25,8 @@ _LINE_END = r"\r?\n"
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files, as `lines_of` gives them. Many tasks share a large file.
 
-    A first pass counts the lines of each split and finds each file's header. Both passes read the
-    same splits in the same order, so a line has the same place in either.
+    The lines of each split are counted and each file's header is found, then both are joined back.
+    The lines are pinned first, because Spark's splits change with the number of executors.
     """
     line, place = F.col("line"), F.col("_place")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
@@ -37,6 +37,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_place"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    lines = pin(lines)
     splits = lines.groupBy("file_id", "_split").agg(
         F.count("*").alias("lines"),
         F.min(place).alias("start"),

@@ -59,6 +59,10 @@ def start_customer_history(lake: Lake, feed: Feed) -> StreamingQuery:
         if not history.table.missing(batch):
             return
         stored = history.table.read_or_empty(dimensions.NUMBERED_VERSION_SCHEMA)
+        if history.table.exists():
+            # Of the other buckets, only the surrogate keys matter.
+            keys_taken = stored.select("customer_sk")
+            stored = history.read_near(crm).unionByName(keys_taken, allowMissingColumns=True)
         history.merge(dimensions.replayed_customer_versions(stored, crm), batch)
 
     return feed.start(feed.read(), lake.checkpoint("customer_history"), store)
