@@ -1,5 +1,6 @@
 """The random field against enumeration, and the classifier. The junk is made up for the tests."""
 
+import textwrap
 from itertools import pairwise, product
 
 import numpy as np
@@ -53,6 +54,11 @@ def test_the_lines_of_a_mixed_text_are_told_apart_and_weighted_by_length(spark,
     assert score == pytest.approx(np.average(lines, weights=lengths))
 
 
+def test_good_prose_stays_good_however_it_is_wrapped(spark, model):
+    wrapped = [(width, textwrap.fill(prose(500, 205)[8:], width)) for width in (50, 100, 5_000)]
+    assert model.keep_good(documents(spark, wrapped)).count() == 3
+
+
 def test_odd_rows_get_a_score_and_blank_ones_go(spark, model):
     docs = documents(spark, ODD_ROWS)
     scores = [score for (score,) in docs.select(model.score()).collect()]

@@ -32,7 +32,7 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members), 0)
     for byte in range(256)
 )
-_WORDING_FEATURES = 7
+_WORDING_FEATURES = 5
 _FEATURES = len(_BYTE_KINDS) + _WORDING_FEATURES
 
 # Labels are given for whole documents. Joining a few into one chain shows the field how the
@@ -45,7 +45,10 @@ def _lines(text: bytes) -> list[bytes]:
 
 
 def _wording(lines: Sequence[bytes]) -> list[tuple]:
-    """Per line: its length, word length, repetition of three kinds, and how it ends and begins."""
+    """Per line: its length, the length of its words, and repetition of three kinds.
+
+    How a line begins and ends is left out, since that would condemn good prose for being wrapped.
+    """
     described, seen = [], set()
     for line in lines:
         words = line.split()
@@ -56,8 +59,6 @@ def _wording(lines: Sequence[bytes]) -> list[tuple]:
                 1 - len(set(words)) / len(words),
                 sum(map(eq, words, words[1:])) / len(words),
                 line in seen,
-                line.endswith((b".", b"?", b'"')),
-                line[:1].islower(),
             )
         )
         seen.add(line)
