@@ -14,15 +14,18 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 1 << 20
 
 
+def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The whole texts, in order, about `chunk_bytes` at a time."""
+    if len(texts):
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+        yield from (texts[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """The whole texts as UTF-8, in order, about `chunk_bytes` at a time. Null is empty."""
-    if not len(texts):
-        return
-    encoded = texts.cast(pa.large_binary())
-    ends = np.cumsum(pc.binary_length(encoded).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-    for start, stop in pairwise([0, *cuts, len(texts)]):
-        yield [text or b"" for text in encoded[start:stop].to_pylist()]
+    """The `text_slices` as lists of UTF-8. Null is empty."""
+    for some in text_slices(texts.cast(pa.large_binary()), chunk_bytes):
+        yield [text or b"" for text in some.to_pylist()]
 
 
 def text_function(

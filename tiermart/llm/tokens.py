@@ -1,17 +1,21 @@
 """Turning Arrow batches of text into token ids."""
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tiermart.llm.batches import text_slices
+
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Words are tokenised many to a call, with a character between them that texts hardly ever hold.
 _WORDS_PER_CALL = 200
 _DIVIDER = " \x7f "
+_LENGTH_CLASSES = 8
 
 
 class Encoder:
@@ -28,30 +32,49 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def by_text(self, texts: pa.Array) -> pa.Array:
+    def by_text(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text."""
-        return pa.array((self._ids(text.as_py()).tobytes() for text in texts), pa.large_binary())
+        return (self._ids(text.as_py()).tobytes() for text in texts)
 
-    def by_word(self, texts: pa.Array) -> pa.Array:
+    def by_word(self, texts: pa.Array) -> Iterator[bytes]:
         """The same for a tokenizer that drops white space, tokenising each distinct word once."""
-        split = pc.ascii_split_whitespace(texts)
-        starts, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        del split
-        firsts = range(0, len(words.dictionary), _WORDS_PER_CALL)
-        known = [self._together(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in firsts]
-        ids = pa.chunked_array(known, pa.large_binary()).combine_chunks().take(words.indices)
-        _, bounds, data = ids.buffers()
-        return _cut_at(np.frombuffer(bounds, np.int64)[starts], data)
+        slices = list(map(_numbered_words, text_slices(texts)))
+        distinct, places = _distinct(pa.concat_arrays([words.dictionary for _, words in slices]))
+        pa.default_memory_pool().release_unused()
+        firsts = range(0, len(distinct), _WORDS_PER_CALL)
+        groups = (distinct.slice(first, _WORDS_PER_CALL) for first in firsts)
+        known = pa.concat_arrays(list(map(self._together, groups)))
+        for starts, words in slices:
+            _, bounds, data = known.take(places[words.indices.to_numpy()]).buffers()
+            yield from _cut_at(np.frombuffer(bounds, np.int64)[starts], data).to_pylist()
+            places = places[len(words.dictionary) :]
 
     def _together(self, words: pa.Array) -> pa.Array:
         ids = self._ids(_DIVIDER.join([*words.to_numpy(zero_copy_only=False), ""]))
         ends = np.flatnonzero(ids == self._divider[0])
         if len(self._divider) > 1 or len(ends) != len(words):
-            return self.by_text(words)
+            return pa.array(self.by_text(words), pa.large_binary())
         bounds = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
         return _cut_at(bounds, pa.py_buffer(np.delete(ids, ends)))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text's words start, and the words."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.offsets.to_numpy(), split.flatten().dictionary_encode()
+
+
+def _distinct(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and each word's place among them; by length, for small hash tables."""
+    classes = pc.binary_length(words).to_numpy() % _LENGTH_CLASSES
+    found, places = [], np.empty(len(words), np.int32)
+    for chosen in (classes == each for each in range(_LENGTH_CLASSES)):
+        numbered = words.filter(chosen).dictionary_encode()
+        places[chosen] = numbered.indices.to_numpy() + sum(map(len, found))
+        found.append(numbered.dictionary)
+    return pa.concat_arrays(found), places
+
+
 def _cut_at(bounds: np.ndarray, data: pa.Buffer) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), data]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
