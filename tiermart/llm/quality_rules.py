@@ -10,7 +10,7 @@ row and without a shuffle, so null and repeated ids make no difference.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +24,14 @@ from tiermart.llm.text_statistics import text_statistics
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# What rules may test besides the number of words, each as a count over another.
+# What rules may test besides the number of words, each as a count over another. None
+# drifts with the length of a text, so what is learned from short texts holds for long ones.
 RATIOS = {
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "exclamation_share": ("n_exclamations", "word_chars"),
     "mean_word_length": ("word_chars", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
@@ -44,6 +44,11 @@ def _features() -> dict[str, Column]:
     return {**ratios, "n_words": F.col("n_words")}
 
 
+def _fixed_rules() -> tuple[Column, Column]:
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    return words < MIN_WORDS, 100 * repeated > MAX_REPEATED_PERCENT * words
+
+
 class QualityRules(NamedTuple):
     """Rules that reject a text, in order."""
 
@@ -55,8 +60,7 @@ class QualityRules(NamedTuple):
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, its statistics, `base_failed`, `kept` and the `reason` if it isn't."""
-        too_short = F.col("n_words") < MIN_WORDS
-        repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+        too_short, repetitive = _fixed_rules()
         reason = F.when(too_short, "too few words").when(repetitive, "repeated passages")
         features = _features()
         for rule, wording in zip(self.rules, self.describe()):
@@ -76,13 +80,13 @@ def fit_quality_rules(
 ) -> QualityRules:
     """Learn rules for the documents that `labels` marks bad (0) rather than good (1).
 
-    It learns from a repeatable sample of at most `max_documents`. Without bad examples no rule is
-    learned, and only the fixed ones apply.
+    It learns from those that the fixed rules leave of a repeatable sample of at most
+    `max_documents`. Without bad examples no rule is learned, and only the fixed ones apply.
     """
     features = _features()
     sample = labelled_sample(docs, labels, label, max_documents)
     counted = sample.select("label", text_statistics(F.col("text")))
-    rows = counted.select("label", *features.values())
+    rows = counted.where(~or_(*_fixed_rules())).select("label", *features.values())
     marks, *columns = np.array(rows.collect(), float).reshape(-1, len(features) + 1).T
     limits = max_rules, max_conditions, min_support
     return QualityRules(learn_rules(dict(zip(features, columns)), marks == 0, *limits))

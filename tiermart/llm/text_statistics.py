@@ -60,10 +60,10 @@ def _surplus(values: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """A generator of one row of counts for a non-null text, to be used in `select`.
 
-    `n_words`, `word_chars` and `n_distinct_words` describe the words, and `n_doubled_words` are the
-    same as the one before. `n_lines` counts the lines with a word, and `n_dup_lines` those equal to
-    an earlier one. `n_repeat_words` counts the words in any eight-word window that occurs twice.
-    The rest count characters of a class.
+    `n_words` and `word_chars` describe the words, and `n_doubled_words` equal the one before.
+    `n_lines` counts the lines with a word, and `n_dup_lines` those equal to an earlier one.
+    `n_repeat_words` counts the words in any eight-word window that occurs twice. The rest count
+    characters of a class.
 
     Being generated, the counts are computed once even if filters and projections repeat them.
     """
@@ -73,7 +73,6 @@ def text_statistics(text: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_distinct_words": F.size(F.array_distinct(words)),
             "n_doubled_words": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": _surplus(lines),
