@@ -1,13 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tiermart.operators.skew import ROWS_PER_PIECE_SETTING
 from tiermart.queries import sql
@@ -155,5 +156,8 @@ def work_done(spark):
     jobs = range(first, context.dagScheduler().numTotalJobs())
     work.jobs = len(jobs)
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        work.rows_read += store.lastStageAttempt(stage).inputRecords()
-        work.rows_written += store.lastStageAttempt(stage).outputRecords()
+        # A long session forgets its skipped stages at once; they did no work.
+        with suppress(Py4JJavaError):
+            done = store.lastStageAttempt(stage)
+            work.rows_read += done.inputRecords()
+            work.rows_written += done.outputRecords()
