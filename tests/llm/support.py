@@ -39,7 +39,7 @@ ODD_ROWS = [
     (6, prose(7)),
     (None, prose(8)),
     (None, None),
-    (-(2**63), "É😀   \x00 end"),
+    (-(2**63), "É😀\u00a0\u2028 \x00 end"),
 ]
 
 

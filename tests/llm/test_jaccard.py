@@ -115,6 +115,19 @@ def test_a_large_family_of_near_copies_costs_linear_work(spark):
     assert work.rows_written < 100 * 3_000
 
 
+def test_near_misses_among_many_variants_are_not_stored_as_pairs(spark):
+    random, rows = Random(0), []
+    for doc_id in range(1_000):
+        words = prose(0, 150).split()
+        for place in random.sample(range(10, 140), 3):
+            words[place] = f"w{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    with work_done(spark) as work:
+        groups = JaccardJoin(boundary=0).groups(documents(spark, rows)).collect()
+    assert_same_rows(groups, brute_force_groups(rows))
+    assert work.rows_written < 100 * len(rows)
+
+
 def test_the_boundary_minimises_the_total_cost():
     assert choose_boundary([(300, 90, 10), (10, 1, 5), (20, 9, 8), (40, 4, 20)]) == 41
     assert choose_boundary([(10, 5, 1)]) == choose_boundary([]) == 0

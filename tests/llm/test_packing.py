@@ -54,7 +54,7 @@ def test_every_item_goes_into_the_tightest_window(capacity, numbers):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_every_id_of_odd_rows_lies_in_one_piece(spark, name):
-    rows = [*ODD_ROWS, (9, "it 's<|endoftext|> e ́ ΟΔΟΣ a\x1fb\x85c \x7f"), (10, "a " * 99)]
+    rows = [*ODD_ROWS, (9, "it 's<|endoftext|> e \u0301 ΟΔΟΣ a\x1fb\x85c \x7f"), (10, "a " * 99)]
     path, docs = tokenizer_path(name), documents(spark, rows)
     pieces = pack(docs, path, 1, 100, by_word=name == TOKENIZER_FILE, pool_bytes=200_000)
     found = rows_of(pieces, "doc_id", "start", "doc_tokens", "ids")

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.llm.jaccard.sets import LEVEL_SHIFT
+from tiermart.llm.jaccard.sets import BITMAP_WORDS, LEVEL_SHIFT
 from tiermart.operators.components import connected_components
 from tiermart.operators.joins import lookup, lookup_all
 from tiermart.storage.scratch import pin, unpin
@@ -33,6 +33,17 @@ def choose_boundary(costs: list[tuple[int, float, float]]) -> int:
     return min(zip(extra, [0, *(size + 1 for size, _, _ in classes)]))[1]
 
 
+def _overlap_bound() -> Column:
+    """At most so many shingles are in both an entry's set and its partner's.
+
+    Each bit in which the bitmaps differ proves a shingle that only one has (Sandes et al., 2020).
+    That turns most near misses away inside the join, before they become rows.
+    """
+    ours, theirs = F.col("bitmap"), F.col("partner.bitmap")
+    differing = sum(F.bit_count(ours[n].bitwiseXOR(theirs[n])) for n in range(BITMAP_WORDS))
+    return F.shiftright(F.col("n_shared") + F.col("partner.n_shared") - differing, 1)
+
+
 def with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `group` of each row's `set_id`: the least id among the sets linked with it."""
     joined = lookup(rows, components.withColumnRenamed("node", "set_id"), ["set_id"])
@@ -116,7 +127,7 @@ class SizeAwareJoin:
         )
 
     def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap.cast("long") >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap.cast("long") >= self.percent * (size + other_size)
 
     def _entries_in_company(self) -> DataFrame:
         """The entries that may have a partner in their bucket, with the bucket's `leader`."""
@@ -151,17 +162,21 @@ class SizeAwareJoin:
             )
             .where(F.col("groups") > 1)
         )
-        members = pin(lookup(entries, mixed, ["bucket"]).where(F.col("tiles").isNotNull()))
+        in_mixed = lookup(entries, mixed, ["bucket"]).where(F.col("tiles").isNotNull())
+        sketches = self.sets.select("set_id", "bitmap", F.size("shared").alias("n_shared"))
+        members = pin(lookup(in_mixed, sketches, ["set_id"], keys_from=entries))
+        described = F.struct("set_id", "size", "heavy", "reach", "group", "bitmap", "n_shared")
         outside = F.col("group") != F.col("largest")
         scanning = members.where(outside).select(
             "bucket",
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-            F.struct("set_id", "size", "heavy", "reach", "group").alias("partner"),
+            described.alias("partner"),
         )
         meetings = (
             members.withColumn("tile", F.pmod("set_id", "tiles"))
             .join(scanning, ["bucket", "tile"])
             .where(~outside | (F.col("group") < F.col("partner.group")))
+            .where(self._suffices(_overlap_bound(), F.col("size"), F.col("partner.size")))
         )
         links = self._verified(meetings)
         unpin(mixed, members)

@@ -22,6 +22,8 @@ from tiermart.llm.hashing import followed_by, hash_words, runs, values_of
 # of its hash. Ranks therefore both name shingles and sort them from rare to common.
 LEVEL_SHIFT = 57
 _TOP_LEVEL = 63
+# Each shared shingle flips one bit in its set's bitmap of this many 64-bit words.
+BITMAP_WORDS = 8
 
 # Bounds what is sent to every task. Shingles beyond it take the ordinary route.
 MAX_HOT_SHINGLES = 500_000
@@ -29,7 +31,7 @@ _SEEN_PER_HOT_SHINGLE = 50
 _REMEMBERED_SETS = 500_000
 _POSTED_BYTES = 4 << 20
 _POSTINGS = "part int, set_ids array<long>, items array<long>"
-_SETS = "set_id long, size long, typicality double, shared array<long>"
+_SETS = "set_id long, size long, typicality double, shared array<long>, bitmap array<long>"
 
 
 class HotShingles(NamedTuple):
@@ -163,11 +165,16 @@ class _Census(NamedTuple):
         starts, lengths = runs(set_ids)
         sizes = items[starts]
         offsets = pa.array(np.append(0, np.cumsum(lengths - 1)), pa.int32())
+        ranks, owners = np.delete(items, starts), np.repeat(np.arange(len(starts)), lengths - 1)
+        bitmaps = np.zeros(len(starts) * BITMAP_WORDS, np.int64)
+        words = owners * BITMAP_WORDS + (ranks >> 6) % BITMAP_WORDS
+        np.bitwise_xor.at(bitmaps, words, 1 << (ranks & 63))
         sets = {
             "set_id": set_ids[starts],
             "size": sizes,
             "typicality": np.add.reduceat(items >> LEVEL_SHIFT, starts) / sizes,
-            "shared": pa.ListArray.from_arrays(offsets, np.delete(items, starts)),
+            "shared": pa.ListArray.from_arrays(offsets, ranks),
+            "bitmap": pa.ListArray.from_arrays(np.arange(len(offsets)) * BITMAP_WORDS, bitmaps),
         }
         yield pa.record_batch(sets).filter(100 * (lengths - 1) >= self.percent * sizes)
 
@@ -183,7 +190,8 @@ def linkable_sets(
     """The distinct sets that share at least `percent` of their shingles with other sets.
 
     `described` has the `set_id` and `size` of every text. The result adds `shared`, the ranks of
-    the shared shingles from rare to common, and `typicality`, the mean level of all shingles.
+    the shared shingles from rare to common, their `bitmap`, and `typicality`, the mean level of all
+    shingles.
     """
     postings = described.agg(F.sum("size")).first()[0] or 0
     parts = max(1, ceil(postings / postings_per_task))
