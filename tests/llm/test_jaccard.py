@@ -1,5 +1,6 @@
 """The Jaccard join against brute force."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose, stated_rows
-from tests.support import assert_same_rows, rows_of, work_done
+from tests.support import assert_same_rows, plan_of, rows_of, work_done
 from tiermart.llm.jaccard.groups import JaccardJoin
 from tiermart.llm.jaccard.join import choose_boundary
 from tiermart.llm.queries import near_duplicate_groups
@@ -95,10 +96,11 @@ def test_odd_rows_and_the_exact_threshold(spark, as_if_large):
     assert_same_rows(groups.collect(), brute_force_groups(rows))
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     docs = documents(spark, [*ODD_ROWS, (2, ""), (20, prose(8)), (21, prose(6) + " more")])
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(kept))
     expected = set(ODD_ROWS) - {(None, prose(8))} | {(20, prose(8))}
     assert_same_rows(rows_of(kept, "doc_id", "text"), expected)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -62,6 +63,13 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, name):
     assert max(filled(pieces)) == 100
 
 
+def test_only_blank_texts_and_broken_bytes_are_packed_too(spark):
+    blank = documents(spark, [(1, None), (2, "")])
+    assert rows_of(pack(blank, tokenizer_path(), 1, by_word=True), "length") == [(1,), (1,)]
+    broken = blank.withColumn("text", F.lit(b"a\xff").cast("string"))
+    assert pack(broken, tokenizer_path(), 1, by_word=True).count() == 2
+
+
 def test_the_layout_of_the_input_makes_no_difference(spark):
     docs = documents(spark, [(n, prose(n, n % 30)) for n in range(200)])
     layouts = docs.repartition(1), docs.repartition(7)

@@ -58,11 +58,12 @@ class JaccardJoin:
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
         staying = self._grouped(docs).groupBy("group", alone).agg(first.alias("row_key"))
         repeats = Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text")))
+        # Spark would move a semi join before the window, and so shuffle a hot row's repeats whole.
         return (
             docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
             .withColumn("place", F.row_number().over(repeats))
             .where(F.col("place") == 1)
-            .join(staying, "row_key", "left_semi")
+            .join(staying, "row_key")
             .select("row.*")
         )
 

@@ -142,7 +142,7 @@ def pack(
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     pools = in_shards(with_draws(docs), count_shards(docs, pool_bytes))
-    return pools.mapInArrow(pack_pool, schema)
+    return pools.withColumn("text", F.make_valid_utf8("text")).mapInArrow(pack_pool, schema)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
