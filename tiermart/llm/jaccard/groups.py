@@ -12,6 +12,7 @@ from tiermart.llm.jaccard.join import SizeAwareJoin, with_group
 from tiermart.llm.jaccard.sets import describe_set, linkable_sets
 from tiermart.operators.joins import lookup, lookup_all
 from tiermart.storage.scratch import pin, unpin
+from tiermart.storage.sizing import gathered
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,8 @@ class JaccardJoin:
     def _joining(self, docs: DataFrame) -> Iterator[tuple[DataFrame, SizeAwareJoin]]:
         """Each row's set, and the join of the distinct sets, which are stored meanwhile."""
         columns = row_key().alias("row_key"), describe_set(self.width).alias("set")
-        described = pin(docs.select("doc_id", *columns).select("doc_id", "row_key", "set.*"))
+        rows = docs.select("doc_id", *columns).select("doc_id", "row_key", "set.*")
+        described = pin(gathered(rows))
         settings = self.width, self.percent, self.postings_per_task, self.hot_frequency
         sets = pin(linkable_sets(docs.select("text"), described, *settings))
         try:

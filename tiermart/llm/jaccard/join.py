@@ -61,7 +61,7 @@ class SizeAwareJoin:
     def all_links(self) -> DataFrame:
         """Every linked pair, as `one`, `other` and their `similarity`."""
         entries = self._entries_in_company()
-        links = self._links_across_groups(entries.withColumn("group", F.col("set_id")))
+        links = self._links_across_groups(entries.withColumn("group", F.col("set_id")), entries)
         unpin(entries)
         return links
 
@@ -74,12 +74,11 @@ class SizeAwareJoin:
         entries = self._entries_in_company()
         first_links = self._verified(entries.withColumnRenamed("leader", "partner"))
         components = connected_components(first_links, "one", "other")
-        grouped = pin(with_group(entries.drop("leader"), components))
-        more_links = self._links_across_groups(grouped)
+        more_links = self._links_across_groups(with_group(entries, components), entries)
         if not more_links.isEmpty():
             stars = components.toDF("one", "other").union(more_links.select("one", "other"))
             components = connected_components(stars, "one", "other")
-        unpin(entries, first_links, grouped, more_links)
+        unpin(entries, first_links, more_links)
         return components
 
     def _prefixes(self) -> DataFrame:
@@ -133,7 +132,7 @@ class SizeAwareJoin:
         """The entries that may have a partner in their bucket, with the bucket's `leader`."""
         entries, size, reach = self._entries(), F.col("size"), F.col("reach")
         may_be_the_smaller = self._suffices(reach, size, size)
-        buckets = pin(
+        buckets = (
             entries.groupBy("bucket")
             .agg(
                 F.count("*").alias("members"),
@@ -145,14 +144,12 @@ class SizeAwareJoin:
         )
         promising = self._suffices(reach, size, F.col("least_size"))
         kept = lookup(entries, buckets, ["bucket"]).where(promising)
-        kept = pin(kept.drop("least_size", "typicality"))
-        unpin(buckets)
-        return kept
+        return pin(kept.drop("least_size", "typicality"))
 
-    def _links_across_groups(self, entries: DataFrame) -> DataFrame:
+    def _links_across_groups(self, grouped: DataFrame, entries: DataFrame) -> DataFrame:
         """Let the members outside a bucket's largest group scan it; that group never does."""
         mixed = pin(
-            entries.groupBy("bucket", "group")
+            grouped.groupBy("bucket", "group")
             .count()
             .groupBy("bucket")
             .agg(
@@ -162,7 +159,8 @@ class SizeAwareJoin:
             )
             .where(F.col("groups") > 1)
         )
-        in_mixed = lookup(entries, mixed, ["bucket"]).where(F.col("tiles").isNotNull())
+        in_mixed = lookup(grouped.drop("leader"), mixed, ["bucket"], keys_from=entries)
+        in_mixed = in_mixed.where(F.col("tiles").isNotNull())
         sketches = self.sets.select("set_id", "bitmap", F.size("shared").alias("n_shared"))
         members = pin(lookup(in_mixed, sketches, ["set_id"], keys_from=entries))
         described = F.struct("set_id", "size", "heavy", "reach", "group", "bitmap", "n_shared")

@@ -30,6 +30,8 @@ MAX_HOT_SHINGLES = 500_000
 _SEEN_PER_HOT_SHINGLE = 50
 _REMEMBERED_SETS = 500_000
 _POSTED_BYTES = 4 << 20
+# Few sets of a part are left in the end, too few for a file of their own.
+_PARTS_PER_FILE = 16
 _POSTINGS = "part int, set_ids array<long>, items array<long>"
 _SETS = "set_id long, size long, typicality double, shared array<long>, bitmap array<long>"
 
@@ -214,4 +216,5 @@ def linkable_sets(
         .unionByName(sizes)
         .repartitionById(parts, "part")
         .mapInArrow(census.assemble, _SETS)
+        .coalesce(ceil(parts / _PARTS_PER_FILE))
     )
