@@ -19,6 +19,7 @@ from tiermart.llm.corpus import row_key, whole_text
 from tiermart.operators.joins import lookup
 from tiermart.operators.skew import PIECE, find_hot_keys
 from tiermart.storage.scratch import pin, unpin
+from tiermart.storage.sizing import gathered
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The sieve has at most 2**21 cells of 64 bits, however large the benchmark is.
@@ -74,7 +75,7 @@ class Decontaminator:
         found = found.agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(longest).alias("longest")
         )
-        rows = pin(docs.select("doc_id", row_key().alias("row_key")))
+        rows = pin(gathered(docs.select("doc_id", row_key().alias("row_key"))))
         return lookup(rows, pin(found), ["row_key"]).select(
             "doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -148,7 +149,7 @@ class Decontaminator:
 
     def _passages(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         item_seeds = pin(self._item_seeds(benchmark))
-        doc_seeds = pin(self._sieved_seeds(docs, item_seeds))
+        doc_seeds = pin(gathered(self._sieved_seeds(docs, item_seeds)))
         if hot := find_hot_keys(doc_seeds, ["seed"]):
             hits = hot.scatter(doc_seeds).join(hot.replicate(item_seeds), ["seed", PIECE])
         else:
