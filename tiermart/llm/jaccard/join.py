@@ -132,7 +132,7 @@ class SizeAwareJoin:
         """The entries that may have a partner in their bucket, with the bucket's `leader`."""
         entries, size, reach = self._entries(), F.col("size"), F.col("reach")
         may_be_the_smaller = self._suffices(reach, size, size)
-        buckets = (
+        buckets = pin(
             entries.groupBy("bucket")
             .agg(
                 F.count("*").alias("members"),
@@ -144,7 +144,9 @@ class SizeAwareJoin:
         )
         promising = self._suffices(reach, size, F.col("least_size"))
         kept = lookup(entries, buckets, ["bucket"]).where(promising)
-        return pin(kept.drop("least_size", "typicality"))
+        kept = pin(kept.drop("least_size", "typicality"))
+        unpin(buckets)
+        return kept
 
     def _links_across_groups(self, grouped: DataFrame, entries: DataFrame) -> DataFrame:
         """Let the members outside a bucket's largest group scan it; that group never does."""
