@@ -64,6 +64,25 @@ def test_unseen_documents_are_likelier_than_by_word_counts_alone(spark, small_da
     assert trained > untrained
 
 
+def test_scores_do_not_depend_on_how_many_words_the_tasks_hold(spark):
+    # Made up for the test: 9,000 words that occur two to six times each.
+    words = [f"w{n}" for n in range(9_000) for _ in range(2 + min(4, n // 500))]
+    Random(0).shuffle(words)
+    docs = documents(spark, [(n % 90 or None, " ".join(words[n::100])) for n in range(100)])
+    few, every = (fit_masked_lm(docs, size, steps=2, shard_bytes=50_000) for size in (7_200, 9_000))
+    texts = ["w8000 w600 w8001", "w8000 w0 w8001", "w8000 unseen w8001", None]
+
+    def likelihoods(model, rows):
+        return sorted(row.pseudo_log_likelihood for row in model.score(rows).collect())
+
+    for rows in (docs, documents(spark, list(enumerate(texts)))):
+        assert likelihoods(few, rows) == pytest.approx(likelihoods(every, rows))
+    encoded = [(text or "").encode() for text in texts]
+    assert np.allclose(few.score_texts(encoded), every.score_texts(encoded))
+    assert len(set(few.score_texts(encoded))) == len(texts)
+    assert (len(few.vocabulary.words), few.vocabulary.rare.count()) == (7_200, 1_800)
+
+
 @pytest.mark.parametrize("learned_from", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_are_scored_whole(spark, learned_from):
     model = fit_masked_lm(documents(spark, learned_from), steps=1)

@@ -6,8 +6,10 @@ counted, and every document is trained on once, in shards whose networks are the
 et al., 2010).
 
 The most frequent words are outputs of the network. Rarer ones share an output, which is divided
-among them by their counts; those beyond the vocabulary share the last one equally. Words are split
-at ASCII white space and keep their case and punctuation, which tell much about a text's quality.
+among them by their counts; those seen once or never share the last one equally. Every task holds
+the most frequent words, and a join brings each shard the counts of its other words, so the number
+held has no effect on a score. Words are split at ASCII white space and keep their case and
+punctuation, which tell much about a text's quality.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,11 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.llm.batches import text_chunks, text_function
-from tiermart.llm.corpus import count_shards, in_shards, with_draws
+from tiermart.llm.batches import text_chunks
+from tiermart.llm.corpus import count_shards, in_shards, whole_text, with_draws
 from tiermart.llm.hashing import hash_words, runs
 from tiermart.llm.learners.window_network import INPUTS, OUTPUTS, RADIUS, WindowNetwork
 from tiermart.storage.scratch import pin, unpin
@@ -31,6 +33,7 @@ _OWN_INPUTS = _EDGE_INPUT - OUTPUTS
 _NEIGHBOURS = np.array([offset for offset in range(-RADIUS, RADIUS + 1) if offset])
 _BATCH_TOKENS = 2048
 _COUNTED_BYTES = 8 << 20
+_SCORED_BYTES = 32 << 20
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -51,12 +54,42 @@ class Tokens(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """The known `words` by rank. The arrays have one more entry, for any other word."""
+    """The `words` at hand, the most frequent first, and a table of the `rare` ones, if any.
+
+    `outputs` and `log_shares` have one more entry, for a word seen once or never. A word without an
+    output of its own takes that of its count among the `levels`, the distinct counts in order.
+    """
 
     words: pd.Index
     outputs: np.ndarray
     log_shares: np.ndarray
     output_counts: np.ndarray
+    levels: np.ndarray
+    level_outputs: np.ndarray
+    rare: DataFrame | None = None
+
+    def for_tasks(self) -> "Vocabulary":
+        """Without the table, which can't be sent to a task."""
+        return self._replace(rare=None)
+
+    def including(self, words: np.ndarray, counts: np.ndarray) -> "Vocabulary":
+        """With some rows of `rare` at hand as well. They may be repeated."""
+        words, firsts = np.unique(words, return_index=True)
+        outputs = self.level_outputs[np.searchsorted(self.levels, counts[firsts])]
+        log_shares = np.log(counts[firsts] / self.output_counts[outputs])
+        return self._replace(
+            words=pd.Index(np.concatenate([self.words, words])),
+            outputs=np.insert(self.outputs, -1, outputs),
+            log_shares=np.insert(self.log_shares, -1, log_shares),
+        )
+
+    def covering(self, texts: list[bytes]) -> "Vocabulary":
+        """With the rare words of a few texts fetched from the table."""
+        if self.rare is None:
+            return self
+        wanted = pa.table({"word": np.unique(_words(b" ".join(texts)))})
+        found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "word", "left_semi")
+        return self.including(*(column.to_numpy() for column in found.toArrow()))
 
     def tokens(self, texts: list[bytes]) -> Tokens:
         """Lay texts end to end, with edges between them so that no window spans two."""
@@ -79,42 +112,122 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """Count every word of the corpus, and keep the `size` most frequent that occur twice."""
+    """Count every word of the corpus, and have the `size` most frequent that occur twice at hand.
+
+    Words that are inputs of the network are at hand whatever the `size`. A corpus of n words has
+    fewer than sqrt(2n) distinct counts, so these can be gathered.
+    """
     counted = docs.select("text").mapInArrow(_count_words, "word long, count long")
     counted = pin(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    count, types, occurrences, least = F.col("count"), 0, 0, 2
-    classes = counted.groupBy(F.floor(8 * F.log2(count)))
-    classes = classes.agg(F.min(count), F.count("*"), F.sum(count))
-    for _, lowest, members, total in sorted(classes.collect(), reverse=True):
-        if types < size:
-            least = max(2, lowest)
-        types, occurrences = types + members, occurrences + total
+    histogram = counted.groupBy("count").agg(F.count("*").alias("types")).toArrow().sort_by("count")
+    levels, types = (column.to_numpy() for column in histogram)
+    count, size, rare = F.col("count"), max(size, _OWN_INPUTS), None
+    least = int(levels[np.cumsum(types[::-1])[::-1] >= size].max(initial=2))
     frequent = counted.where(count >= least).orderBy(F.desc(count), "word").limit(size)
     words, counts = (column.to_numpy() for column in frequent.toArrow())
+    if types[levels > 1].sum() > size:
+        later = (count < least) | ((count == least) & (F.col("word") > int(words[-1])))
+        rare = pin(counted.where((count > 1) & later))
     unpin(counted)
 
-    shared = counts[_OWN_OUTPUTS:]
-    before = (np.cumsum(shared) - shared) / max(1, shared.sum())
+    own, masses = counts[:_OWN_OUTPUTS], np.where(levels > 1, levels * types, 0)
+    shared = masses.sum() - own.sum()
+    before = np.maximum(0, shared - np.cumsum(masses)) / max(1, shared)
     bins = _OWN_OUTPUTS + (before * (OUTPUTS - 1 - _OWN_OUTPUTS)).astype(np.int64)
-    outputs = np.concatenate([np.arange(len(counts) - len(shared)), bins, [OUTPUTS - 1]])
-    counts = np.append(counts, occurrences - counts.sum() + 1)
-    output_counts = np.bincount(outputs, counts, OUTPUTS)
-    log_shares = np.log(counts / output_counts[outputs])
-    log_shares[-1] -= np.log(types - len(words) + 1)
-    return Vocabulary(pd.Index(words), outputs, log_shares, output_counts)
+    level_outputs = np.where(levels > 1, bins, OUTPUTS - 1)
+    sharing = types - np.bincount(np.searchsorted(levels, own), minlength=len(levels))
+    output_counts = np.bincount(level_outputs, levels * sharing, OUTPUTS)
+    output_counts[: len(own)] = own
+    output_counts[-1] += 1
+
+    binned = level_outputs[np.searchsorted(levels, counts[len(own) :])]
+    outputs = np.concatenate([np.arange(len(own)), binned, [OUTPUTS - 1]])
+    log_shares = np.log(np.append(counts, 1) / output_counts[outputs])
+    return Vocabulary(
+        pd.Index(words), outputs, log_shares, output_counts, levels, level_outputs, rare
+    )
+
+
+def _step(steps: int) -> Column:
+    return F.shiftright("draw", 40) % steps
+
+
+class Sharding(NamedTuple):
+    """`docs` divided by step and shard, and for each such `part` its `rare` words and counts."""
+
+    docs: DataFrame
+    drawn: DataFrame
+    shards: int
+    steps: int
+    rare: DataFrame | None
+
+    def dealt(self, step: int | None = None) -> DataFrame:
+        """The shards of one step or of all, each led by the rows that list its rare words."""
+        rows = self.drawn if step is None else self.drawn.where(_step(self.steps) == step)
+        if self.rare is not None:
+            part = F.col("part")
+            lists = self.rare if step is None else self.rare.where(part % self.steps == step)
+            # A shard's number is the least draw that is dealt to it.
+            leaders = lists.select(F.floor(part / self.steps).alias("draw"), "words", "counts")
+            rows = rows.unionByName(leaders, allowMissingColumns=True)
+        return in_shards(rows, self.shards)
+
+
+def _sharding(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int, steps: int) -> Sharding:
+    """Divide the rows, and join the words not at hand to their counts. None of these is hot."""
+    drawn, shards = with_draws(docs), count_shards(docs, shard_bytes * steps)
+    if vocabulary.rare is None:
+        return Sharding(docs, drawn, shards, steps, None)
+    at_hand = vocabulary.words
+
+    def other_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            for texts in text_chunks(batch["text"]):
+                by_text = [_words(text) for text in texts]
+                words = np.concatenate(by_text)
+                owners = np.repeat(parts[: len(texts)], list(map(len, by_text)))
+                other, parts = at_hand.get_indexer(words) < 0, parts[len(texts) :]
+                yield pa.record_batch({"part": owners[other], "word": words[other]})
+
+    part = F.col("draw") % shards * steps + _step(steps)
+    rare = (
+        drawn.select(part.alias("part"), "text")
+        .mapInArrow(other_words, "part long, word long")
+        .join(vocabulary.rare, "word")
+        .groupBy("part")
+        .agg(F.collect_list(F.struct("word", "count")).alias("found"))
+        .select("part", F.col("found.word").alias("words"), F.col("found.count").alias("counts"))
+    )
+    return Sharding(docs, drawn, shards, steps, pin(rare))
+
+
+def _with_vocabulary(
+    shard: Iterable[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[tuple[pa.RecordBatch, Vocabulary]]:
+    """The documents of a dealt shard, batch by batch, with a vocabulary of all their words."""
+    complete, words, counts = vocabulary, [], []
+    for batch in shard:
+        if leaders := batch["text"].null_count:
+            words.append(batch["words"].flatten().to_numpy())
+            counts.append(batch["counts"].flatten().to_numpy())
+            complete = vocabulary.including(np.concatenate(words), np.concatenate(counts))
+        if leaders < len(batch):
+            yield batch[leaders:], complete
 
 
 class MaskedLanguageModel(NamedTuple):
-    """A vocabulary and the parameters of its `WindowNetwork`."""
+    """A vocabulary, the parameters of its `WindowNetwork`, and the `corpus` that they came from."""
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    corpus: Sharding | None = None
 
     def score_texts(self, texts: list[bytes]) -> list[tuple[int, float]]:
         """The number of words of each text, and the sum of their log-probabilities."""
-        network, tokens = WindowNetwork(self.parameters), self.vocabulary.tokens(texts)
-        targets = self.vocabulary.outputs[tokens.ranks]
-        scores = self.vocabulary.log_shares[tokens.ranks]
+        vocabulary = self.vocabulary.covering(texts)
+        network, tokens = WindowNetwork(self.parameters), vocabulary.tokens(texts)
+        targets, scores = vocabulary.outputs[tokens.ranks], vocabulary.log_shares[tokens.ranks]
         for start in range(0, len(targets), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             scores[batch] += network.log_probabilities(tokens.windows(batch), targets[batch])
@@ -128,12 +241,27 @@ class MaskedLanguageModel(NamedTuple):
         A null or blank text has no tokens, a likelihood of 0 and a null perplexity. Texts of any
         length are scored whole and row by row, so null and repeated ids make no difference.
         """
-        scored = text_function(self.score_texts, "struct<n_tokens: long, total: double>")
-        return docs.select("doc_id", scored("text").alias("scored")).select(
+        at_hand, parameters = self.vocabulary.for_tasks(), self.parameters
+        if self.vocabulary.rare is None:
+            rows = docs.select("doc_id", whole_text().alias("text"))
+        elif self.corpus and docs is self.corpus.docs:
+            rows = self.corpus.dealt()
+        else:
+            rows = _sharding(docs, self.vocabulary, _SCORED_BYTES, 1).dealt()
+
+        def score_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, vocabulary in _with_vocabulary(batches, at_hand):
+                score_texts = MaskedLanguageModel(vocabulary, parameters).score_texts
+                scores = (one for texts in text_chunks(batch["text"]) for one in score_texts(texts))
+                lengths, totals = map(pa.array, zip(*scores), (pa.int64(), pa.float64()))
+                yield pa.record_batch(dict(doc_id=batch["doc_id"], n_tokens=lengths, total=totals))
+
+        columns = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, total double"
+        return rows.mapInArrow(score_shard, columns).select(
             "doc_id",
-            "scored.n_tokens",
-            F.col("scored.total").alias("pseudo_log_likelihood"),
-            F.exp(-F.try_divide("scored.total", "scored.n_tokens")).alias("pseudo_perplexity"),
+            "n_tokens",
+            F.col("total").alias("pseudo_log_likelihood"),
+            F.exp(-F.try_divide("total", "n_tokens")).alias("pseudo_perplexity"),
         )
 
 
@@ -145,9 +273,14 @@ def _trained(
     def train_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random = state.copy(), np.random.default_rng(0)
         network, squares = WindowNetwork(own[0]), own[1]
-        for texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-            tokens = vocabulary.tokens(texts)
-            targets, order = vocabulary.outputs[tokens.ranks], random.permutation(len(tokens.ranks))
+        chunks = (
+            (texts, complete)
+            for batch, complete in _with_vocabulary(batches, vocabulary)
+            for texts in text_chunks(batch["text"])
+        )
+        for texts, complete in chunks:
+            tokens = complete.tokens(texts)
+            targets, order = complete.outputs[tokens.ranks], random.permutation(len(tokens.ranks))
             for start in range(0, len(order), _BATCH_TOKENS):
                 chosen = order[start : start + _BATCH_TOKENS]
                 gradient = network.gradient(tokens.windows(chosen), targets[chosen])
@@ -177,12 +310,12 @@ def fit_masked_lm(
     """Learn the model from every row, in `steps` that each train on their share and average.
 
     Repeated rows count as often as they occur. An empty corpus gives a model that knows no word.
+    `vocabulary_size` words are held in every task, which saves joining them and changes no score.
     """
     vocabulary = count_vocabulary(docs, vocabulary_size)
     start = WindowNetwork.untrained(vocabulary.output_counts).parameters
     state = np.stack([start, np.full_like(start, 0.1)])
-    drawn, shards = with_draws(docs), count_shards(docs, shard_bytes * steps)
+    corpus = _sharding(docs, vocabulary, shard_bytes, steps)
     for step in range(steps):
-        share = drawn.where(F.shiftright("draw", 40) % steps == step)
-        state = _trained(in_shards(share, shards), vocabulary, state, learning_rate)
-    return MaskedLanguageModel(vocabulary, state[0])
+        state = _trained(corpus.dealt(step), vocabulary.for_tasks(), state, learning_rate)
+    return MaskedLanguageModel(vocabulary, state[0], corpus)
