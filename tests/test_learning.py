@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, permutations
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -133,6 +134,27 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark, monkeypatch):
     assert (ranks, sorted(products)) == ((1, 2), ["X", "Y"])
 
 
+def test_every_pair_of_a_large_account_counts(spark, either_route):
+    random, catalogue = Random(0), [f"P{n}" for n in range(150)]
+    sizes = [110, 70, 40, 33, *[1, 2, 3] * 10]
+    owned = {f"C{n}": random.sample(catalogue, size) for n, size in enumerate(sizes)}
+    buyers, weights = Counter(p for products in owned.values() for p in products), Counter()
+    for products in owned.values():
+        weights.update(dict.fromkeys(permutations(products, 2), round(10**12 / len(products))))
+    expected, prior = [], recommendations.PRIOR_BUYERS
+    for customer, products in owned.items():
+        ranking = sorted(
+            (-max(weights[p, new] / 10**12 / (buyers[p] + prior) for p in products), -sold, new)
+            for new, sold in buyers.items()
+            if new not in products
+        )
+        expected += [(customer, rank, new) for rank, (*_, new) in enumerate(ranking[:5], 1)]
+
+    rows = ({"order_id": c + p, "customer_id": c, "product_id": p} for c in owned for p in owned[c])
+    orders = current_orders(dataset(spark, "order_events", *rows))
+    assert_same_rows(rows_of(recommendations.recommend_products(orders, LAST_QUARTER)), expected)
+
+
 def test_only_the_planted_incidents_are_flagged(spark):
     events = []
     for night in (night for night in range(30) if night not in (23, 24)):
