@@ -11,13 +11,14 @@ from hypothesis import strategies as st
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 from tiermart.llm.learners.boosting import fit_trees
-from tiermart.llm.pii.candidates import suspect_lines
+from tiermart.llm.pii.candidates import propose, suspect_lines
 from tiermart.llm.pii.certain import CERTAIN_KINDS, certain_spans, listing_order
 from tiermart.llm.pii.detector import fit_pii_detector, redacted, threshold_for
 from tiermart.llm.pii.examples import planted_examples, planted_text
 from tiermart.llm.queries import personal_data_spans, read_table
 
 FRAGMENTS = [*"a_@.-+ (\n😀0", "a@b.c", "1.2.", "256", "4111", "000000", "+49 "]
+SPELLED_OUT = [*" .-+/é\n", "jo", " at ", " dot ", " at b", ".org", "AKIA", "QwErTyUi"]
 
 
 def luhn(digits):
@@ -54,6 +55,28 @@ def test_certain_spans_are_the_leftmost_matches_that_pass(pieces):
     assert sorted(found, key=listing_order) == brute_force(text)
 
 
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SPELLED_OUT), min_size=5) | st.lists(st.sampled_from(FRAGMENTS)))
+def test_no_line_with_a_candidate_is_skipped(pieces):
+    text = "".join(pieces)
+    anywhere = [span for line in re.finditer(".+", text) for span in propose(text, *line.span())]
+    assert [span for line in suspect_lines(text) for span in propose(text, *line)] == anywhere
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("write to jane at example.com", "write to [EMAIL]"),
+        ("the password is QwErTyUiOpAsDfGhJk", "the password is [SECRET]"),
+    ],
+)
+def test_values_without_a_digit_or_sign_are_scored_alone_on_a_line(detector, text, expected):
+    taking_all = detector._replace(thresholds=dict.fromkeys(detector.thresholds, 0))
+    alone, beside_a_digit = taking_all.find([f"{text} today", f"{text} today or in 2 days"])
+    assert alone == beside_a_digit
+    assert redacted(text, alone) == expected
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).integers(10, size=(3_000, 4)).astype(float)
     truth = (rows[:, 0] > 3) ^ (rows[:, 2] > 6)

@@ -51,13 +51,17 @@ _PATTERNS = tuple(
 )
 _NUMBER_RUN = re.compile(r"[+(]{0,2}[0-9]++(?:[ ().\-/]{1,2}[0-9]++)*+")
 _NUMBER_GROUP = re.compile(r"[+(]{0,2}([0-9]+)")
-_TRIGGER = re.compile(r"[0-9@=:_\[({]")
+# Whatever a generator matches holds one of these: a digit or sign, a spelled-out address, or a run
+# long enough for a key.
+_TRIGGERS = tuple(
+    map(re.compile, (r"[0-9@=:_\[({]", r" at [\w-]++(?:\.| dot )[\w-]", r"[A-Za-z+/-]{16}"))
+)
 _LETTERS = re.compile(r"[^\W\d_]+[0-9]?")
 _PART = re.compile(r"[^\W_]+")
 
 
 def _may_hold_data(text: str) -> bool:
-    return bool(_TRIGGER.search(text)) or any(sign in text for sign in (" dot ", *KEY_PREFIXES))
+    return any(trigger.search(text) for trigger in _TRIGGERS)
 
 
 def suspect_lines(text: str) -> Iterator[tuple[int, int]]:
