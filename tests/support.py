@@ -147,8 +147,9 @@ def settings(spark, values):
 
 @contextmanager
 def work_done(spark):
-    """Count the `jobs` of a block, and the rows that its tasks read from and wrote to files."""
-    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(rows_read=0, rows_written=0)
+    """Count the `jobs` of a block, what its tasks read from and wrote to files, and shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    work = SimpleNamespace(rows_read=0, rows_written=0, rows_shuffled=0, bytes_shuffled=0)
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     first = context.dagScheduler().numTotalJobs()
     yield work
@@ -161,3 +162,5 @@ def work_done(spark):
             done = store.lastStageAttempt(stage)
             work.rows_read += done.inputRecords()
             work.rows_written += done.outputRecords()
+            work.rows_shuffled += done.shuffleWriteRecords()
+            work.bytes_shuffled += done.shuffleWriteBytes()

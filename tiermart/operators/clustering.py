@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.arrays import literal_array
+from tiermart.operators.blocks import repartition_in_blocks
 from tiermart.operators.ordering import running_totals
 from tiermart.operators.skew import in_even_ranges
+from tiermart.schemas import quoted
+from tiermart.storage.sizing import is_small
 
 # Each column is cut into up to 2**MAX_BITS buckets of about equal size. The cuts come from a
 # fixed number of rows per bucket, so what is gathered doesn't grow with the table.
@@ -18,13 +21,15 @@ MAX_BITS = 12
 _ROWS_PER_CUT = 64
 # The grid is this many bits finer per column than the files are, so files get whole cells.
 _EXTRA_BITS = 3
+# The cuts between files come from more rows, so that the files are about equally large.
+_ROWS_PER_FILE_CUT = 300
 
 
 def _quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], row_count: int, buckets: int
+    rows: DataFrame, columns: Sequence[str], row_count: int, buckets: int, rows_per_cut: int
 ) -> dict[str, list]:
     """The estimated first value of each of `buckets` equal shares of every column."""
-    fraction = min(1.0, buckets * _ROWS_PER_CUT / max(row_count, 1))
+    fraction = min(1.0, buckets * rows_per_cut / max(row_count, 1))
     drawn = rows.select(*columns).sample(fraction=fraction, seed=0).collect()
     cuts = {}
     for column in columns:
@@ -36,7 +41,7 @@ def _quantile_cuts(
 def _with_bucket(rows: DataFrame, column: str, cuts: list, name: str) -> DataFrame:
     """Add the index of the last cut at or below each value, by binary search; 0 for null."""
     bounds = literal_array(cuts, dict(rows.dtypes)[column])
-    found, step = F.col(name), len(cuts) // 2
+    found, step = F.col(name), 2 ** ceil(log2(len(cuts))) // 2
     rows = rows.withColumn(name, F.lit(0))
     while step:
         higher = F.get(bounds, found + step) <= F.col(column)
@@ -55,6 +60,17 @@ def interleave(values: Sequence[Column], bits: int) -> Column:
     return reduce(add, moved)
 
 
+def _along_curve(rows: DataFrame, row_count: int, parts: int) -> DataFrame:
+    """Give each partition a range of `_z` and an equal share of the rows; cells may be split."""
+    if is_small(rows):
+        return in_even_ranges(rows, "_z", parts)
+    within_cell = F.hash(F.spark_partition_id(), *map(quoted, rows.columns)) / 2**32
+    spread = rows.withColumn("_position", F.col("_z") + within_cell)
+    (cuts,) = _quantile_cuts(spread, ["_position"], row_count, parts, _ROWS_PER_FILE_CUT).values()
+    dealt = _with_bucket(spread, "_position", cuts, "_part").drop("_position")
+    return repartition_in_blocks(dealt, parts, "_part", "_z").drop("_part")
+
+
 def z_order(rows: DataFrame, columns: Sequence[str], row_count: int, parts: int) -> DataFrame:
     """Arrange the rows in `parts` even partitions that each span little of every column.
 
@@ -66,10 +82,10 @@ def z_order(rows: DataFrame, columns: Sequence[str], row_count: int, parts: int)
     bits = min(ceil(log2(parts) / len(columns)) + _EXTRA_BITS, MAX_BITS, 63 // len(columns))
     buckets = {column: f"_bucket_{column}" for column in columns}
     placed = rows
-    for column, cuts in _quantile_cuts(rows, columns, row_count, 2**bits).items():
+    for column, cuts in _quantile_cuts(rows, columns, row_count, 2**bits, _ROWS_PER_CUT).items():
         placed = _with_bucket(placed, column, cuts, buckets[column])
     curve = interleave([F.col(bucket) for bucket in buckets.values()], bits)
-    along_curve = in_even_ranges(placed.select(*rows.columns, curve.alias("_z")), "_z", parts)
+    along_curve = _along_curve(placed.select(*rows.columns, curve.alias("_z")), row_count, parts)
     return along_curve.sortWithinPartitions("_z").drop("_z")
 
 

@@ -48,15 +48,19 @@ class SilverInput:
 
     def records(self, source: Source) -> DataFrame:
         """The rows of a standard source that can still matter, in Bronze's columns."""
-        system = source.source_system
-        bronze, upto = self._lake.bronze(system), self._note["bronze"][system]
-        rows = self._last_note and bronze.read_runs(self._last_note["bronze"][system], upto)
+        system, rows = source.source_system, self.new_records(source)
         if rows is None:
-            return bronze.read(upto)
+            return self._lake.bronze(system).read(self._note["bronze"][system])
         for carried in self._carried_over(source):
             rows = rows.union(carried.select(rows.columns))
         return rows
 
+    def new_records(self, source: Source) -> DataFrame | None:
+        """Those of the `records` that came after the last load; None if all of Bronze is read."""
+        system = source.source_system
+        bronze, upto = self._lake.bronze(system), self._note["bronze"][system]
+        return self._last_note and bronze.read_runs(self._last_note["bronze"][system], upto)
+
     def note_loaded(self) -> None:
         """Record that Silver, as it stands now, has taken in these records."""
         files.publish_text(self._lake.spark, self._note_path(), json.dumps(self._note))

@@ -44,6 +44,8 @@ def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
         catalogue=bronze.records(control.CATALOGUE),
         sites=open_dataset(SITES_DATASET),
         rates=open_dataset(RATES_DATASET) if run.rules.daily_rates else None,
+        new_order_events=bronze.new_records(control.ORDERS),
+        new_stock_records=bronze.new_records(control.INVENTORY),
     )
     load_silver(lake, raw, run)
     bronze.note_loaded()

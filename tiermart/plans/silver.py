@@ -40,7 +40,10 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The records that Silver is built from. Only a run at daily rates needs `rates`."""
+    """The records that Silver is built from. Only a run at daily rates needs `rates`.
+
+    Where the records are the last load's result plus some new ones, the `new_` frames name those.
+    """
 
     order_events: DataFrame
     stock_records: DataFrame
@@ -48,6 +51,8 @@ class RawTables:
     catalogue: DataFrame
     sites: DataFrame
     rates: DataFrame | None = None
+    new_order_events: DataFrame | None = None
+    new_stock_records: DataFrame | None = None
 
 
 def write_snapshot(table: Table, rows: DataFrame, run: Run) -> int:
@@ -108,14 +113,19 @@ def _load_snapshot(
 
 
 def load_orders(
-    lake: Lake, events: DataFrame, products: DataFrame, run: Run, rates: DataFrame | None = None
+    lake: Lake,
+    events: DataFrame,
+    products: DataFrame,
+    run: Run,
+    rates: DataFrame | None = None,
+    new: DataFrame | None = None,
 ) -> LoadReport:
     """Write the order snapshot by the run's rules, enriched from one row per product."""
     if run.rules.daily_rates and rates is None:
         raise ValueError("a load at daily rates needs the rates")
 
     def cleanse(valid_events: DataFrame) -> DataFrame:
-        orders = cleansing.current_orders(valid_events, run.rules.repair_dates)
+        orders = cleansing.current_orders(valid_events, run.rules.repair_dates, new)
         if run.rules.daily_rates:
             orders = revalued(orders, rates)
         price = F.col("unit_price_usd").try_cast(STORED_PRICE_TYPE)
@@ -124,10 +134,12 @@ def load_orders(
     return _load_snapshot(lake, "orders", events, cleansing.ORDER_REQUIRED, cleanse, run)
 
 
-def load_inventory(lake: Lake, records: DataFrame, run: Run) -> LoadReport:
+def load_inventory(
+    lake: Lake, records: DataFrame, run: Run, new: DataFrame | None = None
+) -> LoadReport:
     """Write the stock snapshot."""
-    required = cleansing.STOCK_REQUIRED
-    return _load_snapshot(lake, "inventory", records, required, cleansing.current_stock, run)
+    required, cleanse = cleansing.STOCK_REQUIRED, partial(cleansing.current_stock, new=new)
+    return _load_snapshot(lake, "inventory", records, required, cleanse, run)
 
 
 def load_products(lake: Lake, catalogue: DataFrame) -> int:
@@ -144,12 +156,13 @@ def load_silver(lake: Lake, raw: RawTables, run: Run) -> None:
 
     def products_then_orders() -> None:
         load_products(lake, raw.catalogue)
-        load_orders(lake, raw.order_events, lake.silver("products").read(), run, raw.rates)
+        products = lake.silver("products").read()
+        load_orders(lake, raw.order_events, products, run, raw.rates, raw.new_order_events)
 
     side_by_side(
         lake.spark,
         products_then_orders,
-        partial(load_inventory, lake, raw.stock_records, run),
+        partial(load_inventory, lake, raw.stock_records, run, raw.new_stock_records),
         partial(lake.silver("customers").overwrite, cleansing.current_customers(raw.crm)),
         partial(lake.silver("warehouses").overwrite, cleansing.current_warehouses(raw.sites)),
     )

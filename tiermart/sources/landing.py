@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiermart.schemas import ddl
 from tiermart.sources.watermarks import change_time
 from tiermart.storage import files
+from tiermart.storage.table import COMPRESSION
 
 _SET_ASIDE = "set_aside"
 
@@ -52,7 +53,7 @@ def land(
             F.count_if(~F.col(_SET_ASIDE)).alias("rows"),
             F.count_if(_SET_ASIDE).alias("rows_set_aside"),
             F.max(changed_at).cast("string").alias("latest"),
-        ).write.parquet(copy.path, partitionBy=_SET_ASIDE)
+        ).write.parquet(copy.path, partitionBy=_SET_ASIDE, compression=COMPRESSION)
         facts = {"copy": copy.name, "schema": ddl(dict(rows.dtypes)), **seen.get}
         files.publish_text(spark, receipt, json.dumps(facts))
 
