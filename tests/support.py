@@ -147,7 +147,11 @@ def settings(spark, values):
 
 @contextmanager
 def work_done(spark):
-    """Count the `jobs` of a block, what its tasks read from and wrote to files, and shuffled."""
+    """Count the `jobs` of a block, what its tasks read from and wrote to files, and shuffled.
+
+    `task_memory` is the most bytes that one task held for sorting, joining or grouping, and
+    `task_rows` the most rows that one task got from shuffles.
+    """
     context = spark.sparkContext._jsc.sc()
     work = SimpleNamespace(rows_read=0, rows_written=0, rows_shuffled=0, bytes_shuffled=0)
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
@@ -155,7 +159,7 @@ def work_done(spark):
     yield work
     context.listenerBus().waitUntilEmpty()
     jobs = range(first, context.dagScheduler().numTotalJobs())
-    work.jobs = len(jobs)
+    work.jobs, work.task_memory, work.task_rows = len(jobs), 0, 0
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
         # A long session forgets its skipped stages at once; they did no work.
         with suppress(Py4JJavaError):
@@ -164,3 +168,9 @@ def work_done(spark):
             work.rows_written += done.outputRecords()
             work.rows_shuffled += done.shuffleWriteRecords()
             work.bytes_shuffled += done.shuffleWriteBytes()
+            tasks = store.taskList(stage, done.attemptId(), done.numTasks()).iterator()
+            while tasks.hasNext():
+                if (metrics := tasks.next().taskMetrics()).isDefined():
+                    work.task_memory = max(work.task_memory, metrics.get().peakExecutionMemory())
+                    shuffled = metrics.get().shuffleReadMetrics().recordsRead()
+                    work.task_rows = max(work.task_rows, shuffled)

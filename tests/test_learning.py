@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, dataset, rows_of
+from tests.support import assert_same_rows, dataset, rows_of, settings, work_done
 from tiermart.learning import anomalies, categories, customers, dispatch, recommendations
 from tiermart.plans.cleansing import current_orders
 from tiermart.queries import learning
@@ -155,6 +155,17 @@ def test_every_pair_of_a_large_account_counts(spark, either_route):
     assert_same_rows(rows_of(recommendations.recommend_products(orders, LAST_QUARTER)), expected)
 
 
+def test_pairs_are_shared_out_by_their_number_whatever_the_session(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_ROWS_PER_TASK", 3_000, raising=False)
+    random, catalogue = Random(0), [f"P{n}" for n in range(600)]
+    bought = [(f"C{n}", product) for n in range(100) for product in random.sample(catalogue, 20)]
+    rows = ({"order_id": c + p, "customer_id": c, "product_id": p} for c, p in bought)
+    orders = current_orders(dataset(spark, "order_events", *rows))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), work_done(spark) as work:
+        assert recommendations.recommend_products(orders, LAST_QUARTER).count() == 500
+    assert work.task_rows < 9_000
+
+
 def test_only_the_planted_incidents_are_flagged(spark):
     events = []
     for night in (night for night in range(30) if night not in (23, 24)):
