@@ -66,6 +66,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def default_writers(spark):
+    """Spark's own default, under which a partitioned write sorts its rows."""
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        yield
+
+
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
 def either_route(spark, request):
     with settings(spark, request.param):

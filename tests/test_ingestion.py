@@ -8,11 +8,12 @@ from time import sleep
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dataset, rows_of
+from tests.support import dataset, rows_of, work_done
 from tiermart.plans import backfill, control
 from tiermart.plans.bronze import Ingestion, ingest_sources, read_audit_log, undated_records
 from tiermart.plans.run import Run
 from tiermart.storage.lake import Lake
+from tiermart.storage.table import RefusedWrite
 
 FIRST, SECOND = Run.on(date(2023, 6, 2), "first"), Run.on(date(2023, 6, 3), "second")
 
@@ -127,3 +128,23 @@ def test_a_backfill_loads_each_day_once(spark, lake):
         (datetime(2023, 6, 3), 1),
     ]
     assert list(Path(lake.root, "landing/orders/2023/06/03").glob("*.parquet"))
+
+
+def test_a_full_load_reaches_bronze_without_being_held_in_memory(spark, lake, default_writers):
+    ingestion = Ingestion(lake, control.Source("orders", "rest", "order_events"), FIRST)
+    with work_done(spark) as work:
+        ingestion.append(ingestion.land(events(spark, 1, 2, None)))
+    assert work.task_memory == 0
+    assert in_bronze(lake) == [(1, "first"), (2, "first"), (3, "first")]
+    written = Path(lake.bronze("orders").path).rglob("*.parquet")
+    assert {file.parent.name for file in written} == {"source_system=orders"}
+
+
+def test_a_named_partition_keeps_its_value_and_takes_no_other(spark, lake):
+    table, name = lake.bronze("shop"), "é a/b=50%: [x]*"
+    rows = spark.range(1).withColumn("source_system", F.lit(name))
+    table.append(rows)
+    table.append(rows, partition=name)
+    with pytest.raises(RefusedWrite, match="1 rows are not of source system other"):
+        table.append(rows, partition="other")
+    assert rows_of(table.read()) == [(0, name)] * 2

@@ -135,9 +135,10 @@ class Ingestion:
     def append(self, landed: Landed) -> None:
         """Append the landed files to Bronze with audit columns, and quarantine the undated."""
         spark, batch = self.lake.spark, Batch(f"{self.run.load_date}/{self._name}")
-        self._bronze.append(self._stamped(landed.read(spark)), batch)
+        system = self.source.source_system
+        self._bronze.append(self._stamped(landed.read(spark)), batch, partition=system)
         if landed.rows_set_aside:
-            table = undated_records(self.lake, self.source.source_system)
+            table = undated_records(self.lake, system)
             table.append(self._stamped(landed.read(spark, set_aside=True)), batch)
             logger.warning("%d records have no time; see %s", landed.rows_set_aside, table.path)
 

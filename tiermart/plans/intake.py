@@ -1,7 +1,7 @@
 """Typing raw deliveries: good records go to a landing folder, the rest to reject tables.
 
-A delivery is read and judged once. The rejects land in a partition of their own, from which they
-are copied to the reject tables.
+A delivery is read and judged once. The rejects land with a mark, by which they are found and
+copied to the reject tables.
 """
 
 from functools import partial

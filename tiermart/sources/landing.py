@@ -39,7 +39,9 @@ def land(
     watermark_column: str | None = None,
     set_aside: Column | bool = False,
 ) -> Landed:
-    """Copy `rows` into `folder`, once and in one pass; those to `set_aside` get a partition.
+    """Copy `rows` into `folder`, once and in one pass; those to `set_aside` are marked.
+
+    The mark is a column. To make it a partition, Spark would hold and sort all rows of a task.
 
     The receipt is written last. A restart that finds it reuses the copy, although the source may
     have moved on since; one that doesn't starts a new copy beside the abandoned one.
@@ -53,7 +55,7 @@ def land(
             F.count_if(~F.col(_SET_ASIDE)).alias("rows"),
             F.count_if(_SET_ASIDE).alias("rows_set_aside"),
             F.max(changed_at).cast("string").alias("latest"),
-        ).write.parquet(copy.path, partitionBy=_SET_ASIDE, compression=COMPRESSION)
+        ).write.parquet(copy.path, compression=COMPRESSION)
         facts = {"copy": copy.name, "schema": ddl(dict(rows.dtypes)), **seen.get}
         files.publish_text(spark, receipt, json.dumps(facts))
 

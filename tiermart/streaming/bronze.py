@@ -20,7 +20,7 @@ def start_bronze_ingest(lake: Lake, feed: Feed, source_system: str) -> Streaming
         run_id, at = f"{batch.writer}-{batch.number}", utc_now()
         if bronze.missing(batch):
             stamped = with_audit_columns(records, source_system, F.lit(run_id), time_literal(at))
-            written = bronze.append(stamped, batch)
+            written = bronze.append(stamped, batch, partition=source_system)
         else:
             appended = bronze.read().where(F.col("run_id") == run_id)
             stamp = F.coalesce(F.max("ingestion_timestamp"), time_literal(at))
