@@ -148,3 +148,13 @@ def test_a_named_partition_keeps_its_value_and_takes_no_other(spark, lake):
     with pytest.raises(RefusedWrite, match="1 rows are not of source system other"):
         table.append(rows, partition="other")
     assert rows_of(table.read()) == [(0, name)] * 2
+
+
+def test_an_incremental_load_sets_rows_aside_without_sorting(spark, lake, default_writers):
+    ingestion = Ingestion(lake, control.ORDERS, FIRST)
+    with work_done(spark) as work:
+        entry = ingestion.attempt(lambda _: events(spark, 1, None, 2))
+    assert work.task_memory == 0
+    assert (entry.records_written, entry.new_watermark) == (2, datetime(2023, 6, 1, 2))
+    assert in_bronze(lake) == [(1, "first"), (3, "first")]
+    assert rows_of(undated_records(lake, "orders").read(), "event_id") == [(2,)]
