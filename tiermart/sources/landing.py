@@ -66,16 +66,26 @@ def land(
 
 
 @contextmanager
-def staged_groups(rows: DataFrame, label: str, parent: str) -> Iterator[dict[str, str]]:
-    """Write the rows of each value of the `label` column to a folder of their own, in one job.
+def staged_groups(
+    rows: DataFrame, label: str, parent: str, *, few: bool = False
+) -> Iterator[dict[str, str]]:
+    """Write the rows of each value of the `label` column to a folder of their own.
 
     Yields the folders, which lie under `parent`, by label, ready to be published under their
     final names; those that aren't are deleted. The files don't hold the label.
+
+    One job does it, whose tasks hold their rows to sort them by label. A `few` large groups get a
+    pass each instead, which holds nothing.
     """
     spark = rows.sparkSession
     staging = files.OwnFolder(spark, parent, "staged-")
     try:
-        rows.write.partitionBy(label).parquet(staging.path)
+        if few:
+            for (value,) in rows.agg(F.collect_set(F.struct(label))).first()[0]:
+                group = rows.where(F.col(label).eqNullSafe(value)).drop(label)
+                group.write.parquet(f"{staging.path}/{label}={value}")
+        else:
+            rows.write.partitionBy(label).parquet(staging.path)
         yield {
             name.removeprefix(f"{label}="): f"{staging.path}/{name}"
             for name in files.list_names(spark, staging.path)

@@ -30,7 +30,7 @@ def replay_history(
 
     instalment = F.floor((day - first) * deliveries / (last - first + 1))
     labelled = records.withColumn("_instalment", instalment)
-    with staged_groups(labelled, "_instalment", f"{feed.folder}-staging") as staged:
+    with staged_groups(labelled, "_instalment", f"{feed.folder}-staging", few=True) as staged:
         for label in sorted(staged, key=int):
             files.publish(feed.spark, staged[label], f"{feed.folder}/history-{label}")
             start(feed).awaitTermination()
