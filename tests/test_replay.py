@@ -1,11 +1,13 @@
 """Feeding stored history to a stream. All rows are made up for the tests."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from tests.support import NIGHT, dataset, rows_of, work_done
+from tiermart.streaming import orders
 from tiermart.streaming.feed import Feed
 from tiermart.streaming.replay import replay_history
 
@@ -43,3 +45,16 @@ def test_a_longer_history_takes_no_more_memory_to_deliver(spark, tmp_path, defau
         return work.task_memory
 
     assert memory(3_000) == memory(1)
+
+
+def test_orders_are_upserted_from_a_history_that_no_task_held(spark, lake, default_writers):
+    records, before_start = bulky(history(spark, 2, 1, 0), 300), ExitStack()
+
+    def start(feed):
+        before_start.close()
+        return orders.start_order_upserts(lake, feed)
+
+    work = before_start.enter_context(work_done(spark))
+    replay_history(records, Feed(spark, f"{lake.root}/inbox", records.schema), start)
+    assert work.task_memory < 900 * 10_000
+    assert rows_of(orders.live_orders(lake).read(), "order_id", "event_id") == [("O1", 3)]
