@@ -1,12 +1,15 @@
 """The window network's arithmetic, and what the model learns from a corpus."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_same_rows, rows_of
+from tiermart.llm.hashing import hash_words
 from tiermart.llm.learners.window_network import OUTPUTS, PARAMETERS, WindowNetwork
 from tiermart.llm.masked_lm import count_vocabulary, fit_masked_lm
 from tiermart.llm.queries import read_table
@@ -36,6 +39,22 @@ def test_the_gradient_predicts_the_change_in_the_loss(network):
         assert network.gradient(*batch) @ step == pytest.approx(change, rel=1e-3)
 
 
+def test_a_training_step_reuses_its_working_memory(network):
+    random, single = np.random.default_rng(2), WindowNetwork(network.parameters.astype(np.float32))
+    batch = random.integers(900, size=(2048, 4)), random.integers(OUTPUTS, size=2048)
+    tracemalloc.start()
+    gradient = single.gradient(*batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3_200_000
+    assert np.allclose(gradient, network.gradient(*batch), atol=1e-3)
+
+
+@pytest.mark.parametrize("words", [[], [b"a", "été".encode(), b"x" * 300, b""]])
+def test_words_hashed_together_get_their_own_hashes(words):
+    assert hash_words(words).tolist() == [xxh3_64_intdigest(word) for word in words]
+
+
 def test_a_window_has_both_sides_but_neither_the_word_nor_another_text(spark):
     vocabulary = count_vocabulary(documents(spark, [(1, "a a a a b b b c c")]), 10)
     edge, windows = 8191, vocabulary.tokens([b"a b c", b"", b"c"]).windows(slice(None))

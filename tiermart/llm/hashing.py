@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 # 2**64 divided by the golden ratio: odd, with well-mixed bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -11,7 +11,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def hash_words(words: Sequence[bytes]) -> np.ndarray:
     """One unsigned hash per word, the same on every machine."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def followed_by(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:

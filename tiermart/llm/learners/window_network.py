@@ -5,7 +5,7 @@ two levels (Goodman, 2001): first one of `BRANCHES` branches, then one of its `B
 That gives exact probabilities for all `OUTPUTS` at a small part of a flat softmax's cost.
 """
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
@@ -24,25 +24,32 @@ _SHAPES = (
     (BRANCHES, _HIDDEN, BRANCHES),
 )
 PARAMETERS = sum(map(prod, _SHAPES))
-# Where each input's embedding lies among the parameters.
-_EMBEDDING_CELLS = np.arange(INPUTS * _EMBEDDING).reshape(INPUTS, _EMBEDDING)
+_LAYERS = [slice(*ends) for ends in pairwise(accumulate(map(prod, _SHAPES), initial=0))]
+# Where each input's embedding lies among the parameters, taken two by two.
+_EMBEDDING_PAIRS = np.arange(INPUTS * _EMBEDDING // 2).reshape(INPUTS, -1)
 # Within this range, exponentials neither overflow nor vanish in single precision.
 _LOGIT_LIMIT = 40
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if logits.min() < -_LOGIT_LIMIT or logits.max() > _LOGIT_LIMIT:
+        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    np.exp(logits, out=logits)
     logits /= (logits @ np.ones(BRANCHES, logits.dtype))[:, None]
     return logits
 
 
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """Neighbouring values viewed as complex numbers, so that one scattered addition moves two."""
+    return values.ravel().view(np.result_type(values, np.complex64))
+
+
 class WindowNetwork:
     """The layers, as views of one flat vector. Hidden unit 0 is constant and carries the biases."""
 
     def __init__(self, parameters: np.ndarray):
         self.parameters = parameters
-        parts = np.split(parameters, np.cumsum(list(map(prod, _SHAPES)))[:-1])
-        layers = map(np.reshape, parts, _SHAPES)
+        layers = (parameters[layer].reshape(shape) for layer, shape in zip(_LAYERS, _SHAPES))
         self.embeddings, self.mixing, self.offsets, self.branching, self.leafing = layers
 
     @classmethod
@@ -60,8 +67,9 @@ class WindowNetwork:
         """The log-probability of each target, given the row of inputs around it."""
         forward = _Forward(self, windows, targets)
         result = np.empty(len(targets))
-        result[forward.order] = np.log(forward.branches[forward.true_branch], dtype=float)
-        result[forward.order] += np.log(forward.leaves[forward.true_leaf], dtype=float)
+        of_branch = np.log(forward.branches.take(forward.true_branch), dtype=float)
+        of_leaf = np.log(forward.leaves.take(forward.true_leaf), dtype=float)
+        result[forward.order] = of_branch + of_leaf
         return result
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -69,21 +77,26 @@ class WindowNetwork:
         forward = _Forward(self, windows, targets)
         slope = WindowNetwork(np.zeros_like(self.parameters))
         branch_errors, leaf_errors = forward.branches, forward.leaves
-        branch_errors[forward.true_branch] -= 1
-        leaf_errors[forward.true_leaf] -= 1
+        branch_errors.ravel()[forward.true_branch] -= 1
+        leaf_errors.ravel()[forward.true_leaf] -= 1
 
         slope.branching[:] = forward.hidden.T @ branch_errors
         hidden_errors = branch_errors @ self.branching.T
-        for branch, rows in enumerate(forward.rows_by_branch):
-            slope.leafing[branch] = forward.hidden[rows].T @ leaf_errors[rows]
-            hidden_errors[rows] += leaf_errors[rows] @ self.leafing[branch].T
+        # The branches' errors are spent, so their memory takes what comes back from the leaves.
+        from_leaves = branch_errors
+        for rows, weights, change in zip(forward.rows_by_branch, self.leafing, slope.leafing):
+            errors = leaf_errors[rows]
+            forward.hidden[rows].T.dot(errors, change)
+            errors.dot(weights.T, from_leaves[rows])
+        hidden_errors += from_leaves
         hidden_errors *= forward.hidden > 0
         hidden_errors[:, 0] = 0
 
-        slope.offsets[:] = hidden_errors.sum(axis=0)
+        slope.offsets[:] = np.einsum("ij->j", hidden_errors)
         slope.mixing[:] = forward.inputs.T @ hidden_errors
-        cells = _EMBEDDING_CELLS.take(forward.windows, axis=0).ravel()
-        np.add.at(slope.parameters, cells, (hidden_errors @ self.mixing.T).ravel())
+        input_errors = np.matmul(hidden_errors, self.mixing.T, out=forward.inputs)
+        pairs = _EMBEDDING_PAIRS.take(forward.windows, axis=0).ravel()
+        np.add.at(_in_pairs(slope.embeddings), pairs, _in_pairs(input_errors))
         return slope.parameters
 
 
@@ -92,15 +105,21 @@ class _Forward:
 
     def __init__(self, network: WindowNetwork, windows: np.ndarray, targets: np.ndarray):
         self.order = np.argsort(targets.astype(np.uint16), kind="stable")
-        self.windows, rows = windows[self.order], np.arange(len(targets))
-        branch, leaf = np.divmod(targets[self.order], BRANCHES)
-        self.true_branch, self.true_leaf = (rows, branch), (rows, leaf)
+        self.windows, targets = windows.take(self.order, axis=0), targets[self.order]
+        branch, row_starts = targets // BRANCHES, np.arange(len(targets)) * BRANCHES
+        self.true_branch = row_starts + branch
+        self.true_leaf = row_starts + targets - branch * BRANCHES
         bounds = np.searchsorted(branch, np.arange(BRANCHES + 1)).tolist()
         self.rows_by_branch = [slice(*ends) for ends in pairwise(bounds)]
 
         self.inputs = network.embeddings.take(self.windows, axis=0).reshape(len(targets), -1)
-        self.hidden = np.maximum(self.inputs @ network.mixing + network.offsets, 0)
+        self.hidden = self.inputs @ network.mixing
+        self.hidden += network.offsets
+        # Comparing with an array of zeros is several times quicker than with the number.
+        self.leaves = np.zeros_like(self.hidden)
+        np.maximum(self.hidden, self.leaves, out=self.hidden)
         self.hidden[:, 0] = 1
         self.branches = _softmax(self.hidden @ network.branching)
-        by_branch = zip(self.rows_by_branch, network.leafing)
-        self.leaves = _softmax(np.concatenate([self.hidden[rows] @ to for rows, to in by_branch]))
+        for rows, weights in zip(self.rows_by_branch, network.leafing):
+            self.hidden[rows].dot(weights, self.leaves[rows])
+        _softmax(self.leaves)

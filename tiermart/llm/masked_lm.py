@@ -50,7 +50,8 @@ class Tokens(NamedTuple):
 
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The inputs around the chosen words, without the words themselves."""
-        return self.inputs[self.places[chosen, None] + _NEIGHBOURS]
+        places = self.places[chosen]
+        return np.stack([self.inputs.take(places + offset) for offset in _NEIGHBOURS], axis=1)
 
 
 class Vocabulary(NamedTuple):
@@ -272,7 +273,7 @@ def _trained(
 
     def train_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random = state.copy(), np.random.default_rng(0)
-        network, squares = WindowNetwork(own[0]), own[1]
+        network, squares, spare = WindowNetwork(own[0]), own[1], np.empty_like(own[1])
         chunks = (
             (texts, complete)
             for batch, complete in _with_vocabulary(batches, vocabulary)
@@ -284,8 +285,10 @@ def _trained(
             for start in range(0, len(order), _BATCH_TOKENS):
                 chosen = order[start : start + _BATCH_TOKENS]
                 gradient = network.gradient(tokens.windows(chosen), targets[chosen])
-                squares += gradient * gradient
-                network.parameters -= rate * gradient / np.sqrt(squares)
+                squares += np.square(gradient, out=spare)
+                gradient *= rate
+                gradient /= np.sqrt(squares, out=spare)
+                network.parameters -= gradient
         yield pa.record_batch({"state": pa.ListArray.from_arrays([0, own.size], own.ravel())})
 
     averaged = (
