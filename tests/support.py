@@ -168,7 +168,7 @@ def work_done(spark):
             work.rows_written += done.outputRecords()
             work.rows_shuffled += done.shuffleWriteRecords()
             work.bytes_shuffled += done.shuffleWriteBytes()
-            tasks = store.taskList(stage, done.attemptId(), done.numTasks()).iterator()
+            tasks = store.taskList(stage, done.attemptId(), max(1, done.numTasks())).iterator()
             while tasks.hasNext():
                 if (metrics := tasks.next().taskMetrics()).isDefined():
                     work.task_memory = max(work.task_memory, metrics.get().peakExecutionMemory())
