@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from tests.support import NIGHT, dataset, rows_of, work_done
+from tests.support import NIGHT, dataset, rows_of, settings, work_done
+from tiermart.functions.dates import time_literal
 from tiermart.streaming import orders
 from tiermart.streaming.feed import Feed
 from tiermart.streaming.replay import replay_history
@@ -58,3 +59,18 @@ def test_orders_are_upserted_from_a_history_that_no_task_held(spark, lake, defau
     replay_history(records, Feed(spark, f"{lake.root}/inbox", records.schema), start)
     assert work.task_memory < 900 * 10_000
     assert rows_of(orders.live_orders(lake).read(), "order_id", "event_id") == [("O1", 3)]
+
+
+def test_an_instalment_that_one_task_staged_is_read_by_several(spark, lake):
+    records = spark.range(400_000, numPartitions=1).withColumn("landed_at", time_literal(NIGHT))
+    shares = []
+
+    def store(rows, _):
+        shares.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    def start(feed):
+        return feed.start(feed.read(), lake.checkpoint("shares"), store)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        replay_history(records, Feed(spark, f"{lake.root}/inbox", records.schema), start)
+    assert sum(shares) == 400_000 and max(shares) <= 100_000

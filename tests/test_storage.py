@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, settings, work_done
 from tiermart.operators.totals import sum_by
 from tiermart.session import literal_rows, side_by_side
 from tiermart.storage import files
@@ -212,6 +212,35 @@ def test_a_small_upsert_rewrites_only_its_bucket_and_leaves_one_row_per_key(
     assert rows_of(table.operations(), "table_rows") == [(500,)] * 3
 
 
+def test_a_growing_table_gets_more_buckets_instead_of_larger_tasks(spark, lake):
+    table = lake.gold("totals")
+    totals = UpsertTable(table, ["id"], partial(sum_by, measures=["n"]))
+
+    def merge(number, start, end):
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}), work_done(spark) as work:
+            totals.merge(spark.range(start, end).withColumn("n", F.lit(1)), Batch("feed", number))
+        assert work.task_rows <= 250_000
+        return set(files_of(table.read()))
+
+    first, second = merge(0, 0, 300_000), merge(1, 250_000, 600_000)
+    assert merge(1, 250_000, 600_000) == second
+    changed = merge(2, 7, 8) - second
+    assert (len(first), len(second), len(changed)) == (2, 4, 1)
+    assert set(files_of(totals.read_near(spark.range(7, 8)))) == changed
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 549_999), (2, 50_001)]
+    assert rows_of(table.operations(), "table_rows") == [(300_000,), (600_000,), (600_000,)]
+
+
+def test_the_one_row_that_overfills_a_table_moves_the_other_buckets_too(spark, lake):
+    table = lake.gold("totals")
+    totals = UpsertTable(table, ["id"], partial(sum_by, measures=["n"]))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for number, (count, buckets) in enumerate([(500_000, 2), (1, 4), (50, 4)]):
+            totals.merge(spark.range(count).withColumn("n", F.lit(1)), Batch("feed", number))
+            assert len(files_of(table.read())) == buckets
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 499_950), (2, 49), (3, 1)]
+
+
 def test_names_cannot_leave_their_folder_or_collide():
     names = ["orders", "../orders", "a/b", "a-b", "a b", "_hidden", "hidden", "", ".", "é"]
     segments = [files.folder_name(name) for name in names]

@@ -15,6 +15,8 @@ from tiermart.storage import files
 from tiermart.storage.table import COMPRESSION
 
 _SET_ASIDE = "set_aside"
+# Spark can't split a row group, and left alone it puts millions of rows into one.
+_ROWS_PER_STAGED_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def staged_groups(
     final names; those that aren't are deleted. The files don't hold the label.
 
     One job does it, whose tasks hold their rows to sort them by label. A `few` large groups get a
-    pass each instead, which holds nothing.
+    pass each instead, which holds nothing, and small files, which reading tasks can share evenly.
     """
     spark = rows.sparkSession
     staging = files.OwnFolder(spark, parent, "staged-")
@@ -83,7 +85,8 @@ def staged_groups(
         if few:
             for (value,) in rows.agg(F.collect_set(F.struct(label))).first()[0]:
                 group = rows.where(F.col(label).eqNullSafe(value)).drop(label)
-                group.write.parquet(f"{staging.path}/{label}={value}")
+                writer = group.write.option("maxRecordsPerFile", _ROWS_PER_STAGED_FILE)
+                writer.parquet(f"{staging.path}/{label}={value}")
         else:
             rows.write.partitionBy(label).parquet(staging.path)
         yield {

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tiermart.storage.pointers import Batch
 from tiermart.storage.scratch import pin, unpin
 from tiermart.storage.table import BUCKET, Table
 
+# A task sorts a whole bucket, so the buckets are kept to about this many rows.
+_ROWS_PER_BUCKET = 250_000
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -17,7 +21,9 @@ class UpsertTable:
 
     `combine(rows, keys)` reduces any mix of stored and new rows to one per key, for instance by
     keeping the latest or by summing. Rows are hashed into buckets by their keys, or by `together`,
-    expressions of the keys such as their day. A new table gets one bucket per shuffle partition.
+    expressions of the keys such as their day. A table starts with a bucket per shuffle partition.
+    A batch that would overfill them deals all rows into at least twice as many, which keeps such
+    whole rewrites rare.
     """
 
     table: Table
@@ -31,7 +37,7 @@ class UpsertTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the buckets that the keys of `rows` fall into."""
-        return self.table.read_buckets(self._touched(rows))
+        return self.table.read_buckets(self._rows_by_bucket(rows))
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply a batch exactly once."""
@@ -44,12 +50,15 @@ class UpsertTable:
         """Like `upsert`, for changes that have one row per key and are cheap to read twice."""
         if not self.table.missing(batch):
             return
-        touched, buckets = set(), self._buckets()
-        if self.table.exists():
-            touched = self._touched(changes)
+        arriving, buckets = self._rows_by_bucket(changes), self._buckets()
+        touched, exists = set(arriving), self.table.exists()
+        rows = sum(arriving.values()) + (self.table.current().rows if exists else 0)
+        if (needed := ceil(rows / _ROWS_PER_BUCKET)) > buckets:
+            touched, buckets = set(range(buckets)), max(needed, 2 * buckets)
+        if exists:
             stored = self.table.read_buckets(touched)
             changes = stored.unionByName(changes, allowMissingColumns=True)
-        placed = changes.withColumn(BUCKET, self._bucket()).repartitionById(buckets, BUCKET)
+        placed = changes.withColumn(BUCKET, self._bucket(buckets)).repartitionById(buckets, BUCKET)
         merged = self.combine(placed, [BUCKET, *self.keys])
         self.table.replace_buckets(merged, touched, buckets, batch)
 
@@ -58,9 +67,9 @@ class UpsertTable:
             return self.table.current().buckets
         return int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _bucket(self) -> Column:
+    def _bucket(self, buckets: int) -> Column:
         hashed = F.xxhash64(*(self.together or self.keys))
-        return F.pmod(hashed, F.lit(self._buckets())).cast("int")
+        return F.pmod(hashed, F.lit(buckets)).cast("int")
 
-    def _touched(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+    def _rows_by_bucket(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(self._buckets())).count().collect())
