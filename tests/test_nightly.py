@@ -2,19 +2,22 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.support import NIGHT, dataset, rows_of
+from tests.support import NIGHT, dataset, rows_of, settings, work_done
 from tiermart.plans import gold, serving
 from tiermart.plans.bronze import IngestionFailed, ingest_sources
 from tiermart.plans.cleansing import current_orders
 from tiermart.plans.control import ORDERS
 from tiermart.plans.increments import SilverInput
 from tiermart.plans.maintenance import compact
-from tiermart.plans.nightly import run_nightly_load
+from tiermart.plans.nightly import load_summary, run_nightly_load
 from tiermart.plans.rules import PLAIN_RULES, Rules
 from tiermart.plans.run import Run
+from tiermart.session import counting_by_footers
+from tiermart.storage.lake import Lake
 from tiermart.storage.table import RefusedWrite
 
 LOAD_DATE, NEXT_DAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -159,3 +162,45 @@ def test_a_second_night_skips_what_is_not_due_and_reports_dangling_keys(spark, l
     assert dangling() == []
     keys = rows_of(lake.serving("fact_sales").read(), "customer_sk", "date_key")
     assert keys == [(-1, 20230601), (2, -1)]
+
+
+def test_the_summary_counts_the_stored_files_without_going_through_their_rows(spark, lake):
+    repeats, odd = [{"event_id": 1}] * 2_000, [{"order_id": None}, {"order_updated_at": None}]
+    rows = {"order_events": repeats + odd, "product_catalogue": [{"category": None}] * 1_000}
+
+    def open_dataset(name):
+        return dataset(spark, name, *rows.get(name, [])).repartition(2)
+
+    def counts(summary):
+        return dict(rows_of(summary, "table_name", "row_count"))
+
+    session_settings = spark.conf.getAll
+    summary = run_nightly_load(spark, lake.root, LOAD_DATE, "night", open_dataset)
+    assert summary.sparkSession is spark and spark.conf.getAll == session_settings
+    with work_done(spark) as work:
+        counted = counts(summary)
+    in_gold = {name: len(stored) for name, stored in gold_rows(lake).items()}
+    assert counted == in_gold | {
+        "bronze_orders": 2_001,
+        "bronze_inventory": 0,
+        "bronze_crm": 0,
+        "bronze_product_catalogue": 1_000,
+        "quarantine_orders": 1,
+        "silver_orders": 1,
+        "silver_inventory": 0,
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert counts(load_summary(lake, LOAD_DATE)) == counted
+
+    next(Path(lake.bronze("orders").path).rglob("*.parquet")).unlink()
+    left = counts(load_summary(lake, LOAD_DATE))["bronze_orders"]
+    assert left == lake.bronze("orders").read().count() < 2_001
+    assert work.rows_read < sum(in_gold.values()) + 20
+
+
+def test_a_file_without_rows_adds_nothing_to_a_count_by_footers(spark, lake):
+    lake.silver("things").overwrite(spark.range(6, numPartitions=3).where("id > 1"))
+    stored = Lake(counting_by_footers(spark), lake.root).silver("things").read()
+    assert len(stored.inputFiles()) == 3
+    totals = gold.control_totals({"by_rows": lake.silver("things").read()}, by_footers=stored)
+    assert rows_of(totals) == [("by_footers", 4, None), ("by_rows", 4, None)]

@@ -124,15 +124,20 @@ def register_views(lake: Lake, load_date: date | None = None) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's row count and, where it has one, its control total."""
-    counted = (
+def control_totals(tables: Mapping[str, DataFrame], **only_counted: DataFrame) -> DataFrame:
+    """Each table's row count and, where it has one, its control total.
+
+    The `only_counted` tables are counted one by one, which lets Spark leave that to their scans.
+    """
+    counted = [
         rows.select(F.lit(name), F.lit(1), F.expr(CONTROL_COLUMNS.get(name, "null")))
         for name, rows in tables.items()
-    )
+    ]
+    for name, rows in only_counted.items():
+        counted.append(rows.groupBy().count().select(F.lit(name), "count", F.lit(None)))
     spark = next(iter(tables.values())).sparkSession
-    columns = "table_name string, n int, amount int"
-    even_if_empty = literal_rows(spark, [(name, 0, None) for name in tables], columns)
+    names, columns = [*tables, *only_counted], "table_name string, n int, amount int"
+    even_if_empty = literal_rows(spark, [(name, 0, None) for name in names], columns)
     return (
         reduce(DataFrame.union, counted, even_if_empty)
         .groupBy("table_name")

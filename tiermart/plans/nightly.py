@@ -15,6 +15,7 @@ from tiermart.plans.increments import SilverInput
 from tiermart.plans.rules import PLAIN_RULES, Rules
 from tiermart.plans.run import Run
 from tiermart.plans.silver import RawTables, load_silver
+from tiermart.session import counting_by_footers
 from tiermart.sources.datasets import OpenDataset
 from tiermart.storage import files
 from tiermart.storage.lake import Lake
@@ -52,16 +53,19 @@ def _silver_stage(lake: Lake, open_dataset: OpenDataset, run: Run) -> None:
 
 
 def load_summary(lake: Lake, load_date: date) -> DataFrame:
-    """Row counts and control totals of everything the nightly load writes, read from storage."""
+    """Row counts and control totals of everything the nightly load writes, read from storage.
+
+    The tables before Gold have no control total, so their files' footers say all that is needed.
+    Bronze's whole history then costs a step per file each night, not one per row.
+    """
+    stored = Lake(counting_by_footers(lake.spark), lake.root)
     systems = (source.source_system for source in control.STANDARD_SOURCES)
     return control_totals(
-        {
-            **{f"bronze_{system}": lake.bronze(system).read() for system in systems},
-            "quarantine_orders": lake.quarantine("orders").read_load_date(load_date),
-            "silver_orders": lake.silver("orders").read_load_date(load_date),
-            "silver_inventory": lake.silver("inventory").read_load_date(load_date),
-            **gold_tables(lake, load_date),
-        }
+        gold_tables(lake, load_date),
+        **{f"bronze_{system}": stored.bronze(system).read() for system in systems},
+        quarantine_orders=stored.quarantine("orders").read_load_date(load_date),
+        silver_orders=stored.silver("orders").read_load_date(load_date),
+        silver_inventory=stored.silver("inventory").read_load_date(load_date),
     )
 
 

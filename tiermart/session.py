@@ -38,6 +38,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def counting_by_footers(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose Parquet scans answer a plain count from the files' footers.
+
+    Only Spark's newer Parquet reader can do that. The caller's session keeps its own settings.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.sources.useV1SourceList", "")
+    copy.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return copy
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Start independent jobs in order, a few at a time, and return their results.
 
