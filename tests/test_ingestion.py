@@ -130,6 +130,61 @@ def test_a_backfill_loads_each_day_once(spark, lake):
     assert list(Path(lake.root, "landing/orders/2023/06/03").glob("*.parquet"))
 
 
+def history_of(spark, *times):
+    landed = (time and datetime(2023, 6, *time) for time in times)
+    return dataset(spark, "order_events", *({"landed_at": time} for time in landed))
+
+
+def backfilled(lake, history):
+    counted = backfill.land_history(lake, "orders", history)
+    backfill.backfill_bronze(lake, "orders", history.schema, counted)
+    return rows_of(read_audit_log(lake), "ingestion_timestamp", "records_written")
+
+
+def test_a_backfill_reads_each_record_three_times(spark, lake, tmp_path):
+    history = history_of(spark, *[(1, 9), (1, 17), (3, 0)] * 20)
+    repeats = history.withColumns({"event_id": F.lit(1), "order_id": F.lit(None).cast("string")})
+    repeats.write.parquet(source := str(tmp_path / "source"))
+    with work_done(spark) as work:
+        logged = backfilled(lake, spark.read.parquet(source))
+    assert logged == [(datetime(2023, 6, 1, 17), 40), (datetime(2023, 6, 3), 20)]
+    assert rows_of(lake.bronze("orders").read(), *repeats.columns) == rows_of(repeats)
+    assert work.rows_read == 3 * 60 + len(logged)
+
+
+def test_a_day_that_had_landed_before_is_counted_from_its_files(spark, lake):
+    assert backfilled(lake, history_of(spark)) == []
+    backfill.land_history(lake, "orders", history_of(spark, (1, 9)))
+    for _ in range(2):
+        logged = backfilled(lake, history_of(spark, (1, 9), (1, 17), (3, 0)))
+        assert logged == [(datetime(2023, 6, 1, 9), 1), (datetime(2023, 6, 3), 1)]
+        assert in_bronze(lake) == [(1, "run-20230601"), (3, "run-20230603")]
+
+
+def test_a_source_that_changes_after_its_count_is_logged_as_landed(spark, lake, monkeypatch):
+    changed, by_landed_date = history_of(spark, (1, 9), (2, 0), (3, 0)), backfill.by_landed_date
+    monkeypatch.setattr(backfill, "by_landed_date", lambda _, *rest: by_landed_date(changed, *rest))
+    logged = backfilled(lake, history_of(spark, (1, 9), (1, 17), (3, 0)))
+    assert logged == [(time, 1) for (time,) in rows_of(changed, "landed_at")]
+
+
+def test_a_record_without_a_landing_time_stops_the_backfill(spark, lake):
+    with pytest.raises(ValueError, match="isoformat"):
+        backfilled(lake, history_of(spark, (1, 9), None))
+
+
+def test_counted_days_are_dealt_evenly_also_if_one_is_hot(spark):
+    day = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)
+    landed_at = F.date_add(F.lit(date(2023, 1, 1)), day.cast("int")).cast("timestamp_ntz")
+    records = spark.range(32_000).withColumn("landed_at", landed_at)
+    counts = dict(records.groupBy(F.col("landed_at").cast("date")).count().collect())
+    by_day = backfill.by_landed_date(records, "day", counts)
+    dealt = by_day.withColumn("task", F.spark_partition_id())
+    assert rows_of(dealt, *records.columns) == rows_of(records)
+    assert rows_of(dealt.groupBy("task").count(), "count") == [(pytest.approx(1_000, 0.15),)] * 32
+    assert dealt.select("day", "task").distinct().count() < 50 + 32
+
+
 def test_a_full_load_reaches_bronze_without_being_held_in_memory(spark, lake, default_writers):
     ingestion = Ingestion(lake, control.Source("orders", "rest", "order_events"), FIRST)
     with work_done(spark) as work:

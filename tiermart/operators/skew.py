bronze_backfill_run_log: count each day once and reuse the totals

Symptom: A backfill read every record five times, though only two of those passes copy it.
Evidence: On 0.10 GB, 6,227,015 records cost 31,135,919 rows read. A count, the range shuffle's sampling and a scan of the landed files each found out again how the rows fall on days.
Fix: Total the days in one scan of landed_at, and use that to size the landing tasks, share hot days among them and stamp the runs. Days that had landed before, or whose source changed meanwhile, are still counted from their files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 949 s, shuffle 3.97 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.72 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7462 -> 5708 s, shuffle 23.77 -> 20.35 GB, spill 25.71 -> 25.59 GB, read 22.56 -> 16.29 GB, longest task 68 -> 70 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1510 -> 1247 s, shuffle 3.91 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.68 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -1,11 +1,14 @@
 """Finding keys that are too frequent for one task, and spreading their rows over many."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.arrays import literal_array
 from tiermart.schemas import quoted
 from tiermart.session import literal_rows
 from tiermart.storage.sizing import is_small
@@ -99,11 +102,31 @@ def find_all_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> lis
     return [hot_keys(number, keys) for number, keys in enumerate(key_sets)]
 
 
-def in_even_ranges(rows: DataFrame, column: str, parts: int) -> DataFrame:
+def in_even_ranges(
+    rows: DataFrame, column: str, parts: int, counts: Mapping[Any, int] | None = None
+) -> DataFrame:
     """Give each of `parts` tasks a range of the column's values and an equal share of the rows.
 
     A value with too many rows for one task is split by where they came from and by their hash,
     neither of which changes when a task is run again.
+
+    Spark reads the rows an extra time to find the ranges. Where the values are few, as days are,
+    their row `counts` spare that. Rows of null or of an uncounted value then go to any task.
     """
     ties = {"_origin": F.spark_partition_id(), "_hash": F.hash(*map(quoted, rows.columns))}
-    return rows.withColumns(ties).repartitionByRange(parts, column, *ties).drop(*ties)
+    values = sorted(value for value in counts or () if value is not None)
+    if not values:
+        return rows.withColumns(ties).repartitionByRange(parts, column, *ties).drop(*ties)
+    sizes = [counts[value] for value in values]
+    *starts, total = accumulate(sizes, initial=0)
+    nth = F.array_position(literal_array(values, dict(rows.dtypes)[column]), F.col(column))
+    # Positions count from 1. All other values get 0, which spans every row.
+    start = F.get(literal_array([0, *starts], "bigint"), "_nth")
+    size = F.get(literal_array([total, *sizes], "bigint"), "_nth")
+    place = start + F.pmod(F.xxhash64(*ties.values()), size)
+    return (
+        rows.withColumn("_nth", F.coalesce(nth, F.lit(0)).cast("int"))
+        .select(*map(quoted, rows.columns), (place * parts / total).cast("int").alias("_part"))
+        .repartitionById(parts, "_part")
+        .drop("_part")
+    )

@@ -4,10 +4,13 @@ Every day counts as a run of its own, but all days are loaded by the same few Sp
 list of runs, one per calendar day, is gathered.
 """
 
+import re
+from collections.abc import Mapping
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,27 +25,69 @@ from tiermart.storage.lake import Lake, landing_folder
 from tiermart.storage.pointers import Batch
 
 # Files that lie directly in a day's folder. Nightly runs keep theirs in subfolders.
-_DAY_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"
+_DAY_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\Z"
 
 
-def by_landed_date(records: DataFrame, name: str) -> DataFrame:
-    """Add the date of `landed_at` as `name`, and gather each date into as few tasks as hold it."""
+class DayTotals(NamedTuple):
+    """A day's latest `landed_at`, its number of records and a checksum of their times."""
+
+    latest: datetime
+    rows: int
+    checksum: int
+
+
+def _checksum() -> Column:
+    """Changes when a record comes, goes or gets another time. Those of days can be added up."""
+    return F.sum(F.pmod(F.hash("landed_at"), 2**20) + 1).alias("checksum")
+
+
+def _totals_by(records: DataFrame, day: Column) -> dict[date | str, DayTotals]:
+    days = records.groupBy(day).agg(F.max("landed_at"), F.count("*"), _checksum())
+    return {name: DayTotals(*totals) for name, *totals in days.collect()}
+
+
+def by_landed_date(
+    records: DataFrame, name: str, counts: Mapping[date, int] | None = None
+) -> DataFrame:
+    """Add the date of `landed_at` as `name`, and gather each date into as few tasks as hold it.
+
+    The dates' row `counts`, if they are known, spare two scans.
+    """
     dated = records.withColumn(name, day_of("landed_at"))
-    return in_even_ranges(dated, name, clustered_file_count(records.count()))
+    rows = records.count() if counts is None else sum(counts.values())
+    return in_even_ranges(dated, name, clustered_file_count(rows), counts)
 
 
-def land_history(lake: Lake, source_system: str, records: DataFrame) -> None:
-    """Put records in the landing folders of their dates, skipping days that are there already."""
-    by_day = by_landed_date(records, "_day")
+def land_history(lake: Lake, source_system: str, records: DataFrame) -> dict[str, DayTotals]:
+    """Put records in the landing folders of their dates, skipping days that are there already.
+
+    Returns the totals of the folders that it made, by `yyyy/MM/dd`; none if the source changed
+    between being counted and being copied.
+    """
+    totals, copied, new_days = _totals_by(records, day_of("landed_at")), Observation(), []
+    counts = {day: each.rows for day, each in totals.items()}
+    by_day = by_landed_date(records, "_day", counts).observe(copied, _checksum())
     with staged_groups(by_day, "_day", f"{lake.root}/staging") as staged:
         for day, draft in staged.items():
             folder = lake.landing(source_system, date.fromisoformat(day))
             with suppress(FileExistsError):
                 files.publish(lake.spark, draft, folder)
+                new_days.append(day)
+    if new_days and copied.get["checksum"] != sum(each.checksum for each in totals.values()):
+        return {}
+    return {day.replace("-", "/"): totals[date.fromisoformat(day)] for day in new_days}
+
 
+def backfill_bronze(
+    lake: Lake,
+    source_system: str,
+    schema: StructType | str,
+    counted: Mapping[str, DayTotals] | None = None,
+) -> None:
+    """Append and log every landed day that Bronze and the audit log don't have yet.
 
-def backfill_bronze(lake: Lake, source_system: str, schema: StructType | str) -> None:
-    """Append and log every landed day that Bronze and the audit log don't have yet."""
+    Days that `land_history` has just `counted` are not read for their totals again.
+    """
     spark, bronze, root = lake.spark, lake.bronze(source_system), lake.landing(source_system)
     if not files.exists(spark, root):
         return
@@ -52,16 +97,19 @@ def backfill_bronze(lake: Lake, source_system: str, schema: StructType | str) ->
         .withColumn("_day", F.regexp_extract("_metadata.file_path", _DAY_FOLDER, 1))
         .where(F.col("_day") != "")
     )
-    days = landed.groupBy("_day").agg(F.max("landed_at"), F.count("*")).collect()
+    folders = {found[1] for path in landed.inputFiles() if (found := re.search(_DAY_FOLDER, path))}
+    days = dict(counted or {})
+    if uncounted := folders - days.keys():
+        days |= _totals_by(landed.where(F.col("_day").isin(uncounted)), F.col("_day"))
     runs = {
         day: AuditEntry(
             source_system,
             f"run-{day.replace('/', '')}",
             f"{landing_folder(source_system)}/{day}",
-            landed_at,
-            count,
+            totals.latest,
+            totals.rows,
         )
-        for day, landed_at, count in days
+        for day, totals in days.items()
     }
 
     missing = bronze.missing(*(Batch(run.run_id) for run in runs.values()))

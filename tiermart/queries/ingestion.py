@@ -151,8 +151,8 @@ def bronze_backfill_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load_history(source: Source) -> None:
         records = Inputs(spark, data_dir).raw(source.source_dataset)
-        backfill.land_history(lake, source.source_system, records)
-        backfill.backfill_bronze(lake, source.source_system, records.schema)
+        counted = backfill.land_history(lake, source.source_system, records)
+        backfill.backfill_bronze(lake, source.source_system, records.schema, counted)
 
     side_by_side(spark, *(partial(load_history, source) for source in control.STANDARD_SOURCES))
     return read_audit_log(lake).drop("control_id", "new_watermark", "error")
