@@ -34,6 +34,19 @@ def test_clustering_shuffles_about_the_size_of_the_files(spark, lake, as_if_larg
     assert work.bytes_shuffled < 3 * stored
 
 
+@pytest.mark.parametrize("columns", [["day", "product"], ["price", "counted_at", "unknown"]])
+def test_clustering_scans_once_for_its_bounds_and_once_to_move(spark, lake, as_if_large, columns):
+    rows = facts(spark, 12_000).withColumn("unknown", F.lit(None).cast("string"))
+    table, repeated = lake.gold("things"), rows.union(rows)
+    table.overwrite(repeated)
+    with work_done(spark) as work:
+        maintenance.recluster(table, columns)
+    assert rows_of(table.read()) == rows_of(repeated)
+    per_file = maintenance.with_file_name(table.read()).groupBy("file_name").count()
+    assert rows_of(per_file, "count") == [(pytest.approx(24_000 / 32, 0.3),)] * 32
+    assert work.rows_read == 2 * 24_000
+
+
 @pytest.mark.parametrize("count", [0, 24_000])
 def test_blocks_keep_every_row_and_split_a_hot_cell(spark, as_if_large, monkeypatch, count):
     monkeypatch.setattr(blocks, "_GATHERED_BYTES", 1)

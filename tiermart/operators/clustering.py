@@ -16,21 +16,24 @@ from tiermart.schemas import quoted
 from tiermart.storage.sizing import is_small
 
 # Each column is cut into up to 2**MAX_BITS buckets of about equal size. The cuts come from a
-# fixed number of rows per bucket, so what is gathered doesn't grow with the table.
+# sample with at least this many rows per bucket.
 MAX_BITS = 12
 _ROWS_PER_CUT = 64
 # The grid is this many bits finer per column than the files are, so files get whole cells.
 _EXTRA_BITS = 3
-# The cuts between files come from more rows, so that the files are about equally large.
+# The same sample has at least this many rows per file, so that the files are about equally large.
 _ROWS_PER_FILE_CUT = 300
 
 
-def _quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], row_count: int, buckets: int, rows_per_cut: int
-) -> dict[str, list]:
+def _sample(rows: DataFrame, row_count: int, size: int) -> DataFrame:
+    """About `size` of the rows, as a frame that can be used again without another scan."""
+    drawn = rows.sample(fraction=min(1.0, size / max(row_count, 1)), seed=0)
+    return rows.sparkSession.createDataFrame(drawn.toArrow(), drawn.schema)
+
+
+def _quantile_cuts(sample: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, list]:
     """The estimated first value of each of `buckets` equal shares of every column."""
-    fraction = min(1.0, buckets * rows_per_cut / max(row_count, 1))
-    drawn = rows.select(*columns).sample(fraction=fraction, seed=0).collect()
+    drawn = sample.select(*columns).collect()
     cuts = {}
     for column in columns:
         values = sorted(row[column] for row in drawn if row[column] is not None) or [None]
@@ -60,13 +63,15 @@ def interleave(values: Sequence[Column], bits: int) -> Column:
     return reduce(add, moved)
 
 
-def _along_curve(rows: DataFrame, row_count: int, parts: int) -> DataFrame:
+def _along_curve(rows: DataFrame, sample: DataFrame, parts: int) -> DataFrame:
     """Give each partition a range of `_z` and an equal share of the rows; cells may be split."""
     if is_small(rows):
         return in_even_ranges(rows, "_z", parts)
     within_cell = F.hash(F.spark_partition_id(), *map(quoted, rows.columns)) / 2**32
     spread = rows.withColumn("_position", F.col("_z") + within_cell)
-    (cuts,) = _quantile_cuts(spread, ["_position"], row_count, parts, _ROWS_PER_FILE_CUT).values()
+    # The hash spreads rows evenly over their cell, so the sample can do without the other columns.
+    positions = sample.withColumn("_position", F.col("_z") + F.rand(seed=0) - 0.5)
+    (cuts,) = _quantile_cuts(positions, ["_position"], parts).values()
     dealt = _with_bucket(spread, "_position", cuts, "_part").drop("_position")
     return repartition_in_blocks(dealt, parts, "_part", "_z").drop("_part")
 
@@ -74,18 +79,27 @@ def _along_curve(rows: DataFrame, row_count: int, parts: int) -> DataFrame:
 def z_order(rows: DataFrame, columns: Sequence[str], row_count: int, parts: int) -> DataFrame:
     """Arrange the rows in `parts` even partitions that each span little of every column.
 
-    Buckets are quantiles, so skewed columns, dates and text cluster alike.
+    Buckets are quantiles, so skewed columns, dates and text cluster alike. One scan of just these
+    columns gives the bounds of both the buckets and the partitions.
     """
     unknown = [column for column in columns if column not in rows.columns]
     if unknown or not columns:
         raise ValueError(f"cannot cluster by {unknown or 'nothing'}; there are {rows.columns}")
     bits = min(ceil(log2(parts) / len(columns)) + _EXTRA_BITS, MAX_BITS, 63 // len(columns))
     buckets = {column: f"_bucket_{column}" for column in columns}
-    placed = rows
-    for column, cuts in _quantile_cuts(rows, columns, row_count, 2**bits, _ROWS_PER_CUT).items():
-        placed = _with_bucket(placed, column, cuts, buckets[column])
+    sample_size = max(2**bits * _ROWS_PER_CUT, parts * _ROWS_PER_FILE_CUT)
+    sample = _sample(rows.select(*buckets), row_count, sample_size)
+    cuts = _quantile_cuts(sample, columns, 2**bits)
     curve = interleave([F.col(bucket) for bucket in buckets.values()], bits)
-    along_curve = _along_curve(placed.select(*rows.columns, curve.alias("_z")), row_count, parts)
+
+    def with_cell(unplaced: DataFrame) -> DataFrame:
+        placed = unplaced
+        for column, bucket in buckets.items():
+            placed = _with_bucket(placed, column, cuts[column], bucket)
+        return placed.select(*unplaced.columns, curve.alias("_z"))
+
+    # In partitions the sample is placed by tasks. Spark would otherwise interpret it row by row.
+    along_curve = _along_curve(with_cell(rows), with_cell(sample.coalesce(parts)), parts)
     return along_curve.sortWithinPartitions("_z").drop("_z")
 
 
